@@ -1,0 +1,36 @@
+"""Stand-in activity for a real account master, to show the product without customers' own data."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from keelwatch.config import DEFAULT_AS_OF
+from keelwatch.operators.usage import WEEK
+from keelwatch.sources import demo
+from keelwatch.sources.extracts import Extracts
+from keelwatch.sources.schemas import ACCOUNTS, TICKETS, USERS
+
+
+def generate_users(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """As many stand-in users as there are real user rows, dealt to the accounts by plan."""
+    extracts = Extracts(spark, folder)
+    return demo.generate_users(extracts.read(ACCOUNTS), extracts.read(USERS).count(), as_of)
+
+
+def generate_events(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """A week of stand-in product events for the real accounts and their users."""
+    extracts = Extracts(spark, folder)
+    return demo.generate_events(extracts.read(ACCOUNTS), extracts.read(USERS), as_of, WEEK)
+
+
+def generate_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """One stand-in subscription for each real account."""
+    return demo.generate_subscriptions(Extracts(spark, folder).read(ACCOUNTS))
+
+
+def generate_tickets(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """As many stand-in tickets as there are real ticket rows, dealt to the accounts by risk."""
+    extracts = Extracts(spark, folder)
+    return demo.generate_tickets(extracts.read(ACCOUNTS), extracts.read(TICKETS).count(), as_of)
