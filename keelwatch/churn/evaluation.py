@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.churn.features import FEATURES, LABEL
 from keelwatch.churn.models import ChurnModel
+from keelwatch.functions.numbers import ratio_or_zero
+from keelwatch.functions.sql import named
 from keelwatch.operators.joins import stack
 from keelwatch.operators.ranking import with_position, with_total_before
+from keelwatch.runtime import single_row
+
+# The exact area under the ROC curve, from one row per distinct score. No pairs are formed: a
+# score's `positives` outrank the negatives at lower scores (`beaten`) and tie with its own.
+AREA_UNDER_ROC = """try_divide(sum(positives * (beaten + negatives / 2)),
+                               double(sum(positives)) * sum(negatives))"""
 
 _CLASS_NAMES = {0: "Not Churn", 1: "Churn"}
-_SCORES = ("precision_score", "recall_score", "f1_score")
+_SCORES = {
+    "precision_score": ratio_or_zero("correct", "predicted"),
+    "recall_score": ratio_or_zero("correct", "support"),
+    "f1_score": ratio_or_zero("2 * correct", "predicted + support"),
+}
 
 
 def score_with_each(models: Mapping[str, ChurnModel], rows: DataFrame) -> DataFrame:
@@ -36,12 +48,7 @@ def classification_report(scored: DataFrame) -> DataFrame:
         scored.groupBy("model")
         .agg(F.expr(f"array({tallies}) AS tallies"))
         .select("model", F.inline("tallies"))
-        .selectExpr(
-            "*",
-            "zeroifnull(try_divide(correct, predicted)) AS precision_score",
-            "zeroifnull(try_divide(correct, support)) AS recall_score",
-            "zeroifnull(try_divide(2 * correct, predicted + support)) AS f1_score",
-        )
+        .select("*", *named(**_SCORES))
     )
     summaries = {
         "accuracy": "sum(correct) / sum(support)",
@@ -49,10 +56,7 @@ def classification_report(scored: DataFrame) -> DataFrame:
         "weighted avg": "sum({score} * support) / sum(support)",
     }
     lines = (
-        F.struct(
-            F.lit(line).alias("line"),
-            *(F.expr(formula.format(score=score)).alias(score) for score in _SCORES),
-        )
+        F.struct(*named(line=f"'{line}'", **{name: formula.format(score=name) for name in _SCORES}))
         for line, formula in summaries.items()
     )
     overall = (
@@ -63,31 +67,15 @@ def classification_report(scored: DataFrame) -> DataFrame:
     return classes.select(*overall.columns).unionByName(overall)
 
 
-def roc_auc(
-    scored: DataFrame,
-    label: str = LABEL,
-    score: str = "probability",
-    per: Sequence[str] = ("model",),
-) -> DataFrame:
-    """The exact area under the ROC curve of each `per` group; null without both labels.
-
-    No pairs are formed: the positives at each distinct score beat the running total of negatives
-    below it, and tie with the negatives at it.
-    """
-    levels = scored.groupBy(*per, score).agg(
-        F.expr(f"count_if({label} = 1) AS positives"), F.expr(f"count_if({label} = 0) AS negatives")
+def roc_auc(scored: DataFrame) -> DataFrame:
+    """Per model, the exact area under the ROC curve; null without rows of both labels."""
+    levels = scored.groupBy("model", "probability").agg(
+        *named(positives=f"count_if({LABEL} = 1)", negatives=f"count_if({LABEL} = 0)")
     )
     return (
-        with_total_before(levels, "beaten", [score], "negatives", per)
-        .groupBy(*per)
-        .agg(
-            F.expr("sum(positives * (beaten + negatives / 2)) AS wins"),
-            F.sum("positives").alias("positives"),
-            F.sum("negatives").alias("negatives"),
-        )
-        .selectExpr(
-            *per, "positives", "negatives", "try_divide(wins, double(positives) * negatives) AS auc"
-        )
+        with_total_before(levels, "beaten", ["probability"], "negatives", per=["model"])
+        .groupBy("model")
+        .agg(*named(positives="sum(positives)", negatives="sum(negatives)", auc=AREA_UNDER_ROC))
     )
 
 
@@ -111,4 +99,4 @@ def logistic_coefficients(spark: SparkSession, logistic: ChurnModel) -> DataFram
 
 def _as_rows(spark: SparkSession, values: Mapping[str, float], *columns: str) -> DataFrame:
     entries = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-    return spark.range(1, numPartitions=1).select(F.explode(entries).alias(*columns))
+    return single_row(spark).select(F.explode(entries).alias(*columns))

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from keelwatch.functions.rules import has_bad_payment, is_high_risk
+from keelwatch.functions.rules import BAD_PAYMENT, HIGH_RISK
 
 LABEL = "churn_label"
 
@@ -28,15 +27,15 @@ _MEASURES = (
 FEATURES = (*_MEASURES, "payment_issue")
 
 
-def churn_features(health: DataFrame, keep: Sequence[Column | str] = ("account_id",)) -> DataFrame:
+def churn_features(health: DataFrame, keep: Sequence[str] = ("account_id",)) -> DataFrame:
     """The `keep` columns, a label that is 1 for the High band, and twelve features without nulls.
 
     A bad payment both forces the High band and is a feature, so a model of this label measures
     how well the rules can be imitated. `keelwatch.churn.renewals` learns from real outcomes.
     """
-    return health.select(
+    return health.selectExpr(
         *keep,
-        is_high_risk().eqNullSafe(True).cast("int").alias(LABEL),
-        *(F.expr(f"zeroifnull(nanvl(double({name}), NULL)) AS {name}") for name in _MEASURES),
-        has_bad_payment().eqNullSafe(True).cast("double").alias("payment_issue"),
+        f"if({HIGH_RISK}, 1, 0) AS {LABEL}",
+        *(f"zeroifnull(nanvl(double({name}), NULL)) AS {name}" for name in _MEASURES),
+        f"if({BAD_PAYMENT}, 1D, 0D) AS payment_issue",
     )

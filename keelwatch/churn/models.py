@@ -21,7 +21,7 @@ from keelwatch.churn.features import FEATURES, LABEL
 from keelwatch.churn.split import DRAW
 from keelwatch.config import DEFAULT_SEED
 from keelwatch.errors import TooFewExamplesError
-from keelwatch.functions.rules import mapped
+from keelwatch.functions.sql import literal, mapped
 from keelwatch.runtime import run_together
 
 _ROWS_PER_TASK = 25_000
@@ -55,8 +55,8 @@ class TrainingSummary:
     def z_scores(self) -> dict[str, Column]:
         """Each feature as its distance from the training mean, in training deviations."""
         return {
-            name: F.expr(f"({name} - ({self.means[name]!r}D)) / {self.deviations[name]!r}D")
-            for name in FEATURES
+            name: F.expr(f"({name} - {literal(mean)}) / {literal(self.deviations[name])}")
+            for name, mean in self.means.items()
         }
 
 
@@ -110,7 +110,7 @@ def fit_logistic(train: DataFrame, label: str = LABEL, balanced: bool = True) ->
     """
     summary = summarize(train, label)
     vector = array_to_vector(F.array(*summary.z_scores.values()))
-    weight = mapped(label, summary.class_weights) if balanced else F.lit(1.0)
+    weight = F.expr(mapped(label, summary.class_weights)) if balanced else F.lit(1.0)
     estimator = LogisticRegression(
         labelCol=label,
         weightCol="weight",
@@ -138,12 +138,11 @@ def fit_forest(train: DataFrame, seed: int = DEFAULT_SEED) -> ChurnModel:
         featureSubsetStrategy="3",
         seed=seed,
     )
+    weight = F.expr(mapped(LABEL, summary.class_weights))
     examples = (
         train.repartition(summary.tasks, DRAW)
         .sortWithinPartitions(DRAW)
-        .select(
-            LABEL, mapped(LABEL, summary.class_weights).alias("weight"), vector.alias("features")
-        )
+        .select(LABEL, weight.alias("weight"), vector.alias("features"))
     )
     return ChurnModel(estimator.fit(examples), vector)
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from keelwatch.churn.features import churn_features
 from keelwatch.churn.models import ChurnModel
 from keelwatch.config import RISK_BANDS
-from keelwatch.functions.rules import first_match
+from keelwatch.functions.sql import first_match, named
 from keelwatch.operators.ranking import top_rows
 
 # Each band starts just above this probability.
@@ -25,40 +24,37 @@ _ACCOUNT_COLUMNS = (
 )
 
 
-def probability_band(probability: Column) -> Column:
+def probability_band(probability: str) -> str:
     """Low up to and including 0.33, Medium up to and including 0.66, else High; null at 0."""
-    return first_match((probability > floor, band) for band, floor in _BAND_FLOORS.items())
+    return first_match((f"{probability} > {floor}", band) for band, floor in _BAND_FLOORS.items())
 
 
 def risk_predictions(health: DataFrame, model: ChurnModel) -> DataFrame:
     """Every health row with the model's probability and band, and whether the two bands agree."""
-    features = churn_features(health, keep=[F.struct(*_ACCOUNT_COLUMNS).alias("account")])
+    features = churn_features(health, keep=[f"struct({', '.join(_ACCOUNT_COLUMNS)}) AS account"])
     return (
         model.score(features)
-        .select(
+        .selectExpr(
             "account.*",
-            F.bround("probability", 4).alias("ml_churn_probability"),
-            probability_band(F.col("probability")).alias("ml_risk_band"),
+            "bround(probability, 4) AS ml_churn_probability",
+            f"{probability_band('probability')} AS ml_risk_band",
         )
-        .withColumn("risk_agreement", F.expr("(churn_risk_band = ml_risk_band) IS TRUE"))
+        .selectExpr("*", "(churn_risk_band = ml_risk_band) IS TRUE AS risk_agreement")
     )
 
 
 def risk_agreement(predictions: DataFrame) -> DataFrame:
     """For each rule-based band, and for `All` rows, the model's bands and the share that agree."""
-    model_bands = {band.lower(): f"= '{band}'" for band in RISK_BANDS} | {"none": "IS NULL"}
-    return (
-        predictions.withColumn("churn_risk_band", F.expr("explode(array(churn_risk_band, 'All'))"))
-        .groupBy("churn_risk_band")
-        .agg(
-            F.count("*").alias("accounts"),
-            *(
-                F.expr(f"count_if(ml_risk_band {test}) AS model_{name}")
-                for name, test in model_bands.items()
-            ),
-            F.expr("avg(int(risk_agreement)) AS agreement_rate"),
-        )
+    figures = named(
+        accounts="count(*)",
+        **{f"model_{band.lower()}": f"count_if(ml_risk_band = '{band}')" for band in RISK_BANDS},
+        model_none="count_if(ml_risk_band IS NULL)",
+        agreement_rate="avg(int(risk_agreement))",
+    )
+    lines = predictions.selectExpr(
+        "explode(array(churn_risk_band, 'All')) AS churn_risk_band", "ml_risk_band", "risk_agreement"
     )
+    return lines.groupBy("churn_risk_band").agg(*figures)
 
 
 def top_predicted_churn(predictions: DataFrame, k: int = 20) -> DataFrame:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelwatch.churn.evaluation import roc_auc
+from keelwatch.churn.evaluation import AREA_UNDER_ROC
 from keelwatch.churn.features import FEATURES, churn_features
 from keelwatch.churn.models import fit_logistic
 from keelwatch.churn.split import DRAW, split_each_label, training_rows
 from keelwatch.config import DEFAULT_SEED
 from keelwatch.functions.numbers import ratio_or_zero
-from keelwatch.functions.rules import is_high_risk
+from keelwatch.functions.rules import HIGH_RISK
+from keelwatch.functions.sql import literal, named
 from keelwatch.operators.joins import lookup
 from keelwatch.operators.ranking import first_per_key
 from keelwatch.operators.signals import with_account
@@ -32,28 +33,38 @@ def latest_outcomes(decisions: DataFrame) -> DataFrame:
 def renewal_backtest(health: DataFrame, decisions: DataFrame) -> DataFrame:
     """Per quarter of decision, how well the High band and a low score picked out the leavers.
 
-    An account with several health rows counts once, with its worst.
+    An account with several health rows counts once, with its worst. Scores have one decimal, so
+    a quarter comes down to at most 1001 rows before any window is taken.
     """
-    levels = materialize(
-        health.groupBy("account_id")
-        .agg((-F.min("health_score")).alias("risk"), F.bool_or(is_high_risk()).alias("flagged"))
-        .join(latest_outcomes(decisions), "account_id")
-        .select(F.trunc("decided_on", "quarter").alias("quarter_start"), OUTCOME, "risk", "flagged")
+    per_account = named(score="min(health_score)", flagged=f"any({HIGH_RISK})")
+    per_score = named(
+        positives=f"count_if({OUTCOME} = 1)",
+        negatives=f"count_if({OUTCOME} = 0)",
+        flags="count_if(flagged)",
+        caught=f"count_if(flagged AND {OUTCOME} = 1)",
     )
-    flags = levels.groupBy("quarter_start").agg(
-        F.expr("count(*) AS accounts"),
-        F.expr(f"sum({OUTCOME}) AS churned_accounts"),
-        F.expr("count_if(flagged) AS flagged_accounts"),
-        F.expr(f"count_if(flagged AND {OUTCOME} = 1) AS caught"),
+    per_quarter = named(
+        accounts="sum(positives + negatives)",
+        churned_accounts="sum(positives)",
+        flagged_accounts="sum(flags)",
+        precision_score=ratio_or_zero("sum(caught)", "sum(flags)"),
+        recall_score=ratio_or_zero("sum(caught)", "sum(positives)"),
+        auc=AREA_UNDER_ROC,
     )
-    return flags.join(roc_auc(levels, OUTCOME, "risk", ["quarter_start"]), "quarter_start").select(
-        "quarter_start",
-        "accounts",
-        "churned_accounts",
-        "flagged_accounts",
-        ratio_or_zero("caught", "flagged_accounts").alias("precision_score"),
-        ratio_or_zero("caught", "churned_accounts").alias("recall_score"),
-        "auc",
+    healthier = (
+        Window.partitionBy("quarter_start")
+        .orderBy(F.desc("score"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        health.groupBy("account_id")
+        .agg(*per_account)
+        .join(latest_outcomes(decisions), "account_id")
+        .groupBy(F.trunc("decided_on", "quarter").alias("quarter_start"), "score")
+        .agg(*per_score)
+        .withColumn("beaten", F.zeroifnull(F.sum("negatives").over(healthier)))
+        .groupBy("quarter_start")
+        .agg(*per_quarter)
     )
 
 
@@ -64,7 +75,7 @@ def score_renewals(health: DataFrame, decisions: DataFrame, seed: int = DEFAULT_
     decision are `unlabelled`. Features are put on a log scale, which keeps the few very large
     accounts from deciding the fit.
     """
-    kept = ["account_id", F.struct("arr", "days_to_renewal").alias("renewal")]
+    kept = ["account_id", "struct(arr, days_to_renewal) AS renewal"]
     logarithms = {name: F.expr(f"signum({name}) * log1p(abs({name}))") for name in FEATURES}
     features = materialize(churn_features(health, kept).withColumns(logarithms))
     decided = latest_outcomes(decisions).join(features.select("account_id").distinct(), "account_id")
@@ -79,14 +90,11 @@ def expected_churn_arr(scored: DataFrame, as_of: date) -> DataFrame:
 
     `scored` comes from `score_renewals` over a health table of the date `as_of`.
     """
-    quarter = F.trunc(F.date_add(F.lit(as_of), F.col("days_to_renewal")), "quarter")
-    return (
-        scored.where(F.col(OUTCOME).isNull())
-        .groupBy(quarter.alias("quarter_start"))
-        .agg(
-            F.expr("count(*) AS accounts"),
-            F.expr("sum(greatest(arr, 0)) AS renewing_arr"),
-            F.expr("sum(probability) AS expected_churners"),
-            F.expr("sum(probability * greatest(arr, 0)) AS expected_lost_arr"),
-        )
+    quarter = f"trunc(date_add({literal(as_of)}, days_to_renewal), 'quarter')"
+    forecast = named(
+        accounts="count(*)",
+        renewing_arr="sum(greatest(arr, 0))",
+        expected_churners="sum(probability)",
+        expected_lost_arr="sum(probability * greatest(arr, 0))",
     )
+    return scored.where(f"{OUTCOME} IS NULL").groupBy(*named(quarter_start=quarter)).agg(*forecast)

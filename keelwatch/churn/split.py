@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keelwatch.churn.features import LABEL
 from keelwatch.config import DEFAULT_SEED
 from keelwatch.errors import TooFewExamplesError
-from keelwatch.functions.rules import mapped
+from keelwatch.functions.sql import mapped
 from keelwatch.operators.ranking import with_copy_number
 from keelwatch.runtime import materialize
 
@@ -63,10 +63,8 @@ def hold_out(rows: DataFrame, label: str, quotas: Quotas, seed: int) -> DataFram
     The result depends on the rows and the seed, but not on their order or partitioning. Copies
     of a row draw separately.
     """
-    content = F.to_json(F.struct("*"))
-    drawn = materialize(
-        with_copy_number(rows, "copy").withColumn(DRAW, F.xxhash64(F.lit(seed), content)).drop("copy")
-    )
+    draw = F.xxhash64(F.lit(seed), F.to_json(F.struct("*")))
+    drawn = materialize(with_copy_number(rows, "copy").withColumn(DRAW, draw).drop("copy"))
     binned = drawn.select(label, DRAW, F.shiftright(DRAW, 64 - _BIN_BITS).alias("bin"))
     histogram = sorted(binned.groupBy(label, "bin").count().collect())
     counts = Counter()
@@ -82,13 +80,13 @@ def hold_out(rows: DataFrame, label: str, quotas: Quotas, seed: int) -> DataFram
             last_bins.setdefault(value, number)
 
     cuts = (
-        binned.where(F.col("bin") == mapped(label, last_bins))
+        binned.where(f"bin = {mapped(label, last_bins)}")
         .withColumn("place", F.row_number().over(Window.partitionBy(label, "bin").orderBy(DRAW)))
-        .where(F.col("place") == mapped(label, remaining))
+        .where(f"place = {mapped(label, remaining)}")
         .select(label, DRAW)
     )
-    is_test = F.col(DRAW) <= mapped(label, dict(cuts.collect()))
-    return drawn.withColumn("split", F.when(is_test, "test").otherwise("train"))
+    cut = mapped(label, dict(cuts.collect()))
+    return drawn.selectExpr("*", f"if({DRAW} <= {cut}, 'test', 'train') AS split")
 
 
 def training_rows(split: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from keelwatch.churn.renewals import OUTCOME, latest_outcomes
 from keelwatch.config import DEFAULT_SCORING, DIMENSIONS, ScoringConfig
 from keelwatch.operators.joins import lookup
 from keelwatch.operators.scoring import SUB_SCORES
+from keelwatch.runtime import single_row
 
 
 def fit_score_weights(
@@ -37,7 +38,7 @@ def fit_score_weights(
         current = np.array(list(config.weights_pct.values())) / 100
         fitted = minimise_on_simplex(moments)
         figures = map(float, [*fitted, current @ moments @ current, fitted @ moments @ fitted])
-    return sub_scores.sparkSession.range(1, numPartitions=1).select(
+    return single_row(sub_scores.sparkSession).select(
         F.lit(labelled_rows).cast("bigint").alias("labelled_rows"),
         *(F.lit(figure).cast("double").alias(name) for name, figure in zip(names, figures)),
     )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import date
+from numbers import Real
 
 DEFAULT_AS_OF = date(2025, 6, 1)
 DEFAULT_SEED = 42
@@ -89,9 +90,9 @@ class ScoringConfig:
 
     # Growth: billing status points, less a penalty given as (renewal in under N days, points).
     growth_contract_points: Mapping[str, float] = field(default_factory=GROWTH_CONTRACT_POINTS.copy)
-    unknown_contract_points: float = 50
+    other_contract_points: float = 50
     growth_payment_points: Mapping[str, float] = field(default_factory=GROWTH_PAYMENT_POINTS.copy)
-    unknown_payment_points: float = 20
+    other_payment_points: float = 20
     renewal_penalties: tuple[tuple[int, float], ...] = ((30, 15), (60, 8), (90, 3))
 
     # Relationship: points for tenure and for the state of the contract.
@@ -115,6 +116,13 @@ class ScoringConfig:
     actions: Mapping[str, str] = field(default_factory=NEXT_ACTIONS.copy)
     default_action: str = DEFAULT_ACTION
 
+    def __post_init__(self) -> None:
+        for setting in fields(self):
+            if isinstance(setting.default, Real) and not isinstance(getattr(self, setting.name), Real):
+                raise ValueError(f"{setting.name} must be a number")
+        if unknown := {*self.reasons, *self.actions} - {*RISK_REASONS, *NEXT_ACTIONS}:
+            raise ValueError(f"Unknown warning signs: {', '.join(sorted(unknown))}")
+
     @property
     def weights_pct(self) -> dict[str, float]:
         """The weight of each dimension, in percent."""

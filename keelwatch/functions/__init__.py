@@ -1 +1,5 @@
-"""Column expressions shared by the operators. All of them run inside the JVM."""
+"""Expressions shared by the operators. All of them run inside the JVM.
+
+Most are built as Spark SQL text. Formulas read better that way, and Spark takes in a whole
+formula in one call, where a chain of `Column` operators costs several calls for every term.
+"""

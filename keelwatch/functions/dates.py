@@ -1,13 +1,19 @@
-"""Strict reading of text dates and times, independent of the session's time zone."""
+"""Strict reading of text dates and times, independent of the session's time zone.
+
+A cast checks the calendar, but also accepts short forms such as `2025-5-1`. Those are ruled out
+by looking at the bytes where the separators and the last digit belong, which costs far less than
+a pattern or a formatter.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from keelwatch.functions.sql import literal
 
-_TIME_LAYOUT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
+_DAY_LAYOUT = "____-__-__"
+_TIME_LAYOUT = "____-__-__T__:__:__"
 
 
 def days_before(day: date, days: int) -> date:
@@ -15,31 +21,44 @@ def days_before(day: date, days: int) -> date:
     return day - timedelta(days=days)
 
 
-def day_of(column: str) -> Column:
-    """The first ten characters of `column` if they are a valid yyyy-MM-dd date, else null.
+def day_runs(days: Iterable[date]) -> list[tuple[date, date]]:
+    """The first and last day of each run of consecutive days."""
+    runs: list[tuple[date, date]] = []
+    for day in sorted(days):
+        first = runs.pop()[0] if runs and (day - runs[-1][1]).days <= 1 else day
+        runs.append((first, day))
+    return runs
+
 
-    A cast alone would also accept short forms such as `2025-5-1`. Checking three positions rules
-    those out at a fraction of the cost of a pattern or a formatter.
-    """
-    text = f"CAST(`{column}` AS STRING)"
-    return F.expr(
-        f"""CASE WHEN substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'
-                  AND ascii(substr({text}, 10, 1)) IN (48, 49, 50, 51, 52, 53, 54, 55, 56, 57)
-            THEN try_cast(substr({text}, 1, 10) AS DATE) END"""
-    )
+def day_of(text: str) -> str:
+    """The first ten characters of `text` if they are a valid yyyy-MM-dd date, else null."""
+    encoded = f"binary(string({text}))"
+    day = f"try_cast(string(substr({encoded}, 1, {len(_DAY_LAYOUT)})) AS DATE)"
+    return f"if({_begins_like(encoded, _DAY_LAYOUT)}, {day}, NULL)"
 
 
-def time_of(text: Column) -> Column:
+def time_of(text: str) -> str:
     """`text` as a zoneless timestamp if it is exactly a valid yyyy-MM-ddTHH:mm:ss, else null."""
-    return F.when(text.rlike(_TIME_LAYOUT), text.try_cast("timestamp_ntz"))
+    encoded = f"binary({text})"
+    fits = f"length({encoded}) = {len(_TIME_LAYOUT)} AND {_begins_like(encoded, _TIME_LAYOUT)}"
+    return f"if({fits}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
-def period_number(time: Column, seconds: int) -> Column:
+def period_number(time: str, seconds: int) -> str:
     """Which period of `seconds` seconds, counted from 1970, a zoneless timestamp falls in."""
-    elapsed = (time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
-    return F.floor(elapsed / seconds)
+    return f"floor(bigint({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00') / {seconds})"
 
 
-def date_range(first: date, last: date) -> Column:
+def date_range(first: date, last: date) -> str:
     """An array of every date from `first` to `last`, both included."""
-    return F.sequence(F.lit(first), F.lit(last))
+    return f"sequence({literal(first)}, {literal(last)})"
+
+
+def _begins_like(encoded: str, layout: str) -> str:
+    separators = [
+        f"substr({encoded}, {place}, 1) = binary('{mark}')"
+        for place, mark in enumerate(layout, start=1)
+        if mark != "_"
+    ]
+    last = f"substr({encoded}, {len(layout)}, 1)"
+    return " AND ".join([*separators, f"{last} >= binary('0')", f"{last} <= binary('9')"])

@@ -6,18 +6,13 @@ draw repeatable.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import accumulate
-from operator import mul
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from keelwatch.functions.sql import first_match, listed
 
-from keelwatch.functions.rules import first_match
-
-Number = Column | float
+# A constant, or an SQL expression for a number.
+Number = float | str
 
 _BITS = 52
 
@@ -28,55 +23,51 @@ class Draws:
     def __init__(self, seed: int, *keys: str):
         self._identity = ", ".join([f"{seed}L", *keys])
 
-    def uniform(self, topic: str) -> Column:
+    def uniform(self, topic: str) -> str:
         """A number strictly between 0 and 1."""
         bits = f"shiftrightunsigned(xxhash64({self._identity}, '{topic}'), {64 - _BITS})"
-        return F.expr(f"({bits} + 0.5D) / {2**_BITS}D")
+        return f"(({bits} + 0.5D) / {2**_BITS}D)"
 
-    def between(self, topic: str, low: Number, high: Number) -> Column:
+    def between(self, topic: str, low: Number, high: Number) -> str:
         """A number spread evenly from `low` to `high`."""
-        return self.uniform(topic) * (high - low) + low
+        return f"({low} + {self.uniform(topic)} * ({high} - ({low})))"
 
-    def integer(self, topic: str, low: Column | int, high: Column | int) -> Column:
+    def integer(self, topic: str, low: Number, high: Number) -> str:
         """A whole number from `low` to `high`, both included."""
-        return F.floor(self.uniform(topic) * (high - low + 1)) + low
+        return f"({low} + floor({self.uniform(topic)} * (1L + {high} - ({low}))))"
 
-    def one_of(self, topic: str, options: Sequence[str], first: Column | None = None) -> Column:
+    def one_of(self, topic: str, options: Sequence[str], first: str | None = None) -> str:
         """One of `options`, or of the `first` so many of them, all equally likely."""
-        count = len(options) if first is None else first
-        return F.element_at(F.lit(list(options)), self.integer(topic, 1, count).cast("int"))
+        return f"elt(int({self.integer(topic, 1, first or len(options))}), {listed(options)})"
 
-    def weighted(self, topic: str, weights: Mapping[str, Number]) -> Column:
+    def weighted(self, topic: str, weights: Mapping[str, Number]) -> str:
         """One of the keys of `weights`, in proportion to its weight."""
         *options, last = weights
-        *limits, total = accumulate(weights.values())
-        point = self.uniform(topic) * total
-        return first_match(zip((point < limit for limit in limits), options), last)
+        *limits, total = accumulate(weights.values(), "{} + {}".format)
+        point = self.between(topic, 0, total)
+        return first_match(zip((f"{point} < {limit}" for limit in limits), options), last)
 
-    def exponential(self, topic: str, mean: Number) -> Column:
+    def exponential(self, topic: str, mean: Number) -> str:
         """An exponentially distributed number."""
-        return -F.log(self.uniform(topic)) * mean
+        return f"(-ln({self.uniform(topic)}) * ({mean}))"
 
-    def normal(self, topic: str, mean: Number, deviation: float) -> Column:
+    def normal(self, topic: str, mean: Number, deviation: float) -> str:
         """A normally distributed number, by the Box-Muller transform."""
-        radius = F.sqrt(self.exponential(f"{topic} radius", 2))
-        return radius * F.cos(self.between(f"{topic} angle", 0, math.tau)) * deviation + mean
+        radius = f"sqrt({self.exponential(f'{topic} radius', 2)})"
+        angle = self.between(f"{topic} angle", 0, "2 * pi()")
+        return f"({mean} + {deviation} * {radius} * cos({angle}))"
 
-    def beta(self, topic: str, a: float, b: int) -> Column:
+    def beta(self, topic: str, a: float, b: int) -> str:
         """A Beta(a, b) number for whole `b`: the product of Beta(a + j, 1) for each j below b."""
-        return reduce(mul, (self.uniform(f"{topic} {j}") ** (1 / (a + j)) for j in range(b)))
-
-    def poisson(self, topic: str, mean: Column) -> Column:
-        """A Poisson count with a mean below 700: how many cumulative chances the draw exceeds."""
-        point = self.uniform(topic)
-
-        def step(state: Column, k: Column) -> Column:
-            chance = state["chance"] * mean / k
-            further = F.struct(k.alias("k"), chance.alias("chance"), (state["left"] - chance).alias("left"))
-            return F.when(state["left"] > 0, further).otherwise(state)
+        factors = (f"pow({self.uniform(f'{topic} {j}')}, 1D / {a + j})" for j in range(b))
+        return f"({' * '.join(factors)})"
 
-        none = F.exp(-mean)
-        start = F.struct(F.lit(0).alias("k"), none.alias("chance"), (point - none).alias("left"))
+    def poisson(self, topic: str, mean: Number) -> str:
+        """A Poisson count, by inversion; the mean must stay below 700 to avoid underflow."""
         # Counts beyond ten deviations are less likely than the smallest step of the draw.
-        possible = F.sequence(F.lit(1), (mean + 10 * F.sqrt(mean) + 10).cast("int"))
-        return F.aggregate(possible, start, step)["k"]
+        counts = f"sequence(1, int(({mean}) + 10 * sqrt({mean}) + 10))"
+        start = f"struct(0 AS count, exp(-({mean})) AS chance, {self.uniform(topic)} AS rest)"
+        step = f"""struct(k AS count, state.chance * ({mean}) / k AS chance,
+                          state.rest - state.chance AS rest)"""
+        walk = f"(state, k) -> if(state.rest > state.chance, {step}, state)"
+        return f"aggregate({counts}, {start}, {walk}).count"

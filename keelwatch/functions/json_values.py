@@ -14,16 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from keelwatch.functions.sql import literal, mapped
 
-from keelwatch.functions.rules import first_match
-
-_STRICT_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', 'unreadable')"""
 _TYPE_BY_FIRST_CHARACTER = {
     " ": "string",
     "{": "object",
@@ -38,42 +32,46 @@ def tag(name: str) -> str:
     return f" {name}"
 
 
-def untag(tagged: Column) -> Column:
-    """The original text of a tagged name or string value."""
-    return F.substr(tagged, F.lit(2))
+def untag(tagged: str) -> str:
+    """The original text of a tagged name or string; null for a value of any other type."""
+    return f"if(startswith({tagged}, ' '), substr({tagged}, 2), NULL)"
+
 
+def json_integer(tagged: str) -> str:
+    """A tagged value as a 64-bit integer; null unless the JSON had it written as one."""
+    return f"if(startswith({tagged}, ' '), NULL, try_cast({tagged} AS BIGINT))"
 
-def json_type(tagged: Column) -> Column:
+
+def json_type(tagged: str) -> str:
     """One of string, number, boolean, object, array or null."""
-    rules = [(tagged.startswith(first), name) for first, name in _TYPE_BY_FIRST_CHARACTER.items()]
-    return first_match([*rules, (tagged.isNull(), "null")], "number")
+    by_code = {ord(first): name for first, name in _TYPE_BY_FIRST_CHARACTER.items()}
+    return f"if({tagged} IS NULL, 'null', {mapped(f'ascii({tagged})', by_code, 'number')})"
 
 
-def parse_fields(text: Column, names: Iterable[str]) -> Column:
+def parse_fields(text: str, names: Iterable[str]) -> str:
     """Parse only the named top-level fields; `object_in` then gives a struct of tagged values."""
     fields = ", ".join(f"`{tag(name)}`: string" for name in names)
     return _parse(text, f"struct<{fields}, seal: string>")
 
 
-def parse_entries(text: Column) -> Column:
+def parse_entries(text: str) -> str:
     """Parse all top-level fields; `object_in` then gives a map that keeps repeated names."""
     return _parse(text, "map<string, string>")
 
 
-def object_in(parsed: Column) -> Column:
+def object_in(parsed: str) -> str:
     """The parsed object, or null unless the text was exactly one valid JSON object."""
-    items = parsed["items"]
-    intact = parsed["unreadable"].isNull() & F.get(items, 1)["seal"].isNotNull()
-    return F.when(intact, F.get(items, 0))
+    intact = f"{parsed}.unreadable IS NULL AND get({parsed}.items, 1).seal IS NOT NULL"
+    return f"if({intact}, get({parsed}.items, 0), NULL)"
 
 
-def _parse(text: Column, item_type: str) -> Column:
+def _parse(text: str, item_type: str) -> str:
     # With these two escapes spelled as code points, every remaining quote delimits a string.
-    respelled = _replace(_replace(text, "\\\\", "\\u005c"), '\\"', "\\u0022")
-    tagged = _replace(F.when(text.contains("\\"), respelled).otherwise(text), '"', '" ')
-    framed = F.concat(F.lit('{"items":['), tagged, F.lit(',{"seal":1}]}'))
-    return F.from_json(framed, f"items array<{item_type}>, unreadable string", _STRICT_OPTIONS)
-
-
-def _replace(text: Column, old: str, new: str) -> Column:
-    return F.replace(text, F.lit(old), F.lit(new))
+    respelled = text
+    for character in ("\\", '"'):
+        short, long = literal(f"\\{character}"), literal(f"\\u{ord(character):04x}")
+        respelled = f"replace({respelled}, {short}, {long})"
+    tagged = rf"""replace(if(contains({text}, '\\'), {respelled}, {text}), '"', '" ')"""
+    framed = f"""concat('{{"items":[', {tagged}, ',{{"seal":1}}]}}')"""
+    schema = literal(f"items array<{item_type}>, unreadable string")
+    return f"from_json({framed}, {schema}, {_STRICT})"

@@ -2,34 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Doubles the size of a score are reliable to this many decimals after a few operations.
 _RELIABLE_DECIMALS = 12
 
 
-def round_half_away(value: Column, decimals: int) -> Column:
+def round_half_away(value: str, decimals: int) -> str:
     """Round halves away from zero, also when floating point left the value a hair short."""
-    return F.round(F.round(value, _RELIABLE_DECIMALS), decimals)
+    return f"round(round({value}, {_RELIABLE_DECIMALS}), {decimals})"
 
 
-def fixed_point_mean(column: str, decimals: int, half_even: bool = False) -> Column:
+def fixed_point_mean(value: str, decimals: int, half_even: bool = False) -> str:
     """The mean of values that have `decimals` decimals, rounded to the same precision.
 
     The values are added as whole numbers, so neither their order nor the partitioning can tip
     an exact half.
     """
     unit = 10**decimals
-    rounding = "bround" if half_even else "round"
-    return F.expr(f"{rounding}(avg(rint(`{column}` * {unit}))) / {unit}")
+    return f"{'bround' if half_even else 'round'}(avg(rint({value} * {unit}))) / {unit}"
 
 
-def sum_or_zero(value: Column | str) -> Column:
+def sum_or_zero(value: str, where: str = "true") -> str:
     """A sum that is 0, not null, when there is nothing to add."""
-    return F.zeroifnull(F.sum(value))
+    return f"zeroifnull(sum({value}) FILTER (WHERE {where}))"
 
 
-def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
+def ratio_or_zero(part: str, whole: str) -> str:
     """`part / whole`, or 0 where that is undefined."""
-    return F.zeroifnull(F.try_divide(part, whole))
+    return f"zeroifnull(try_divide({part}, {whole}))"

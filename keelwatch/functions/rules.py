@@ -1,50 +1,16 @@
-"""Rule lists and the tests on an account that many reports share."""
-
-from __future__ import annotations
-
-from collections.abc import Iterable, Mapping
-from typing import Any
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Business definitions that many reports share, as SQL expressions."""
 
 from keelwatch.config import BAD_PAYMENT_STATUSES, CRITICAL_SEVERITIES
+from keelwatch.functions.sql import listed
 
+HIGH_RISK = "churn_risk_band = 'High'"
 
-def first_match(rules: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
-    """The value of the first (condition, value) rule that holds; a null condition does not."""
-    chain = None
-    for condition, value in rules:
-        chain = F.when(condition, value) if chain is None else chain.when(condition, value)
-    return F.lit(default) if chain is None else chain.otherwise(default)
-
-
-def mapped(column: str, values: Mapping[Any, Any], default: Any = None) -> Column:
-    """Translate a column through a small dictionary; null and unknown keys get `default`."""
-    key = F.col(column)
-    return first_match(((key == known, value) for known, value in values.items()), default)
-
-
-def is_high_risk() -> Column:
-    """The account is in the High band."""
-    return F.expr("churn_risk_band = 'High'")
-
-
-def is_at_risk() -> Column:
-    """The account's revenue counts as at risk, which covers the High and Medium bands."""
-    return F.expr("churn_risk_band IN ('High', 'Medium')")
-
-
-def has_bad_payment() -> Column:
-    """The latest payment is overdue or has failed; null without a payment status."""
-    return F.col("payment_status").isin(*BAD_PAYMENT_STATUSES)
-
+# Revenue "at risk" always covers both upper bands.
+AT_RISK = "churn_risk_band IN ('High', 'Medium')"
 
-def is_critical_ticket() -> Column:
-    """The ticket has one of the two worst severities."""
-    return F.col("severity").isin(*CRITICAL_SEVERITIES)
+BAD_PAYMENT = f"payment_status IN ({listed(BAD_PAYMENT_STATUSES)})"
 
+CRITICAL_TICKET = f"severity IN ({listed(CRITICAL_SEVERITIES)})"
 
-def csat_response() -> Column:
-    """A ticket's satisfaction score, with NaN read as no response."""
-    return F.expr("nanvl(csat_score, NULL)")
+# Some exports write NaN instead of null for a ticket that was never rated.
+CSAT_RESPONSE = "nanvl(csat_score, NULL)"

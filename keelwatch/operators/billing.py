@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.functions.dates import period_number
-from keelwatch.functions.rules import has_bad_payment
+from keelwatch.functions.numbers import sum_or_zero
+from keelwatch.functions.rules import BAD_PAYMENT
+from keelwatch.functions.sql import named
 from keelwatch.operators.ranking import first_per_key
 
 TERMS = ("account_id", "plan_tier", "mrr", "contract_status", "renewal_date", "payment_status")
@@ -50,7 +52,7 @@ def live_subscriptions(latest: DataFrame) -> DataFrame:
 
 def payment_watchlist(latest: DataFrame) -> DataFrame:
     """The live subscriptions whose payment is overdue or has failed."""
-    return latest.where(~F.col("deleted") & has_bad_payment()).selectExpr(
+    return latest.where(f"NOT deleted AND {BAD_PAYMENT}").selectExpr(
         "subscription_id", "account_id", "mrr", "payment_status", "changed_at AS last_changed_at"
     )
 
@@ -63,12 +65,12 @@ def subscription_history(subscriptions: DataFrame, changes: DataFrame) -> DataFr
     another, so only those meet in a second pass.
     """
     states = snapshot_states(subscriptions).unionByName(change_states(changes))
-    pieces = latest_states(states, "changed_at").select(
+    pieces = latest_states(states, "changed_at").selectExpr(
         "subscription_id",
-        F.when(~F.col("deleted"), F.struct(*TERMS)).alias("terms"),
-        F.col("changed_at").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        period_number(F.col("changed_at"), _HOUR).alias("stretch"),
+        f"if(deleted, NULL, struct({', '.join(TERMS)})) AS terms",
+        "changed_at AS valid_from",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS valid_to",
+        f"{period_number('changed_at', _HOUR)} AS stretch",
     )
     hourly = _join_versions(pieces)
     settled = F.expr("version > 1 AND valid_to IS NOT NULL")
@@ -114,21 +116,15 @@ def mrr_movements(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
     )
     timeline = Window.partitionBy("subscription_id").orderBy("month_start")
     movements = {
-        "new_mrr": "opening = 0",
-        "expansion_mrr": "opening > 0 AND closing > opening",
-        "contraction_mrr": "closing > 0 AND closing < opening",
-        "lost_mrr": "closing = 0",
+        "new_mrr": sum_or_zero("closing", where="opening = 0"),
+        "expansion_mrr": sum_or_zero("greatest(closing - opening, 0)", where="opening > 0"),
+        "contraction_mrr": sum_or_zero("greatest(opening - closing, 0)", where="closing > 0"),
+        "lost_mrr": sum_or_zero("opening", where="closing = 0"),
     }
     months = (
         month_ends.withColumn("opening", F.lag("closing", 1, 0).over(timeline))
         .groupBy("month_start")
-        .agg(
-            F.expr("sum(closing - opening) AS net_change"),
-            *(
-                F.expr(f"sum(if({applies}, abs(closing - opening), 0)) AS {movement}")
-                for movement, applies in movements.items()
-            ),
-        )
+        .agg(*named(net_change="sum(closing - opening)", **movements))
     )
     return (
         months.withColumn("closing_mrr", F.sum("net_change").over(Window.orderBy("month_start")))

@@ -9,33 +9,53 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.config import PLAN_TIERS, RISK_BANDS
 from keelwatch.functions.numbers import fixed_point_mean, ratio_or_zero, sum_or_zero
-from keelwatch.functions.rules import has_bad_payment, is_at_risk, is_high_risk, mapped
+from keelwatch.functions.rules import AT_RISK, BAD_PAYMENT, HIGH_RISK
+from keelwatch.functions.sql import listed, literal, mapped, named
 from keelwatch.operators.ranking import ascending, first_per_key, with_total_before
 from keelwatch.operators.reports import DISPLAYED_COLUMNS
 from keelwatch.operators.signals import with_account
+from keelwatch.runtime import single_row
 
 # The list of a saved view that restricts each account column.
 _VIEW_LISTS = {"segment": "segments", "plan_tier": "plans", "region": "regions"}
 
+_ALL_BANDS = f"array({listed(RISK_BANDS)})"
+
+_HEADLINE_FIGURES = {
+    "account_count": "count(*)",
+    "total_arr": sum_or_zero("arr"),
+    "avg_health_score": "zeroifnull(avg(health_score))",
+    "pct_high_risk": ratio_or_zero(f"100 * count_if({HIGH_RISK})", "count(*)"),
+    "arr_at_risk": sum_or_zero("arr", where=AT_RISK),
+}
+
 # Coloured circles shown in front of a band's name.
 _BADGES = {"High": "🔴", "Medium": "🟡", "Low": "🟢"}
 _OTHER_BADGE = "⚪"
 
-# Sentences of the executive summary, in Markdown.
+# The sentences of the executive summary, in Markdown: when each is said, and its figures.
+_SENTENCES = (
+    ("true", "**%s accounts** with **$%s** in ARR are in scope.", "account_count", "revenue"),
+    ("true", "Average health score is **%s / 100**.", "score"),
+    (
+        "high_risk > 0",
+        "**%s accounts** (%s%%) are High Risk, representing **$%s** in ARR exposure.",
+        "high_risk",
+        "share",
+        "exposure",
+    ),
+    ("idle = 1", "**1 account** had zero product activity in the last 30 days."),
+    ("idle > 1", "**%s accounts** had zero product activity in the last 30 days.", "idle"),
+    ("unpaid = 1", "**1 account** has an overdue or failed payment."),
+    ("unpaid > 1", "**%s accounts** have an overdue or failed payment.", "unpaid"),
+    ("high_risk = 0", "No accounts are currently flagged as High Risk in this view."),
+)
 _NO_MATCH = "No accounts match the current filters."
-_SCOPE = "**%s accounts** with **$%s** in ARR are in scope."
-_AVERAGE = "Average health score is **%s / 100**."
-_HIGH_RISK = "**%s accounts** (%s%%) are High Risk, representing **$%s** in ARR exposure."
-_ONE_INACTIVE = "**1 account** had zero product activity in the last 30 days."
-_MANY_INACTIVE = "**%s accounts** had zero product activity in the last 30 days."
-_ONE_UNPAID = "**1 account** has an overdue or failed payment."
-_MANY_UNPAID = "**%s accounts** have an overdue or failed payment."
-_NO_HIGH_RISK = "No accounts are currently flagged as High Risk in this view."
 _LINE_BREAK = "  \n"
 
 
@@ -61,9 +81,8 @@ def apply_views(health: DataFrame, views: DataFrame) -> DataFrame:
     tested inside the join. Spark broadcasts the views if their size allows, and otherwise
     shuffles and splits the bands.
     """
-    listed = F.col("risk_bands")
-    bands = F.when(F.size(listed) > 0, F.array_distinct(listed)).otherwise(F.lit(list(RISK_BANDS)))
-    by_band = views.withColumn("churn_risk_band", F.explode(bands))
+    bands = f"if(size(risk_bands) > 0, array_distinct(risk_bands), {_ALL_BANDS})"
+    by_band = views.selectExpr("*", f"explode({bands}) AS churn_risk_band")
     passes = " AND ".join(
         f"({allowed} IS NULL OR size({allowed}) = 0 OR array_contains({allowed}, {column}))"
         for column, allowed in _VIEW_LISTS.items()
@@ -80,9 +99,8 @@ def filter_options(accounts: DataFrame) -> DataFrame:
         .where("value IS NOT NULL")
         .distinct()
     )
-    bands = accounts.sparkSession.range(1, numPartitions=1).select(
-        F.lit("churn_risk_band").alias("dimension"),
-        F.posexplode(F.lit(list(RISK_BANDS))).alias("earlier", "value"),
+    bands = single_row(accounts.sparkSession).selectExpr(
+        "'churn_risk_band' AS dimension", f"posexplode({_ALL_BANDS}) AS (earlier, value)"
     )
     return (
         with_total_before(values, "earlier", ["value"], per=["dimension"])
@@ -91,81 +109,64 @@ def filter_options(accounts: DataFrame) -> DataFrame:
     )
 
 
-def _headline_figures() -> list[Column]:
-    accounts = F.count("*")
-    return [
-        accounts.alias("account_count"),
-        sum_or_zero("arr").alias("total_arr"),
-        F.zeroifnull(F.avg("health_score")).alias("avg_health_score"),
-        ratio_or_zero(F.count_if(is_high_risk()) * 100, accounts).alias("pct_high_risk"),
-        sum_or_zero(F.when(is_at_risk(), F.col("arr"))).alias("arr_at_risk"),
-    ]
-
-
 def _for_every_view(figures: DataFrame, views: DataFrame) -> DataFrame:
     return views.select("view_name").join(figures, "view_name", "left")
 
 
 def filtered_kpis(health: DataFrame) -> DataFrame:
     """One row of unrounded headline figures for one selection; all 0 if it is empty."""
-    return health.agg(*_headline_figures())
+    return health.agg(*named(**_HEADLINE_FIGURES))
 
 
 def view_kpis(selected: DataFrame, views: DataFrame) -> DataFrame:
     """The headline figures of every saved view; all 0 for one that matches nothing."""
-    figures = selected.groupBy("view_name").agg(*_headline_figures())
+    figures = selected.groupBy("view_name").agg(*named(**_HEADLINE_FIGURES))
     return _for_every_view(figures, views).fillna(0)
 
 
 def executive_summary(selected: DataFrame, views: DataFrame) -> DataFrame:
     """A few Markdown sentences on every saved view. Sentences with nothing to say are left out."""
-    figures = selected.groupBy("view_name").agg(
-        *_headline_figures(),
-        fixed_point_mean("health_score", 1, half_even=True).alias("shown_score"),
-        F.count_if(is_high_risk()).alias("high_risk"),
-        F.count_if(F.col("active_users_30d") == 0).alias("inactive"),
-        F.count_if(has_bad_payment()).alias("unpaid"),
+    figures = named(
+        **_HEADLINE_FIGURES,
+        mean_score=fixed_point_mean("health_score", 1, half_even=True),
+        high_risk=f"count_if({HIGH_RISK})",
+        idle="count_if(active_users_30d = 0)",
+        unpaid=f"count_if({BAD_PAYMENT})",
     )
-
-    def counted(column: str, one: str, many: str) -> Column:
-        count = F.col(column)
-        return F.when(count == 1, one).when(count > 1, F.format_string(many, count))
-
-    any_high = F.col("high_risk") > 0
-    exposure = F.format_string(
-        _HIGH_RISK,
-        "high_risk",
-        F.bround("pct_high_risk").cast("int"),
-        F.format_number("arr_at_risk", 0),
+    formatted = named(
+        revenue="format_number(total_arr, 0)",
+        exposure="format_number(arr_at_risk, 0)",
+        score="format_number(mean_score, 1)",
+        share="int(bround(pct_high_risk))",
+    )
+    sentences = ", ".join(
+        f"if({applies}, format_string({', '.join([literal(text), *arguments])}), NULL)"
+        for applies, text, *arguments in _SENTENCES
     )
-    summary = F.concat_ws(
-        _LINE_BREAK,
-        F.format_string(_SCOPE, "account_count", F.format_number("total_arr", 0)),
-        F.format_string(_AVERAGE, F.format_number("shown_score", 1)),
-        F.when(any_high, exposure),
-        counted("inactive", _ONE_INACTIVE, _MANY_INACTIVE),
-        counted("unpaid", _ONE_UNPAID, _MANY_UNPAID),
-        F.when(~any_high, _NO_HIGH_RISK),
+    summaries = (
+        selected.groupBy("view_name")
+        .agg(*figures)
+        .select("*", *formatted)
+        .selectExpr("view_name", f"concat_ws({literal(_LINE_BREAK)}, {sentences}) AS summary")
     )
-    summaries = figures.select("view_name", summary.alias("summary"))
     return _for_every_view(summaries, views).fillna({"summary": _NO_MATCH})
 
 
 def account_overview(selected: DataFrame) -> DataFrame:
     """The formatted account table of each view, worst score first."""
     badge = mapped("churn_risk_band", _BADGES, _OTHER_BADGE)
-    return selected.orderBy("view_name", "health_score", "account_id").select(
+    return selected.orderBy("view_name", "health_score", "account_id").selectExpr(
         "view_name",
-        F.col("account_name").alias("account"),
+        "account_name AS account",
         "segment",
-        F.col("plan_tier").alias("plan"),
+        "plan_tier AS plan",
         "region",
-        F.concat(F.lit("$"), F.format_number("arr", 0)).alias("arr"),
-        F.format_number("health_score", 1).alias("health_score"),
-        F.concat_ws(" ", badge, "churn_risk_band").alias("churn_risk"),
+        "concat('$', format_number(arr, 0)) AS arr",
+        "format_number(health_score, 1) AS health_score",
+        f"concat({badge}, ' ', churn_risk_band) AS churn_risk",
         "active_users_30d",
         "days_to_renewal",
-        F.col("risk_reason").alias("primary_risk_reason"),
+        "risk_reason AS primary_risk_reason",
     )
 
 
@@ -206,8 +207,8 @@ def plan_band_arr(selected: DataFrame) -> DataFrame:
     """Each view's revenue at risk by plan and band; unknown plans come after the known ones."""
     places = {plan: place for place, plan in enumerate(PLAN_TIERS, start=1)}
     return (
-        selected.where(is_at_risk() & F.col("plan_tier").isNotNull())
+        selected.where(f"{AT_RISK} AND plan_tier IS NOT NULL")
         .groupBy("view_name", "plan_tier", "churn_risk_band")
-        .agg(sum_or_zero("arr").alias("arr"))
-        .withColumn("plan_position", mapped("plan_tier", places, len(places) + 1))
+        .agg(*named(arr=sum_or_zero("arr")))
+        .selectExpr("*", f"{mapped('plan_tier', places, len(places) + 1)} AS plan_position")
     )

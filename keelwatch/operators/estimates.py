@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keelwatch.config import FINISHED_STATUSES, SIGNAL_DAYS, TREND_DAYS
 from keelwatch.functions.dates import date_range, days_before
 from keelwatch.operators.timeframes import dated
+from keelwatch.runtime import single_row
 
 # A sketch keeps 2**14 hashes: exact up to that many values, with a standard error of 0.8% beyond.
 _SKETCH_SIZE_BITS = 14
@@ -57,8 +58,8 @@ def approx_active_users(events: DataFrame, as_of: date, days: int = TREND_DAYS)
             *(users_within(age).alias(name) for name, age in _ACTIVE_USER_AGES.items()),
         )
     )
-    calendar = events.sparkSession.range(1, numPartitions=1).select(
-        F.explode(date_range(first_date, as_of)).alias("as_of_date")
+    calendar = single_row(events.sparkSession).selectExpr(
+        f"explode({date_range(first_date, as_of)}) AS as_of_date"
     )
     return calendar.join(active, "as_of_date", "left").fillna(0)
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.dates import time_of
 from keelwatch.functions.json_values import (
+    json_integer,
     json_type,
     object_in,
     parse_entries,
@@ -17,17 +15,18 @@ from keelwatch.functions.json_values import (
     tag,
     untag,
 )
-from keelwatch.functions.rules import first_match
+from keelwatch.functions.sql import first_match, listed, named
+from keelwatch.operators.joins import matching
 from keelwatch.sources.schemas import EVENTS
 
 EVENT_FIELDS = tuple(EVENTS.columns)
 _NUMBER_FIELDS = tuple(name for name, kind in EVENTS.columns.items() if kind == "bigint")
 
 
-def _with_object(feed: DataFrame, parsed: Column) -> DataFrame:
+def _with_object(feed: DataFrame, parsed: str) -> DataFrame:
     # Coming out of a generator, the result is not parsed again by each filter that uses it.
-    once = feed.withColumn("parsed", F.explode(F.array(parsed)))
-    return once.withColumn("object", object_in(F.col("parsed")))
+    once = feed.selectExpr("*", f"explode(array({parsed})) AS parsed")
+    return once.selectExpr(*feed.columns, f"{object_in('parsed')} AS object")
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
@@ -36,24 +35,16 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     A payload that is not one JSON object is `malformed`. One that lacks an event id or a valid
     time, or has a field of the wrong type, is `invalid`. Only those keep their `payload`.
     """
-    values, checks = {}, []
+    values, checks = {}, ["event_id != ''", f"{time_of('event_time')} IS NOT NULL"]
     for name in EVENT_FIELDS:
-        tagged = F.col(f"object.`{tag(name)}`")
-        is_string = tagged.startswith(tag(""))
-        if name in _NUMBER_FIELDS:
-            values[name] = F.when(~is_string, tagged.try_cast("bigint"))
-        else:
-            values[name] = F.when(is_string, untag(tagged))
-        checks.append(tagged.isNull() | F.col(name).isNotNull())
-    checks += [F.col("event_id") != "", time_of(F.col("event_time")).isNotNull()]
-
-    problem = first_match(
-        [(F.col("object").isNull(), "malformed"), (reduce(and_, checks), None)], "invalid"
-    )
+        tagged = f"object.`{tag(name)}`"
+        values[name] = json_integer(tagged) if name in _NUMBER_FIELDS else untag(tagged)
+        checks.append(f"({tagged} IS NULL OR {name} IS NOT NULL)")
+    rules = [("object IS NULL", "malformed"), (" AND ".join(checks), None)]
     return (
-        _with_object(feed, parse_fields(F.col("payload"), EVENT_FIELDS))
-        .withColumns(values)
-        .withColumn("problem", problem)
+        _with_object(feed, parse_fields("payload", EVENT_FIELDS))
+        .select("*", *named(**values))
+        .selectExpr("*", f"{first_match(rules, 'invalid')} AS problem")
         .selectExpr(
             "message_id",
             "received_at",
@@ -75,15 +66,16 @@ def judge_messages(parsed: DataFrame, landed_events: DataFrame) -> DataFrame:
     """Append a `verdict`: the message's problem, else `accepted` or `duplicate`.
 
     Of the valid messages for an event that has not landed yet, the one with the lowest id is
-    accepted. Both inputs are reduced to one row per event id before they meet, so an event that
-    was sent a great many times costs nothing extra. `parsed` is read twice.
+    accepted. Winners are joined back by message id, so an event that was sent a great many times
+    makes no hot key. `parsed` is read several times; materialize it first.
     """
+    valid = parsed.where("problem IS NULL")
+    landed = matching(landed_events.select("event_id"), valid.select("event_id")).distinct()
     winners = (
-        parsed.where("problem IS NULL")
-        .groupBy("event_id")
+        valid.groupBy("event_id")
         .agg(F.min("message_id").alias("message_id"))
-        .join(landed_events.select("event_id").distinct(), "event_id", "left_anti")
-        .select("message_id", F.lit("accepted").alias("verdict"))
+        .join(landed, "event_id", "left_anti")
+        .selectExpr("message_id", "'accepted' AS verdict")
     )
     verdict = F.coalesce("problem", "verdict", F.lit("duplicate"))
     return parsed.join(winners, "message_id", "left").withColumn("verdict", verdict)
@@ -96,42 +88,31 @@ def accepted_events(judged: DataFrame) -> DataFrame:
 
 def schema_drift_report(feed: DataFrame) -> DataFrame:
     """Per day of receipt, the top-level fields that were `added`, `missing` or `retyped`."""
-    expected = [tag(name) for name in EVENT_FIELDS]
-    names, name, value = F.col("names"), F.col("key"), F.col("value")
-    absent = F.transform(
-        F.array_except(F.lit(expected), names),
-        lambda key: F.struct(key.alias("key"), F.lit(None).cast("string").alias("value")),
-    )
+    expected, numeric = listed(map(tag, EVENT_FIELDS)), listed(map(tag, _NUMBER_FIELDS))
+    # The absent fields are listed after the given ones, beyond the end of `values`.
+    absent_names = f"array_except(array({expected}), map_keys(object))"
     fields = (
-        _with_object(feed, parse_entries(F.col("payload")))
-        .where("object IS NOT NULL")
-        .withColumn("names", F.map_keys("object"))
-        .select(
+        _with_object(feed, parse_entries("payload"))
+        .selectExpr(
             "message_id",
-            F.col("received_at").cast("date").alias("received_date"),
-            "names",
-            F.posexplode(F.concat(F.map_entries("object"), absent)).alias("place", "field"),
+            "date(received_at) AS received_date",
+            f"concat(map_keys(object), {absent_names}) AS names",
+            "map_values(object) AS values",
         )
-        .select("*", "field.*")
+        .selectExpr("*", "posexplode_outer(names) AS (place, name)")
+        .selectExpr("*", f"if(place < size(values), {json_type('values[place]')}, 'absent') AS type")
     )
-    is_absent = F.col("place") >= F.size(names)
-    expected_type = F.when(name.isin(*map(tag, _NUMBER_FIELDS)), "number").otherwise("string")
     drift = first_match(
         [
-            (is_absent, "missing"),
-            (~name.isin(expected), "added"),
-            (value.isNotNull() & (json_type(value) != expected_type), "retyped"),
+            ("type = 'absent'", "missing"),
+            (f"name NOT IN ({expected})", "added"),
+            (f"type NOT IN ('null', if(name IN ({numeric}), 'number', 'string'))", "retyped"),
         ]
     )
-    given_again = F.expr("array_contains(slice(names, place + 2, size(names)), key)")
+    given_again = "array_contains(slice(names, place + 2, size(names)), name)"
     return (
-        fields.withColumn("drift", drift)
-        .where(F.col("drift").isNotNull() & ~given_again)
-        .groupBy(
-            "received_date",
-            untag(name).alias("field_name"),
-            F.when(is_absent, "absent").otherwise(json_type(value)).alias("json_type"),
-            "drift",
-        )
-        .agg(F.count("*").alias("messages"), F.min("message_id").alias("first_message_id"))
+        fields.selectExpr("*", f"{drift} AS drift")
+        .where(f"name IS NOT NULL AND if(drift IS NULL, false, NOT {given_again})")
+        .groupBy("received_date", *named(field_name=untag("name"), json_type="type"), "drift")
+        .agg(*named(messages="count(*)", first_message_id="min(message_id)"))
     )

@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.config import DEFAULT_SCORING, DIMENSIONS, RISK_BANDS, SIGNAL_DAYS, ScoringConfig
 from keelwatch.functions.dates import day_of, days_before
 from keelwatch.functions.numbers import round_half_away
-from keelwatch.functions.rules import csat_response, first_match, is_critical_ticket
+from keelwatch.functions.rules import CRITICAL_TICKET, CSAT_RESPONSE
+from keelwatch.functions.sql import first_match, listed, literal, named
 from keelwatch.operators.joins import lookup
 from keelwatch.operators.scoring import (
+    BILLING_COLUMNS,
     SIGNAL_COLUMNS,
     SUB_SCORES,
     attach_signals,
@@ -55,42 +57,38 @@ def health_history(
         clean_subscriptions(raw.subscriptions),
         per_account,
     )
-    on_date = {name: F.expr(f"{name}[slot]") for name in SIGNAL_COLUMNS if name in accounts.columns}
-    on_date |= {
-        "avg_resolution_hours_30d": F.round(on_date["avg_resolution_hours_30d"], 1),
-        "avg_csat_30d": round_half_away(on_date["avg_csat_30d"], 2),
-        "days_to_renewal": F.datediff("renewal_date", "as_of_date"),
-        "tenure_days": F.datediff("as_of_date", "start_date"),
+    on_date = {name: f"{name}[slot]" for name in SIGNAL_COLUMNS if name in accounts.columns} | {
+        "avg_resolution_hours_30d": "round(avg_resolution_hours_30d[slot], 1)",
+        "avg_csat_30d": round_half_away("avg_csat_30d[slot]", 2),
+        "days_to_renewal": "datediff(renewal_date, as_of_date)",
+        "tenure_days": "datediff(as_of_date, start_date)",
     }
     features = (
-        accounts.select("*", F.posexplode(_per_date(dates, "{as_of}")).alias("slot", "as_of_date"))
+        accounts.selectExpr("*", f"posexplode(array({listed(dates)})) AS (slot, as_of_date)")
         .where("start_date IS NULL OR start_date <= as_of_date")
-        .withColumns(on_date)
+        .select("as_of_date", "account_id", "arr", *BILLING_COLUMNS, *named(**on_date))
     )
     return score_accounts(with_signal_defaults(features, config), config).select(
         "as_of_date", "account_id", "arr", *SUB_SCORES, "health_score", "churn_risk_band"
     )
 
 
-def _per_date(dates: Sequence[date], template: str) -> Column:
-    """An array of the SQL `template` worked out for each date.
-
-    The template may use `{as_of}`, the window's first day `{since}` and the array index `{slot}`.
-    """
-    entries = (
-        template.format(
-            as_of=f"DATE '{as_of}'", since=f"DATE '{days_before(as_of, SIGNAL_DAYS)}'", slot=slot
-        )
-        for slot, as_of in enumerate(dates)
-    )
-    return F.expr(f"array({', '.join(entries)})")
-
-
 def _aggregate_per_date(
     rows: DataFrame, keys: Sequence[str], dates: Sequence[date], **templates: str
 ) -> DataFrame:
-    arrays = (_per_date(dates, template).alias(name) for name, template in templates.items())
-    return rows.groupBy(*keys).agg(*arrays)
+    """Work out each SQL aggregate in `templates` for every date, giving an array.
+
+    A template may use `{as_of}`, the window's first day `{since}` and the array index `{slot}`.
+    """
+    settings = [
+        {"as_of": literal(as_of), "since": literal(days_before(as_of, SIGNAL_DAYS)), "slot": slot}
+        for slot, as_of in enumerate(dates)
+    ]
+    arrays = {
+        name: f"array({', '.join(map(template.format_map, settings))})"
+        for name, template in templates.items()
+    }
+    return rows.groupBy(*keys).agg(*named(**arrays))
 
 
 def _in_any_window(rows: DataFrame, column: str, dates: Sequence[date]) -> DataFrame:
@@ -105,11 +103,11 @@ def _activity_by_date(users: DataFrame, events: DataFrame, dates: Sequence[date]
         dates,
         last_seen="max(day) FILTER (WHERE day <= {as_of})",
     )
-    listings = with_account(users).select(
+    listings = with_account(users).selectExpr(
         "account_id",
         "user_id",
-        F.coalesce(day_of("created_at"), F.lit(min(dates))).alias("created"),
-        day_of("last_login_at").alias("login"),
+        f"coalesce({day_of('created_at')}, {literal(min(dates))}) AS created",
+        f"{day_of('last_login_at')} AS login",
     )
     members = _aggregate_per_date(
         lookup(listings, sightings, ["user_id"]),
@@ -148,8 +146,8 @@ def _adoption_by_date(events: DataFrame, dates: Sequence[date]) -> DataFrame:
 def _support_by_date(tickets: DataFrame, dates: Sequence[date]) -> DataFrame:
     in_window = "day >= {since} AND day <= {as_of}"
     return _aggregate_per_date(
-        _in_any_window(tickets, "created_at", dates).withColumns(
-            {"critical": is_critical_ticket(), "csat": csat_response()}
+        _in_any_window(tickets, "created_at", dates).selectExpr(
+            "*", f"{CRITICAL_TICKET} AS critical", f"{CSAT_RESPONSE} AS csat"
         ),
         ["account_id"],
         dates,
@@ -166,18 +164,16 @@ def band_transitions(history: DataFrame, first_date: date) -> DataFrame:
     An account with several rows counts once, with its worst band and greatest revenue. One that
     had no score a week earlier comes from the band `New`.
     """
-    worst_band = first_match(
-        (F.bool_or(F.col("churn_risk_band") == band), band) for band in RISK_BANDS
-    )
+    worst_band = first_match((f"any(churn_risk_band = '{band}')", band) for band in RISK_BANDS)
     timeline = Window.partitionBy("account_id").orderBy(F.unix_date("as_of_date"))
     week_before = F.first("to_band").over(timeline.rangeBetween(-7, -7))
     return (
         history.groupBy("account_id", "as_of_date")
-        .agg(worst_band.alias("to_band"), F.zeroifnull(F.max("arr")).alias("arr"))
+        .agg(*named(to_band=worst_band, arr="zeroifnull(max(arr))"))
         .withColumn("from_band", F.coalesce(week_before, F.lit("New")))
         .where(F.col("as_of_date") > first_date)
         .groupBy("as_of_date", "from_band", "to_band")
-        .agg(F.count("*").alias("accounts"), F.sum("arr").alias("total_arr"))
+        .agg(*named(accounts="count(*)", total_arr="sum(arr)"))
     )
 
 
@@ -191,19 +187,20 @@ def score_change_drivers(
     """For accounts that lost at least `min_fall` points, each dimension's part in the change."""
 
     def mean_on(day: date, dimension: str) -> str:
-        return f"avg({dimension}_score) FILTER (WHERE as_of_date = DATE '{day}')"
+        return f"avg({dimension}_score) FILTER (WHERE as_of_date = {literal(day)})"
 
     changes = {
         dimension: f"({mean_on(later, dimension)} - {mean_on(earlier, dimension)}) * {pct} / 100"
         for dimension, pct in config.weights_pct.items()
     }
     changes["total"] = " + ".join(changes.values())
-    parts = {dimension: F.col(f"{dimension}_change") for dimension in DIMENSIONS}
-    lowest = F.least(*parts.values())
+    rounded = {f"{part}_change": round_half_away(change, 6) for part, change in changes.items()}
+    lowest = f"least({', '.join(f'{dimension}_change' for dimension in DIMENSIONS)})"
+    cause = first_match((f"{dimension}_change = {lowest}", dimension) for dimension in DIMENSIONS)
     return (
         history.where(F.col("as_of_date").isin(earlier, later))
         .groupBy("account_id")
-        .agg(*(round_half_away(F.expr(sql), 6).alias(f"{of}_change") for of, sql in changes.items()))
+        .agg(*named(**rounded))
         .where(F.col("total_change") <= -min_fall)
-        .withColumn("main_driver", first_match((part == lowest, of) for of, part in parts.items()))
+        .selectExpr("*", f"{cause} AS main_driver")
     )

@@ -8,6 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch.functions.sql import named
+
+_MAX_BROADCAST_BYTES = 128 * 2**20
+_BYTES_PER_HASH_ENTRY = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `table` onto `rows` by `keys`, with null equal to null. Safe for hot keys in `rows`.
@@ -23,6 +28,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*renamed.values())
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a very large table that equal some row of `keys` in the columns of `keys`.
+
+    Left to itself, Spark starts to shuffle `rows` before it has learned the size of `keys`. So
+    `keys` is measured first. If it is small it is broadcast and `rows` is filtered in its scan;
+    otherwise both are shuffled.
+    """
+    entry_bytes = f"octet_length(to_json(struct(*))) + {_BYTES_PER_HASH_ENTRY}"
+    small = keys.selectExpr(f"zeroifnull(sum({entry_bytes})) <= {_MAX_BROADCAST_BYTES}").first()[0]
+    return lookup(rows, F.broadcast(keys) if small else keys, keys.columns, "left_semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -31,7 +48,5 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Full outer join of tables that each have one row per key, in one shuffle for all of them."""
     stacked = stack(tables)
-    values = [name for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(
-        *(F.expr(f"any_value(`{name}`, true) AS `{name}`") for name in values)
-    )
+    values = {name: f"any_value(`{name}`, true)" for name in stacked.columns if name not in keys}
+    return stacked.groupBy(*keys).agg(*named(**values))

@@ -8,24 +8,31 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.config import FINISHED_STATUSES, OPEN_STATUSES, SEVERITIES, SIGNAL_DAYS
 from keelwatch.functions.dates import day_of, days_before
 from keelwatch.functions.numbers import sum_or_zero
-from keelwatch.functions.rules import csat_response, first_match
+from keelwatch.functions.rules import CSAT_RESPONSE
+from keelwatch.functions.sql import any_of, first_match, listed, literal, named
 from keelwatch.operators.joins import lookup, side_by_side, stack
 from keelwatch.operators.signals import RawTables, account_ids, user_activity, with_account
 from keelwatch.operators.timeframes import trailing_window
+from keelwatch.runtime import single_row
 
 _DATE_COLUMNS = ("start_date", "renewal_date", "created_at", "last_login_at", "event_time")
 _AMOUNT_COLUMNS = ("arr", "mrr", "session_minutes", "resolution_hours")
-_CSAT_SCALE = (1, 5)
-_FATES = ("no_date", "outside_window", "no_account", "unknown_account", "scored")
+_CSAT_IN_RANGE = f"ifnull({CSAT_RESPONSE} BETWEEN 1 AND 5, true)"
+
+# Why a row is not scored, in the order in which the reasons are tried.
+_LEFT_OUT = {
+    "no_date": "in_window IS NULL",
+    "outside_window": "NOT in_window",
+    "no_account": "account_id IS NULL",
+    "unknown_account": "health_rows IS NULL",
+}
 
 
 def _with_known_account(rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -33,8 +40,9 @@ def _with_known_account(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return lookup(rows, known, ["account_id"]).fillna({"known_account": False})
 
 
-def _names_of_true(conditions: Mapping[str, Column]) -> Column:
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+def _names_of_true(conditions: Mapping[str, str]) -> str:
+    names = (f"if({holds}, '{name}', NULL)" for name, holds in conditions.items())
+    return f"array_compact(array({', '.join(names)}))"
 
 
 def data_quality_report(
@@ -53,30 +61,26 @@ def data_quality_report(
         labelled(name, _count_repeats(rows, name in keyed_copies)) for name, rows in tables.items()
     )
     per_account = stack(labelled(name, _count_bad_values(rows)) for name, rows in tables.items())
-    unknown = "account_id IS NOT NULL AND NOT known_account"
-    defects = (
-        _with_known_account(per_account, accounts)
-        .groupBy("table_name")
-        .agg(
-            F.expr("sum(row_count) FILTER (WHERE account_id IS NULL) AS null_account_rows"),
-            F.expr(f"sum(row_count) FILTER (WHERE {unknown}) AS unknown_account_rows"),
-            F.expr("sum(bad_date_rows) AS bad_date_rows"),
-            F.expr("sum(bad_number_rows) AS bad_number_rows"),
-        )
+    totals = named(
+        null_account_rows="sum(copies) FILTER (WHERE account_id IS NULL)",
+        unknown_account_rows="sum(copies) FILTER (WHERE NOT (known_account OR account_id IS NULL))",
+        bad_date_rows="sum(bad_dates)",
+        bad_number_rows="sum(bad_numbers)",
     )
+    defects = _with_known_account(per_account, accounts).groupBy("table_name").agg(*totals)
     return side_by_side([repeats, defects], ["table_name"]).fillna(0)
 
 
 def _count_repeats(rows: DataFrame, keyed_copies: bool) -> DataFrame:
     key = rows.columns[0]
     if keyed_copies:
-        per_key = rows.groupBy(key).agg(F.count("*").alias("copies"), F.lit(1).alias("variants"))
+        per_key = rows.groupBy(key).agg(*named(copies="count(*)", variants="1"))
     else:
         per_key = (
             rows.groupBy(*rows.columns)
-            .agg(F.count("*").alias("copies"))
+            .count()
             .groupBy(key)
-            .agg(F.sum("copies").alias("copies"), F.count("*").alias("variants"))
+            .agg(*named(copies="sum(count)", variants="count(*)"))
         )
     return per_key.selectExpr(
         "sum(copies) AS row_count",
@@ -87,15 +91,16 @@ def _count_repeats(rows: DataFrame, keyed_copies: bool) -> DataFrame:
 
 def _count_bad_values(rows: DataFrame) -> DataFrame:
     dates = [name for name in _DATE_COLUMNS if name in rows.columns]
-    bad_dates = [F.col(name).isNotNull() & day_of(name).isNull() for name in dates]
-    bad_numbers = [F.col(name) < 0 for name in _AMOUNT_COLUMNS if name in rows.columns]
+    bad_dates = [f"({name} IS NOT NULL AND {day_of(name)} IS NULL)" for name in dates]
+    bad_numbers = [f"{name} < 0" for name in _AMOUNT_COLUMNS if name in rows.columns]
     if "csat_score" in rows.columns:
-        bad_numbers.append(~csat_response().between(*_CSAT_SCALE))
-    return rows.groupBy("account_id").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(reduce(or_, bad_dates, F.lit(False))).alias("bad_date_rows"),
-        F.count_if(reduce(or_, bad_numbers, F.lit(False))).alias("bad_number_rows"),
+        bad_numbers.append(f"NOT {_CSAT_IN_RANGE}")
+    counts = named(
+        copies="count(*)",
+        bad_dates=f"count_if({any_of(bad_dates)})",
+        bad_numbers=f"count_if({any_of(bad_numbers)})",
     )
+    return rows.groupBy("account_id").agg(*counts)
 
 
 def missing_accounts(raw: RawTables) -> DataFrame:
@@ -107,13 +112,11 @@ def missing_accounts(raw: RawTables) -> DataFrame:
         "ticket": raw.tickets.select("account_id"),
     }
     mentions = stack(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
+    counts = {f"{name}_rows": f"count_if(source = '{name}')" for name in sources}
     return (
         with_account(mentions)
         .groupBy("account_id")
-        .agg(
-            *(F.expr(f"count_if(source = '{name}') AS {name}_rows") for name in sources),
-            sum_or_zero("mrr").alias("unscored_mrr"),
-        )
+        .agg(*named(**counts, unscored_mrr=sum_or_zero("mrr")))
         .join(account_ids(raw.accounts), "account_id", "left_anti")
     )
 
@@ -121,17 +124,16 @@ def missing_accounts(raw: RawTables) -> DataFrame:
 def check_tickets(tickets: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
     """Append `failed_rules`, the names of the constraints that each ticket row breaks."""
     rules = {
-        "account": F.col("known_account"),
-        "date": day_of("created_at") <= as_of,
-        "severity": F.col("severity").isin(*SEVERITIES),
-        "status": F.col("status").isin(*OPEN_STATUSES, *FINISHED_STATUSES),
-        "hours": F.zeroifnull("resolution_hours") >= 0,
-        "csat": csat_response().isNull() | csat_response().between(*_CSAT_SCALE),
+        "account": "known_account",
+        "date": f"{day_of('created_at')} <= {literal(as_of)}",
+        "severity": f"severity IN ({listed(SEVERITIES)})",
+        "status": f"status IN ({listed(OPEN_STATUSES + FINISHED_STATUSES)})",
+        "hours": "zeroifnull(resolution_hours) >= 0",
+        "csat": _CSAT_IN_RANGE,
     }
-    failed = _names_of_true({name: ~holds.eqNullSafe(True) for name, holds in rules.items()})
-    return _with_known_account(tickets, accounts).select(
-        *tickets.columns, failed.alias("failed_rules")
-    )
+    failed = _names_of_true({name: f"({holds}) IS NOT TRUE" for name, holds in rules.items()})
+    checkable = _with_known_account(tickets, accounts)
+    return checkable.selectExpr(*tickets.columns, f"{failed} AS failed_rules")
 
 
 def billing_reconciliation(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -141,37 +143,39 @@ def billing_reconciliation(accounts: DataFrame, subscriptions: DataFrame) -> Dat
     below the other side's highest.
     """
 
-    def extremes(rows: DataFrame, side: str, mrr: Column) -> DataFrame:
-        values = {"plan": F.col("plan_tier"), "mrr": mrr, "renewal": day_of("renewal_date")}
-        lows = (F.min(value).alias(f"{side}_{name}_low") for name, value in values.items())
-        highs = (F.max(value).alias(f"{side}_{name}_high") for name, value in values.items())
-        count = F.count("*").alias(f"{side}_rows")
-        return with_account(rows).groupBy("account_id").agg(count, *lows, *highs)
-
-    master = extremes(accounts, "master", F.expr("bigint(bround(CAST(arr AS DECIMAL(19)) / 12))"))
-    billed = extremes(subscriptions, "billed", F.col("mrr"))
-    count = F.zeroifnull("billed_rows")
-    issues = {"no_subscription": count == 0, "several_subscriptions": count > 1}
+    def ranges(rows: DataFrame, side: str, mrr: str) -> DataFrame:
+        values = {"plan": "plan_tier", "mrr": mrr, "renewal": day_of("renewal_date")}
+        extremes = {
+            f"{extreme}_{name}": f"{extreme}({value})"
+            for name, value in values.items()
+            for extreme in ("min", "max")
+        }
+        summary = named(records="count(*)", **extremes)
+        return with_account(rows).groupBy("account_id").agg(*summary).alias(side)
+
+    master = ranges(accounts, "master", "bigint(bround(CAST(arr AS DECIMAL(19)) / 12))")
+    billed = ranges(subscriptions, "billed", "mrr")
+    issues = {
+        "no_subscription": "billed.records IS NULL",
+        "several_subscriptions": "billed.records > 1",
+    }
     for name in ("plan", "mrr", "renewal"):
-        issues[f"{name}_differs"] = F.expr(
-            f"master_{name}_low < billed_{name}_high OR billed_{name}_low < master_{name}_high"
+        issues[f"{name}_differs"] = (
+            f"master.min_{name} < billed.max_{name} OR billed.min_{name} < master.max_{name}"
         )
-    return master.join(billed, "account_id", "left").select(
-        "account_id", F.explode(_names_of_true(issues)).alias("issue"), count.alias("subscriptions")
+    return master.join(billed, "account_id", "left").selectExpr(
+        "account_id",
+        f"explode({_names_of_true(issues)}) AS issue",
+        "zeroifnull(billed.records) AS subscriptions",
     )
 
 
 def _fan_out(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """How many health rows each account id turns into, and the revenue that they carry."""
-    master = (
-        with_account(accounts)
-        .groupBy("account_id")
-        .agg(
-            F.expr("count(*) AS master_rows"),
-            F.expr("sum(zeroifnull(arr)) AS master_arr"),
-            F.expr("max(zeroifnull(arr)) AS single_arr"),
-        )
+    totals = named(
+        master_rows="count(*)", master_arr=sum_or_zero("arr"), single_arr="max(zeroifnull(arr))"
     )
+    master = with_account(accounts).groupBy("account_id").agg(*totals)
     billed = subscriptions.groupBy("account_id").agg(F.count("*").alias("subscriptions"))
     return master.join(billed, "account_id", "left").selectExpr(
         "account_id",
@@ -199,37 +203,28 @@ def signal_reconciliation(raw: RawTables, as_of: date) -> DataFrame:
     with several rows shows its counts several times.
     """
     sources = {"events": (raw.events, "event_time"), "tickets": (raw.tickets, "created_at")}
-    window_start = days_before(as_of, SIGNAL_DAYS)
-    counts = (
-        stack(
-            rows.select(
-                F.lit(source).alias("source"),
-                "account_id",
-                (day_of(column) >= window_start).alias("in_window"),
-            )
-            for source, (rows, column) in sources.items()
+    window_start = literal(days_before(as_of, SIGNAL_DAYS))
+    labelled = stack(
+        rows.selectExpr(
+            f"'{source}' AS source", "account_id", f"{day_of(column)} >= {window_start} AS in_window"
         )
-        .groupBy("source", "account_id", "in_window")
-        .agg(F.count("*").alias("raw_rows"))
+        for source, (rows, column) in sources.items()
     )
-    tests = ("in_window IS NULL", "NOT in_window", "account_id IS NULL", "health_rows IS NULL")
-    fate = first_match(zip(map(F.expr, tests), _FATES), default=_FATES[-1])
-    traced = lookup(counts, _fan_out(raw.accounts, raw.subscriptions), ["account_id"]).select(
-        "source",
-        fate.alias("fate"),
-        "raw_rows",
-        F.expr("if(in_window, raw_rows * health_rows, 0) AS published_count"),
+    counts = labelled.groupBy("source", "account_id", "in_window").count()
+    fate = first_match(((applies, reason) for reason, applies in _LEFT_OUT.items()), "scored")
+    traced = lookup(counts, _fan_out(raw.accounts, raw.subscriptions), ["account_id"]).selectExpr(
+        "source", f"{fate} AS fate", "count", "health_rows"
     )
     every_line = (
-        counts.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(sources))).alias("source"))
-        .withColumn("fate", F.explode(F.lit(list(_FATES))))
+        single_row(counts.sparkSession)
+        .selectExpr(f"explode(array({listed(sources)})) AS source")
+        .selectExpr("source", f"explode(array({listed(_LEFT_OUT)}, 'scored')) AS fate")
     )
-    return (
-        stack([traced, every_line])
-        .groupBy("source", "fate")
-        .agg(*(sum_or_zero(name).alias(name) for name in ("raw_rows", "published_count")))
+    totals = named(
+        raw_rows=sum_or_zero("count"),
+        published_count=sum_or_zero("count * health_rows", where="fate = 'scored'"),
     )
+    return stack([traced, every_line]).groupBy("source", "fate").agg(*totals)
 
 
 def login_activity_mismatch(users: DataFrame, events: DataFrame, as_of: date) -> DataFrame:
@@ -237,7 +232,7 @@ def login_activity_mismatch(users: DataFrame, events: DataFrame, as_of: date) ->
     telemetry = (
         trailing_window(events, "event_time", as_of, SIGNAL_DAYS)
         .groupBy("account_id")
-        .agg(F.count("*").alias("events_30d"), F.count_distinct("user_id").alias("event_users_30d"))
+        .agg(*named(events_30d="count(*)", event_users_30d="count(DISTINCT user_id)"))
     )
     return (
         user_activity(with_account(users), as_of)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.config import RISK_BANDS
 from keelwatch.functions.numbers import fixed_point_mean, sum_or_zero
-from keelwatch.functions.rules import first_match, is_at_risk, is_high_risk
+from keelwatch.functions.rules import AT_RISK, HIGH_RISK
+from keelwatch.functions.sql import first_match, named
 from keelwatch.operators.joins import lookup
 from keelwatch.operators.ranking import (
     ascending,
@@ -25,104 +26,92 @@ DISPLAYED_COLUMNS = tuple(name for name in HEALTH_COLUMNS if name != "tenure_day
 # Renewal horizons, each with the greatest number of days to renewal that it covers.
 _HORIZONS = {"past due": -1, "0-30": 30, "31-60": 60, "61-90": 90}
 
-
-def _mean_score() -> Column:
-    return fixed_point_mean("health_score", 1)
-
-
-def _mean_csat() -> Column:
-    return fixed_point_mean("avg_csat_30d", 2)
-
-
-def _arr_if(condition: Column) -> Column:
-    return F.when(condition, F.col("arr"))
+_MEAN_SCORE = fixed_point_mean("health_score", 1)
+_MEAN_CSAT = fixed_point_mean("avg_csat_30d", 2)
+_ARR_AT_RISK = f"sum(if({AT_RISK}, arr, 0))"
 
 
 def exec_kpis(health: DataFrame) -> DataFrame:
     """The whole customer base in one row. Satisfaction is a mean of account means."""
-    accounts = F.count("*")
-    return health.agg(
-        accounts.alias("total_accounts"),
-        F.sum("arr").alias("total_arr"),
-        _mean_score().alias("avg_health_score"),
-        F.round(F.try_divide(F.count_if(is_high_risk()) * 100, accounts), 1).alias("pct_high_risk"),
-        F.sum(_arr_if(is_at_risk()).otherwise(0)).alias("net_revenue_at_risk"),
-        _mean_csat().alias("avg_csat"),
-        F.round(F.avg("active_users_30d"), 1).alias("avg_active_users_30d"),
+    figures = named(
+        total_accounts="count(*)",
+        total_arr="sum(arr)",
+        avg_health_score=_MEAN_SCORE,
+        pct_high_risk=f"round(try_divide(100 * count_if({HIGH_RISK}), count(*)), 1)",
+        net_revenue_at_risk=_ARR_AT_RISK,
+        avg_csat=_MEAN_CSAT,
+        avg_active_users_30d="round(avg(active_users_30d), 1)",
     )
+    return health.agg(*figures)
 
 
 def risk_segments(health: DataFrame) -> DataFrame:
     """Accounts, bands and revenue at risk for each combination of segment, plan and region."""
-    band_counts = (
-        F.count_if(F.col("churn_risk_band") == band).alias(f"{band.lower()}_risk_count")
-        for band in RISK_BANDS
-    )
-    return health.groupBy("segment", "plan_tier", "region").agg(
-        F.count("*").alias("account_count"),
-        F.sum("arr").alias("total_arr"),
-        _mean_score().alias("avg_health_score"),
-        *band_counts,
-        F.sum(_arr_if(is_at_risk()).otherwise(0)).alias("arr_at_risk"),
+    band_counts = {
+        f"{band.lower()}_risk_count": f"count_if(churn_risk_band = '{band}')" for band in RISK_BANDS
+    }
+    figures = named(
+        account_count="count(*)",
+        total_arr="sum(arr)",
+        avg_health_score=_MEAN_SCORE,
+        **band_counts,
+        arr_at_risk=_ARR_AT_RISK,
     )
+    return health.groupBy("segment", "plan_tier", "region").agg(*figures)
 
 
 def band_distribution(health: DataFrame) -> DataFrame:
     """Accounts, score, revenue and satisfaction per band, numbered from the lowest score."""
-    bands = health.groupBy("churn_risk_band").agg(
-        F.count("*").alias("accounts"),
-        _mean_score().alias("avg_score"),
-        F.sum("arr").alias("total_arr"),
-        _mean_csat().alias("avg_csat"),
+    figures = named(
+        accounts="count(*)", avg_score=_MEAN_SCORE, total_arr="sum(arr)", avg_csat=_MEAN_CSAT
     )
+    bands = health.groupBy("churn_risk_band").agg(*figures)
     return with_position(bands, ascending("avg_score", "churn_risk_band"))
 
 
 def segment_risk_arr(health: DataFrame) -> DataFrame:
     """Segments ranked by High revenue, which is null for a segment that has none."""
-    segments = health.groupBy("segment").agg(
-        F.sum(_arr_if(is_high_risk())).alias("high_risk_arr"),
-        F.sum(_arr_if(F.col("churn_risk_band") == "Medium")).alias("medium_risk_arr"),
-        _mean_score().alias("avg_health_score"),
+    figures = named(
+        high_risk_arr=f"sum(arr) FILTER (WHERE {HIGH_RISK})",
+        medium_risk_arr="sum(arr) FILTER (WHERE churn_risk_band = 'Medium')",
+        avg_health_score=_MEAN_SCORE,
     )
+    segments = health.groupBy("segment").agg(*figures)
     return with_position(segments, [F.desc_nulls_last("high_risk_arr"), *ascending("segment")])
 
 
 def plan_arr_at_risk(health: DataFrame) -> DataFrame:
     """Plans ranked by the revenue of their High and Medium accounts."""
-    plans = (
-        health.where(is_at_risk())
-        .groupBy("plan_tier")
-        .agg(F.sum("arr").alias("arr_at_risk"), F.count("*").alias("accounts"))
-    )
+    figures = named(arr_at_risk="sum(arr)", accounts="count(*)")
+    plans = health.where(AT_RISK).groupBy("plan_tier").agg(*figures)
     return with_position(plans, [F.desc_nulls_last("arr_at_risk"), *ascending("plan_tier")])
 
 
 def renewal_outlook(health: DataFrame) -> DataFrame:
     """Revenue that comes up for renewal, and the part at risk, by horizon and segment."""
-    days = F.col("days_to_renewal")
-    horizons = [(days <= last, name) for name, last in _HORIZONS.items()]
-    horizon = first_match([*horizons, (days.isNull(), "unknown")], "later")
-    return health.groupBy(horizon.alias("horizon"), "segment").agg(
-        F.count("*").alias("accounts"),
-        F.count_if(is_high_risk()).alias("high_risk_accounts"),
-        sum_or_zero("arr").alias("renewing_arr"),
-        sum_or_zero(_arr_if(is_high_risk())).alias("high_risk_arr"),
-        sum_or_zero(_arr_if(is_at_risk())).alias("arr_at_risk"),
+    horizons = [(f"days_to_renewal <= {last}", name) for name, last in _HORIZONS.items()]
+    horizon = first_match([*horizons, ("days_to_renewal IS NULL", "unknown")], "later")
+    figures = named(
+        accounts="count(*)",
+        high_risk_accounts=f"count_if({HIGH_RISK})",
+        renewing_arr=sum_or_zero("arr"),
+        high_risk_arr=sum_or_zero("arr", where=HIGH_RISK),
+        arr_at_risk=sum_or_zero("arr", where=AT_RISK),
     )
+    return health.groupBy(*named(horizon=horizon), "segment").agg(*figures)
 
 
 def top_high_risk_accounts(health: DataFrame, k: int = 20) -> DataFrame:
     """The `k` High rows with the most revenue, with the reason and what to do."""
     columns = ("account_id", "account_name", "segment", "arr", *VERDICT_COLUMNS)
-    return top_rows(health.where(is_high_risk()).select(*columns), "arr", k)
+    return top_rows(health.where(HIGH_RISK).select(*columns), "arr", k)
 
 
 def csm_call_list(health: DataFrame, k: int = 20) -> DataFrame:
     """Each success manager's `k` at-risk accounts with the most revenue, nobody listed twice."""
     score, *explanation = VERDICT_COLUMNS
     order = [F.desc_nulls_last("arr"), *ascending(score, "account_id", *explanation)]
-    candidates = first_per_key(health.where(is_at_risk()), ["csm_name", "account_id"], order)
+    candidates = first_per_key(health.where(AT_RISK), ["csm_name", "account_id"], order)
     return top_per_key(candidates, ["csm_name"], order, k).select(
         "csm_name", "position", "account_id", "arr", *VERDICT_COLUMNS
     )
@@ -146,7 +135,10 @@ def priority_accounts(health: DataFrame, share: float = 0.25) -> DataFrame:
     rows = materialize(health.where("arr IS NOT NULL").select(*columns))
     limit = rows.count() * share
     richest = rows_before(rows, "richer_rows", ["arr"], descending=True)
-    weakest = rows_before(rows, "weaker_rows", ["health_score"])
+    # Scores have one decimal, so there are at most 1001 of them to rank.
+    lower_scores = Window.orderBy("health_score").rowsBetween(Window.unboundedPreceding, -1)
+    weaker_rows = F.zeroifnull(F.sum("count").over(lower_scores)).alias("weaker_rows")
+    weakest = rows.groupBy("health_score").count().select("health_score", weaker_rows)
     weak = lookup(rows, weakest.where(F.col("weaker_rows") < limit), ["health_score"], "inner")
     both = lookup(weak, richest.where(F.col("richer_rows") < limit), ["arr"], "inner")
     return both.select(*columns, "richer_rows", "weaker_rows")

@@ -10,8 +10,9 @@ from pyspark.sql.types import ArrayType
 
 from keelwatch.config import DEFAULT_SCORING, DIMENSIONS, ScoringConfig
 from keelwatch.functions.numbers import sum_or_zero
+from keelwatch.functions.sql import named
 from keelwatch.operators.joins import stack
-from keelwatch.operators.scoring import risk_band, warning_signs, weighted_score
+from keelwatch.operators.scoring import risk_band, weighted_score
 
 
 def weight_scenarios(
@@ -27,20 +28,14 @@ def weight_scenarios(
     list than `scenarios_per_pass` takes several passes.
     """
     new_score = weighted_score({dimension: f"{dimension}_pct" for dimension in DIMENSIONS})
-    new_band = risk_band(
-        F.col("new_score"), F.col("high_below"), F.col("medium_below"), warning_signs(config)
-    )
+    new_band = risk_band("new_score", "high_below", "medium_below", config)
+    totals = named(accounts="count(*)", total_arr=sum_or_zero("arr"), avg_new_score="avg(new_score)")
     pages = _constant_pages(scenarios, scenarios_per_pass)
     return (
         stack(scored.select("*", F.inline(page)) for page in pages)
-        .withColumn("new_score", new_score)
-        .withColumns({"current_band": F.col("churn_risk_band"), "new_band": new_band})
-        .groupBy("scenario", "current_band", "new_band")
-        .agg(
-            F.count("*").alias("accounts"),
-            sum_or_zero("arr").alias("total_arr"),
-            F.avg("new_score").alias("avg_new_score"),
-        )
+        .selectExpr("*", f"{new_score} AS new_score")
+        .groupBy("scenario", *named(current_band="churn_risk_band", new_band=new_band))
+        .agg(*totals)
     )
 
 

@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from keelwatch.config import DEFAULT_SCORING, DIMENSIONS, ScoringConfig
-from keelwatch.functions.numbers import round_half_away
-from keelwatch.functions.rules import first_match, has_bad_payment, mapped
+from keelwatch.functions.numbers import ratio_or_zero, round_half_away
+from keelwatch.functions.rules import BAD_PAYMENT
+from keelwatch.functions.sql import any_of, first_match, mapped
 from keelwatch.operators.joins import lookup, side_by_side
 from keelwatch.operators.signals import ACCOUNT_PROFILE, Signals
 
@@ -76,94 +76,90 @@ def account_features(signals: Signals, config: ScoringConfig = DEFAULT_SCORING)
     return with_signal_defaults(joined, config).selectExpr(*FEATURE_COLUMNS)
 
 
-def usage_score(config: ScoringConfig = DEFAULT_SCORING) -> Column:
+def usage_score(config: ScoringConfig = DEFAULT_SCORING) -> str:
     """Share of active users, feature breadth and event volume, less stale sign-ins."""
-    active = f"zeroifnull(try_divide({config.active_share_points}D * active_users_30d, total_users))"
+    active = ratio_or_zero(f"{config.active_share_points}D * active_users_30d", "total_users")
     breadth = _earned("adopted_features_30d", config.breadth_points, config.full_breadth_features)
     volume = _earned("total_sessions_30d", config.volume_points, config.full_volume_events)
     stale = _charged(f"login_recency_days - {config.login_grace_days}", config.stale_day_penalty)
-    return _as_score(
-        F.expr(f"{active} + {breadth} + {volume} - least({stale}, {config.max_stale_penalty}D)")
-    )
+    return _as_score(f"{active} + {breadth} + {volume} - least({stale}, {config.max_stale_penalty})")
 
 
-def support_score(config: ScoringConfig = DEFAULT_SCORING) -> Column:
+def support_score(config: ScoringConfig = DEFAULT_SCORING) -> str:
     """Full marks, less penalties for many, critical, slow and badly rated tickets."""
-    slow_hours = f"avg_resolution_hours_30d - {config.target_resolution_hours}D"
+    slow_hours = f"avg_resolution_hours_30d - {config.target_resolution_hours}"
     penalties = [
         _charged(f"ticket_count_30d - {config.free_tickets}", config.extra_ticket_penalty),
         _charged("critical_tickets_30d", config.critical_ticket_penalty),
         _charged(slow_hours, config.slow_hour_penalty),
-        _charged(f"{config.target_csat}D - avg_csat_30d", config.csat_point_penalty),
+        _charged(f"{config.target_csat} - avg_csat_30d", config.csat_point_penalty),
     ]
-    return _as_score(F.expr(" - ".join(["100", *penalties])))
+    return _as_score(" - ".join(["100", *penalties]))
 
 
-def growth_score(config: ScoringConfig = DEFAULT_SCORING) -> Column:
+def growth_score(config: ScoringConfig = DEFAULT_SCORING) -> str:
     """Contract and payment standing, less a penalty as the renewal draws near."""
-    contract = mapped(
-        "contract_status", config.growth_contract_points, config.unknown_contract_points
-    )
-    payment = mapped("payment_status", config.growth_payment_points, config.unknown_payment_points)
+    contract = mapped("contract_status", config.growth_contract_points, config.other_contract_points)
+    payment = mapped("payment_status", config.growth_payment_points, config.other_payment_points)
     nearing = [
-        (F.expr(f"days_to_renewal < {days}"), penalty)
-        for days, penalty in sorted(config.renewal_penalties)
+        (f"days_to_renewal < {days}", penalty) for days, penalty in sorted(config.renewal_penalties)
     ]
-    return _as_score(contract + payment - first_match(nearing, 0))
+    return _as_score(f"{contract} + {payment} - {first_match(nearing, 0)}")
 
 
-def relationship_score(config: ScoringConfig = DEFAULT_SCORING) -> Column:
+def relationship_score(config: ScoringConfig = DEFAULT_SCORING) -> str:
     """Tenure and contract standing. An unknown tenure earns full tenure points."""
-    tenure = F.expr(_earned("tenure_days", config.tenure_points, config.full_tenure_days))
-    return _as_score(tenure + mapped("contract_status", config.relationship_contract_points, 0))
+    tenure = _earned("tenure_days", config.tenure_points, config.full_tenure_days)
+    contract = mapped("contract_status", config.relationship_contract_points, 0)
+    return _as_score(f"{tenure} + {contract}")
 
 
-def _earned(column: str, points: float, full_at: float) -> str:
-    return f"least({points}D * {column} / {full_at}D, {points}D)"
+def _earned(measure: str, points: float, full_at: float) -> str:
+    return f"least({points}D * {measure} / {full_at}, {points})"
 
 
 def _charged(excess: str, rate: float) -> str:
     return f"{rate}D * greatest({excess}, 0)"
 
 
-def _as_score(points: Column) -> Column:
-    return F.round(F.least(F.greatest(points, F.lit(0.0)), F.lit(100.0)), SCORE_DECIMALS)
+def _as_score(points: str) -> str:
+    return f"round(least(greatest({points}, 0D), 100D), {SCORE_DECIMALS})"
 
 
-def weighted_score(weights_pct: Mapping[str, float | str]) -> Column:
+def weighted_score(weights_pct: Mapping[str, float | str]) -> str:
     """The sub-scores combined. Each dimension's weight is a number or the name of a column."""
     terms = [f"{dimension}_score * {weight}" for dimension, weight in weights_pct.items()]
-    return round_half_away(F.expr(f"({' + '.join(terms)}) / 100"), SCORE_DECIMALS)
+    return round_half_away(f"({' + '.join(terms)}) / 100", SCORE_DECIMALS)
 
 
-def warning_signs(config: ScoringConfig = DEFAULT_SCORING) -> dict[str, Column]:
+def warning_signs(config: ScoringConfig = DEFAULT_SCORING) -> dict[str, str]:
     """The named conditions from which bands, reasons and actions are built."""
     renewal_imminent = f"days_to_renewal <= {config.imminent_renewal_days}"
-    conditions = {
+    return {
+        "bad_payment": BAD_PAYMENT,
         "inactive": "active_users_30d = 0",
         "stale_logins": f"login_recency_days > {config.stale_login_days}",
         "low_adoption": f"adopted_features_30d <= {config.low_adoption_features}",
         "critical_tickets": f"critical_tickets_30d >= {config.critical_ticket_limit}",
         "dissatisfied": f"avg_csat_30d < {config.dissatisfied_below}",
-        "inactive_at_renewal": f"{renewal_imminent} AND active_users_30d = 0",
-        "weak_at_renewal": f"{renewal_imminent} AND raw_score < {config.weak_below}",
+        "inactive_at_renewal": f"({renewal_imminent} AND active_users_30d = 0)",
+        "weak_at_renewal": f"({renewal_imminent} AND raw_score < {config.weak_below})",
         "renewal_near": f"days_to_renewal <= {config.near_renewal_days}",
         "contract_at_risk": "contract_status = 'At Risk'",
     }
-    signs = {name: F.expr(condition) for name, condition in conditions.items()}
-    return signs | {"bad_payment": has_bad_payment()}
 
 
 def risk_band(
-    score: Column,
-    high_below: Column | float,
-    medium_below: Column | float,
-    signs: Mapping[str, Column],
-) -> Column:
+    score: str,
+    high_below: float | str,
+    medium_below: float | str,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> str:
     """High, Medium or Low. Payment, renewal and contract trouble override a good score."""
-    high = (score < high_below) | signs["bad_payment"] | signs["inactive_at_renewal"]
-    medium = (score < medium_below) | signs["renewal_near"] | signs["contract_at_risk"]
-    return first_match([(high, "High"), (medium, "Medium")], "Low")
+    signs = warning_signs(config)
+    high = [f"{score} < {high_below}", signs["bad_payment"], signs["inactive_at_renewal"]]
+    medium = [f"{score} < {medium_below}", signs["renewal_near"], signs["contract_at_risk"]]
+    return first_match([(any_of(high), "High"), (any_of(medium), "Medium")], "Low")
 
 
 def score_accounts(features: DataFrame, config: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
@@ -173,27 +169,27 @@ def score_accounts(features: DataFrame, config: ScoringConfig = DEFAULT_SCORING)
     are independent: an account can be High on its score alone, with no single reason.
     """
     signs = warning_signs(config)
-    raw_score = F.col("raw_score")
 
-    def wording(texts: Mapping[str, str], default: str) -> Column:
+    def wording(texts: Mapping[str, str], default: str) -> str:
         return first_match(((signs[sign], text) for sign, text in texts.items()), default)
 
-    sub_scores = {
-        "usage_score": usage_score(config),
-        "support_score": support_score(config),
-        "growth_score": growth_score(config),
-        "relationship_score": relationship_score(config),
-    }
-    verdicts = {
-        "health_score": F.round(raw_score, 1),
-        "churn_risk_band": risk_band(raw_score, config.high_below, config.medium_below, signs),
-        "risk_reason": wording(config.reasons, config.default_reason),
-        "next_best_action": wording(config.actions, config.default_action),
-    }
+    band = risk_band("raw_score", config.high_below, config.medium_below, config)
     return (
-        features.withColumns(sub_scores)
-        .withColumn("raw_score", weighted_score(config.weights_pct))
-        .withColumns(verdicts)
+        features.selectExpr(
+            "*",
+            f"{usage_score(config)} AS usage_score",
+            f"{support_score(config)} AS support_score",
+            f"{growth_score(config)} AS growth_score",
+            f"{relationship_score(config)} AS relationship_score",
+        )
+        .selectExpr("*", f"{weighted_score(config.weights_pct)} AS raw_score")
+        .selectExpr(
+            "*",
+            "round(raw_score, 1) AS health_score",
+            f"{band} AS churn_risk_band",
+            f"{wording(config.reasons, config.default_reason)} AS risk_reason",
+            f"{wording(config.actions, config.default_action)} AS next_best_action",
+        )
     )
 
 

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.config import SIGNAL_DAYS
-from keelwatch.functions.dates import days_before, period_number, time_of
+from keelwatch.functions.dates import day_runs, days_before, period_number, time_of
+from keelwatch.functions.sql import any_of, named
 
 SESSION_GAP_SECONDS = 1800
 VISITOR = ("account_id", "user_id")
 
-
-def session_gap() -> Column:
-    """The longest pause within a session, as an interval."""
-    return F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
+_GAP = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
 
 
 def visitor_events(events: DataFrame) -> DataFrame:
     """The events that have an account, a user and a valid time, which is given in `seen_at`."""
-    timed = events.select("event_id", *VISITOR, time_of(F.col("event_time")).alias("seen_at"))
+    timed = events.selectExpr("event_id", *VISITOR, f"{time_of('event_time')} AS seen_at")
     return timed.where("account_id IS NOT NULL AND user_id IS NOT NULL AND seen_at IS NOT NULL")
 
 
@@ -31,15 +30,10 @@ def activity_spans(events: DataFrame) -> DataFrame:
     Events in the same half hour always share a session. Whatever a bot or a shared `anonymous`
     id sends, it is left with at most 48 spans a day.
     """
-    half_hour = period_number(F.col("seen_at"), SESSION_GAP_SECONDS).alias("half_hour")
     return (
         events.distinct()
-        .groupBy(*VISITOR, half_hour)
-        .agg(
-            F.min("seen_at").alias("session_start"),
-            F.max("seen_at").alias("session_end"),
-            F.count("*").alias("events"),
-        )
+        .groupBy(*VISITOR, *named(half_hour=period_number("seen_at", SESSION_GAP_SECONDS)))
+        .agg(*named(session_start="min(seen_at)", session_end="max(seen_at)", events="count(*)"))
         .drop("half_hour")
     )
 
@@ -49,7 +43,7 @@ def join_spans(spans: DataFrame) -> DataFrame:
     timeline = Window.partitionBy(*VISITOR).orderBy("session_start")
     reached = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("after_pause", F.col("session_start") - reached > session_gap())
+        spans.withColumn("after_pause", F.col("session_start") - reached > F.expr(_GAP))
         .withColumn("session", F.count_if("after_pause").over(timeline))
         .groupBy(*VISITOR, "session")
         .agg(
@@ -61,6 +55,16 @@ def join_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+def near_days(sessions: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The sessions that an event on one of `days` could extend."""
+    overlaps = (
+        f"""(session_end >= TIMESTAMP_NTZ '{first}' - {_GAP}
+             AND session_start < TIMESTAMP_NTZ '{last}' + INTERVAL 1 DAY + {_GAP})"""
+        for first, last in day_runs(days)
+    )
+    return sessions.where(any_of(overlaps))
+
+
 def user_sessions(events: DataFrame) -> DataFrame:
     """One row per session: its visitor, first and last event time, and number of events."""
     return join_spans(activity_spans(visitor_events(events)))
@@ -69,13 +73,10 @@ def user_sessions(events: DataFrame) -> DataFrame:
 def account_sessions(events: DataFrame, as_of: date, days: int = SIGNAL_DAYS) -> DataFrame:
     """Each account's real visits in the last `days` days, and how long they lasted."""
     recent = events.where(F.col("event_time") >= days_before(as_of, days).isoformat())
-    return (
-        user_sessions(recent)
-        .groupBy("account_id")
-        .agg(
-            F.expr("count(*) AS sessions"),
-            F.expr("count(DISTINCT user_id) AS users"),
-            F.expr("sum(events) AS events"),
-            F.expr("avg(bigint(session_end - session_start)) AS avg_session_seconds"),
-        )
+    measures = named(
+        sessions="count(*)",
+        users="count(DISTINCT user_id)",
+        events="sum(events)",
+        avg_session_seconds="avg(bigint(session_end - session_start))",
     )
+    return user_sessions(recent).groupBy("account_id").agg(*measures)

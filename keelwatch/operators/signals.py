@@ -12,12 +12,12 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keelwatch.config import OPEN_STATUSES, SIGNAL_DAYS, TREND_DAYS
 from keelwatch.functions.dates import day_of
 from keelwatch.functions.numbers import round_half_away
-from keelwatch.functions.rules import csat_response, is_critical_ticket
+from keelwatch.functions.rules import CRITICAL_TICKET, CSAT_RESPONSE
+from keelwatch.functions.sql import listed, literal, named
 from keelwatch.operators.joins import lookup
 from keelwatch.operators.ranking import top_rows
 from keelwatch.operators.timeframes import trailing_window
@@ -78,69 +78,62 @@ def account_ids(accounts: DataFrame) -> DataFrame:
 
 def clean_accounts(accounts: DataFrame, as_of: date) -> DataFrame:
     """Type the account master's dates and add days to renewal and tenure."""
-    start, renewal, today = day_of("start_date"), day_of("renewal_date"), F.lit(as_of)
-    return with_account(accounts).select(
+    typed = with_account(accounts).selectExpr(
         *ACCOUNT_PROFILE,
-        start.alias("start_date"),
-        renewal.alias("renewal_date"),
-        F.datediff(renewal, today).alias("days_to_renewal"),
-        F.datediff(today, start).alias("tenure_days"),
+        f"{day_of('start_date')} AS start_date",
+        f"{day_of('renewal_date')} AS renewal_date",
+    )
+    return typed.selectExpr(
+        "*",
+        f"datediff(renewal_date, {literal(as_of)}) AS days_to_renewal",
+        f"datediff({literal(as_of)}, start_date) AS tenure_days",
     )
 
 
 def clean_subscriptions(subscriptions: DataFrame) -> DataFrame:
     """Contract and payment status by account, with a typed renewal date."""
-    return with_account(subscriptions).select(
+    return with_account(subscriptions).selectExpr(
         "account_id",
         "plan_tier",
         "mrr",
         "contract_status",
-        day_of("renewal_date").alias("renewal_date"),
+        f"{day_of('renewal_date')} AS renewal_date",
         "payment_status",
     )
 
 
 def user_activity(users: DataFrame, as_of: date, days: int = SIGNAL_DAYS) -> DataFrame:
     """Per account: its users, those who signed in within `days`, and the latest sign-in's age."""
-    login_age = F.datediff(F.lit(as_of), F.max(day_of("last_login_at")))
-    return (
-        users.groupBy("account_id", "user_id")
-        .agg(login_age.alias("login_age"))
-        .groupBy("account_id")
-        .agg(
-            F.expr("count(user_id) AS total_users"),
-            F.expr(f"count(user_id) FILTER (WHERE login_age <= {days}) AS active_users_30d"),
-            F.expr("min(login_age) AS login_recency_days"),
-        )
+    per_user = named(login_age=f"datediff({literal(as_of)}, max({day_of('last_login_at')}))")
+    per_account = named(
+        total_users="count(user_id)",
+        active_users_30d=f"count(user_id) FILTER (WHERE login_age <= {days})",
+        login_recency_days="min(login_age)",
     )
+    logins = users.groupBy("account_id", "user_id").agg(*per_user)
+    return logins.groupBy("account_id").agg(*per_account)
 
 
 def feature_adoption(events: DataFrame, as_of: date, days: int = SIGNAL_DAYS) -> DataFrame:
     """Per account: breadth, volume and depth of recent use. Each event counts as a session."""
-    return (
-        trailing_window(events, "event_time", as_of, days)
-        .groupBy("account_id")
-        .agg(
-            F.count_distinct("feature_name").alias("adopted_features_30d"),
-            F.count("*").alias("total_sessions_30d"),
-            F.round(F.avg("session_minutes"), 1).alias("avg_session_minutes_30d"),
-        )
+    measures = named(
+        adopted_features_30d="count(DISTINCT feature_name)",
+        total_sessions_30d="count(*)",
+        avg_session_minutes_30d="round(avg(session_minutes), 1)",
     )
+    return trailing_window(events, "event_time", as_of, days).groupBy("account_id").agg(*measures)
 
 
 def support_summary(tickets: DataFrame, as_of: date, days: int = SIGNAL_DAYS) -> DataFrame:
     """Per account: recent support burden and satisfaction. Open tickets enter the mean hours."""
-    return (
-        trailing_window(tickets, "created_at", as_of, days)
-        .groupBy("account_id")
-        .agg(
-            F.count("*").alias("ticket_count_30d"),
-            F.count_if(is_critical_ticket()).alias("critical_tickets_30d"),
-            F.round(F.avg("resolution_hours"), 1).alias("avg_resolution_hours_30d"),
-            round_half_away(F.avg(csat_response()), 2).alias("avg_csat_30d"),
-            F.count_if(F.col("status").isin(*OPEN_STATUSES)).alias("open_tickets_30d"),
-        )
+    measures = named(
+        ticket_count_30d="count(*)",
+        critical_tickets_30d=f"count_if({CRITICAL_TICKET})",
+        avg_resolution_hours_30d="round(avg(resolution_hours), 1)",
+        avg_csat_30d=round_half_away(f"avg({CSAT_RESPONSE})", 2),
+        open_tickets_30d=f"count_if(status IN ({listed(OPEN_STATUSES)}))",
     )
+    return trailing_window(tickets, "created_at", as_of, days).groupBy("account_id").agg(*measures)
 
 
 def usage_daily(events: DataFrame, as_of: date, days: int = TREND_DAYS) -> DataFrame:
@@ -150,11 +143,12 @@ def usage_daily(events: DataFrame, as_of: date, days: int = TREND_DAYS) -> DataF
 
 def usage_by_day(events: DataFrame) -> DataFrame:
     """The daily usage measures of events that already carry their `event_date`."""
-    return events.groupBy(*ACCOUNT_DAY).agg(
-        F.count("*").alias("daily_events"),
-        F.count_distinct("user_id").alias("daily_active_users"),
-        F.sum("session_minutes").alias("daily_session_minutes"),
+    measures = named(
+        daily_events="count(*)",
+        daily_active_users="count(DISTINCT user_id)",
+        daily_session_minutes="sum(session_minutes)",
     )
+    return events.groupBy(*ACCOUNT_DAY).agg(*measures)
 
 
 def account_engagement(accounts: DataFrame, activity: DataFrame, adoption: DataFrame) -> DataFrame:

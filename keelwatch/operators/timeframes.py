@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from keelwatch.config import TREND_DAYS
-from keelwatch.functions.dates import date_range, day_of, days_before
+from keelwatch.functions.dates import date_range, day_of, day_runs, days_before
+from keelwatch.functions.sql import any_of, literal
 
 
 def dated(
@@ -25,18 +25,7 @@ def dated(
     The column may be text, a date or a timestamp. ISO dates sort as text, so the limits are put
     on the raw column, where Parquet statistics let the scan skip whole row groups.
     """
-    if isinstance(rows.schema[column].dataType, StringType):
-        limited, limit = F.col(column), date.isoformat
-        readable = day_of(column).isNotNull()
-        day = F.expr(f"try_cast(substr(`{column}`, 1, 10) AS DATE)")
-    else:
-        day = F.col(column).cast("date")
-        limited, limit, readable = day, F.lit, day.isNotNull()
-    if since is not None:
-        rows = rows.where(limited >= limit(since))
-    if until is not None:
-        rows = rows.where(limited < limit(until + timedelta(days=1)))
-    return rows.where(readable).withColumn(alias, day)
+    return _within(rows, column, [(since, until)], alias)
 
 
 def trailing_window(
@@ -47,13 +36,30 @@ def trailing_window(
 
 
 def on_days(rows: DataFrame, column: str, days: Iterable[date], alias: str = "day") -> DataFrame:
-    """Keep the rows dated on one of `days`; the scan is limited to the span that they cover."""
-    days = sorted(days)
-    span = (days[0], days[-1]) if days else (None, None)
-    return dated(rows, column, *span, alias).where(F.col(alias).isin(days))
+    """Like `dated`, for any set of days; the scan can also skip the gaps between them."""
+    return _within(rows, column, day_runs(days), alias)
+
+
+def _within(
+    rows: DataFrame, column: str, spans: Iterable[tuple[date | None, date | None]], alias: str
+) -> DataFrame:
+    is_text = isinstance(rows.schema[column].dataType, StringType)
+    day = day_of(column) if is_text else f"date({column})"
+
+    def covers(first: date | None, last: date | None) -> str:
+        if is_text:
+            # Whatever follows the last day's ten characters, it sorts before this.
+            beyond = str(last)[:-1] + chr(ord(str(last)[-1]) + 1)
+            lower, upper = f"{column} >= '{first}'", f"{column} < '{beyond}'"
+        else:
+            lower, upper = f"{day} >= {literal(first)}", f"{day} <= {literal(last)}"
+        return f"({lower if first else 'true'} AND {upper if last else 'true'})"
+
+    in_a_span = any_of(covers(*span) for span in spans)
+    return rows.selectExpr("*", f"{day} AS {alias}").where(f"{in_a_span} AND {alias} IS NOT NULL")
 
 
 def account_calendar(accounts: DataFrame, as_of: date, days: int = TREND_DAYS) -> DataFrame:
     """Repeat each row for the `days` dates that end at `as_of`, given in `event_date`."""
     dates = date_range(days_before(as_of, days - 1), as_of)
-    return accounts.withColumn("event_date", F.explode(dates))
+    return accounts.selectExpr("*", f"explode({dates}) AS event_date")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from keelwatch.config import SIGNAL_DAYS, TREND_DAYS
 from keelwatch.functions.dates import days_before
 from keelwatch.functions.numbers import sum_or_zero
-from keelwatch.functions.rules import is_critical_ticket
+from keelwatch.functions.rules import CRITICAL_TICKET
+from keelwatch.functions.sql import literal, named
 from keelwatch.operators.joins import lookup, stack
 from keelwatch.operators.signals import account_ids, with_account
 from keelwatch.operators.timeframes import account_calendar, dated, trailing_window
@@ -81,18 +82,18 @@ def usage_drop_alerts(
     daily: DataFrame, as_of: date, min_baseline: int = 20, below_share: float = 0.5
 ) -> DataFrame:
     """Accounts whose last week fell below `below_share` of a usual week in the four before."""
-    in_last_week = F.col("event_date") > days_before(as_of, WEEK)
-    events, baseline = F.col("daily_events"), F.col("baseline_events")
-    recent_pace = F.col("recent_events") * BASELINE_WEEKS
+    in_last_week = f"event_date > {literal(days_before(as_of, WEEK))}"
+    totals = named(
+        baseline_events=sum_or_zero("daily_events", where=f"NOT {in_last_week}"),
+        recent_events=sum_or_zero("daily_events", where=in_last_week),
+    )
+    share_of_usual = f"try_divide({BASELINE_WEEKS} * recent_events, baseline_events)"
     return (
         _last_days(daily, as_of, DROP_DAYS)
         .groupBy("account_id")
-        .agg(
-            sum_or_zero(F.when(~in_last_week, events)).alias("baseline_events"),
-            sum_or_zero(F.when(in_last_week, events)).alias("recent_events"),
-        )
-        .where((baseline >= min_baseline) & (recent_pace < baseline * below_share))
-        .withColumn("drop_pct", 100 * (1 - F.try_divide(recent_pace, baseline)))
+        .agg(*totals)
+        .where(f"baseline_events >= {min_baseline} AND {share_of_usual} < {below_share}")
+        .selectExpr("*", f"100 * (1 - {share_of_usual}) AS drop_pct")
     )
 
 
@@ -106,7 +107,7 @@ def usage_around_critical_tickets(
     """
     covered = days_before(as_of, days - WEEK), days_before(as_of, WEEK)
     incidents = (
-        dated(with_account(tickets).where(is_critical_ticket()), "created_at", *covered)
+        dated(with_account(tickets).where(CRITICAL_TICKET), "created_at", *covered)
         .groupBy("account_id", "day")
         .agg(F.count_distinct("ticket_id").alias("critical_tickets"))
     )
@@ -143,52 +144,48 @@ def rolling_adoption(
     first_date = days_before(as_of, days - 1)
     events = dated(with_account(events), "event_time", days_before(first_date, window_days), as_of)
     lifetime = window_days + 1
-    spells = {
-        "events_30d": events.groupBy("account_id", F.col("day").alias("enters"))
-        .agg(F.count("*").alias("size"))
-        .withColumn("leaves", F.date_add("enters", lifetime)),
-        "adopted_features_30d": _spells_in_window(events, "feature_name", lifetime),
-        "event_users_30d": _spells_in_window(events, "user_id", lifetime),
+    volume_steps = f"stack(2, day, count, date_add(day, {lifetime}), -count) AS (step_date, step)"
+    steps = {
+        "events_30d": events.groupBy("account_id", "day").count().selectExpr("*", volume_steps),
+        "adopted_features_30d": _distinct_steps(events, "feature_name", lifetime),
+        "event_users_30d": _distinct_steps(events, "user_id", lifetime),
     }
-    steps = stack(
-        rows.selectExpr(
-            "account_id", f"stack(2, enters, size, leaves, -size) AS (step_date, {measure})"
-        )
-        for measure, rows in spells.items()
-    )
-    timeline = Window.partitionBy("account_id").orderBy("step_date")
+    visible_date = f"greatest(step_date, {literal(first_date)}) AS since"
+    timeline = Window.partitionBy("account_id").orderBy("since")
+    until = F.coalesce(F.date_sub(F.lead("since").over(timeline), 1), F.lit(as_of))
     return (
-        steps.groupBy("account_id", "step_date")
-        .agg(*(sum_or_zero(measure).alias(measure) for measure in spells))
-        .select(
-            "account_id",
-            F.greatest("step_date", F.lit(first_date)).alias("since"),
-            F.least(F.date_sub(F.lead("step_date").over(timeline), 1), F.lit(as_of)).alias("until"),
-            *(F.sum(measure).over(timeline).alias(measure) for measure in spells),
+        stack(
+            rows.selectExpr("account_id", visible_date, f"step AS {measure}")
+            for measure, rows in steps.items()
         )
-        .where("events_30d > 0 AND since <= until")
-        .selectExpr("account_id", "explode(sequence(since, until)) AS as_of_date", *spells)
+        .where(F.col("since") <= as_of)
+        .groupBy("account_id", "since")
+        .agg(*named(**{measure: sum_or_zero(measure) for measure in steps}))
+        .withColumns({"until": until} | {name: F.sum(name).over(timeline) for name in steps})
+        .where("events_30d > 0")
+        .selectExpr("account_id", "explode(sequence(since, until)) AS as_of_date", *steps)
     )
 
 
-def _spells_in_window(events: DataFrame, column: str, lifetime: int) -> DataFrame:
-    """Disjoint spells in which each value of `column` lies in its account's trailing window.
+def _distinct_steps(events: DataFrame, column: str, lifetime: int) -> DataFrame:
+    """A step up when a value of `column` enters its account's window, and down when it leaves.
 
     Sightings in one block of `lifetime` days leave no gap between them, so a block's first and
     last day say all there is to know.
     """
-    block = F.floor(F.unix_date("day") / lifetime).alias("block")
-    next_spell = F.lead("enters").over(Window.partitionBy("account_id", column).orderBy("enters"))
+    blocks = Window.partitionBy("account_id", column).orderBy("block")
+    enters, leaves = F.col("enters"), F.col("leaves")
     return (
-        events.where(F.col(column).isNotNull())
-        .groupBy("account_id", column, block)
-        .agg(F.min("day").alias("enters"), F.max("day").alias("last_seen"))
+        events.where(f"{column} IS NOT NULL")
+        .groupBy("account_id", column, *named(block=f"floor(unix_date(day) / {lifetime})"))
+        .agg(*named(enters="min(day)", leaves=f"date_add(max(day), {lifetime})"))
         .select(
             "account_id",
-            "enters",
-            F.least(F.date_add("last_seen", lifetime), next_spell).alias("leaves"),
-            F.lit(1).alias("size"),
+            F.when(F.lag(leaves).over(blocks) >= enters, None).otherwise(enters).alias("up"),
+            F.when(F.lead(enters).over(blocks) <= leaves, None).otherwise(leaves).alias("down"),
         )
+        .selectExpr("account_id", "stack(2, up, 1, down, -1) AS (step_date, step)")
+        .where("step_date IS NOT NULL")
     )
 
 

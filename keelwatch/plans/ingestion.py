@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from keelwatch.config import TREND_DAYS
 from keelwatch.functions.dates import days_before
 from keelwatch.operators import feed
-from keelwatch.operators.joins import lookup
+from keelwatch.operators.joins import matching
 from keelwatch.operators.quality import check_tickets
 from keelwatch.operators.signals import ACCOUNT_DAY, usage_by_day
 from keelwatch.operators.timeframes import on_days, trailing_window
@@ -54,7 +54,7 @@ def advance_usage_daily(
     touched = materialize(arrivals.select(*ACCOUNT_DAY).distinct())
     days = table.partitions_of(touched)
     on_touched_days = on_days(all_events, "event_time", map(date.fromisoformat, days), "event_date")
-    recounted = usage_by_day(lookup(on_touched_days, touched, ACCOUNT_DAY, "left_semi"))
+    recounted = usage_by_day(matching(on_touched_days, touched))
     table.upsert(days, materialize(recounted), ACCOUNT_DAY)
 
     window_start = days_before(as_of, TREND_DAYS).isoformat()

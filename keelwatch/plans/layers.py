@@ -10,9 +10,10 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keelwatch.config import DEFAULT_SCORING, ScoringConfig
-from keelwatch.functions.rules import csat_response
+from keelwatch.functions.rules import CSAT_RESPONSE
 from keelwatch.operators import quality, reports, scoring, signals
 from keelwatch.sources import schemas
 from keelwatch.sources.extracts import Extracts
@@ -41,7 +42,7 @@ def land_bronze(extracts: Extracts, warehouse: Warehouse) -> dict[str, int]:
     """
     raw = extracts.verified_raw_tables()
     warehouse.create_layers()
-    raw = raw._replace(tickets=raw.tickets.withColumn("csat_score", csat_response()))
+    raw = raw._replace(tickets=raw.tickets.withColumn("csat_score", F.expr(CSAT_RESPONSE)))
     warehouse.replace(dict(zip(schemas.RAW_TABLES, raw)))
     return _list_layer(warehouse, "bronze")
 
@@ -58,6 +59,11 @@ def build_silver(bronze: signals.RawTables, warehouse: Warehouse, as_of: date) -
     return _list_layer(warehouse, "silver")
 
 
+def silver_tables(warehouse: Warehouse) -> signals.Signals:
+    """The stored tables that scoring needs, or a `MissingTableError` that names an absent one."""
+    return signals.Signals(*map(warehouse.read, schemas.SIGNAL_TABLES))
+
+
 def report_missing_accounts(bronze: signals.RawTables, warehouse: Warehouse) -> int:
     """Write the accounts that will get no score to `reports/missing_accounts`, and count them."""
     path = warehouse.path("reports", "missing_accounts")
@@ -73,8 +79,8 @@ def build_gold(warehouse: Warehouse, config: ScoringConfig = DEFAULT_SCORING) ->
 
     The two summaries are computed from the stored health table, so all three always agree.
     """
-    stored = signals.Signals(*map(warehouse.read, schemas.SIGNAL_TABLES))
-    warehouse.table(schemas.ACCOUNT_HEALTH).replace(scoring.account_health(stored, config))
+    scored = scoring.account_health(silver_tables(warehouse), config)
+    warehouse.table(schemas.ACCOUNT_HEALTH).replace(scored)
     health = warehouse.read(schemas.ACCOUNT_HEALTH)
     warehouse.replace(
         {

@@ -59,9 +59,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row without columns, from which constants can be selected."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
     """A frame with these columns that the optimizer knows to be empty, and so drops from joins."""
-    return spark.range(1).selectExpr(f"inline(CAST(NULL AS array<struct<{ddl}>>))").limit(0)
+    return single_row(spark).selectExpr(f"inline(CAST(NULL AS array<struct<{ddl}>>))").limit(0)
 
 
 @contextmanager

@@ -10,18 +10,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.config import DEFAULT_SEED, PLAN_TIERS, TREND_DAYS
 from keelwatch.functions.draws import Draws
-from keelwatch.functions.rules import first_match, mapped
+from keelwatch.functions.sql import literal, mapped, named
 from keelwatch.operators.joins import lookup
 from keelwatch.operators.ranking import ascending, first_per_key, with_total_before
 from keelwatch.operators.rosters import account_seats
 from keelwatch.operators.signals import RawTables, account_ids, with_account
 from keelwatch.operators.timeframes import account_calendar
-from keelwatch.runtime import materialize
+from keelwatch.sources import schemas
 
 USERS_PER_ACCOUNT = 16
 TICKETS_PER_ACCOUNT = 24
@@ -104,7 +104,7 @@ _FEATURES = (
 _WEIGHT_UNIT = 10_000
 
 
-def hidden_risk(seed: int = DEFAULT_SEED) -> Column:
+def hidden_risk(seed: int = DEFAULT_SEED) -> str:
     """The risk of the row's account. It follows from `account_id`, so no table has to store it."""
     return Draws(seed, "account_id").beta("risk", 1.5, 4)
 
@@ -128,55 +128,59 @@ def generate_accounts(
     spark: SparkSession, count: int, as_of: date, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """An account master. The plan depends on the segment; risk lowers revenue and nears renewal."""
-    draw, risk = Draws(seed, "id"), F.col("risk")
-    plans = {segment: draw.weighted("plan", shares) for segment, shares in _PLAN_SHARES.items()}
+    draw = Draws(seed, "id")
+    plans = (
+        f"WHEN '{segment}' THEN {draw.weighted('plan', shares)}"
+        for segment, shares in _PLAN_SHARES.items()
+    )
     list_price = draw.between("arr", _usual("min_arr"), _usual("max_arr"))
-    days_left = F.greatest(F.floor(draw.between("renewal", 10, 365) * (1 - risk / 2)), F.lit(7))
+    days_left = f"greatest(floor({draw.between('renewal', 10, 365)} * (1 - risk / 2)), 7)"
+    identity = named(
+        account_id=_identifier("ACC", "id", 4), segment=draw.weighted("segment", _SEGMENT_SHARES)
+    )
+    details = named(
+        account_name=f"concat({draw.one_of('name', _INDUSTRIES)}, ' Co ', id)",
+        region=draw.weighted("region", _REGION_SHARES),
+        industry=draw.one_of("industry", _INDUSTRIES),
+        arr=f"bigint(rint({list_price} * (1 - risk / 5)))",
+        start_date=_days_ago(as_of, draw.integer("start", 180, 1094)),
+        renewal_date=_days_ago(as_of, f"-{days_left}"),
+        csm_name=draw.one_of("manager", _MANAGERS),
+    )
     return (
         spark.range(1, count + 1)
-        .withColumn("account_id", _identifier("ACC", F.col("id"), 4))
-        .withColumn("segment", draw.weighted("segment", _SEGMENT_SHARES))
-        .withColumns({"risk": hidden_risk(seed), "plan_tier": mapped("segment", plans)})
-        .select(
-            "account_id",
-            F.concat_ws(" Co ", draw.one_of("name", _INDUSTRIES), "id").alias("account_name"),
-            "segment",
-            draw.weighted("region", _REGION_SHARES).alias("region"),
-            draw.one_of("industry", _INDUSTRIES).alias("industry"),
-            F.rint(list_price * (1 - 0.2 * risk)).cast("bigint").alias("arr"),
-            "plan_tier",
-            _days_ago(as_of, draw.integer("start", 180, 1094)).alias("start_date"),
-            _days_ago(as_of, -days_left).alias("renewal_date"),
-            draw.one_of("manager", _MANAGERS).alias("csm_name"),
-        )
+        .select("*", *identity)
+        .select("*", *named(risk=hidden_risk(seed), plan_tier=f"CASE segment {' '.join(plans)} END"))
+        .select("*", *details)
+        .select(*schemas.ACCOUNTS.columns)
     )
 
 
 def generate_users(
     accounts: DataFrame, count: int, as_of: date, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Exactly `count` users, dealt to the accounts' seats in a random order, and round again."""
-    seat_count = Draws(seed, "account_id").integer("seats", _usual("min_seats"), _usual("max_seats"))
-    seats = _one_row_each(accounts, seed).select(
-        "account_id", "risk", F.explode(F.sequence(F.lit(1), seat_count)).alias("seat")
+    """Exactly `count` users, dealt to the accounts' seats in a random order, again if need be."""
+    sizes = Draws(seed, "account_id").integer("seats", _usual("min_seats"), _usual("max_seats"))
+    seats = _one_row_each(accounts, seed).selectExpr(
+        "account_id", "risk", f"explode(sequence(1, {sizes})) AS seat"
     )
-    order = [Draws(seed, "account_id", "seat").uniform("deal"), "account_id", "seat"]
-    dealt = with_total_before(seats, "turn", order)
-    numbers = F.sequence(F.col("turn") + 1, F.lit(count), F.lit(seats.count()))
+    order = [F.expr(Draws(seed, "account_id", "seat").uniform("deal")), "account_id", "seat"]
 
-    draw, risk = Draws(seed, "number"), F.col("risk")
-    login_age = F.least(F.floor(draw.exponential("login", 5 + 60 * risk)), F.lit(90))
+    draw = Draws(seed, "number")
+    login_age = f"least(floor({draw.exponential('login', '5 + 60 * risk')}), 90)"
+    details = named(
+        user_id=_identifier("USR", "number", 5),
+        user_role=draw.weighted("role", _shifted(_ROLE_WEIGHTS)),
+        created_at=_days_ago(as_of, draw.integer("joined", 1, 729)),
+        last_login_at=_days_ago(as_of, login_age),
+        is_admin=f"{draw.uniform('admin')} < 0.15 - risk / 10",
+    )
     return (
-        dealt.where(F.col("turn") < count)
-        .withColumn("number", F.explode(numbers))
-        .select(
-            _identifier("USR", F.col("number"), 5).alias("user_id"),
-            "account_id",
-            draw.weighted("role", _shifted(_ROLE_WEIGHTS)).alias("user_role"),
-            _days_ago(as_of, draw.integer("joined", 1, 729)).alias("created_at"),
-            _days_ago(as_of, login_age).alias("last_login_at"),
-            (draw.uniform("admin") < 0.15 - 0.1 * risk).alias("is_admin"),
-        )
+        with_total_before(seats, "turn", order)
+        .where(f"turn < {count}")
+        .selectExpr("*", f"explode(sequence(turn + 1, {count}, {seats.count()})) AS number")
+        .select("*", *details)
+        .select(*schemas.USERS.columns)
     )
 
 
@@ -189,60 +193,57 @@ def generate_events(
 ) -> DataFrame:
     """Product events on the `days` dates up to `as_of`, for accounts that have users.
 
-    An event draws a seat number and finds its user by a join, so no roster is ever gathered.
+    An event draws a seat number and finds its user by a join, so no roster is ever gathered. Its
+    id is made of its account, day and number within that day.
     """
-    seats = account_seats(users)
-    sizes = with_account(users).groupBy("account_id").agg(F.count_distinct("user_id").alias("seats"))
-    day_draw, risk = Draws(seed, "account_id", "event_date"), F.col("risk")
-    busy_days = materialize(
-        account_calendar(_one_row_each(accounts, seed).join(sizes, "account_id"), as_of, days)
-        .where(day_draw.uniform("idle") >= 0.05 + 0.4 * risk)
-        .withColumn("pace", F.floor(_usual("events") * (1 - 0.75 * risk)))
-        .withColumn("events", day_draw.poisson("events", F.col("pace")))
-        .select("account_id", "event_date", "risk", "seats", "events")
-    ).where("events > 0")
-    numbered = with_total_before(busy_days, "first", ["event_date", "account_id"], "events")
-
-    draw = Draws(seed, "number")
-    hour = F.lpad(draw.integer("hour", 7, 21).cast("string"), 2, "0")
-    features_in_use = F.floor(len(_FEATURES) * (1 - risk / 2))
-    minutes = F.greatest(F.floor(draw.exponential("minutes", 8 - 4 * risk)), F.lit(1))
+    sizes = with_account(users).groupBy("account_id").agg(*named(seats="count(DISTINCT user_id)"))
+    staffed = _one_row_each(accounts, seed).join(sizes, "account_id")
+    day_draw = Draws(seed, "account_id", "event_date")
+    # One account row grows into thousands of events, so the accounts are spread out first.
+    spread = staffed.repartition(accounts.sparkSession.sparkContext.defaultParallelism, "account_id")
+    busy_days = (
+        account_calendar(spread, as_of, days)
+        .where(f"{day_draw.uniform('idle')} >= 0.05 + 0.4 * risk")
+        .selectExpr("*", f"floor({_usual('events')} * (1 - 0.75 * risk)) AS pace")
+    )
+    happenings = f"array_repeat(event_date, {day_draw.poisson('events', 'pace')})"
+
+    draw = Draws(seed, "account_id", "day", "number")
+    details = named(
+        event_id="concat_ws('-', 'EVT', account_id, day, number)",
+        event_time=f"concat(day, 'T', lpad({draw.integer('hour', 7, 21)}, 2, '0'), ':00:00')",
+        event_type=draw.one_of("type", _EVENT_TYPES),
+        feature_name=draw.one_of("feature", _FEATURES, f"floor({len(_FEATURES)} * (1 - risk / 2))"),
+        session_minutes=f"greatest(floor({draw.exponential('minutes', '8 - 4 * risk')}), 1)",
+        device_type=draw.weighted("device", _DEVICE_SHARES),
+    )
     return (
-        numbered.withColumn("number", F.expr("explode(sequence(first, first + events - 1))"))
-        .withColumn("seat", draw.integer("seat", 0, F.col("seats") - 1))
-        .join(seats, ["account_id", "seat"])
-        .select(
-            _identifier("EVT", F.col("number"), 8).alias("event_id"),
-            F.concat(F.col("event_date").cast("string"), F.lit("T"), hour, F.lit(":00:00")).alias(
-                "event_time"
-            ),
-            "account_id",
-            "user_id",
-            draw.one_of("type", _EVENT_TYPES).alias("event_type"),
-            draw.one_of("feature", _FEATURES, features_in_use).alias("feature_name"),
-            minutes.alias("session_minutes"),
-            draw.weighted("device", _DEVICE_SHARES).alias("device_type"),
-        )
+        busy_days.selectExpr("*", f"posexplode({happenings}) AS (number, day)")
+        .selectExpr("*", f"{draw.integer('seat', 0, 'seats - 1')} AS seat")
+        .join(account_seats(users), ["account_id", "seat"])
+        .select("*", *details)
+        .select(*schemas.EVENTS.columns)
     )
 
 
 def generate_subscriptions(accounts: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """One subscription per account, whose standing worsens with the account's risk."""
-    draw, risk = Draws(seed, "account_id"), F.col("risk")
-
-    def status(topic: str, by_risk: Mapping[float, Mapping[str, float]], good: str) -> Column:
-        tiers = ((risk > level, draw.weighted(topic, shares)) for level, shares in by_risk.items())
-        return first_match(tiers, good).alias(topic)
-
-    return _one_row_each(accounts, seed).select(
-        F.concat(F.lit("SUB-"), "account_id").alias("subscription_id"),
-        "account_id",
-        "plan_tier",
-        F.rint(F.col("arr") / 12).cast("bigint").alias("mrr"),
-        status("contract_status", _CONTRACT_SHARES, "Active"),
-        "renewal_date",
-        status("payment_status", _PAYMENT_SHARES, "Current"),
+    draw = Draws(seed, "account_id")
+
+    def status(topic: str, by_risk: Mapping[float, Mapping[str, float]], good: str) -> str:
+        tiers = (
+            f"WHEN risk > {level} THEN {draw.weighted(topic, shares)}"
+            for level, shares in by_risk.items()
+        )
+        return f"CASE {' '.join(tiers)} ELSE '{good}' END"
+
+    details = named(
+        subscription_id="concat('SUB-', account_id)",
+        mrr="bigint(rint(arr / 12))",
+        contract_status=status("contract", _CONTRACT_SHARES, "Active"),
+        payment_status=status("payment", _PAYMENT_SHARES, "Current"),
     )
+    return _one_row_each(accounts, seed).select("*", *details).select(*schemas.SUBSCRIPTIONS.columns)
 
 
 def generate_tickets(
@@ -254,64 +255,60 @@ def generate_tickets(
     the one under a random point. The two are joined on unit cells, of which each holds at most
     two accounts.
     """
-    draw, risk = Draws(seed, "id"), F.col("risk")
     weighted = (
         account_ids(accounts)
-        .withColumn("risk", hidden_risk(seed))
-        .withColumn("weight", F.floor((1 + 4 * risk) * _WEIGHT_UNIT))
+        .selectExpr("*", f"{hidden_risk(seed)} AS risk")
+        .selectExpr("*", f"floor((1 + 4 * risk) * {_WEIGHT_UNIT}) AS weight")
     )
     line_length = weighted.agg(F.sum("weight")).first()[0] or 0
     cells = f"sequence(begins DIV {_WEIGHT_UNIT}, (begins + weight - 1) DIV {_WEIGHT_UNIT})"
-    stretches = with_total_before(weighted, "begins", ["account_id"], "weight").withColumn(
-        "cell", F.expr(f"explode({cells})")
+    stretches = with_total_before(weighted, "begins", ["account_id"], "weight").selectExpr(
+        "*", f"explode({cells}) AS cell"
+    )
+
+    draw = Draws(seed, "id")
+    mean_hours = f"{mapped('severity', _RESOLUTION_HOURS)} * (1 + 2 * risk)"
+    rating = f"least(greatest(floor({draw.normal('rating', '4.2 - 2 * risk', 0.8)}), 1D), 5D)"
+    details = named(
+        ticket_id=_identifier("TKT", "id", 5),
+        created_at=_days_ago(as_of, draw.integer("raised", 1, 89)),
+        category=draw.one_of("category", _TICKET_CATEGORIES),
+        resolution_hours=f"greatest(floor({draw.exponential('hours', mean_hours)}), 1)",
+        csat_score=f"if({draw.uniform('unrated')} < 0.3 + 0.4 * risk, NULL, {rating})",
+        status=draw.weighted("status", _shifted(_STATUS_WEIGHTS)),
     )
-    mean_hours = mapped("severity", _RESOLUTION_HOURS) * (1 + 2 * risk)
-    hours = F.greatest(F.floor(draw.exponential("hours", mean_hours)), F.lit(1))
-    rating = F.floor(draw.normal("rating", 4.2 - 2 * risk, 0.8))
-    answered = draw.uniform("answered") >= 0.3 + 0.4 * risk
     return (
         accounts.sparkSession.range(1, count + 1)
-        .withColumn("point", draw.integer("raised by", 0, line_length - 1))
-        .withColumn("cell", F.expr(f"point DIV {_WEIGHT_UNIT}"))
+        .selectExpr("*", f"{draw.integer('raised by', 0, line_length - 1)} AS point")
+        .selectExpr("*", f"point DIV {_WEIGHT_UNIT} AS cell")
         .join(stretches, "cell")
         .where("point >= begins AND point < begins + weight")
-        .withColumn("severity", draw.weighted("severity", _shifted(_SEVERITY_WEIGHTS)))
-        .select(
-            _identifier("TKT", F.col("id"), 5).alias("ticket_id"),
-            "account_id",
-            _days_ago(as_of, draw.integer("raised", 1, 89)).alias("created_at"),
-            "severity",
-            draw.one_of("category", _TICKET_CATEGORIES).alias("category"),
-            hours.alias("resolution_hours"),
-            F.when(answered, F.least(F.greatest(rating, F.lit(1)), F.lit(5.0))).alias("csat_score"),
-            draw.weighted("status", _shifted(_STATUS_WEIGHTS)).alias("status"),
-        )
+        .selectExpr("*", f"{draw.weighted('severity', _shifted(_SEVERITY_WEIGHTS))} AS severity")
+        .select("*", *details)
+        .select(*schemas.TICKETS.columns)
     )
 
 
 def _one_row_each(accounts: DataFrame, seed: int) -> DataFrame:
     terms = ("plan_tier", "arr", "renewal_date")
     rows = with_account(accounts).select("account_id", *terms)
-    return first_per_key(rows, ["account_id"], ascending(*terms)).withColumn(
-        "risk", hidden_risk(seed)
-    )
+    chosen = first_per_key(rows, ["account_id"], ascending(*terms))
+    return chosen.selectExpr("*", f"{hidden_risk(seed)} AS risk")
 
 
-def _usual(figure: str) -> Column:
+def _usual(figure: str) -> str:
     """A figure of the row's plan; an unknown plan counts as the smallest."""
     by_plan = {plan: profile[figure] for plan, profile in _PLAN_PROFILES.items()}
     return mapped("plan_tier", by_plan, by_plan[PLAN_TIERS[0]])
 
 
-def _shifted(weights: Mapping[str, tuple[float, float]]) -> dict[str, Column]:
-    return {option: F.col("risk") * shift + base for option, (base, shift) in weights.items()}
+def _shifted(weights: Mapping[str, tuple[float, float]]) -> dict[str, str]:
+    return {option: f"{base} + {shift} * risk" for option, (base, shift) in weights.items()}
 
 
-def _days_ago(as_of: date, days: Column) -> Column:
-    return F.date_sub(F.lit(as_of), days.cast("int")).cast("string")
+def _days_ago(as_of: date, days: str) -> str:
+    return f"string(date_sub({literal(as_of)}, int({days})))"
 
 
-def _identifier(prefix: str, number: Column, min_digits: int) -> Column:
-    digits = number.cast("string")
-    width = F.greatest(F.length(digits), F.lit(min_digits))
-    return F.concat(F.lit(f"{prefix}-"), F.lpad(digits, width, "0"))
+def _identifier(prefix: str, number: str, min_digits: int) -> str:
+    return f"concat('{prefix}-', lpad({number}, greatest(length({number}), {min_digits}), '0'))"

@@ -36,9 +36,9 @@ class Extracts:
         return RawTables(*map(self.read, RAW_TABLES))
 
     def verified_raw_tables(self) -> RawTables:
-        """The same five extracts, after each has passed `verify`."""
-        run_together(self.spark, [partial(self.verify, spec) for spec in RAW_TABLES])
-        return self.raw_tables()
+        """The same five extracts, each checked as in `verified`."""
+        checks = [partial(self.verified, spec) for spec in RAW_TABLES]
+        return RawTables(*run_together(self.spark, checks))
 
     def stream(self, spec: TableSpec, files_per_batch: int = 1000) -> DataFrame:
         """The extract as a stream that picks up files as they appear."""
@@ -47,8 +47,8 @@ class Extracts:
         reader = self.spark.readStream.schema(spec.ddl)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
-    def verify(self, spec: TableSpec) -> None:
-        """Raise unless the extract exists and has every declared column with its declared type."""
+    def verified(self, spec: TableSpec) -> DataFrame:
+        """The extract, after checking that it has every declared column with its declared type."""
         path = self.path(spec)
         if not Location(self.spark, path).exists():
             raise MissingTableError(f"{spec.name}: no extract at {path}")
@@ -63,3 +63,4 @@ class Extracts:
         ]
         if drift:
             raise SchemaDriftError(f"{spec.name}: {'; '.join(drift)}")
+        return self.read(spec)

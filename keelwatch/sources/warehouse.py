@@ -16,6 +16,7 @@ from keelwatch.sources.files import Location
 from keelwatch.sources.schemas import ALL_TABLES, TableSpec
 from keelwatch.sources.tables import Table
 
+DEFAULT_BUCKETS = 8
 LAYERS = {
     "bronze": "Source data as it arrived",
     "silver": "Cleaned records and per-account signals",
@@ -37,12 +38,14 @@ class Warehouse:
     bronze: str = "bronze"
     silver: str = "silver"
     gold: str = "gold"
-    buckets: int = 8
+    buckets: int = DEFAULT_BUCKETS
 
     @classmethod
-    def prefixed(cls, spark: SparkSession, location: str, prefix: str, **options) -> Warehouse:
+    def prefixed(
+        cls, spark: SparkSession, location: str, prefix: str, buckets: int = DEFAULT_BUCKETS
+    ) -> Warehouse:
         """A warehouse whose namespaces start with `prefix`, so that several can share a catalog."""
-        return cls(spark, location, **{layer: prefix + layer for layer in LAYERS}, **options)
+        return cls(spark, location, **{layer: prefix + layer for layer in LAYERS}, buckets=buckets)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

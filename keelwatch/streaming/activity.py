@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.config import SIGNAL_DAYS, TREND_DAYS
 from keelwatch.functions.dates import day_of, days_before
+from keelwatch.functions.sql import named
 from keelwatch.operators import sessions
 from keelwatch.operators.joins import lookup
 from keelwatch.operators.signals import ACCOUNT_DAY
@@ -78,7 +79,7 @@ def track_last_logins(
         recent = F.col("last_login_date") >= days_before(as_of, SIGNAL_DAYS)
         return logins.withColumn("active_30d", recent.eqNullSafe(True))
 
-    listed = users.groupBy("user_id").agg(F.max(day_of("last_login_at")).alias("last_login_date"))
+    listed = users.groupBy("user_id").agg(*named(last_login_date=f"max({day_of('last_login_at')})"))
     table = warehouse.table(schemas.LAST_LOGINS).open(with_active_flag(listed))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -124,25 +125,16 @@ def _fold_into_sessions(table: Table, spans: DataFrame, batch_id: int) -> None:
         return rows.withColumn("session_date", F.col("session_start").cast("date"))
 
     days = table.partitions_of(with_session_date(spans))
-    if not days:
-        return
-    gap = sessions.session_gap()
-    reach = spans.groupBy(*sessions.VISITOR).agg(
-        (F.min("session_start") - gap).alias("reach_start"),
-        (F.max("session_end") + gap).alias("reach_end"),
-    )
-    # A session is stored under the day on which it began, which may be long before a new event.
-    in_reach = (
-        table.read()
-        .where(F.col("session_end") >= F.lit(min(days)).cast("timestamp_ntz") - gap)
-        .join(reach, list(sessions.VISITOR))
-        .where("session_end >= reach_start AND session_start <= reach_end")
-    )
+    visitors = spans.select(*sessions.VISITOR).distinct()
 
     def rejoin(stored: DataFrame) -> DataFrame:
-        untouched = stored.join(reach, list(sessions.VISITOR), "left_anti")
-        touched = stored.join(reach, list(sessions.VISITOR), "left_semi").drop("session_date")
+        untouched = stored.join(visitors, visitors.columns, "left_anti")
+        touched = stored.join(visitors, visitors.columns, "left_semi").drop("session_date")
         rejoined = sessions.join_spans(touched.unionByName(spans))
         return untouched.unionByName(with_session_date(rejoined))
 
-    table.revise(days | table.partitions_of(in_reach), rejoin, batch_id)
+    # A session is stored under the day on which it began, but may reach into other days.
+    others = table.read(table.partitions() - days)
+    in_reach = sessions.near_days(others, map(date.fromisoformat, days))
+    further_days = table.partitions_of(in_reach.join(visitors, visitors.columns, "left_semi"))
+    table.revise(days | further_days, rejoin, batch_id)

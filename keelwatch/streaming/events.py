@@ -51,5 +51,5 @@ def deduplicate_events(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         table.append_missing(batch.distinct(), ["event_id"], table.partitions_of(batch))
 
-    by_day = events.withColumn("event_date", day_of("event_time"))
+    by_day = events.withColumn("event_date", F.expr(day_of("event_time")))
     return start("deduplicate_events", by_day, apply_batch, warehouse, every)

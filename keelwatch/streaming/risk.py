@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.config import DEFAULT_SCORING, SIGNAL_DAYS, ScoringConfig
-from keelwatch.functions.rules import is_critical_ticket
+from keelwatch.functions.rules import CRITICAL_TICKET
 from keelwatch.operators import billing, scoring
 from keelwatch.operators.joins import lookup
 from keelwatch.operators.signals import Signals, with_account
@@ -112,7 +112,7 @@ def alert_on_critical_tickets(
             ]
             run_together(warehouse.spark, writes)
 
-    critical = with_account(tickets).where(is_critical_ticket())
+    critical = with_account(tickets).where(CRITICAL_TICKET)
     recent = trailing_window(critical, "created_at", as_of, SIGNAL_DAYS)
     needed = recent.select(*schemas.CRITICAL_TICKETS.columns)
     return start("alert_on_critical_tickets", needed, apply_batch, warehouse, every)

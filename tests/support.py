@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.queries.plain_sql import plain_sql
 from keelwatch.sources.schemas import ALL_TABLES, RAW_TABLES, TableSpec
+from keelwatch.sources.tables import Table
 
 EXTRACTS = (*RAW_TABLES, *(spec for spec in ALL_TABLES if spec.layer is None))
 
@@ -44,7 +47,10 @@ def add_file(folder: Path, spec: TableSpec, rows: Iterable[Mapping]) -> None:
     """Deliver one more file of an extract."""
     extract = folder / f"{spec.name}.parquet"
     extract.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(spec, rows), extract / f"{len(list(extract.iterdir()))}.parquet")
+    name = f"{len(list(extract.iterdir()))}.parquet"
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(arrow_table(spec, rows), extract / f".{name}")
+    (extract / f".{name}").rename(extract / name)
 
 
 def write_extracts(folder: Path, tables: Mapping[TableSpec, Sequence[Mapping]]) -> str:
@@ -81,6 +87,30 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
     assert len(actual_rows) == len(wanted_rows)
 
 
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files below a local folder. Every write gives its files new names."""
+    return set(Path(folder.removeprefix("file:")).rglob("*.parquet"))
+
+
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_at_write(number: int):
+    """Let the job die during its `number`-th write to a table, with half of the new rows stored."""
+    write, counter = Table._write, itertools.count(1)
+
+    def interrupted(table: Table, rows: DataFrame, *modes: str) -> None:
+        if next(counter) != number:
+            return write(table, rows, *modes)
+        write(table, rows.where("hash(*) % 2 = 0"), *modes)
+        raise Stop
+
+    with mock.patch.object(Table, "_write", interrupted):
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as Spark would run it, or as it did if `rows` has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
