@@ -24,8 +24,8 @@ from keelwatch.errors import TooFewExamplesError
 from keelwatch.functions.sql import literal, mapped
 from keelwatch.runtime import run_together
 
-_ROWS_PER_TASK = 25_000
-_MAX_TASKS = 4096
+# Sums of multiples of this step are exact in floating point, in whatever order they are taken.
+_WEIGHT_STEP = 2**-20
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,12 @@ class TrainingSummary:
 
     @property
     def tasks(self) -> int:
-        """How many partitions to train on; it follows from the data, not from the cluster."""
-        return min(math.ceil(self.rows / _ROWS_PER_TASK), _MAX_TASKS)
+        """How many partitions to train on; it follows from the data, not from the cluster.
+
+        An iteration's work in each task falls with more tasks, while merging their results gets
+        dearer. The square root of the row count balances the two.
+        """
+        return math.ceil(math.sqrt(self.rows) / 64)
 
     @property
     def class_weights(self) -> dict[int, float]:
@@ -125,8 +129,9 @@ def fit_logistic(train: DataFrame, label: str = LABEL, balanced: bool = True) ->
 def fit_forest(train: DataFrame, seed: int = DEFAULT_SEED) -> ChurnModel:
     """A class-balanced random forest on the unscaled features of a split's training rows.
 
-    Bootstrap samples depend on where each row lies. Laying the rows out by their draw gives the
-    same forest on any cluster, and again after an executor is lost.
+    Bootstrap samples depend on where each row lies, and close splits on rounding. Laying the rows
+    out by their draw, with weights that add up exactly, gives the same forest on any cluster and
+    again after an executor is lost.
     """
     summary = summarize(train)
     vector = array_to_vector(F.array(*FEATURES))
@@ -138,7 +143,7 @@ def fit_forest(train: DataFrame, seed: int = DEFAULT_SEED) -> ChurnModel:
         featureSubsetStrategy="3",
         seed=seed,
     )
-    weight = F.expr(mapped(LABEL, summary.class_weights))
+    weight = F.rint(F.expr(mapped(LABEL, summary.class_weights)) / _WEIGHT_STEP) * _WEIGHT_STEP
     examples = (
         train.repartition(summary.tasks, DRAW)
         .sortWithinPartitions(DRAW)

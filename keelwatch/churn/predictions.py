@@ -51,9 +51,8 @@ def risk_agreement(predictions: DataFrame) -> DataFrame:
         model_none="count_if(ml_risk_band IS NULL)",
         agreement_rate="avg(int(risk_agreement))",
     )
-    lines = predictions.selectExpr(
-        "explode(array(churn_risk_band, 'All')) AS churn_risk_band", "ml_risk_band", "risk_agreement"
-    )
+    both_lines = "explode(array(churn_risk_band, 'All')) AS churn_risk_band"
+    lines = predictions.selectExpr(both_lines, "ml_risk_band", "risk_agreement")
     return lines.groupBy("churn_risk_band").agg(*figures)
 
 

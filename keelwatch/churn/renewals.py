@@ -17,7 +17,7 @@ from keelwatch.functions.rules import HIGH_RISK
 from keelwatch.functions.sql import literal, named
 from keelwatch.operators.joins import lookup
 from keelwatch.operators.ranking import first_per_key
-from keelwatch.operators.signals import with_account
+from keelwatch.operators.signals import account_ids, with_account
 from keelwatch.runtime import materialize
 
 OUTCOME = "outcome_label"
@@ -78,7 +78,7 @@ def score_renewals(health: DataFrame, decisions: DataFrame, seed: int = DEFAULT_
     kept = ["account_id", "struct(arr, days_to_renewal) AS renewal"]
     logarithms = {name: F.expr(f"signum({name}) * log1p(abs({name}))") for name in FEATURES}
     features = materialize(churn_features(health, kept).withColumns(logarithms))
-    decided = latest_outcomes(decisions).join(features.select("account_id").distinct(), "account_id")
+    decided = latest_outcomes(decisions).join(account_ids(features), "account_id")
     sides = split_each_label(decided.select("account_id", OUTCOME), OUTCOME, seed=seed).drop(DRAW)
     rows = materialize(lookup(features, sides, ["account_id"]).fillna({"split": "unlabelled"}))
     model = fit_logistic(training_rows(rows), OUTCOME, balanced=False)

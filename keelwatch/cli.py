@@ -64,7 +64,8 @@ def _generate(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _deployment(spark: SparkSession, arguments: argparse.Namespace) -> Deployment:
     warehouse = Warehouse.prefixed(spark, arguments.output, arguments.prefix, arguments.buckets)
-    return Deployment(Extracts(spark, arguments.input), warehouse, arguments.as_of, arguments.scoring)
+    extracts = Extracts(spark, arguments.input)
+    return Deployment(extracts, warehouse, arguments.as_of, arguments.scoring)
 
 
 def _scoring_file(path: str) -> ScoringConfig:
@@ -99,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--output", required=True, help="location of the warehouse")
         job.add_argument("--as-of", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
         job.add_argument("--prefix", default="", help="put in front of the layers' names")
-        job.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="for new keyed tables")
+        job.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="per keyed table")
         job.add_argument(
             "--scoring", type=_scoring_file, default=DEFAULT_SCORING, help="JSON file of settings"
         )

@@ -118,7 +118,8 @@ class ScoringConfig:
 
     def __post_init__(self) -> None:
         for setting in fields(self):
-            if isinstance(setting.default, Real) and not isinstance(getattr(self, setting.name), Real):
+            value = getattr(self, setting.name)
+            if isinstance(setting.default, Real) and not isinstance(value, Real):
                 raise ValueError(f"{setting.name} must be a number")
         if unknown := {*self.reasons, *self.actions} - {*RISK_REASONS, *NEXT_ACTIONS}:
             raise ValueError(f"Unknown warning signs: {', '.join(sorted(unknown))}")

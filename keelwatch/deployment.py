@@ -110,12 +110,16 @@ class Deployment:
     def stream_scores(self, every: str | None = None) -> StreamingQuery:
         """Rescore accounts as their events arrive, with the other signals taken from silver."""
         stream, signals = self.extracts.stream(schemas.EVENTS), layers.silver_tables(self.warehouse)
-        return risk.rescore_accounts(stream, signals, self.warehouse, self.as_of, self.config, every)
+        return risk.rescore_accounts(
+            stream, signals, self.warehouse, self.as_of, self.config, every
+        )
 
     def stream_alerts(self, every: str | None = None) -> StreamingQuery:
         """Raise alerts on accounts with many critical tickets."""
         stream = self.extracts.stream(schemas.TICKETS)
-        return risk.alert_on_critical_tickets(stream, self.warehouse, self.as_of, self.config, every)
+        return risk.alert_on_critical_tickets(
+            stream, self.warehouse, self.as_of, self.config, every
+        )
 
     def stream_payments(self, every: str | None = None) -> StreamingQuery:
         """Keep the list of overdue and failed payments current."""

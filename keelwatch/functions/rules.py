@@ -5,7 +5,7 @@ from keelwatch.functions.sql import listed
 
 HIGH_RISK = "churn_risk_band = 'High'"
 
-# Revenue "at risk" always covers both upper bands.
+# Revenue "at risk" always covers both the High and the Medium band.
 AT_RISK = "churn_risk_band IN ('High', 'Medium')"
 
 BAD_PAYMENT = f"payment_status IN ({listed(BAD_PAYMENT_STATUSES)})"

@@ -91,6 +91,7 @@ def schema_drift_report(feed: DataFrame) -> DataFrame:
     expected, numeric = listed(map(tag, EVENT_FIELDS)), listed(map(tag, _NUMBER_FIELDS))
     # The absent fields are listed after the given ones, beyond the end of `values`.
     absent_names = f"array_except(array({expected}), map_keys(object))"
+    field_type = f"if(place < size(values), {json_type('values[place]')}, 'absent')"
     fields = (
         _with_object(feed, parse_entries("payload"))
         .selectExpr(
@@ -100,7 +101,7 @@ def schema_drift_report(feed: DataFrame) -> DataFrame:
             "map_values(object) AS values",
         )
         .selectExpr("*", "posexplode_outer(names) AS (place, name)")
-        .selectExpr("*", f"if(place < size(values), {json_type('values[place]')}, 'absent') AS type")
+        .selectExpr("*", f"{field_type} AS type")
     )
     drift = first_match(
         [

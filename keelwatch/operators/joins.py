@@ -28,16 +28,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*renamed.values())
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a very large table that equal some row of `keys` in the columns of `keys`.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure `table`, and mark it for broadcast if it is small; otherwise it will be shuffled.
 
-    Left to itself, Spark starts to shuffle `rows` before it has learned the size of `keys`. So
-    `keys` is measured first. If it is small it is broadcast and `rows` is filtered in its scan;
-    otherwise both are shuffled.
+    Left to itself, Spark starts to shuffle the other side of a join before it has learned the
+    size of a computed table. Where that side is a fact table, measuring first is much cheaper.
     """
     entry_bytes = f"octet_length(to_json(struct(*))) + {_BYTES_PER_HASH_ENTRY}"
-    small = keys.selectExpr(f"zeroifnull(sum({entry_bytes})) <= {_MAX_BROADCAST_BYTES}").first()[0]
-    return lookup(rows, F.broadcast(keys) if small else keys, keys.columns, "left_semi")
+    (size,) = table.selectExpr(f"zeroifnull(sum({entry_bytes}))").first()
+    return F.broadcast(table) if size <= _MAX_BROADCAST_BYTES else table
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a fact table that equal some row of `keys` in the columns of `keys`."""
+    return lookup(rows, broadcast_if_small(keys), keys.columns, "left_semi")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -17,10 +17,10 @@ from keelwatch.functions.dates import day_of, days_before
 from keelwatch.functions.numbers import sum_or_zero
 from keelwatch.functions.rules import CSAT_RESPONSE
 from keelwatch.functions.sql import any_of, first_match, listed, literal, named
-from keelwatch.operators.joins import lookup, side_by_side, stack
+from keelwatch.operators.joins import broadcast_if_small, lookup, side_by_side, stack
 from keelwatch.operators.signals import RawTables, account_ids, user_activity, with_account
 from keelwatch.operators.timeframes import trailing_window
-from keelwatch.runtime import single_row
+from keelwatch.runtime import materialize, single_row
 
 _DATE_COLUMNS = ("start_date", "renewal_date", "created_at", "last_login_at", "event_time")
 _AMOUNT_COLUMNS = ("arr", "mrr", "session_minutes", "resolution_hours")
@@ -35,11 +35,6 @@ _LEFT_OUT = {
 }
 
 
-def _with_known_account(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    known = account_ids(accounts).withColumn("known_account", F.lit(True))
-    return lookup(rows, known, ["account_id"]).fillna({"known_account": False})
-
-
 def _names_of_true(conditions: Mapping[str, str]) -> str:
     names = (f"if({holds}, '{name}', NULL)" for name, holds in conditions.items())
     return f"array_compact(array({', '.join(names)}))"
@@ -63,11 +58,12 @@ def data_quality_report(
     per_account = stack(labelled(name, _count_bad_values(rows)) for name, rows in tables.items())
     totals = named(
         null_account_rows="sum(copies) FILTER (WHERE account_id IS NULL)",
-        unknown_account_rows="sum(copies) FILTER (WHERE NOT (known_account OR account_id IS NULL))",
+        unknown_account_rows="sum(copies) FILTER (WHERE account_id IS NOT NULL AND known IS NULL)",
         bad_date_rows="sum(bad_dates)",
         bad_number_rows="sum(bad_numbers)",
     )
-    defects = _with_known_account(per_account, accounts).groupBy("table_name").agg(*totals)
+    known = account_ids(accounts).withColumn("known", F.lit(True))
+    defects = per_account.join(known, "account_id", "left").groupBy("table_name").agg(*totals)
     return side_by_side([repeats, defects], ["table_name"]).fillna(0)
 
 
@@ -122,9 +118,15 @@ def missing_accounts(raw: RawTables) -> DataFrame:
 
 
 def check_tickets(tickets: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
-    """Append `failed_rules`, the names of the constraints that each ticket row breaks."""
+    """Append `failed_rules`, the names of the constraints that each ticket row breaks.
+
+    Tickets meet only the ids that the master lacks. Those are normally few enough to broadcast,
+    and then no ticket is shuffled.
+    """
+    named_ids = tickets.select("account_id").distinct()
+    unknown = materialize(named_ids.join(account_ids(accounts), "account_id", "left_anti"))
     rules = {
-        "account": "known_account",
+        "account": "unknown_account IS NULL",
         "date": f"{day_of('created_at')} <= {literal(as_of)}",
         "severity": f"severity IN ({listed(SEVERITIES)})",
         "status": f"status IN ({listed(OPEN_STATUSES + FINISHED_STATUSES)})",
@@ -132,7 +134,8 @@ def check_tickets(tickets: DataFrame, accounts: DataFrame, as_of: date) -> DataF
         "csat": _CSAT_IN_RANGE,
     }
     failed = _names_of_true({name: f"({holds}) IS NOT TRUE" for name, holds in rules.items()})
-    checkable = _with_known_account(tickets, accounts)
+    flags = broadcast_if_small(unknown).withColumn("unknown_account", F.lit(True))
+    checkable = lookup(tickets, flags, ["account_id"])
     return checkable.selectExpr(*tickets.columns, f"{failed} AS failed_rules")
 
 
@@ -203,10 +206,10 @@ def signal_reconciliation(raw: RawTables, as_of: date) -> DataFrame:
     with several rows shows its counts several times.
     """
     sources = {"events": (raw.events, "event_time"), "tickets": (raw.tickets, "created_at")}
-    window_start = literal(days_before(as_of, SIGNAL_DAYS))
+    since = literal(days_before(as_of, SIGNAL_DAYS))
     labelled = stack(
         rows.selectExpr(
-            f"'{source}' AS source", "account_id", f"{day_of(column)} >= {window_start} AS in_window"
+            f"'{source}' AS source", "account_id", f"{day_of(column)} >= {since} AS in_window"
         )
         for source, (rows, column) in sources.items()
     )

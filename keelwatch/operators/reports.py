@@ -111,8 +111,9 @@ def csm_call_list(health: DataFrame, k: int = 20) -> DataFrame:
     """Each success manager's `k` at-risk accounts with the most revenue, nobody listed twice."""
     score, *explanation = VERDICT_COLUMNS
     order = [F.desc_nulls_last("arr"), *ascending(score, "account_id", *explanation)]
-    candidates = first_per_key(health.where(AT_RISK), ["csm_name", "account_id"], order)
-    return top_per_key(candidates, ["csm_name"], order, k).select(
+    # Filtering after the first pass keeps Spark from working out each score again in the filter.
+    once_each = first_per_key(health, ["csm_name", "account_id"], [F.expr(AT_RISK).desc(), *order])
+    return top_per_key(once_each.where(AT_RISK), ["csm_name"], order, k).select(
         "csm_name", "position", "account_id", "arr", *VERDICT_COLUMNS
     )
 

@@ -29,7 +29,9 @@ def weight_scenarios(
     """
     new_score = weighted_score({dimension: f"{dimension}_pct" for dimension in DIMENSIONS})
     new_band = risk_band("new_score", "high_below", "medium_below", config)
-    totals = named(accounts="count(*)", total_arr=sum_or_zero("arr"), avg_new_score="avg(new_score)")
+    totals = named(
+        accounts="count(*)", total_arr=sum_or_zero("arr"), avg_new_score="avg(new_score)"
+    )
     pages = _constant_pages(scenarios, scenarios_per_pass)
     return (
         stack(scored.select("*", F.inline(page)) for page in pages)

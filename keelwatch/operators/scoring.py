@@ -82,7 +82,8 @@ def usage_score(config: ScoringConfig = DEFAULT_SCORING) -> str:
     breadth = _earned("adopted_features_30d", config.breadth_points, config.full_breadth_features)
     volume = _earned("total_sessions_30d", config.volume_points, config.full_volume_events)
     stale = _charged(f"login_recency_days - {config.login_grace_days}", config.stale_day_penalty)
-    return _as_score(f"{active} + {breadth} + {volume} - least({stale}, {config.max_stale_penalty})")
+    penalty = f"least({stale}, {config.max_stale_penalty})"
+    return _as_score(f"{active} + {breadth} + {volume} - {penalty}")
 
 
 def support_score(config: ScoringConfig = DEFAULT_SCORING) -> str:
@@ -99,7 +100,9 @@ def support_score(config: ScoringConfig = DEFAULT_SCORING) -> str:
 
 def growth_score(config: ScoringConfig = DEFAULT_SCORING) -> str:
     """Contract and payment standing, less a penalty as the renewal draws near."""
-    contract = mapped("contract_status", config.growth_contract_points, config.other_contract_points)
+    contract = mapped(
+        "contract_status", config.growth_contract_points, config.other_contract_points
+    )
     payment = mapped("payment_status", config.growth_payment_points, config.other_payment_points)
     nearing = [
         (f"days_to_renewal < {days}", penalty) for days, penalty in sorted(config.renewal_penalties)

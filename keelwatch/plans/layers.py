@@ -89,7 +89,7 @@ def build_gold(warehouse: Warehouse, config: ScoringConfig = DEFAULT_SCORING) ->
         }
     )
     for band in reports.band_distribution(health).collect():
-        log.info("%s risk: %d accounts, ARR %s", band.churn_risk_band, band.accounts, band.total_arr)
+        log.info("%s: %d accounts, ARR %s", band.churn_risk_band, band.accounts, band.total_arr)
     return _list_layer(warehouse, "gold")
 
 

@@ -12,6 +12,7 @@ WITH figures AS (
     LEFT JOIN ${view_accounts} USING (view_name)
     GROUP BY view_name
 )
+-- The sentences of the summary, in Markdown.
 SELECT view_name,
        if(accounts = 0, 'No accounts match the current filters.', concat_ws(
            '  ' || chr(10),

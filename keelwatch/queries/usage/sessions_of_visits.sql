@@ -1,9 +1,9 @@
 -- The sessions in a table or subquery named `visits`, shaped like visitor_events.
 WITH pauses AS (
     SELECT *,
-           date_diff('second', lag(seen_at) OVER (PARTITION BY account_id, user_id ORDER BY seen_at),
-                     seen_at) AS pause
+           date_diff('second', lag(seen_at) OVER timeline, seen_at) AS pause
     FROM visits
+    WINDOW timeline AS (PARTITION BY account_id, user_id ORDER BY seen_at)
 ),
 numbered AS (
     SELECT *,

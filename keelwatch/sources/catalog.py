@@ -8,13 +8,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from keelwatch.errors import NamespaceConflictError
+from keelwatch.functions.sql import literal
 
 
 def add_namespace(spark: SparkSession, name: str, folder: str, comment: str) -> None:
     """Create a namespace if it is absent; refuse a name that is in use for another folder."""
     if not spark.catalog.databaseExists(name):
         spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS `{name}` COMMENT {_text(comment)} LOCATION {_text(folder)}"
+            f"CREATE SCHEMA IF NOT EXISTS `{name}` "
+            f"COMMENT {literal(comment)} LOCATION {literal(folder)}"
         )
     elif (found := spark.catalog.getDatabase(name).locationUri) != folder:
         raise NamespaceConflictError(f"{name} already lives at {found}; choose other layer names")
@@ -27,7 +29,7 @@ def add_table(
     layout = f"PARTITIONED BY ({partition_column})" if partition_column else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} "
-        f"LOCATION {_text(folder)}"
+        f"LOCATION {literal(folder)}"
     )
     spark.catalog.refreshTable(name)
 
@@ -43,13 +45,9 @@ def set_partitions(spark: SparkSession, name: str, column: str, values: set[str]
     listed = {row.partition.partition("=")[2] for row in shown}
 
     def clauses(some: set[str]) -> list[str]:
-        return [f"PARTITION ({column} = {_text(value)})" for value in sorted(some)]
+        return [f"PARTITION ({column} = {literal(value)})" for value in sorted(some)]
 
     if new := clauses(values - listed):
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new)}")
     if gone := clauses(listed - values):
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(gone)}")
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from keelwatch.config import DEFAULT_SEED, PLAN_TIERS, TREND_DAYS
 from keelwatch.functions.draws import Draws
 from keelwatch.functions.sql import literal, mapped, named
-from keelwatch.operators.joins import lookup
 from keelwatch.operators.ranking import ascending, first_per_key, with_total_before
 from keelwatch.operators.rosters import account_seats
 from keelwatch.operators.signals import RawTables, account_ids, with_account
@@ -129,7 +128,7 @@ def generate_accounts(
 ) -> DataFrame:
     """An account master. The plan depends on the segment; risk lowers revenue and nears renewal."""
     draw = Draws(seed, "id")
-    plans = (
+    plans = " ".join(
         f"WHEN '{segment}' THEN {draw.weighted('plan', shares)}"
         for segment, shares in _PLAN_SHARES.items()
     )
@@ -150,7 +149,7 @@ def generate_accounts(
     return (
         spark.range(1, count + 1)
         .select("*", *identity)
-        .select("*", *named(risk=hidden_risk(seed), plan_tier=f"CASE segment {' '.join(plans)} END"))
+        .select("*", *named(risk=hidden_risk(seed), plan_tier=f"CASE segment {plans} END"))
         .select("*", *details)
         .select(*schemas.ACCOUNTS.columns)
     )
@@ -199,8 +198,10 @@ def generate_events(
     sizes = with_account(users).groupBy("account_id").agg(*named(seats="count(DISTINCT user_id)"))
     staffed = _one_row_each(accounts, seed).join(sizes, "account_id")
     day_draw = Draws(seed, "account_id", "event_date")
-    # One account row grows into thousands of events, so the accounts are spread out first.
-    spread = staffed.repartition(accounts.sparkSession.sparkContext.defaultParallelism, "account_id")
+    # One account row grows into thousands of events, which Spark's size estimates do not foresee.
+    # So the accounts are spread out by hand, and the events are kept from being broadcast.
+    spread = staffed.repartition(accounts.sparkSession.sparkContext.defaultParallelism)
+    seats = account_seats(users).hint("shuffle_hash")
     busy_days = (
         account_calendar(spread, as_of, days)
         .where(f"{day_draw.uniform('idle')} >= 0.05 + 0.4 * risk")
@@ -220,7 +221,7 @@ def generate_events(
     return (
         busy_days.selectExpr("*", f"posexplode({happenings}) AS (number, day)")
         .selectExpr("*", f"{draw.integer('seat', 0, 'seats - 1')} AS seat")
-        .join(account_seats(users), ["account_id", "seat"])
+        .join(seats, ["account_id", "seat"])
         .select("*", *details)
         .select(*schemas.EVENTS.columns)
     )
@@ -243,7 +244,8 @@ def generate_subscriptions(accounts: DataFrame, seed: int = DEFAULT_SEED) -> Dat
         contract_status=status("contract", _CONTRACT_SHARES, "Active"),
         payment_status=status("payment", _PAYMENT_SHARES, "Current"),
     )
-    return _one_row_each(accounts, seed).select("*", *details).select(*schemas.SUBSCRIPTIONS.columns)
+    billed = _one_row_each(accounts, seed).select("*", *details)
+    return billed.select(*schemas.SUBSCRIPTIONS.columns)
 
 
 def generate_tickets(

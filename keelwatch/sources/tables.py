@@ -205,8 +205,8 @@ class Table:
     def _register(self, ddl: str) -> None:
         columns = f"{ddl}, {BUCKET} int" if self.spec.bucket_by else ddl
         catalog.add_table(self._spark, self.name, columns, self.folder.path, self._partition_column)
-        if self._partition_column:
-            catalog.set_partitions(self._spark, self.name, self._partition_column, self.partitions())
+        if column := self._partition_column:
+            catalog.set_partitions(self._spark, self.name, column, self.partitions())
 
     def _partition_folder(self, value: str) -> Location:
         return self.folder / f"{self._partition_column}={value}"

@@ -93,7 +93,8 @@ def track_last_logins(
         table.revise(table.partitions_of(batch), advance)
 
     logins = dated(events.where("event_type = 'login' AND user_id IS NOT NULL"), "event_time")
-    return start("track_last_logins", logins.select("user_id", "day"), apply_batch, warehouse, every)
+    needed = logins.select("user_id", "day")
+    return start("track_last_logins", needed, apply_batch, warehouse, every)
 
 
 def track_sessions(

@@ -28,10 +28,10 @@ def land_messages(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as parsed:
-            outputs = {landing: parsed.where("problem IS NULL"), quarantine: rejected_messages(parsed)}
+            valid, rejected = parsed.where("problem IS NULL"), rejected_messages(parsed)
             writes = [
                 partial(table.overwrite_partitions, rows.withColumn("batch_id", F.lit(batch_id)))
-                for table, rows in outputs.items()
+                for table, rows in [(landing, valid), (quarantine, rejected)]
             ]
             run_together(warehouse.spark, writes)
 

@@ -67,7 +67,12 @@ def fitted(rows):
 
 @pytest.mark.parametrize(
     ("stayers", "churners", "held_out"),
-    [(2, 2, {1: 1}), (6, 2, {0: 1, 1: 1}), (97, 2, {0: 24, 1: 1}), (30001, 9000, {0: 7501, 1: 2250})],
+    [
+        (2, 2, {1: 1}),
+        (6, 2, {0: 1, 1: 1}),
+        (97, 2, {0: 24, 1: 1}),
+        (30001, 9000, {0: 7501, 1: 2250}),
+    ],
 )
 def test_the_split_holds_out_exact_numbers(spark, stayers, churners, held_out):
     source = labelled(spark, stayers, churners)
@@ -152,7 +157,7 @@ def test_importances_are_shares_of_the_forest(spark, fitted):
 
 
 def test_classification_report_on_a_worked_example(spark):
-    outcomes = [("m", 0, 0)] * 5 + [("m", 0, 1), ("m", 1, 1), ("m", 1, 0), ("m", 1, 0), ("shy", 1, 0)]
+    outcomes = [("m", 0, 0)] * 5 + [("m", 1, 0)] * 2 + [("m", 0, 1), ("m", 1, 1), ("shy", 1, 0)]
     scored = spark.createDataFrame(outcomes, f"model string, {LABEL} int, prediction int")
     lines = {row[:2]: row[2:] for row in evaluation.classification_report(scored).collect()}
     stay, leave = np.array([5 / 7, 5 / 6, 10 / 13]), np.array([1 / 2, 1 / 3, 2 / 5])
@@ -190,7 +195,8 @@ def test_the_prediction_job_publishes_every_row_and_reports_on_it(health, wareho
     assert pairwise_auc(table.churn_risk_band == "High", table.ml_churn_probability) > 0.9
     overall = next(line for line in report.agreement if line.churn_risk_band == "All")
     assert overall.accounts == sum(overall[2:6]) == len(table)
-    assert overall.agreement_rate == pytest.approx((table.churn_risk_band == table.ml_risk_band).mean())
+    agrees = table.churn_risk_band == table.ml_risk_band
+    assert overall.agreement_rate == pytest.approx(agrees.mean())
 
     top = predictions.top_predicted_churn(stored).orderBy("position").toPandas()
     assert top.ml_churn_probability.tolist() == table.ml_churn_probability.nlargest(20).tolist()
@@ -199,7 +205,8 @@ def test_the_prediction_job_publishes_every_row_and_reports_on_it(health, wareho
 @pytest.fixture(scope="module")
 def renewal_scores(spark, larger_data):
     health = materialize(scores.account_health(spark, larger_data))
-    return health, renewals.score_renewals(health, Extracts(spark, larger_data).read(RENEWAL_OUTCOMES))
+    decisions = Extracts(spark, larger_data).read(RENEWAL_OUTCOMES)
+    return health, renewals.score_renewals(health, decisions)
 
 
 def test_renewal_model_holds_out_a_quarter_of_each_labels_accounts(renewal_scores):
@@ -224,8 +231,8 @@ def test_the_forecast_adds_up_the_undecided_accounts(renewal_scores):
     scored = renewal_scores[1]
     forecast = renewals.expected_churn_arr(scored, DEFAULT_AS_OF).toPandas()
     undecided = scored.where("split = 'unlabelled'").toPandas()
-    revenue = undecided.arr.fillna(0).clip(lower=0)
-    totals = len(undecided), revenue.sum(), undecided.probability.sum(), revenue @ undecided.probability
+    revenue, chances = undecided.arr.fillna(0).clip(lower=0), undecided.probability
+    totals = len(undecided), revenue.sum(), chances.sum(), revenue @ chances
     assert forecast.drop(columns="quarter_start").sum().tolist() == pytest.approx(totals)
     undated = forecast[forecast.quarter_start.isna()]
     assert undated.accounts.sum() == undecided.days_to_renewal.isna().sum()

@@ -14,7 +14,8 @@ from tests.support import assert_same_rows, expected
 
 def options(warehouse, folder) -> list[str]:
     prefix = warehouse.gold.removesuffix("gold")
-    return f"--input {folder} --output {warehouse.location} --as-of 2025-06-01 --prefix {prefix}".split()
+    places = [f"--input={folder}", f"--output={warehouse.location}", f"--prefix={prefix}"]
+    return [*places, "--as-of=2025-06-01"]
 
 
 def test_generated_extracts_are_scored_with_settings_from_a_file(warehouse, tmp_path):
@@ -30,7 +31,8 @@ def test_all_batch_jobs_share_one_warehouse(warehouse, awkward_data):
     for job in BATCH_JOBS:
         assert main(["run", job, *options(warehouse, awkward_data)]) == 0
     assert main(["stream", "payments", *options(warehouse, awkward_data)]) == 0
-    assert_same_rows(warehouse.read(schemas.HEALTH_HISTORY), expected(awkward_data, "health_backfill"))
+    history = warehouse.read(schemas.HEALTH_HISTORY)
+    assert_same_rows(history, expected(awkward_data, "health_backfill"))
     watchlist = warehouse.read(schemas.PAYMENT_WATCHLIST)
     assert_same_rows(watchlist, expected(awkward_data, "payment_watchlist"))
 
@@ -38,7 +40,7 @@ def test_all_batch_jobs_share_one_warehouse(warehouse, awkward_data):
 def test_a_query_is_shown_or_saved(spark, sample_data, tmp_path, capsys):
     assert main(["query", "mrr_movements", "--input", sample_data]) == 0
     assert "closing_mrr" in capsys.readouterr().out
-    assert main(["query", "exec_kpis", "--input", sample_data, "--output", str(tmp_path / "kpis")]) == 0
+    assert main(["query", "exec_kpis", "--input", sample_data, f"--output={tmp_path}/kpis"]) == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "kpis")), expected(sample_data, "exec_kpis"))
 
 
@@ -47,8 +49,10 @@ def test_a_missing_input_ends_with_its_name(warehouse, tmp_path, caplog):
     assert "bronze_accounts" in caplog.text
 
 
-@pytest.mark.parametrize("settings", [{"no_such": 1}, {"usage_pct": "most"}, {"reasons": {"x": "y"}}])
+@pytest.mark.parametrize(
+    "settings", [{"no_such_setting": 1}, {"usage_pct": "most"}, {"reasons": {"no_such_sign": "x"}}]
+)
 def test_bad_scoring_settings_are_refused(warehouse, tmp_path, settings):
     (tmp_path / "scoring.json").write_text(json.dumps(settings))
     with pytest.raises(SystemExit):
-        main(["run", "gold", *options(warehouse, tmp_path), "--scoring", str(tmp_path / "scoring.json")])
+        main(["run", "gold", *options(warehouse, tmp_path), f"--scoring={tmp_path}/scoring.json"])

@@ -31,7 +31,8 @@ def test_tables_have_the_declared_layout_and_no_defects(raw):
     tables = {spec.name: rows for spec, rows in zip(RAW_TABLES, raw)}
     for spec in RAW_TABLES:
         assert tables[spec.name].dtypes == list(spec.columns.items())
-    report = {row[0]: row[1:] for row in quality.data_quality_report(tables, raw.accounts).collect()}
+    lines = quality.data_quality_report(tables, raw.accounts).collect()
+    report = {line.table_name: line[1:] for line in lines}
     assert all(not any(defects) for _, *defects in report.values())
     sizes = [report[spec.name][0] / ACCOUNTS for spec in RAW_TABLES]
     assert sizes == [1, 16, pytest.approx(90 * 33, rel=0.15), 1, 24]

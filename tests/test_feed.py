@@ -128,7 +128,7 @@ def test_drift_is_what_python_finds(messages):
             elif kind not in ("null", "number" if name == "session_minutes" else "string"):
                 found[name, kind, "retyped"].append(number)
 
-    report = {tuple(row[1:4]): tuple(row[4:]) for row in feed.schema_drift_report(messages).collect()}
+    report = {row[1:4]: row[4:] for row in feed.schema_drift_report(messages).collect()}
     assert report == {key: (len(numbers), min(numbers)) for key, numbers in found.items()}
 
 

@@ -74,7 +74,7 @@ def test_a_half_lost_to_floating_point_still_rounds_away_from_zero(spark):
 @pytest.mark.parametrize("rounding", [ROUND_HALF_UP, ROUND_HALF_EVEN])
 def test_means_of_scores_equal_decimal_arithmetic(spark, rounding):
     chance = random.Random(2)
-    groups = [[chance.randrange(1001) for _ in range(chance.choice([2, 4, 6]))] for _ in range(3000)]
+    groups = [chance.choices(range(1001), k=chance.choice([2, 4, 6])) for _ in range(3000)]
     rows = [{"id": key, "x": tenths / 10} for key, group in enumerate(groups) for tenths in group]
     mean = fixed_point_mean("x", 1, half_even=rounding == ROUND_HALF_EVEN)
     means = spark.createDataFrame(pa.Table.from_pylist(rows)).groupBy("id").agg(*named(mean=mean))

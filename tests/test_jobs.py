@@ -66,9 +66,9 @@ def expected_layer(folder: str, layer: str) -> dict[str, pa.Table]:
     if layer != "bronze":
         statements = SILVER if layer == "silver" else GOLD
         return {spec.name: expected(folder, name) for spec, name in statements.items()}
-    without_nan = "* REPLACE (nullif(csat_score, 'NaN') AS csat_score)"
+    columns = {schemas.TICKETS: "* REPLACE (nullif(csat_score, 'NaN') AS csat_score)"}
     return {
-        spec.name: run_sql(folder, f"SELECT {without_nan if spec is schemas.TICKETS else '*'} FROM {spec.name}")
+        spec.name: run_sql(folder, f"SELECT {columns.get(spec, '*')} FROM {spec.name}")
         for spec in schemas.RAW_TABLES
     }
 
@@ -89,7 +89,9 @@ def test_each_layer_is_profiled_by_column(spark, request, data, layer, query):
     assert_same_rows(profile, pa.table(list(zip(*lines)), schema=profile.schema))
 
 
-def test_the_nightly_refresh_survives_stops_in_every_layer(spark, warehouse, sample_data, awkward_data):
+def test_the_nightly_refresh_survives_stops_in_every_layer(
+    spark, warehouse, sample_data, awkward_data
+):
     layers.nightly_refresh(sample_data, warehouse, date(2025, 4, 1))
     for write in (3, 8, 13):
         with stopping_at_write(write), pytest.raises(Stop):
@@ -99,10 +101,12 @@ def test_the_nightly_refresh_survives_stops_in_every_layer(spark, warehouse, sam
     for layer in ("bronze", "silver", "gold"):
         wanted, namespace = expected_layer(awkward_data, layer), getattr(warehouse, layer)
         assert {table.name for table in spark.catalog.listTables(namespace)} == set(wanted)
-        assert dict(warehouse.audit(layer).collect()) == {name: len(t) for name, t in wanted.items()}
+        sizes = {name: len(rows) for name, rows in wanted.items()}
+        assert dict(warehouse.audit(layer).collect()) == sizes
         for name, stored in warehouse.contents(layer).items():
             assert_same_rows(stored, wanted[name])
-            assert_same_rows(spark.table(f"{namespace}.{name}").select(stored.columns), wanted[name])
+            by_name = spark.table(f"{namespace}.{name}")
+            assert_same_rows(by_name.select(stored.columns), wanted[name])
     report = spark.read.parquet(warehouse.path("reports", "missing_accounts"))
     assert_same_rows(report, expected(awkward_data, "missing_accounts"))
 
@@ -183,13 +187,14 @@ def test_the_feed_job_loses_and_doubles_nothing_across_stops_and_reruns(extracts
     next_week.feed()
 
     verdicts = expected(extracts.folder, "ingest_event_feed")
-    accepted = verdicts.filter(pc.field("verdict") == "accepted").select(list(schemas.EVENTS.columns))
-    landed = pa.concat_tables([run_sql(extracts.folder, "FROM bronze_product_events"), accepted])
-    assert_same_rows(warehouse.read(schemas.EVENTS), landed)
+    extracted = run_sql(extracts.folder, "FROM bronze_product_events")
+    accepted = verdicts.filter(pc.field("verdict") == "accepted").select(extracted.column_names)
+    assert_same_rows(warehouse.read(schemas.EVENTS), pa.concat_tables([extracted, accepted]))
     assert all(map(Path.exists, old_events))
 
     rejected = verdicts.filter(pc.field("event_id").is_null()).select(["message_id", "verdict"])
-    quarantined = run_sql(extracts.folder, "FROM event_feed").join(rejected, "message_id", join_type="inner")
+    messages = run_sql(extracts.folder, "FROM event_feed")
+    quarantined = messages.join(rejected, "message_id", join_type="inner")
     assert_same_rows(warehouse.read(schemas.FEED_QUARANTINE), quarantined)
     usage = expected(extracts.folder, "incremental_usage_daily")
     assert_same_rows(warehouse.read(schemas.USAGE_DAILY), usage)

@@ -1,4 +1,4 @@
-"""What the comparison with plain SQL cannot see in reports: order, wording and single selections."""
+"""Row order, wording and single selections of the reports and the dashboard."""
 
 from __future__ import annotations
 
@@ -26,8 +26,8 @@ def summary_of(spark, *accounts) -> list[str]:
     columns = """view_name string, arr bigint, health_score double, churn_risk_band string,
                  active_users_30d bigint, payment_status string"""
     selected = spark.createDataFrame([("view", *account) for account in accounts], columns)
-    summary = dashboard.executive_summary(selected, frame(spark, DASHBOARD_VIEWS, {"view_name": "view"}))
-    return summary.first().summary.split("  \n")
+    views = frame(spark, DASHBOARD_VIEWS, {"view_name": "view"})
+    return dashboard.executive_summary(selected, views).first().summary.split("  \n")
 
 
 def test_the_health_table_is_served_worst_first(spark, health):

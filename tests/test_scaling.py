@@ -33,7 +33,7 @@ SMALL_SKEW = {
 def with_hot_account(spark, template, filler: str):
     """Many rows shaped like `template`, of which a third share one account."""
     values = {"account_id": "string(if(id % 3 = 0, 0, id))", filler: "md5(string(id))"}
-    columns = [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in template.dtypes]
+    columns = [f"{kind}({values.get(name, 'NULL')}) AS {name}" for name, kind in template.dtypes]
     return spark.range(30_000, numPartitions=8).selectExpr(*columns)
 
 
@@ -79,11 +79,12 @@ def test_a_hot_id_in_the_account_master_is_split_in_both_joins(spark, sample_dat
     assert plan.count("Join(skew=true)") == plan.count("Join") == 2
 
 
-def test_a_hot_accounts_tickets_are_checked_in_several_tasks(spark, sample_data):
+@pytest.mark.parametrize(("limit", "join"), [(10**8, "BroadcastHashJoin"), (100, "skew=true")])
+def test_a_hot_accounts_tickets_are_checked_in_several_tasks(spark, sample_data, limit, join):
     raw = Extracts(spark, sample_data).raw_tables()
     tickets = with_hot_account(spark, raw.tickets, "ticket_id")
-    with settings(spark, SMALL_SKEW):
-        assert "skew=true" in executed_plan(quality.check_tickets(tickets, raw.accounts, AS_OF))
+    with settings(spark, SMALL_SKEW), mock.patch.object(joins, "_MAX_BROADCAST_BYTES", limit):
+        assert join in executed_plan(quality.check_tickets(tickets, raw.accounts, AS_OF))
 
 
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin")])
@@ -97,9 +98,12 @@ def test_keys_are_broadcast_only_if_they_measure_small(spark, limit, join):
 @pytest.mark.parametrize("per", [[], ["kind"]])
 def test_running_totals_over_slices_equal_those_of_one_window(spark, per):
     rows = spark.range(5000).selectExpr(
-        "if(id % 3 = 0, NULL, id % 7) AS kind", "if(id = 9, NULL, hash(id)) AS key", "id % 5 AS weight"
+        "if(id % 3 = 0, NULL, id % 7) AS kind",
+        "if(id = 9, NULL, hash(id)) AS key",
+        "id % 5 AS weight",
     )
-    earlier = Window.partitionBy(*per).orderBy(F.desc("key")).rowsBetween(Window.unboundedPreceding, -1)
+    ordered = Window.partitionBy(*per).orderBy(F.desc("key"))
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     with like_a_cluster(spark):
         assert_same_rows(
             ranking.with_total_before(rows, "total", [F.desc("key")], "weight", per),

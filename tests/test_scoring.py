@@ -153,7 +153,7 @@ def test_weights_limits_and_wording_can_be_retuned(spark):
 
 def test_another_as_of_date_moves_every_window(spark, sample_data):
     health = scores.account_health(spark, sample_data, as_of=date(2040, 1, 1)).toPandas()
-    assert (health[["active_users_30d", "total_sessions_30d", "ticket_count_30d"]] == 0).all(axis=None)
+    assert not health[["active_users_30d", "total_sessions_30d", "ticket_count_30d"]].any(axis=None)
     assert health.days_to_renewal.max() < 0
 
 

@@ -36,7 +36,7 @@ def test_windows_hold_their_oldest_day_and_the_future(spark, kind):
 
 def test_a_user_listed_twice_counts_once(spark):
     logins = [("u1", 30), ("u1", 30), ("u1", 200), ("u2", 31)]
-    rows = [{"account_id": "a", "user_id": user, "last_login_at": aged(age)} for user, age in logins]
+    rows = [{"account_id": "a", "user_id": key, "last_login_at": aged(age)} for key, age in logins]
     assert signals.user_activity(frame(spark, USERS, *rows), AS_OF).collect() == [("a", 2, 1, 30)]
 
 
@@ -57,7 +57,8 @@ def test_missing_signals_get_defaults_and_nothing_is_deduplicated(spark):
     )
     features = scoring.account_features(signals.derive_signals(raw, AS_OF))
     rows = features.select("account_id", "mrr", "ticket_count_30d", "avg_csat_30d").collect()
-    assert sorted(rows) == [("lone", None, 1, 3.0), *(("twice", mrr, 0, 3.0) for mrr in (1, 1, 2, 2))]
+    fanned_out = [("twice", mrr, 0, 3.0) for mrr in (1, 1, 2, 2)]
+    assert sorted(rows) == [("lone", None, 1, 3.0), *fanned_out]
     assert features.select("login_recency_days").distinct().collect() == [(90,)]
 
 

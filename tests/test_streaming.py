@@ -50,7 +50,8 @@ def deliver(deployment: Deployment, job: str, rows) -> None:
 
 
 def visits(*times: str) -> list[dict]:
-    return [{"event_id": time, "event_time": time, "account_id": "a", "user_id": "u"} for time in times]
+    visitor = {"account_id": "a", "user_id": "u"}
+    return [visitor | {"event_id": time, "event_time": time} for time in times]
 
 
 @pytest.mark.parametrize("job", STREAMS)

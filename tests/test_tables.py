@@ -36,14 +36,17 @@ def add_one(rows):
 
 @pytest.fixture
 def table(spark, warehouse):
-    return warehouse.table(DAILY).open(rows_of(spark, ("a", FIRST, 1), ("b", FIRST, 2), ("a", SECOND, 3)))
+    rows = rows_of(spark, ("a", FIRST, 1), ("b", FIRST, 2), ("a", SECOND, 3))
+    return warehouse.table(DAILY).open(rows)
 
 
 def test_an_upsert_rewrites_only_its_partitions(spark, table):
     before = data_files(table.folder.path)
     table.upsert([FIRST], rows_of(spark, ("b", FIRST, 20), ("c", FIRST, 30)), ["key", "day"])
-    assert content(spark, table) == [("a", FIRST, 1), ("a", SECOND, 3), ("b", FIRST, 20), ("c", FIRST, 30)]
-    assert {file.parent.name for file in before & data_files(table.folder.path)} == {f"day={SECOND}"}
+    untouched = [("a", FIRST, 1), ("a", SECOND, 3)]
+    assert content(spark, table) == [*untouched, ("b", FIRST, 20), ("c", FIRST, 30)]
+    kept = before & data_files(table.folder.path)
+    assert {file.parent.name for file in kept} == {f"day={SECOND}"}
 
 
 def test_a_replace_leaves_nothing_of_before_whatever_the_session_says(spark, table):
