@@ -30,13 +30,17 @@ def latest_outcomes(decisions: DataFrame) -> DataFrame:
     return latest.select("account_id", "decided_on", F.col("churned").cast("int").alias(OUTCOME))
 
 
+def _decided_accounts(health: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Each account that has an outcome, once, with the worst of its health rows."""
+    worst = named(score="min(health_score)", flagged=f"any({HIGH_RISK})")
+    return health.groupBy("account_id").agg(*worst).join(latest_outcomes(decisions), "account_id")
+
+
 def renewal_backtest(health: DataFrame, decisions: DataFrame) -> DataFrame:
     """Per quarter of decision, how well the High band and a low score picked out the leavers.
 
-    An account with several health rows counts once, with its worst. Scores have one decimal, so
-    a quarter comes down to at most 1001 rows before any window is taken.
+    Scores have one decimal, so a quarter comes down to at most 1001 rows before the window.
     """
-    per_account = named(score="min(health_score)", flagged=f"any({HIGH_RISK})")
     per_score = named(
         positives=f"count_if({OUTCOME} = 1)",
         negatives=f"count_if({OUTCOME} = 0)",
@@ -57,9 +61,7 @@ def renewal_backtest(health: DataFrame, decisions: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        health.groupBy("account_id")
-        .agg(*per_account)
-        .join(latest_outcomes(decisions), "account_id")
+        _decided_accounts(health, decisions)
         .groupBy(F.trunc("decided_on", "quarter").alias("quarter_start"), "score")
         .agg(*per_score)
         .withColumn("beaten", F.zeroifnull(F.sum("negatives").over(healthier)))
@@ -68,6 +70,26 @@ def renewal_backtest(health: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
+def churn_by_score(health: DataFrame, decisions: DataFrame, width: int = 10) -> DataFrame:
+    """The real churn rate in each range of `width` score points, for choosing band limits.
+
+    `precision_below` and `recall_below` tell what a limit at the range's upper end would achieve.
+    """
+    ranges = (
+        _decided_accounts(health, decisions)
+        .groupBy(*named(score_from=f"int(score / {width}) * {width}"))
+        .agg(*named(accounts="count(*)", churned_accounts=f"sum({OUTCOME})"))
+    )
+    caught = "sum(churned_accounts) OVER (ORDER BY score_from)"
+    rates = named(
+        churn_rate="churned_accounts / accounts",
+        precision_below=f"{caught} / sum(accounts) OVER (ORDER BY score_from)",
+        recall_below=ratio_or_zero(caught, "sum(churned_accounts) OVER ()"),
+    )
+    upper_end = (F.col("score_from") + width).alias("score_below")
+    return ranges.select("score_from", upper_end, "accounts", "churned_accounts", *rates)
+
+
 def score_renewals(health: DataFrame, decisions: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Train on real decisions, and give every health row a calibrated `probability` of leaving.
 

@@ -31,7 +31,7 @@ class Deployment:
 
     def bronze(self) -> None:
         """Land the five extracts."""
-        layers.land_bronze(self.extracts, self.warehouse)
+        layers.land_bronze(self.extracts.verified_raw_tables(), self.warehouse)
 
     def silver(self) -> None:
         """Rebuild the signal tables from bronze."""
@@ -84,6 +84,12 @@ class Deployment:
         subscriptions.merge_changes(snapshot, changes, self.warehouse)
         subscriptions.store_history(snapshot, changes, self.warehouse)
 
+    def compact(self) -> None:
+        """Merge the small files that the streams have appended; stop the streams first."""
+        for table in map(self.warehouse.table, schemas.STREAM_LOGS):
+            if table.exists():
+                table.reopen().compact()
+
     def stream_messages(self, every: str | None = None) -> StreamingQuery:
         """Land collector messages, setting bad ones aside."""
         return events.land_messages(self.extracts.stream(schemas.EVENT_FEED), self.warehouse, every)
@@ -145,6 +151,7 @@ BATCH_JOBS = {
     "feed": Deployment.feed,
     "tickets": Deployment.tickets,
     "billing": Deployment.billing,
+    "compact": Deployment.compact,
 }
 STREAMS = {
     "messages": Deployment.stream_messages,

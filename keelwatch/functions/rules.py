@@ -1,13 +1,16 @@
 """Business definitions that many reports share, as SQL expressions."""
 
-from keelwatch.config import BAD_PAYMENT_STATUSES, CRITICAL_SEVERITIES
-from keelwatch.functions.sql import listed
+from keelwatch.config import BAD_PAYMENT_STATUSES, CRITICAL_SEVERITIES, RISK_BANDS
+from keelwatch.functions.sql import first_match, listed
 
 HIGH_RISK = "churn_risk_band = 'High'"
 
 # Revenue "at risk" always covers both the High and the Medium band.
 AT_RISK = "churn_risk_band IN ('High', 'Medium')"
 
+# An aggregate: the band that stands for an account with several health rows.
+WORST_BAND = first_match((f"any(churn_risk_band = '{band}')", band) for band in RISK_BANDS)
+
 BAD_PAYMENT = f"payment_status IN ({listed(BAD_PAYMENT_STATUSES)})"
 
 CRITICAL_TICKET = f"severity IN ({listed(CRITICAL_SEVERITIES)})"

@@ -1,6 +1,6 @@
-"""The billing change log: current subscriptions, their history and monthly revenue movements.
+"""The billing change log: current subscriptions, their history, and how revenue moves.
 
-All three start from *states*: what a subscription looked like after a change, stamped with that
+Everything starts from *states*: what a subscription looked like after a change, stamped with that
 change. The snapshot supplies states without a stamp, which come before every change, and a
 delete leaves a state marked `deleted`, so that an older change arriving late cannot revive it.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.dates import period_number
 from keelwatch.functions.numbers import sum_or_zero
-from keelwatch.functions.rules import BAD_PAYMENT
+from keelwatch.functions.rules import BAD_PAYMENT, WORST_BAND
 from keelwatch.functions.sql import named
 from keelwatch.operators.ranking import first_per_key
 
@@ -20,6 +20,9 @@ TERMS = ("account_id", "plan_tier", "mrr", "contract_status", "renewal_date", "p
 
 _HOUR = 3600
 
+# What a state brings in each month. Credits and unknown amounts count as nothing.
+_REVENUE = "if(deleted OR contract_status = 'Churned', 0, greatest(mrr, 0))"
+
 
 def snapshot_states(subscriptions: DataFrame) -> DataFrame:
     """The billing snapshot as states."""
@@ -110,7 +113,7 @@ def mrr_movements(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
             "changed_at",
             "change_id",
             "trunc(date(changed_at), 'month') AS month_start",
-            "if(deleted OR contract_status = 'Churned', 0, greatest(mrr, 0)) AS closing",
+            f"{_REVENUE} AS closing",
         ),
         "month_start",
     )
@@ -133,3 +136,32 @@ def mrr_movements(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
             "month_start", "closing_mrr - net_change AS opening_mrr", *movements, "closing_mrr"
         )
     )
+
+
+def revenue_retention(health: DataFrame, subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
+    """How much of each risk band's revenue is left at the end of the change log.
+
+    Only accounts that paid at the snapshot count, each once and under its worst band. Net
+    retention includes their growth; gross retention caps every account at what it paid then.
+    """
+    snapshot = snapshot_states(subscriptions)
+    latest = latest_states(snapshot.unionByName(change_states(changes)))
+    amounts = snapshot.selectExpr("account_id", f"{_REVENUE} AS opening", "0L AS closing").union(
+        latest.selectExpr("account_id", "0L AS opening", f"{_REVENUE} AS closing")
+    )
+    per_band = named(
+        accounts="count(*)",
+        lost_accounts="count_if(closing = 0)",
+        opening_mrr="sum(opening)",
+        closing_mrr="sum(closing)",
+        gross_retention_pct="100 * sum(least(opening, closing)) / sum(opening)",
+        net_retention_pct="100 * sum(closing) / sum(opening)",
+    )
+    return (
+        amounts.groupBy("account_id")
+        .agg(*named(opening="sum(opening)", closing="sum(closing)"))
+        .where("opening > 0")
+        .join(health.groupBy("account_id").agg(*named(churn_risk_band=WORST_BAND)), "account_id")
+        .groupBy("churn_risk_band")
+        .agg(*per_band)
+    )

@@ -91,6 +91,12 @@ def apply_views(health: DataFrame, views: DataFrame) -> DataFrame:
     return matches.selectExpr("view_name", "selected_account", *health.columns)
 
 
+def as_view(filtered: DataFrame, name: str, selected_account: str | None = None) -> DataFrame:
+    """Label the result of `filter_accounts` like a saved view, so that any panel can show it."""
+    labels = named(view_name=literal(name), selected_account=f"string({literal(selected_account)})")
+    return filtered.select(*labels, "*")
+
+
 def filter_options(accounts: DataFrame) -> DataFrame:
     """The choices of each filter in display order: the values in use, and the fixed bands."""
     values = (

@@ -8,10 +8,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelwatch.config import DEFAULT_SCORING, DIMENSIONS, RISK_BANDS, SIGNAL_DAYS, ScoringConfig
+from keelwatch.config import DEFAULT_SCORING, DIMENSIONS, SIGNAL_DAYS, ScoringConfig
 from keelwatch.functions.dates import day_of, days_before
 from keelwatch.functions.numbers import round_half_away
-from keelwatch.functions.rules import CRITICAL_TICKET, CSAT_RESPONSE
+from keelwatch.functions.rules import CRITICAL_TICKET, CSAT_RESPONSE, WORST_BAND
 from keelwatch.functions.sql import first_match, listed, literal, named
 from keelwatch.operators.joins import lookup
 from keelwatch.operators.scoring import (
@@ -164,12 +164,11 @@ def band_transitions(history: DataFrame, first_date: date) -> DataFrame:
     An account with several rows counts once, with its worst band and greatest revenue. One that
     had no score a week earlier comes from the band `New`.
     """
-    worst_band = first_match((f"any(churn_risk_band = '{band}')", band) for band in RISK_BANDS)
     timeline = Window.partitionBy("account_id").orderBy(F.unix_date("as_of_date"))
     week_before = F.first("to_band").over(timeline.rangeBetween(-7, -7))
     return (
         history.groupBy("account_id", "as_of_date")
-        .agg(*named(to_band=worst_band, arr="zeroifnull(max(arr))"))
+        .agg(*named(to_band=WORST_BAND, arr="zeroifnull(max(arr))"))
         .withColumn("from_band", F.coalesce(week_before, F.lit("New")))
         .where(F.col("as_of_date") > first_date)
         .groupBy("as_of_date", "from_band", "to_band")

@@ -76,6 +76,11 @@ def account_ids(accounts: DataFrame) -> DataFrame:
     return with_account(accounts).select("account_id").distinct()
 
 
+def account_plans(accounts: DataFrame) -> DataFrame:
+    """Each account id once for every plan that it is listed under."""
+    return with_account(accounts).select("account_id", "plan_tier").distinct()
+
+
 def clean_accounts(accounts: DataFrame, as_of: date) -> DataFrame:
     """Type the account master's dates and add days to renewal and tenure."""
     typed = with_account(accounts).selectExpr(

@@ -18,7 +18,7 @@ from keelwatch.functions.numbers import sum_or_zero
 from keelwatch.functions.rules import CRITICAL_TICKET
 from keelwatch.functions.sql import literal, named
 from keelwatch.operators.joins import lookup, stack
-from keelwatch.operators.signals import account_ids, with_account
+from keelwatch.operators.signals import account_ids, account_plans, with_account
 from keelwatch.operators.timeframes import account_calendar, dated, trailing_window
 
 WEEK = 7
@@ -193,7 +193,7 @@ def feature_adoption_by_plan(
     accounts: DataFrame, events: DataFrame, as_of: date, days: int = SIGNAL_DAYS
 ) -> DataFrame:
     """The share of each plan's accounts that used each feature lately, and how many users did."""
-    plans = with_account(accounts).select("account_id", "plan_tier").distinct()
+    plans = account_plans(accounts)
     uses = (
         trailing_window(with_account(events), "event_time", as_of, days)
         .where("feature_name IS NOT NULL")

@@ -26,7 +26,7 @@ def nightly_refresh(
     input_folder: str, warehouse: Warehouse, as_of: date, config: ScoringConfig = DEFAULT_SCORING
 ) -> DataFrame:
     """Rebuild all three layers from the extracts, and return the published health table."""
-    land_bronze(Extracts(warehouse.spark, input_folder), warehouse)
+    land_bronze(Extracts(warehouse.spark, input_folder).verified_raw_tables(), warehouse)
     bronze = bronze_tables(warehouse)
     build_silver(bronze, warehouse, as_of)
     report_missing_accounts(bronze, warehouse)
@@ -34,13 +34,12 @@ def nightly_refresh(
     return warehouse.read(schemas.ACCOUNT_HEALTH)
 
 
-def land_bronze(extracts: Extracts, warehouse: Warehouse) -> dict[str, int]:
-    """Copy the five extracts to bronze, unless one is missing or its schema has drifted.
+def land_bronze(raw: signals.RawTables, warehouse: Warehouse) -> dict[str, int]:
+    """Copy the five source tables to bronze, and return the layer's row counts.
 
-    The copies are faithful, except that a NaN satisfaction score becomes null. Returns the row
-    count of each table in the layer.
+    The copies are faithful, except that a NaN satisfaction score becomes null. Take `raw` from
+    `Extracts.verified_raw_tables` to stop before any write if an extract is missing or has drifted.
     """
-    raw = extracts.verified_raw_tables()
     warehouse.create_layers()
     raw = raw._replace(tickets=raw.tickets.withColumn("csat_score", F.expr(CSAT_RESPONSE)))
     warehouse.replace(dict(zip(schemas.RAW_TABLES, raw)))

@@ -70,4 +70,6 @@ def backfill_history(
     dates = sorted(set(dates))
     for first in range(0, len(dates), HISTORY_WEEKS):
         together = dates[first : first + HISTORY_WEEKS]
-        table.replace_partitions(list(map(str, together)), health_history(raw, together, config))
+        partitions, scores = list(map(str, together)), health_history(raw, together, config)
+        is_rerun = bool(table.partitions(partitions))
+        table.replace_partitions(partitions, materialize(scores) if is_rerun else scores)

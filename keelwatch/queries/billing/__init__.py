@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from keelwatch.config import DEFAULT_AS_OF
 from keelwatch.operators import billing
 from keelwatch.plans import subscriptions
+from keelwatch.queries.scores import account_health
 from keelwatch.sources.extracts import Extracts
 from keelwatch.sources.schemas import SUBSCRIPTION_CHANGES, SUBSCRIPTIONS
 from keelwatch.sources.warehouse import Warehouse
@@ -29,3 +33,9 @@ def subscription_history(spark: SparkSession, folder: str) -> DataFrame:
 def mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's change in recurring revenue as new, expanded, contracted and lost."""
     return billing.mrr_movements(*_snapshot_and_log(spark, folder))
+
+
+def revenue_retention(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Gross and net revenue retention since the snapshot, by the risk band that accounts had."""
+    health = account_health(spark, folder, as_of)
+    return billing.revenue_retention(health, *_snapshot_and_log(spark, folder))

@@ -125,6 +125,11 @@ def renewal_backtest(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_
     return renewals.renewal_backtest(health, _decisions(spark, folder))
 
 
+def churn_by_score(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The real churn rate in each ten-point range of the score, for choosing band limits."""
+    return renewals.churn_by_score(account_health(spark, folder, as_of), _decisions(spark, folder))
+
+
 def fit_renewal_outcomes(
     spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -1,17 +1,4 @@
-WITH outcomes AS (
-    SELECT account_id, churned, date_trunc('quarter', decided_on)::DATE AS quarter_start
-    FROM renewal_outcomes
-    WHERE churned IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY account_id
-                               ORDER BY decided_on DESC, outcome_id DESC) = 1
-),
-decided AS (
-    SELECT quarter_start, account_id, churned,
-           min(health_score) AS score, bool_or(churn_risk_band = 'High') AS flagged
-    FROM ${account_health}
-    JOIN outcomes USING (account_id)
-    GROUP BY ALL
-),
+WITH decided AS ${decided_accounts},
 areas AS (
     SELECT quarter_start, avg((sign(stayer.score - leaver.score) + 1) / 2) AS auc
     FROM decided AS leaver

@@ -20,7 +20,7 @@ from keelwatch.sources.warehouse import Warehouse
 
 def _with_bronze(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    layers.land_bronze(Extracts(spark, folder), warehouse)
+    layers.land_bronze(Extracts(spark, folder).verified_raw_tables(), warehouse)
     return warehouse
 
 

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.config import DEFAULT_AS_OF
-from keelwatch.operators import estimates, sessions, signals, usage
+from keelwatch.operators import estimates, outreach, sessions, signals, usage
 from keelwatch.queries.signals import usage_daily
 from keelwatch.sources.extracts import Extracts
-from keelwatch.sources.schemas import ACCOUNTS, EVENTS, TICKETS
+from keelwatch.sources.schemas import ACCOUNTS, EVENTS, TICKETS, USERS
 
 
 def usage_trend(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -58,6 +58,18 @@ def usage_around_critical_tickets(
     return usage.usage_around_critical_tickets(tickets, usage_daily(spark, folder, as_of), as_of)
 
 
+def account_champions(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each account's most regular user, to call first, and how long they have been quiet."""
+    extracts = Extracts(spark, folder)
+    return outreach.account_champions(extracts.read(USERS), extracts.read(EVENTS), as_of)
+
+
+def next_features(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The feature to teach each account next: the most used on its plan that it leaves idle."""
+    extracts = Extracts(spark, folder)
+    return outreach.next_features(extracts.read(ACCOUNTS), extracts.read(EVENTS), as_of)
+
+
 def approx_active_users(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Estimated daily, weekly and monthly active users on each of the last 90 days."""
     return estimates.approx_active_users(Extracts(spark, folder).read(EVENTS), as_of)

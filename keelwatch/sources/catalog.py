@@ -25,13 +25,12 @@ def add_namespace(spark: SparkSession, name: str, folder: str, comment: str) ->
 def add_table(
     spark: SparkSession, name: str, columns: str, folder: str, partition_column: str | None
 ) -> None:
-    """Register a Parquet folder as a table if it is absent, and forget its cached file list."""
+    """Register a Parquet folder as a table if it is absent."""
     layout = f"PARTITIONED BY ({partition_column})" if partition_column else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} "
         f"LOCATION {literal(folder)}"
     )
-    spark.catalog.refreshTable(name)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -39,15 +38,23 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def set_partitions(spark: SparkSession, name: str, column: str, values: set[str]) -> None:
-    """Make the table list exactly the partitions with these values."""
+def listed_partitions(spark: SparkSession, name: str) -> set[str]:
+    """The values of the partitions that a table lists."""
     shown = spark.sql(f"SHOW PARTITIONS {name}").collect()
-    listed = {row.partition.partition("=")[2] for row in shown}
+    return {row.partition.partition("=")[2] for row in shown}
 
-    def clauses(some: set[str]) -> list[str]:
-        return [f"PARTITION ({column} = {literal(value)})" for value in sorted(some)]
 
-    if new := clauses(values - listed):
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new)}")
-    if gone := clauses(listed - values):
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(gone)}")
+def add_partitions(spark: SparkSession, name: str, column: str, values: set[str]) -> None:
+    """List the partitions with these values."""
+    if values:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(_clauses(column, values))}")
+
+
+def drop_partitions(spark: SparkSession, name: str, column: str, values: set[str]) -> None:
+    """Stop listing the partitions with these values."""
+    if values:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(_clauses(column, values))}")
+
+
+def _clauses(column: str, values: set[str]) -> list[str]:
+    return [f"PARTITION ({column} = {literal(value)})" for value in sorted(values)]

@@ -44,8 +44,9 @@ class Extracts:
         """The extract as a stream that picks up files as they appear."""
         # The file source accepts a single file only when it is named by a pattern.
         pattern = self.path(spec).removesuffix(".parquet") + "[.]parquet"
-        reader = self.spark.readStream.schema(spec.ddl)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        # By default it would also skip a file whose timestamp is a week behind the newest.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        return self.spark.readStream.schema(spec.ddl).options(**options).parquet(pattern)
 
     def verified(self, spec: TableSpec) -> DataFrame:
         """The extract, after checking that it has every declared column with its declared type."""

@@ -1,4 +1,4 @@
-"""Small marker files on whatever file system Spark is configured for."""
+"""Folder listings and small marker files, on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -32,6 +32,12 @@ class Location:
         file_system, pattern = self._resolve()
         return [match.getPath().toString() for match in file_system.globStatus(pattern) or []]
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files in this folder and below, and their bytes."""
+        file_system, path = self._resolve()
+        summary = file_system.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self) -> str | None:
         """The file's text, or None if there is no such file."""
         file_system, path = self._resolve()

@@ -167,14 +167,14 @@ DASHBOARD_SCORE_CHART = TableSpec("gold_dashboard_score_chart", "gold")
 EVENT_LANDING = TableSpec(
     "bronze_event_landing",
     "bronze",
-    _columns(f"message_id bigint, received_at timestamp_ntz, {EVENTS.ddl}, batch_id bigint"),
-    partition_by="batch_id",
+    _columns(f"message_id bigint, received_at timestamp_ntz, {EVENTS.ddl}, received_date date"),
+    partition_by="received_date",
 )
 LANDING_QUARANTINE = TableSpec(
     "bronze_landing_quarantine",
     "bronze",
-    _columns(f"{_REJECTED_MESSAGE}, batch_id bigint"),
-    partition_by="batch_id",
+    _columns(f"{_REJECTED_MESSAGE}, received_date date"),
+    partition_by="received_date",
 )
 UNIQUE_EVENTS = TableSpec(
     "silver_unique_events",
@@ -252,4 +252,14 @@ PAYMENT_WATCHLIST = TableSpec(
     bucket_by="subscription_id",
 )
 
+# The tables to which every micro-batch adds files.
+STREAM_LOGS = (
+    EVENT_LANDING,
+    LANDING_QUARANTINE,
+    UNIQUE_EVENTS,
+    USER_DAY_LOG,
+    SESSION_EVENT_IDS,
+    CRITICAL_TICKETS,
+)
+
 ALL_TABLES = tuple(value for value in list(globals().values()) if isinstance(value, TableSpec))

@@ -7,6 +7,7 @@ partitions that a change touches. A table may have one writer at a time.
 from __future__ import annotations
 
 import json
+import secrets
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
@@ -33,6 +34,9 @@ _STAGED_ROWS = "_revision/rows"
 _STAGED_NOTE = "_revision/staged"
 _PUBLISHED_NOTE = "_revision/published"
 
+_FEW_FILES = 4
+_SMALL_FILE_BYTES = 8 * 2**20
+
 
 class Table:
     """One table of a warehouse. The folder is the truth; the catalog follows it for SQL users."""
@@ -66,18 +70,17 @@ class Table:
         reader = self._spark.read.schema(ddl)
         if not self._partition_column:
             return reader.parquet(self.folder.path)
-        wanted = self.partitions() if partitions is None else self.partitions() & set(partitions)
-        if not wanted:
+        if not (wanted := self.partitions(partitions)):
             return empty_frame(self._spark, ddl)
         folders = (self._partition_folder(value).path for value in sorted(wanted))
         rows = reader.option("basePath", self.folder.path).parquet(*folders)
         return rows.selectExpr(*self.spec.columns)
 
-    def partitions(self) -> set[str]:
-        """The partitions that the table has."""
-        everywhere = self._partition_folder("*")
-        retired = {path.rpartition("/")[0] for path in (everywhere / _RETIRED).matches()}
-        return {path.rpartition("=")[2] for path in everywhere.matches() if path not in retired}
+    def partitions(self, among: Partitions | None = None) -> set[str]:
+        """The partitions that the table has, or those of `among` that it has."""
+        folders = self._partition_folder("*" if among is None else "{" + ",".join(among) + "}")
+        retired = {path.rpartition("/")[0] for path in (folders / _RETIRED).matches()}
+        return {path.rpartition("=")[2] for path in folders.matches() if path not in retired}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong in: at most one per calendar day or bucket."""
@@ -110,27 +113,27 @@ class Table:
         """Take the table out of the catalog. Its files stay."""
         catalog.drop_table(self._spark, self.name)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows`, leaving the stored files as they are."""
+    def append(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
+        """Add `rows`, which lie in `partitions`, leaving the stored files as they are."""
         self._write(rows, "append", "static")
-        self._register(self.schema())
+        self._announce(partitions)
 
     def append_missing(
         self, rows: DataFrame, keys: Sequence[str], partitions: Partitions | None = None
     ) -> None:
-        """Add the rows whose `keys` are not stored yet, looking only in `partitions` if given."""
-        self.append(lookup(rows, self.read(partitions).select(*keys), keys, "left_anti"))
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which `rows` fall, and no others."""
-        self._write(rows, "overwrite", "dynamic")
-        self._register(self.schema())
+        """Add the rows whose `keys` are not in `partitions` yet, which is safe to repeat."""
+        stored = self.read(partitions).select(*keys)
+        self.append(lookup(rows, stored, keys, "left_anti"), partitions)
 
     def replace_partitions(self, partitions: Partitions, rows: DataFrame) -> None:
-        """Make `rows` the whole content of `partitions`, even of those that are left empty."""
-        if stored := self.partitions() & set(partitions):
+        """Make `rows` the whole content of `partitions`, even of those that are left empty.
+
+        To find those, `rows` is read a second time if any of the partitions exists.
+        """
+        if stored := self.partitions(partitions):
             self.retire(stored - self.partitions_of(rows))
-        self.overwrite_partitions(rows)
+        self._write(rows, "overwrite", "dynamic")
+        self._announce(partitions)
 
     def retire(self, partitions: Partitions) -> None:
         """Take partitions out of the table.
@@ -139,8 +142,7 @@ class Table:
         """
         for value in partitions:
             (self._partition_folder(value) / _RETIRED).write_text()
-        if partitions:
-            self._register(self.schema())
+        self._announce(partitions)
 
     def revise(
         self,
@@ -164,14 +166,23 @@ class Table:
 
     def upsert(self, partitions: Partitions, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put `rows`, which lie in `partitions`, in place of stored rows with the same `keys`."""
-        if self.partitions().isdisjoint(partitions):
-            self.overwrite_partitions(rows)
+        if not self.partitions(partitions):
+            self.replace_partitions(partitions, rows)
             return
         replaced = rows.select(*keys).distinct()
         self.revise(
             partitions, lambda stored: lookup(stored, replaced, keys, "left_anti").unionByName(rows)
         )
 
+    def compact(self) -> None:
+        """Rewrite the partitions that many appends have left in small files."""
+
+        def is_fragmented(value: str) -> bool:
+            files, size = self._partition_folder(value).usage()
+            return files > _FEW_FILES and size / files < _SMALL_FILE_BYTES
+
+        self.revise(set(filter(is_fragmented, self.partitions())), lambda stored: stored)
+
     def _staged(self) -> dict:
         try:
             return json.loads((self.folder / _STAGED_NOTE).read_text() or "{}")
@@ -192,8 +203,12 @@ class Table:
         if self._partition_column:
             # Gathers each partition's rows into few files, and splits any partition that is large.
             rows = rows.hint("rebalance", self._partition_column)
-        writer = rows.write.option("partitionOverwriteMode", partition_mode)
-        writer.parquet(self.folder.path, mode, self._partition_column)
+        options = {
+            "partitionOverwriteMode": partition_mode,
+            # Under the default id, the commit would also publish files that a killed job left.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
+        rows.write.options(**options).parquet(self.folder.path, mode, self._partition_column)
 
     def _complete(self, ddl: str) -> None:
         if self.spec.bucket_by:
@@ -205,8 +220,17 @@ class Table:
     def _register(self, ddl: str) -> None:
         columns = f"{ddl}, {BUCKET} int" if self.spec.bucket_by else ddl
         catalog.add_table(self._spark, self.name, columns, self.folder.path, self._partition_column)
+        self._announce(None)
+
+    def _announce(self, changed: Partitions | None) -> None:
+        """Tell the catalog about a write to some partitions, or to any part of the table."""
         if column := self._partition_column:
-            catalog.set_partitions(self._spark, self.name, column, self.partitions())
+            present = self.partitions(changed)
+            if changed is None:
+                changed = catalog.listed_partitions(self._spark, self.name)
+            catalog.add_partitions(self._spark, self.name, column, present)
+            catalog.drop_partitions(self._spark, self.name, column, set(changed) - present)
+        self._spark.catalog.refreshTable(self.name)
 
     def _partition_folder(self, value: str) -> Location:
         return self.folder / f"{self._partition_column}={value}"

@@ -22,6 +22,8 @@ from keelwatch.sources.tables import Table
 from keelwatch.sources.warehouse import Warehouse
 from keelwatch.streaming.runner import start
 
+_USER_DAY = (*ACCOUNT_DAY, "user_id")
+
 
 def track_usage_daily(
     events: DataFrame, warehouse: Warehouse, as_of: date, every: str | None = None
@@ -35,29 +37,15 @@ def track_usage_daily(
     usage = warehouse.table(schemas.LIVE_USAGE_DAILY).open()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy(*ACCOUNT_DAY, "user_id").agg(
-            F.lit(batch_id).alias("batch_id"),
-            F.count("*").alias("events"),
-            F.sum("session_minutes").alias("minutes"),
-        )
-        with cached(totals) as arrived:
+        per_user = named(batch_id=f"{batch_id}L", events="count(*)", minutes="sum(session_minutes)")
+        with cached(batch.groupBy(*_USER_DAY).agg(*per_user)) as arrived:
             days = usage.partitions_of(arrived)
-            earlier = user_days.read(days).where(F.col("batch_id") < batch_id)
-            touched = arrived.select(*ACCOUNT_DAY).distinct()
-            recounted = (
-                lookup(earlier, touched, ACCOUNT_DAY, "left_semi")
-                .unionByName(arrived)
-                .groupBy(*ACCOUNT_DAY)
-                .agg(
-                    F.sum("events").alias("daily_events"),
-                    F.count_distinct("user_id").alias("daily_active_users"),
-                    F.sum("minutes").alias("daily_session_minutes"),
-                )
-            )
-            entry = (*ACCOUNT_DAY, "user_id", "batch_id")
+            logged = user_days.read(days)
+            earlier = logged.where(f"batch_id < {batch_id}")
+            replayed = logged.where(f"batch_id = {batch_id}")
             writes = [
-                partial(usage.upsert, days, recounted, ACCOUNT_DAY),
-                partial(user_days.append_missing, arrived, entry, days),
+                partial(usage.upsert, days, _recount(earlier, arrived), ACCOUNT_DAY),
+                partial(user_days.append, lookup(arrived, replayed, _USER_DAY, "left_anti"), days),
             ]
             run_together(warehouse.spark, writes)
 
@@ -66,6 +54,17 @@ def track_usage_daily(
     return start("track_usage_daily", needed, apply_batch, warehouse, every)
 
 
+def _recount(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Daily usage of the account days in `arrived`, from its log entries and the earlier ones."""
+    measures = named(
+        daily_events="sum(events)",
+        daily_active_users="count(DISTINCT user_id)",
+        daily_session_minutes="sum(minutes)",
+    )
+    touched = lookup(earlier, arrived.select(*ACCOUNT_DAY).distinct(), ACCOUNT_DAY, "left_semi")
+    return touched.unionByName(arrived).groupBy(*ACCOUNT_DAY).agg(*measures)
+
+
 def track_last_logins(
     events: DataFrame,
     users: DataFrame,
@@ -113,7 +112,7 @@ def track_sessions(
         unseen = batch.distinct().join(counted.read(days), "event_id", "left_anti")
         with cached(unseen) as fresh, cached(sessions.activity_spans(fresh)) as spans:
             _fold_into_sessions(table, spans, batch_id)
-            counted.append(fresh)
+            counted.append(fresh, days)
 
     timed = sessions.visitor_events(events).withColumn("event_date", F.col("seen_at").cast("date"))
     return start("track_sessions", timed, apply_batch, warehouse, every)

@@ -12,6 +12,7 @@ from keelwatch.functions.dates import day_of
 from keelwatch.operators.feed import parse_messages, rejected_messages
 from keelwatch.runtime import cached, run_together
 from keelwatch.sources import schemas
+from keelwatch.sources.tables import Table
 from keelwatch.sources.warehouse import Warehouse
 from keelwatch.streaming.runner import start
 
@@ -21,19 +22,29 @@ def land_messages(
 ) -> StreamingQuery:
     """Append each valid collector message to the landing table, and any other to a quarantine.
 
-    A batch is parsed once and becomes one partition of each table, which a replay overwrites.
+    Both are stored by day of receipt, and a batch is parsed once for the two. Only the first
+    batch after a start can be a replay, so only that one is compared with the stored messages.
     """
     landing = warehouse.table(schemas.EVENT_LANDING).open()
     quarantine = warehouse.table(schemas.LANDING_QUARANTINE).open()
+    may_be_replay = True
+
+    def store(table: Table, rows: DataFrame) -> None:
+        rows = rows.withColumn("received_date", F.col("received_at").cast("date"))
+        if may_be_replay:
+            table.append_missing(rows, ["message_id"], table.partitions_of(rows))
+        else:
+            table.append(rows, table.partitions_of(rows))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal may_be_replay
         with cached(batch) as parsed:
-            valid, rejected = parsed.where("problem IS NULL"), rejected_messages(parsed)
             writes = [
-                partial(table.overwrite_partitions, rows.withColumn("batch_id", F.lit(batch_id)))
-                for table, rows in [(landing, valid), (quarantine, rejected)]
+                partial(store, landing, parsed.where("problem IS NULL")),
+                partial(store, quarantine, rejected_messages(parsed)),
             ]
             run_together(warehouse.spark, writes)
+        may_be_replay = False
 
     return start("land_messages", parse_messages(messages), apply_batch, warehouse, every)
 

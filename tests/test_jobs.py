@@ -129,7 +129,7 @@ def test_nothing_lands_if_one_extract_is_unfit(spark, warehouse, tmp_path, damag
         folder.mkdir(exist_ok=True)
         pq.write_table(table, folder / f"{number}.parquet")
     with pytest.raises(error, match="bronze_support_tickets"):
-        layers.land_bronze(Extracts(spark, str(tmp_path)), warehouse)
+        layers.nightly_refresh(str(tmp_path), warehouse, AS_OF)
     assert not data_files(warehouse.location)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
 import pytest
 
 from keelwatch.operators import dashboard, reports
@@ -9,7 +10,7 @@ from keelwatch.queries.scores import account_health
 from keelwatch.runtime import materialize
 from keelwatch.sources.extracts import Extracts
 from keelwatch.sources.schemas import DASHBOARD_VIEWS
-from tests.support import expected, frame, like_a_cluster
+from tests.support import assert_same_rows, expected, frame, like_a_cluster
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +55,12 @@ def test_a_single_selection_gives_the_figures_of_the_same_saved_view(health, vie
         assert figures.first().asDict() == pytest.approx(saved[view.view_name])
 
 
+@pytest.mark.parametrize(("view", "name"), [("all", None), ("empty lists", "Same")])
+def test_a_single_selection_has_a_detail_panel(health, awkward_data, view, name):
+    saved = expected(awkward_data, "account_detail").filter(pc.field("view_name") == view)
+    assert_same_rows(dashboard.account_detail(dashboard.as_view(health, view, name)), saved)
+
+
 def test_summary_uses_the_singular_and_rounds_halves_to_even(spark):
     troubled = (1_000_000, 10.0, "High", 0, "Failed")
     assert summary_of(spark, troubled, *[(None, 56.0, "Medium", 3, None)] * 7) == [

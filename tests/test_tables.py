@@ -80,6 +80,23 @@ def test_a_replace_that_was_cut_short_is_not_mistaken_for_a_table(spark, table):
         table.read()
 
 
+def test_files_that_a_killed_append_left_behind_are_never_published(spark, table):
+    finished_task = f"{table.folder.path}/_temporary/0/task_1_0001_m_000000/day={FIRST}"
+    rows_of(spark, ("new", FIRST, 4)).drop("day").write.parquet(finished_task)
+    table.append_missing(rows_of(spark, ("new", FIRST, 4), ("a", FIRST, 1)), ["key"], [FIRST])
+    assert [key for key, *_ in content(spark, table)] == ["a", "a", "b", "new"]
+
+
+def test_compaction_merges_small_files_and_keeps_the_rows(spark, table):
+    for amount in range(4):
+        table.append(rows_of(spark, ("more", FIRST, amount)), [FIRST])
+    rows, tidy_files = content(spark, table), table.read([SECOND]).inputFiles()
+    table.compact()
+    assert content(spark, table) == rows
+    assert len(table.read([FIRST]).inputFiles()) == 1
+    assert table.read([SECOND]).inputFiles() == tidy_files
+
+
 def test_a_table_keeps_its_number_of_buckets(spark, warehouse):
     warehouse.table(KEYED).open(rows_of(spark, *((key, FIRST, 1) for key in "abcdefgh")))
     table = replace(warehouse, buckets=7).table(KEYED).open()
