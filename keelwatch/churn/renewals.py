@@ -94,8 +94,8 @@ def score_renewals(health: DataFrame, decisions: DataFrame, seed: int = DEFAULT_
     """Train on real decisions, and give every health row a calibrated `probability` of leaving.
 
     Accounts, not rows, are split, so no test account is seen in training; those without a
-    decision are `unlabelled`. Features are put on a log scale, which keeps the few very large
-    accounts from deciding the fit.
+    decision are `unlabelled`. Copies of a row are learned from once and features are put on a
+    log scale, so that neither a much repeated nor a very large account decides the fit.
     """
     kept = ["account_id", "struct(arr, days_to_renewal) AS renewal"]
     logarithms = {name: F.expr(f"signum({name}) * log1p(abs({name}))") for name in FEATURES}
@@ -103,7 +103,7 @@ def score_renewals(health: DataFrame, decisions: DataFrame, seed: int = DEFAULT_
     decided = latest_outcomes(decisions).join(account_ids(features), "account_id")
     sides = split_each_label(decided.select("account_id", OUTCOME), OUTCOME, seed=seed).drop(DRAW)
     rows = materialize(lookup(features, sides, ["account_id"]).fillna({"split": "unlabelled"}))
-    model = fit_logistic(training_rows(rows), OUTCOME, balanced=False)
+    model = fit_logistic(training_rows(rows).distinct(), OUTCOME, balanced=False)
     return model.score(rows).select("account_id", OUTCOME, "split", "probability", "renewal.*")
 
 

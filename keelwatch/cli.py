@@ -20,7 +20,7 @@ from keelwatch.runtime import session_builder
 from keelwatch.sources.demo import generate_tables
 from keelwatch.sources.extracts import Extracts
 from keelwatch.sources.schemas import RAW_TABLES
-from keelwatch.sources.warehouse import DEFAULT_BUCKETS, Warehouse
+from keelwatch.sources.warehouse import Warehouse
 
 log = logging.getLogger("keelwatch")
 
@@ -100,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--output", required=True, help="location of the warehouse")
         job.add_argument("--as-of", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
         job.add_argument("--prefix", default="", help="put in front of the layers' names")
-        job.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="per keyed table")
+        job.add_argument("--buckets", type=int, help="parts of a new keyed table; default: cores")
         job.add_argument(
             "--scoring", type=_scoring_file, default=DEFAULT_SCORING, help="JSON file of settings"
         )

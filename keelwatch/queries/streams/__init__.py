@@ -18,7 +18,7 @@ def stream_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land collector messages, setting bad ones aside, and return the landed events."""
     extracts, warehouse = Extracts(spark, folder), Warehouse.scratch(spark)
     events.land_messages(extracts.stream(schemas.EVENT_FEED), warehouse).awaitTermination()
-    return warehouse.read(schemas.EVENT_LANDING).drop("batch_id")
+    return warehouse.read(schemas.EVENT_LANDING).drop("received_date")
 
 
 def stream_event_dedup(spark: SparkSession, folder: str) -> DataFrame:

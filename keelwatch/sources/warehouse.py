@@ -16,7 +16,6 @@ from keelwatch.sources.files import Location
 from keelwatch.sources.schemas import ALL_TABLES, TableSpec
 from keelwatch.sources.tables import Table
 
-DEFAULT_BUCKETS = 8
 LAYERS = {
     "bronze": "Source data as it arrived",
     "silver": "Cleaned records and per-account signals",
@@ -29,8 +28,8 @@ class Warehouse:
     """Where a deployment keeps its tables.
 
     `bronze`, `silver` and `gold` name the layers' namespaces. `buckets` is the number of parts
-    that a new keyed table is cut into; an update rewrites only the parts that it touches, so aim
-    for about a gigabyte in each.
+    that a new keyed table is cut into, by default one for each core of the cluster. An update
+    rewrites only the parts that it touches, so more parts make small updates cheaper.
     """
 
     spark: SparkSession
@@ -38,11 +37,11 @@ class Warehouse:
     bronze: str = "bronze"
     silver: str = "silver"
     gold: str = "gold"
-    buckets: int = DEFAULT_BUCKETS
+    buckets: int | None = None
 
     @classmethod
     def prefixed(
-        cls, spark: SparkSession, location: str, prefix: str, buckets: int = DEFAULT_BUCKETS
+        cls, spark: SparkSession, location: str, prefix: str, buckets: int | None = None
     ) -> Warehouse:
         """A warehouse whose namespaces start with `prefix`, so that several can share a catalog."""
         return cls(spark, location, **{layer: prefix + layer for layer in LAYERS}, buckets=buckets)
@@ -89,7 +88,8 @@ class Warehouse:
     def _table(self, spec: TableSpec, buckets: int | None = None) -> Table:
         namespace = getattr(self, spec.layer)
         folder = Location(self.spark, self.path(namespace, spec.name))
-        return Table(spec, namespace, folder, buckets or self.buckets)
+        new_buckets = buckets or self.buckets or self.spark.sparkContext.defaultParallelism
+        return Table(spec, namespace, folder, new_buckets)
 
     def _create_layer(self, layer: str) -> None:
         namespace = getattr(self, layer)

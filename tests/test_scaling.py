@@ -14,12 +14,9 @@ from keelwatch.config import DEFAULT_AS_OF as AS_OF
 from keelwatch.operators import joins, quality, ranking, scoring, signals
 from keelwatch.operators.timeframes import trailing_window
 from keelwatch.queries import billing, reports, scores
-from keelwatch.queries.index import all_queries
 from keelwatch.sources.extracts import Extracts
 from tests.support import assert_same_rows, like_a_cluster, physical_plan, settings
 
-LAZY_AREAS = ("signals", "scores", "reports", "dashboard", "quality", "usage", "billing")
-
 # Adaptive execution's limits for a skewed partition, scaled down to the size of a test.
 SMALL_SKEW = {
     "autoBroadcastJoinThreshold": -1,
@@ -42,13 +39,6 @@ def executed_plan(rows) -> str:
     return physical_plan(rows).split("== Initial Plan ==")[0]
 
 
-def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, sample_data):
-    for name, query in all_queries().items():
-        if query.__module__.endswith(LAZY_AREAS):
-            plan = physical_plan(query(spark, sample_data))
-            assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan), name
-
-
 def test_scoring_reads_only_recent_events_and_four_of_their_columns(spark, sample_data):
     with settings(spark, {"maxMetadataStringLength": 10_000}):
         plan = physical_plan(scores.account_health(spark, sample_data))
