@@ -1 +1 @@
-"""Churn models on Spark MLlib: features, splits, training, evaluation and forecasts."""
+"""Churn models: features, splits, training, evaluation and forecasts."""

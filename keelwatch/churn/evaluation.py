@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.churn.features import FEATURES, LABEL
-from keelwatch.churn.models import ChurnModel
+from keelwatch.churn.features import LABEL
+from keelwatch.churn.models import ChurnModel, ForestModel, LogisticModel
 from keelwatch.functions.numbers import ratio_or_zero
 from keelwatch.functions.sql import named
 from keelwatch.operators.joins import stack
@@ -79,22 +79,17 @@ def roc_auc(scored: DataFrame) -> DataFrame:
     )
 
 
-def feature_importance(spark: SparkSession, forest: ChurnModel) -> DataFrame:
+def feature_importance(spark: SparkSession, forest: ForestModel) -> DataFrame:
     """Each feature's share of the forest's decrease in impurity, ranked from the greatest."""
-    importances = dict(zip(FEATURES, forest.classifier.featureImportances.toArray().tolist()))
-    return with_position(
-        _as_rows(spark, importances, "feature", "importance"),
-        [F.desc("importance"), F.asc("feature")],
-    )
+    shares = _as_rows(spark, forest.importances, "feature", "importance")
+    return with_position(shares, [F.desc("importance"), F.asc("feature")])
 
 
-def logistic_coefficients(spark: SparkSession, logistic: ChurnModel) -> DataFrame:
+def logistic_coefficients(spark: SparkSession, logistic: LogisticModel) -> DataFrame:
     """Each term's coefficient on the standardised scale, and the odds ratio that it stands for."""
-    terms = dict(zip(FEATURES, logistic.classifier.coefficients.toArray().tolist()))
-    terms["intercept"] = logistic.classifier.intercept
-    return _as_rows(spark, terms, "term", "coefficient").withColumn(
-        "odds_ratio", F.exp("coefficient")
-    )
+    terms = {**logistic.coefficients, "intercept": logistic.intercept}
+    coefficients = _as_rows(spark, terms, "term", "coefficient")
+    return coefficients.withColumn("odds_ratio", F.exp("coefficient"))
 
 
 def _as_rows(spark: SparkSession, values: Mapping[str, float], *columns: str) -> DataFrame:

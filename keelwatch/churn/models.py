@@ -7,26 +7,24 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.churn.features import FEATURES, LABEL
+from keelwatch.churn.newton import minimise_log_loss
 from keelwatch.churn.split import DRAW
 from keelwatch.config import DEFAULT_SEED
 from keelwatch.errors import TooFewExamplesError
-from keelwatch.functions.sql import literal, mapped
+from keelwatch.functions.sql import literal, mapped, named
 from keelwatch.runtime import run_together
 
 # Sums of multiples of this step are exact in floating point, in whatever order they are taken.
 _WEIGHT_STEP = 2**-20
 
+_PREDICTION = "int(probability > 0.5) AS prediction"
+
 
 @dataclass(frozen=True)
 class TrainingSummary:
@@ -56,27 +54,50 @@ class TrainingSummary:
         return {label: self.rows / (2 * count) for label, count in self.label_counts.items()}
 
     @property
-    def z_scores(self) -> dict[str, Column]:
+    def z_scores(self) -> dict[str, str]:
         """Each feature as its distance from the training mean, in training deviations."""
         return {
-            name: F.expr(f"({name} - {literal(mean)}) / {literal(self.deviations[name])}")
+            name: f"(({name} - {literal(mean)}) / {literal(self.deviations[name])})"
             for name, mean in self.means.items()
         }
 
 
 @dataclass(frozen=True)
-class ChurnModel:
-    """A fitted MLlib classifier, and the expression that makes its input from a feature row."""
+class LogisticModel:
+    """A logistic model of the standardised features."""
 
-    classifier: LogisticRegressionModel | RandomForestClassificationModel
-    vector: Column
+    coefficients: Mapping[str, float]
+    intercept: float
+    training: TrainingSummary
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Append the `probability` of churn, and a `prediction` of 1 where it is above a half."""
-        scored = self.classifier.transform(rows.withColumn("features", self.vector))
-        return scored.select(
-            *rows.columns, vector_to_array(F.col("probability"))[1].alias("probability")
-        ).withColumn("prediction", F.expr("int(probability > 0.5)"))
+        scaled = self.training.z_scores
+        effects = [f"{literal(size)} * {scaled[name]}" for name, size in self.coefficients.items()]
+        margin = " + ".join([literal(self.intercept), *effects])
+        scored = rows.selectExpr("*", f"1 / (1 + exp(-({margin}))) AS probability")
+        return scored.selectExpr("*", _PREDICTION)
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """A random forest over the unscaled features."""
+
+    classifier: RandomForestClassificationModel
+
+    @property
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the decrease in impurity, averaged over the trees."""
+        return dict(zip(FEATURES, self.classifier.featureImportances.toArray().tolist()))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Append the `probability` of churn, and a `prediction` of 1 where it is above a half."""
+        probability = vector_to_array(F.col("probability"))[1].alias("probability")
+        scored = self.classifier.transform(_with_vector(rows)).select(*rows.columns, probability)
+        return scored.selectExpr("*", _PREDICTION)
+
+
+ChurnModel = LogisticModel | ForestModel
 
 
 def summarize(train: DataFrame, label: str = LABEL) -> TrainingSummary:
@@ -102,31 +123,23 @@ def summarize(train: DataFrame, label: str = LABEL) -> TrainingSummary:
 
 def standardize(rows: DataFrame, train: DataFrame) -> DataFrame:
     """Put the features of `rows` on a common scale, using statistics of `train` only."""
-    return rows.withColumns(summarize(train).z_scores)
+    z_scores = summarize(train).z_scores
+    return rows.withColumns({name: F.expr(z_score) for name, z_score in z_scores.items()})
 
 
-def fit_logistic(train: DataFrame, label: str = LABEL, balanced: bool = True) -> ChurnModel:
-    """Logistic regression on standardised features.
+def fit_logistic(train: DataFrame, label: str = LABEL, balanced: bool = True) -> LogisticModel:
+    """Logistic regression on standardised features, with an L2 penalty.
 
-    It minimises the weighted sum of log losses plus half the sum of squared coefficients. MLlib
-    averages the losses, so its penalty is divided by the number of rows. Without `balanced`
-    weights the probabilities are calibrated to the actual churn rate.
+    Without `balanced` class weights, the probabilities are calibrated to the actual churn rate.
     """
     summary = summarize(train, label)
-    vector = array_to_vector(F.array(*summary.z_scores.values()))
-    weight = F.expr(mapped(label, summary.class_weights)) if balanced else F.lit(1.0)
-    estimator = LogisticRegression(
-        labelCol=label,
-        weightCol="weight",
-        maxIter=500,
-        regParam=1 / summary.rows,
-        standardization=False,
-    )
-    examples = train.select(label, weight.alias("weight"), vector.alias("features"))
-    return ChurnModel(estimator.fit(examples.repartition(summary.tasks)), vector)
+    weight = mapped(label, summary.class_weights) if balanced else "1D"
+    examples = train.select(*named(label=label, weight=weight, **summary.z_scores))
+    *sizes, intercept = minimise_log_loss(examples.repartition(summary.tasks), FEATURES).tolist()
+    return LogisticModel(dict(zip(FEATURES, sizes)), intercept, summary)
 
 
-def fit_forest(train: DataFrame, seed: int = DEFAULT_SEED) -> ChurnModel:
+def fit_forest(train: DataFrame, seed: int = DEFAULT_SEED) -> ForestModel:
     """A class-balanced random forest on the unscaled features of a split's training rows.
 
     Bootstrap samples depend on where each row lies, and close splits on rounding. Laying the rows
@@ -134,7 +147,6 @@ def fit_forest(train: DataFrame, seed: int = DEFAULT_SEED) -> ChurnModel:
     again after an executor is lost.
     """
     summary = summarize(train)
-    vector = array_to_vector(F.array(*FEATURES))
     estimator = RandomForestClassifier(
         labelCol=LABEL,
         weightCol="weight",
@@ -144,15 +156,15 @@ def fit_forest(train: DataFrame, seed: int = DEFAULT_SEED) -> ChurnModel:
         seed=seed,
     )
     weight = F.rint(F.expr(mapped(LABEL, summary.class_weights)) / _WEIGHT_STEP) * _WEIGHT_STEP
-    examples = (
-        train.repartition(summary.tasks, DRAW)
-        .sortWithinPartitions(DRAW)
-        .select(LABEL, weight.alias("weight"), vector.alias("features"))
-    )
-    return ChurnModel(estimator.fit(examples), vector)
+    laid_out = train.repartition(summary.tasks, DRAW).sortWithinPartitions(DRAW)
+    return ForestModel(estimator.fit(_with_vector(laid_out).withColumn("weight", weight)))
 
 
 def fit_both(train: DataFrame, seed: int = DEFAULT_SEED) -> dict[str, ChurnModel]:
     """The `logistic` and `forest` models, trained side by side."""
     fits = {"logistic": partial(fit_logistic, train), "forest": partial(fit_forest, train, seed)}
     return dict(zip(fits, run_together(train.sparkSession, fits.values())))
+
+
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))

@@ -6,7 +6,10 @@ import math
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from keelwatch.churn import evaluation, models, predictions, renewals, split
@@ -14,6 +17,7 @@ from keelwatch.churn.features import FEATURES, LABEL, churn_features
 from keelwatch.churn.weights import minimise_on_simplex
 from keelwatch.config import DEFAULT_AS_OF
 from keelwatch.errors import TooFewExamplesError
+from keelwatch.functions.sql import mapped
 from keelwatch.operators.scoring import SUB_SCORES
 from keelwatch.plans.predictions import publish_predictions
 from keelwatch.queries import churn, scores
@@ -38,7 +42,7 @@ def newton_logistic(rows) -> np.ndarray:
     weights = len(y) / (2 * np.bincount(y)[y])
     penalty, terms = np.diag([1.0] * len(COLUMNS) + [0.0]), np.zeros(x.shape[1])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-x @ terms))
+        p = (1 + np.tanh(x @ terms / 2)) / 2
         curvature = x.T @ (x * (weights * p * (1 - p))[:, None]) + penalty
         terms -= np.linalg.solve(curvature, x.T @ (weights * (p - y)) + penalty @ terms)
     return terms
@@ -127,10 +131,35 @@ def test_logistic_coefficients_reach_the_minimum(spark, request, data):
     found = churn.logistic_coefficients(spark, folder).toPandas()
     assert found.term.tolist() == [*FEATURES, "intercept"]
     minimum = newton_logistic(expected(folder, "churn_features").to_pandas())
-    assert found.coefficient.to_numpy() == pytest.approx(minimum, abs=0.005)
+    assert found.coefficient.to_numpy() == pytest.approx(minimum, abs=1e-5)
     assert found.odds_ratio.to_numpy() == pytest.approx(np.exp(found.coefficient))
 
 
+def test_the_minimum_is_reached_when_one_account_dwarfs_the_rest(spark, larger_data):
+    table = expected(larger_data, "churn_features").to_pandas()
+    volumes = ["active_users_30d", "total_sessions_30d", "ticket_count_30d"]
+    giant = table.total_sessions_30d.idxmax()
+    table.loc[giant, volumes] *= 40
+    table = table.loc[[giant, *table.index.drop(giant).repeat(40)]]
+    model = models.fit_logistic(spark.createDataFrame(pa.Table.from_pandas(table)))
+    terms = [*model.coefficients.values(), model.intercept]
+    assert terms == pytest.approx(newton_logistic(table), abs=1e-5)
+
+
+def test_the_logistic_model_agrees_with_mllib_on_an_easy_problem(rows, fitted):
+    train, model = split.training_rows(rows), fitted["logistic"]
+    examples = models.standardize(train, train).select(
+        F.col(LABEL).alias("label"),
+        F.expr(mapped(LABEL, model.training.class_weights)).alias("weight"),
+        array_to_vector(F.array(*FEATURES)).alias("features"),
+    )
+    stock = LogisticRegression(
+        weightCol="weight", regParam=1 / train.count(), standardization=False, tol=1e-12
+    ).fit(examples)
+    terms = [*model.coefficients.values(), model.intercept]
+    assert terms == pytest.approx([*stock.coefficients, stock.intercept], abs=1e-4)
+
+
 def test_both_models_rank_held_out_accounts_well(rows, fitted):
     tested = evaluation.score_with_each(fitted, split.held_out_rows(rows))
     areas = {row.model: row.auc for row in evaluation.roc_auc(tested).collect()}
