@@ -1,8 +1,8 @@
 """Strict reading of text dates and times, independent of the session's time zone.
 
-A cast checks the calendar, but also accepts short forms such as `2025-5-1`. Those are ruled out
-by looking at the bytes where the separators and the last digit belong, which costs far less than
-a pattern or a formatter.
+A cast checks the calendar, but also accepts a year 0 and short forms such as `2025-5-1`. Those are
+ruled out by looking at the bytes where the separators and the last digit belong, which costs far
+less than a pattern or a formatter.
 """
 
 from __future__ import annotations
@@ -61,4 +61,5 @@ def _begins_like(encoded: str, layout: str) -> str:
         if mark != "_"
     ]
     last = f"substr({encoded}, {len(layout)}, 1)"
-    return " AND ".join([*separators, f"{last} >= binary('0')", f"{last} <= binary('9')"])
+    ends_in_digit = f"{last} >= binary('0') AND {last} <= binary('9')"
+    return " AND ".join([f"{encoded} >= binary('0001')", *separators, ends_in_digit])

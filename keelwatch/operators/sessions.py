@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from keelwatch.config import SIGNAL_DAYS
 from keelwatch.functions.dates import day_runs, days_before, period_number, time_of
 from keelwatch.functions.sql import any_of, named
+from keelwatch.operators.signals import each_event_once
 
 SESSION_GAP_SECONDS = 1800
 VISITOR = ("account_id", "user_id")
@@ -25,14 +26,13 @@ def visitor_events(events: DataFrame) -> DataFrame:
 
 
 def activity_spans(events: DataFrame) -> DataFrame:
-    """Reduce `visitor_events` to one span per visitor and half hour, counting each event once.
+    """Reduce `visitor_events` to one span per visitor and half hour.
 
     Events in the same half hour always share a session. Whatever a bot or a shared `anonymous`
     id sends, it is left with at most 48 spans a day.
     """
     return (
-        events.distinct()
-        .groupBy(*VISITOR, *named(half_hour=period_number("seen_at", SESSION_GAP_SECONDS)))
+        events.groupBy(*VISITOR, *named(half_hour=period_number("seen_at", SESSION_GAP_SECONDS)))
         .agg(*named(session_start="min(seen_at)", session_end="max(seen_at)", events="count(*)"))
         .drop("half_hour")
     )
@@ -67,7 +67,7 @@ def near_days(sessions: DataFrame, days: Iterable[date]) -> DataFrame:
 
 def user_sessions(events: DataFrame) -> DataFrame:
     """One row per session: its visitor, first and last event time, and number of events."""
-    return join_spans(activity_spans(visitor_events(events)))
+    return join_spans(activity_spans(each_event_once(visitor_events(events))))
 
 
 def account_sessions(events: DataFrame, as_of: date, days: int = SIGNAL_DAYS) -> DataFrame:

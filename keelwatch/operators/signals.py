@@ -19,7 +19,7 @@ from keelwatch.functions.numbers import round_half_away
 from keelwatch.functions.rules import CRITICAL_TICKET, CSAT_RESPONSE
 from keelwatch.functions.sql import listed, literal, named
 from keelwatch.operators.joins import lookup
-from keelwatch.operators.ranking import top_rows
+from keelwatch.operators.ranking import ascending, first_per_key, top_rows
 from keelwatch.operators.timeframes import trailing_window
 
 ACCOUNT_DAY = ("account_id", "event_date")
@@ -81,6 +81,11 @@ def account_plans(accounts: DataFrame) -> DataFrame:
     return with_account(accounts).select("account_id", "plan_tier").distinct()
 
 
+def each_event_once(events: DataFrame) -> DataFrame:
+    """Drop repeated deliveries. Rows with one `event_id` are copies, so any of them will do."""
+    return first_per_key(events, ["event_id"], ascending("event_id"))
+
+
 def clean_accounts(accounts: DataFrame, as_of: date) -> DataFrame:
     """Type the account master's dates and add days to renewal and tenure."""
     typed = with_account(accounts).selectExpr(

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from keelwatch.config import TREND_DAYS
 from keelwatch.functions.dates import date_range, day_of, day_runs, days_before
-from keelwatch.functions.sql import any_of, literal
+from keelwatch.functions.sql import any_of
 
 
 def dated(
@@ -43,17 +43,15 @@ def on_days(rows: DataFrame, column: str, days: Iterable[date], alias: str = "da
 def _within(
     rows: DataFrame, column: str, spans: Iterable[tuple[date | None, date | None]], alias: str
 ) -> DataFrame:
-    is_text = isinstance(rows.schema[column].dataType, StringType)
-    day = day_of(column) if is_text else f"date({column})"
+    if isinstance(rows.schema[column].dataType, StringType):
+        day, limited = day_of(column), column
+    else:
+        day = limited = f"date({column})"
 
     def covers(first: date | None, last: date | None) -> str:
-        if is_text:
-            # Whatever follows the last day's ten characters, it sorts before this.
-            beyond = str(last)[:-1] + chr(ord(str(last)[-1]) + 1)
-            lower, upper = f"{column} >= '{first}'", f"{column} < '{beyond}'"
-        else:
-            lower, upper = f"{day} >= {literal(first)}", f"{day} <= {literal(last)}"
-        return f"({lower if first else 'true'} AND {upper if last else 'true'})"
+        lower = f"{limited} >= '{first}'" if first else "true"
+        upper = f"{limited} < '{last + timedelta(days=1)}'" if last and last < date.max else "true"
+        return f"({lower} AND {upper})"
 
     in_a_span = any_of(covers(*span) for span in spans)
     return rows.selectExpr("*", f"{day} AS {alias}").where(f"{in_a_span} AND {alias} IS NOT NULL")

@@ -56,9 +56,7 @@ def advance_usage_daily(
     on_touched_days = on_days(all_events, "event_time", map(date.fromisoformat, days), "event_date")
     recounted = usage_by_day(matching(on_touched_days, touched))
     table.upsert(days, materialize(recounted), ACCOUNT_DAY)
-
-    window_start = days_before(as_of, TREND_DAYS).isoformat()
-    table.retire([day for day in table.partitions() if day < window_start])
+    table.retire_before(days_before(as_of, TREND_DAYS))
 
 
 def quarantine_tickets(

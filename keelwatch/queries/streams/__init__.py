@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.config import DEFAULT_AS_OF
 from keelwatch.operators.signals import derive_signals
+from keelwatch.runtime import empty_frame
 from keelwatch.sources import schemas
 from keelwatch.sources.extracts import Extracts
 from keelwatch.sources.warehouse import Warehouse
@@ -55,7 +56,8 @@ def stream_health_rescore(
 ) -> DataFrame:
     """Rescore accounts as their product events arrive."""
     extracts, warehouse = Extracts(spark, folder), Warehouse.scratch(spark)
-    stream, signals = extracts.stream(schemas.EVENTS), derive_signals(extracts.raw_tables(), as_of)
+    static = extracts.raw_tables()._replace(events=empty_frame(spark, schemas.EVENTS.ddl))
+    stream, signals = extracts.stream(schemas.EVENTS), derive_signals(static, as_of)
     risk.rescore_accounts(stream, signals, warehouse, as_of).awaitTermination()
     return warehouse.read(schemas.LIVE_HEALTH)
 

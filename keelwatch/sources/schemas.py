@@ -197,7 +197,7 @@ LIVE_USAGE_DAILY = TableSpec(
 FEATURE_TALLIES = TableSpec(
     "silver_feature_tallies",
     "silver",
-    _columns("account_id string, feature_name string, events bigint"),
+    _columns("account_id string, feature_name string, day date, events bigint"),
     bucket_by="account_id",
 )
 LIVE_HEALTH = TableSpec(

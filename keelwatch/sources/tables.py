@@ -10,13 +10,14 @@ import json
 import secrets
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.errors import MissingTableError
-from keelwatch.operators.joins import lookup
+from keelwatch.operators.joins import lookup, matching
 from keelwatch.runtime import empty_frame
 from keelwatch.sources import catalog
 from keelwatch.sources.files import Location
@@ -118,12 +119,23 @@ class Table:
         self._write(rows, "append", "static")
         self._announce(partitions)
 
+    def missing(
+        self, rows: DataFrame, keys: Sequence[str], partitions: Partitions | None = None
+    ) -> DataFrame:
+        """Those of `rows` whose `keys`, which may not be null, are not in `partitions` yet.
+
+        Where the rows are few, the stored keys are only scanned and never shuffled.
+        """
+        if self._partition_column and not self.partitions(partitions):
+            return rows
+        already_stored = matching(self.read(partitions).select(*keys), rows.select(*keys))
+        return rows.join(already_stored, list(keys), "left_anti")
+
     def append_missing(
         self, rows: DataFrame, keys: Sequence[str], partitions: Partitions | None = None
     ) -> None:
-        """Add the rows whose `keys` are not in `partitions` yet, which is safe to repeat."""
-        stored = self.read(partitions).select(*keys)
-        self.append(lookup(rows, stored, keys, "left_anti"), partitions)
+        """Append the `missing` rows, which is safe to repeat."""
+        self.append(self.missing(rows, keys, partitions), partitions)
 
     def replace_partitions(self, partitions: Partitions, rows: DataFrame) -> None:
         """Make `rows` the whole content of `partitions`, even of those that are left empty.
@@ -144,6 +156,10 @@ class Table:
             (self._partition_folder(value) / _RETIRED).write_text()
         self._announce(partitions)
 
+    def retire_before(self, day: date) -> None:
+        """Take the days before `day` out of a table that is partitioned by day."""
+        self.retire([value for value in self.partitions() if value < day.isoformat()])
+
     def revise(
         self,
         partitions: Partitions,
@@ -153,12 +169,16 @@ class Table:
         """Replace the rows of `partitions` with `change(those rows)`.
 
         The new rows are staged in full before a partition is touched, so `open` can finish the
-        revision after a stop at any point. A stream passes its `batch_id`, and the replay of a
-        batch that was already applied is skipped.
+        revision after a stop at any point. A change must be safe to apply twice, or else come with
+        its stream's `batch_id`, by which a replay is recognised and skipped.
         """
         if not partitions or (batch_id is not None and batch_id == self._staged().get("batch_id")):
             return
         revised = change(self.read(partitions)).selectExpr(*self.spec.columns)
+        if batch_id is None and not self.partitions(partitions):
+            # With no stored rows to lose, there is no need to stage.
+            self.replace_partitions(partitions, revised)
+            return
         revised.write.parquet((self.folder / _STAGED_ROWS).path, mode="overwrite")
         note = {"id": uuid.uuid4().hex, "batch_id": batch_id, "partitions": sorted(partitions)}
         (self.folder / _STAGED_NOTE).write_text(json.dumps(note))
@@ -166,9 +186,6 @@ class Table:
 
     def upsert(self, partitions: Partitions, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put `rows`, which lie in `partitions`, in place of stored rows with the same `keys`."""
-        if not self.partitions(partitions):
-            self.replace_partitions(partitions, rows)
-            return
         replaced = rows.select(*keys).distinct()
         self.revise(
             partitions, lambda stored: lookup(stored, replaced, keys, "left_anti").unionByName(rows)

@@ -14,7 +14,7 @@ from keelwatch.functions.dates import day_of, days_before
 from keelwatch.functions.sql import named
 from keelwatch.operators import sessions
 from keelwatch.operators.joins import lookup
-from keelwatch.operators.signals import ACCOUNT_DAY
+from keelwatch.operators.signals import ACCOUNT_DAY, each_event_once
 from keelwatch.operators.timeframes import dated, trailing_window
 from keelwatch.runtime import cached, run_together
 from keelwatch.sources import schemas
@@ -35,6 +35,8 @@ def track_usage_daily(
     """
     user_days = warehouse.table(schemas.USER_DAY_LOG).open()
     usage = warehouse.table(schemas.LIVE_USAGE_DAILY).open()
+    for table in (usage, user_days):
+        table.retire_before(days_before(as_of, TREND_DAYS))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         per_user = named(batch_id=f"{batch_id}L", events="count(*)", minutes="sum(session_minutes)")
@@ -72,24 +74,27 @@ def track_last_logins(
     as_of: date,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the latest sign-in day of each listed user current; it never moves back."""
+    """Keep the latest sign-in day of each listed user current; it never moves back.
 
-    def with_active_flag(logins: DataFrame) -> DataFrame:
-        recent = F.col("last_login_date") >= days_before(as_of, SIGNAL_DAYS)
-        return logins.withColumn("active_30d", recent.eqNullSafe(True))
+    Each start takes in the user list afresh, and keeps the later days that events have shown.
+    """
 
-    listed = users.groupBy("user_id").agg(*named(last_login_date=f"max({day_of('last_login_at')})"))
-    table = warehouse.table(schemas.LAST_LOGINS).open(with_active_flag(listed))
+    def advanced(known: DataFrame, sightings: DataFrame) -> DataFrame:
+        latest = sightings.groupBy("user_id").agg(F.max("day").alias("day"))
+        last_login = F.greatest("last_login_date", "day")
+        active = (last_login >= days_before(as_of, SIGNAL_DAYS)).eqNullSafe(True)
+        joined = known.join(latest, "user_id", "left")
+        return joined.withColumns({"last_login_date": last_login, "active_30d": active})
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("user_id").agg(F.max("day").alias("day"))
+    def relisted(stored: DataFrame) -> DataFrame:
+        return advanced(listed, stored.selectExpr("user_id", "last_login_date AS day"))
 
-        def advance(stored: DataFrame) -> DataFrame:
-            joined = stored.join(latest, "user_id", "left")
-            later = F.greatest("last_login_date", "day")
-            return with_active_flag(joined.withColumn("last_login_date", later))
+    listed = users.groupBy("user_id").agg(*named(last_login_date=f"max({day_of('last_login_at')})"))
+    table = warehouse.table(schemas.LAST_LOGINS).open()
+    table.revise([str(bucket) for bucket in range(table.buckets)], relisted)
 
-        table.revise(table.partitions_of(batch), advance)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        table.revise(table.partitions_of(batch), lambda stored: advanced(stored, batch))
 
     logins = dated(events.where("event_type = 'login' AND user_id IS NOT NULL"), "event_time")
     needed = logins.select("user_id", "day")
@@ -109,7 +114,7 @@ def track_sessions(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         days = counted.partitions_of(batch)
-        unseen = batch.distinct().join(counted.read(days), "event_id", "left_anti")
+        unseen = counted.missing(each_event_once(batch), ["event_id"], days)
         with cached(unseen) as fresh, cached(sessions.activity_spans(fresh)) as spans:
             _fold_into_sessions(table, spans, batch_id)
             counted.append(fresh, days)

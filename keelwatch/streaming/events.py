@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.functions.dates import day_of
 from keelwatch.operators.feed import parse_messages, rejected_messages
+from keelwatch.operators.signals import each_event_once
 from keelwatch.runtime import cached, run_together
 from keelwatch.sources import schemas
 from keelwatch.sources.tables import Table
@@ -60,7 +61,7 @@ def deduplicate_events(
     table = warehouse.table(schemas.UNIQUE_EVENTS).open()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table.append_missing(batch.distinct(), ["event_id"], table.partitions_of(batch))
+        table.append_missing(each_event_once(batch), ["event_id"], table.partitions_of(batch))
 
     by_day = events.withColumn("event_date", F.expr(day_of("event_time")))
     return start("deduplicate_events", by_day, apply_batch, warehouse, every)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.config import DEFAULT_SCORING, SIGNAL_DAYS, ScoringConfig
+from keelwatch.functions.dates import days_before
 from keelwatch.functions.rules import CRITICAL_TICKET
+from keelwatch.functions.sql import named
 from keelwatch.operators import billing, scoring
 from keelwatch.operators.joins import lookup
 from keelwatch.operators.signals import Signals, with_account
@@ -22,6 +24,11 @@ from keelwatch.sources.warehouse import Warehouse
 from keelwatch.streaming.runner import start
 
 
+def _in_window(stored: DataFrame, as_of: date) -> DataFrame:
+    """Leave out the days that have expired since a job last ran with an earlier as-of date."""
+    return stored.where(F.col("day") >= days_before(as_of, SIGNAL_DAYS))
+
+
 def rescore_accounts(
     events: DataFrame,
     signals: Signals,
@@ -32,17 +39,21 @@ def rescore_accounts(
 ) -> StreamingQuery:
     """Rescore the accounts that each batch of events touches.
 
-    The stream takes the place of `signals.adoption`, through a stored count of events per account
-    and feature. The other signals are read when the job starts, and all accounts are scored then.
+    The stream takes the place of `signals.adoption`, through stored event counts per account,
+    feature and day. The other signals are read when the job starts, and all accounts scored then.
     """
     others = [signals.activity, signals.support]
     accounts = materialize(scoring.attach_signals(signals.accounts, signals.subscriptions, others))
 
+    def tally(counts: DataFrame) -> DataFrame:
+        by_day = _in_window(counts, as_of).groupBy("account_id", "feature_name", "day")
+        return by_day.agg(*named(events="sum(events)"))
+
     def scores(tallied: DataFrame, how: str) -> DataFrame:
-        adoption = tallied.groupBy("account_id").agg(
-            F.count("feature_name").alias("adopted_features_30d"),
-            F.sum("events").alias("total_sessions_30d"),
+        measures = named(
+            adopted_features_30d="count(DISTINCT feature_name)", total_sessions_30d="sum(events)"
         )
+        adoption = _in_window(tallied, as_of).groupBy("account_id").agg(*measures)
         features = lookup(accounts, adoption, ["account_id"], how)
         scored = scoring.score_accounts(scoring.with_signal_defaults(features, config), config)
         return scored.select(*schemas.LIVE_HEALTH.columns)
@@ -52,9 +63,6 @@ def rescore_accounts(
     health.replace(scores(tallies.read(), "left"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        def tally(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("account_id", "feature_name").agg(F.sum("events").alias("events"))
-
         with cached(tally(batch)) as arrived:
             buckets = tallies.partitions_of(arrived)
             tallies.revise(buckets, lambda stored: tally(stored.unionByName(arrived)), batch_id)
@@ -64,11 +72,11 @@ def rescore_accounts(
                 health.upsert(health.partitions_of(rescored), rescored, ["account_id"])
 
     uses = trailing_window(with_account(events), "event_time", as_of, SIGNAL_DAYS)
-    needed = uses.selectExpr("account_id", "feature_name", "1 AS events")
+    needed = uses.selectExpr("account_id", "feature_name", "day", "1 AS events")
     return start("rescore_accounts", needed, apply_batch, warehouse, every)
 
 
-def critical_ticket_alerts(critical: DataFrame, limit: int) -> DataFrame:
+def _reaching_limit(critical: DataFrame, limit: int) -> DataFrame:
     """The accounts with at least `limit` distinct tickets, and the day on which they got there."""
     so_far = F.sum("tickets").over(Window.partitionBy("account_id").orderBy("day"))
     return (
@@ -101,11 +109,17 @@ def alert_on_critical_tickets(
     seen = warehouse.table(schemas.CRITICAL_TICKETS).open()
     alerts = warehouse.table(schemas.CRITICAL_TICKET_ALERTS).open()
 
+    def raised_by(known: DataFrame) -> DataFrame:
+        return _reaching_limit(_in_window(known, as_of), config.critical_ticket_limit)
+
+    if seen.partitions():
+        alerts.replace(raised_by(seen.read()))
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         buckets = seen.partitions_of(batch)
         touched = batch.select("account_id").distinct()
         known = lookup(seen.read(buckets), touched, ["account_id"], "left_semi").unionByName(batch)
-        with cached(critical_ticket_alerts(known, config.critical_ticket_limit)) as raised:
+        with cached(raised_by(known)) as raised:
             writes = [
                 partial(alerts.upsert, alerts.partitions_of(raised), raised, ["account_id"]),
                 partial(seen.append_missing, batch.distinct(), batch.columns, buckets),

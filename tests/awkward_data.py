@@ -12,6 +12,7 @@ from keelwatch.sources import schemas
 ACCOUNT_IDS = [f"A{number:02}" for number in range(40)] + ["", "a01", "A01 ", "Å"]
 NAMES = ["Same", "Same", "", 'Say "hi"\tand\nbye', "Zoë", "Zoë", "～", "😀", "back\\slash"]
 UNREADABLE_DAYS = [None, "", "n/a", "2025-02-30", "17/05/2025", "2025-5-20", "2025-05-2T", "2025"]
+EXTREME_DAYS = ["0001-01-01", "1582-10-10", "9999-12-31"]
 # Ages in days on both sides of every window's edge.
 AGES = [-4000, -1, 0, 0, 1, 2, 6, 7, 8, 14, 30, 31, 34, 35, 83, 84, 89, 90, 91, 119, 120, 20000]
 # Pauses of exactly half an hour, a second more, around midnight, and in a daylight saving gap.
@@ -72,7 +73,7 @@ class _Maker(random.Random):
 
     def day(self, ages=AGES) -> str | None:
         if self.random() < 0.1:
-            return self.choice(UNREADABLE_DAYS)
+            return self.choice(UNREADABLE_DAYS + EXTREME_DAYS)
         return str(DEFAULT_AS_OF - timedelta(self.choice(ages))) + self.choice(["", "", "", "!"])
 
     def account(self, key: str | None) -> dict:

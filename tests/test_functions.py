@@ -31,7 +31,7 @@ def damaged_times(count: int = 20_000) -> list[str]:
             place = chance.randrange(len(text))
             text[place : place + chance.randrange(2)] = chance.choice([*"01269-+:.TZ \t\né٣", ""])
         texts.append("".join(text))
-    return [text for text in texts if not text.startswith("0000")]
+    return [*texts, "0000-01-01T00:00:00", "0001-01-01T00:00:00", "9999-12-31T23:59:59"]
 
 
 def strictly(parse, pattern: str, text: str):

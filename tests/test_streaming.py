@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import itertools
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ from keelwatch.deployment import STREAMS, Deployment
 from keelwatch.plans.layers import build_silver
 from keelwatch.sources import schemas
 from keelwatch.sources.extracts import Extracts
+from keelwatch.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import (
     Stop,
@@ -78,6 +80,18 @@ def test_batches_stops_and_restarts_do_not_change_the_result(deployment, job):
     assert stops > 0
 
 
+@pytest.mark.parametrize("job", ["usage", "logins", "scores", "alerts"])
+def test_a_restart_with_a_later_date_moves_the_window_on(spark, deployment, job):
+    write_extracts(Path(deployment.extracts.folder), awkward_tables())
+    restarted = replace(deployment, as_of=AS_OF + timedelta(days=24))
+    fresh = replace(restarted, warehouse=Warehouse.scratch(spark))
+    for run in (deployment, restarted, fresh):
+        if job == "scores":
+            build_silver(run.extracts.raw_tables(), run.warehouse, run.as_of)
+        STREAMS[job](run).awaitTermination()
+    assert_same_rows(*(run.warehouse.read(JOBS[job][1]) for run in (restarted, fresh)))
+
+
 def test_every_message_is_either_landed_or_quarantined(deployment):
     messages = awkward_tables()[schemas.EVENT_FEED]
     with stopping_at_write(2), pytest.raises(StreamingQueryException):
