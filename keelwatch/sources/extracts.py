@@ -29,7 +29,7 @@ class Extracts:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The extract under its declared schema; other columns are left out."""
-        return self.spark.read.schema(spec.ddl).parquet(self.path(spec))
+        return self.spark.read.schema(spec.ddl).parquet(self._existing_path(spec))
 
     def raw_tables(self) -> RawTables:
         """The five extracts that a health score is built from."""
@@ -43,16 +43,14 @@ class Extracts:
     def stream(self, spec: TableSpec, files_per_batch: int = 1000) -> DataFrame:
         """The extract as a stream that picks up files as they appear."""
         # The file source accepts a single file only when it is named by a pattern.
-        pattern = self.path(spec).removesuffix(".parquet") + "[.]parquet"
+        pattern = self._existing_path(spec).removesuffix(".parquet") + "[.]parquet"
         # By default it would also skip a file whose timestamp is a week behind the newest.
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         return self.spark.readStream.schema(spec.ddl).options(**options).parquet(pattern)
 
     def verified(self, spec: TableSpec) -> DataFrame:
         """The extract, after checking that it has every declared column with its declared type."""
-        path = self.path(spec)
-        if not Location(self.spark, path).exists():
-            raise MissingTableError(f"{spec.name}: no extract at {path}")
+        path = self._existing_path(spec)
         try:
             found = dict(self.spark.read.option("mergeSchema", True).parquet(path).dtypes)
         except (PySparkException, Py4JJavaError) as error:
@@ -65,3 +63,8 @@ class Extracts:
         if drift:
             raise SchemaDriftError(f"{spec.name}: {'; '.join(drift)}")
         return self.read(spec)
+
+    def _existing_path(self, spec: TableSpec) -> str:
+        if not Location(self.spark, self.path(spec)).exists():
+            raise MissingTableError(f"{spec.name}: no extract at {self.path(spec)}")
+        return self.path(spec)

@@ -9,7 +9,7 @@ import pytest
 from keelwatch.cli import main
 from keelwatch.deployment import BATCH_JOBS
 from keelwatch.sources import schemas
-from tests.support import assert_same_rows, expected
+from tests.support import add_file, assert_same_rows, expected
 
 
 def options(warehouse, folder) -> list[str]:
@@ -44,9 +44,12 @@ def test_a_query_is_shown_or_saved(spark, sample_data, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(str(tmp_path / "kpis")), expected(sample_data, "exec_kpis"))
 
 
-def test_a_missing_input_ends_with_its_name(warehouse, tmp_path, caplog):
-    assert main(["run", "nightly", *options(warehouse, tmp_path)]) == 1
-    assert "bronze_accounts" in caplog.text
+@pytest.mark.parametrize("command", ["run billing", "stream payments", "query mrr_movements"])
+def test_a_missing_input_ends_with_its_name(warehouse, tmp_path, caplog, command):
+    add_file(tmp_path, schemas.SUBSCRIPTIONS, [])
+    paths = [f"--input={tmp_path}", f"--output={warehouse.location}"]
+    assert main([*command.split(), *paths, "--as-of=2025-06-01"]) == 1
+    assert "subscription_changes" in caplog.text
 
 
 @pytest.mark.parametrize(

@@ -141,6 +141,7 @@ def test_a_running_stream_raises_the_alert_with_the_third_ticket(deployment):
         alerts = deployment.warehouse.read(schemas.CRITICAL_TICKET_ALERTS)
         return [tuple(map(str, row)) for row in alerts.collect()]
 
+    add_file(Path(deployment.extracts.folder), schemas.TICKETS, [])
     query = deployment.stream_alerts(every="1 second")
     try:
         assert alerts_after(("t1", "2025-05-20"), ("t2", "2025-05-21"), ("t2", "2025-05-22")) == []
