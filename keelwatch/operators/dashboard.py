@@ -16,6 +16,7 @@ from keelwatch.config import PLAN_TIERS, RISK_BANDS
 from keelwatch.functions.numbers import fixed_point_mean, ratio_or_zero, sum_or_zero
 from keelwatch.functions.rules import AT_RISK, BAD_PAYMENT, HIGH_RISK
 from keelwatch.functions.sql import listed, literal, mapped, named
+from keelwatch.operators.joins import broadcast_if_small
 from keelwatch.operators.ranking import ascending, first_per_key, with_total_before
 from keelwatch.operators.reports import DISPLAYED_COLUMNS
 from keelwatch.operators.signals import with_account
@@ -78,7 +79,7 @@ def apply_views(health: DataFrame, views: DataFrame) -> DataFrame:
     """Each health row once per saved view that it passes, with `view_name` and `selected_account`.
 
     A view is listed under every band that it admits and joined on the band; its other lists are
-    tested inside the join. Spark broadcasts the views if their size allows, and otherwise
+    tested inside the join. The views are broadcast if they measure small; otherwise Spark
     shuffles and splits the bands.
     """
     bands = f"if(size(risk_bands) > 0, array_distinct(risk_bands), {_ALL_BANDS})"
@@ -87,7 +88,7 @@ def apply_views(health: DataFrame, views: DataFrame) -> DataFrame:
         f"({allowed} IS NULL OR size({allowed}) = 0 OR array_contains({allowed}, {column}))"
         for column, allowed in _VIEW_LISTS.items()
     )
-    matches = health.join(by_band, "churn_risk_band").where(passes)
+    matches = health.join(broadcast_if_small(by_band), "churn_risk_band").where(passes)
     return matches.selectExpr("view_name", "selected_account", *health.columns)
 
 

@@ -116,6 +116,8 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster.sparkContext.getCheckpointDir.return_value = None
     cluster.conf.get.return_value = "hdfs://scratch/"
     assert runtime.new_scratch_folder(cluster).startswith("hdfs://scratch/keelwatch-")
+    runtime.materialize(mock.Mock(sparkSession=cluster))
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs://scratch")
     cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
