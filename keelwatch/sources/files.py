@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -58,6 +61,17 @@ class Location:
         finally:
             stream.close()
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[Location]:
+        """Make a new folder inside this one, and remove that new folder when the block ends."""
+        made = self / f"keelwatch-{uuid.uuid4().hex}"
+        file_system, path = made._resolve()
+        file_system.mkdirs(path)
+        try:
+            yield made
+        finally:
+            file_system.delete(path, True)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
