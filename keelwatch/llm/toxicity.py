@@ -1,13 +1,14 @@
 """Toxicity scores of texts whose disguised words have been restored first (`deobfuscation`).
 
-The score is a noisy-OR: each cue that a text holds, a word or the stem of one, makes it toxic with
-a chance of its own. So one insult counts as much in a long text as in a short one.
+The score is a sparse logistic model of a text's length and its cues: the words, and stems of
+words, that labelled toxic texts hold more often than chance explains. No cue lowers a score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +18,27 @@ from pyspark.sql import functions as F
 
 from keelwatch.llm.arrays import find, lists, owners, runs, slices, strings, text_sizes, text_slices
 from keelwatch.llm.deobfuscation import Restorer, count_character_ngrams
-from keelwatch.llm.frames import scratch_tables, spare_name
+from keelwatch.llm.frames import Store, scratch_tables, spare_name
 from keelwatch.llm.words import ASCII_NON_ALPHANUMERICS, Words, span_hashes
 
-_STEM_BYTES = (4, 5, 6)
-# A cue needs this log-likelihood ratio against being spread over texts by chance.
-_MIN_EVIDENCE = 4.0
-_EM_STEPS = 12
+_STEM_BYTES = range(4, 10)
+# A cue's further occurrences in one text add nothing, so that a stuck key does not look toxic.
+_SATURATION = 3
+# A cue needs this log-likelihood ratio against chance, and this share of toxic holders.
+_MIN_EVIDENCE, _MIN_TOXIC_SHARE = 3.0, 0.3
+_L1, _L2, _FIRST_BIAS, _STEPS = 0.1, 0.02, -4.0, 300
+# A longer text holds more cues by accident. Its length only counts between these numbers of words,
+# so that padding cannot hide an insult.
+_SHORT_TEXT, _LONG_TEXT = 30, 300
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Character n-gram counts, sorted cue hashes with their chances, and a cueless text's score."""
+    """Character n-gram counts, sorted cue hashes, and weights: the cues', the length's, the bias."""
 
     ngram_counts: np.ndarray
     cues: np.ndarray
-    chances: np.ndarray
-    base_score: float
+    weights: np.ndarray
 
 
 def fit_toxicity(
@@ -41,10 +46,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Count the character model on all `docs`, and learn cues from `labels` (doc_id, toxic).
 
-    Cues are learned from at most `max_training_rows` labelled documents, chosen by a hash of the
-    id; the `max_cues` with the most evidence are weighed against each other by expectation
-    maximisation. Null ids and labels are ignored, conflicting labels count as toxic, and a
-    repeated id gives its first text in sort order. Without a toxic example every score is 0.
+    The classifier is fitted on at most `max_training_rows` labelled documents, chosen by a hash of
+    the id, and on the `max_cues` cues with the most evidence. Null ids and labels are ignored,
+    conflicting labels count as toxic, and a repeated id gives its first text in sort order.
+    Without a toxic example every score is near 0.
     """
     ngram_counts = count_character_ngrams(docs)
     shared = docs.sparkSession.sparkContext.broadcast({"ngram_counts": ngram_counts})
@@ -60,38 +65,40 @@ def fit_toxicity(
         .join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.min("text").alias("text"))
+        .drop("doc_id")
     )
 
-    def list_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def restore_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            texts, features = _distinct(*_features(_restorer(shared).restore(strings(batch["text"]))))
-            listed = lists(features, np.bincount(texts, minlength=len(batch)))
-            yield batch.drop_columns("text").append_column("features", listed)
+            texts = _restorer(shared).restore(strings(batch["text"]))
+            yield batch.set_column(1, "text", pa.array(texts, pa.string()))
 
     with scratch_tables(docs.sparkSession) as store:
-        schema = examples.drop("text").withColumn("features", F.lit(None).cast("array<long>")).schema
-        featured = store(examples.mapInArrow(list_features, schema))
-        return ToxicityModel(ngram_counts, *_fit_noisy_or(featured, max_cues))
+        restored = store(examples.mapInArrow(restore_examples, "toxic boolean, text string"))
+        cues = _choose_cues(restored, store, max_cues)
+        described = restored.mapInArrow(
+            partial(_describe_examples, cues),
+            "cues array<long>, counts array<long>, length double, toxic boolean",
+        )
+        return ToxicityModel(ngram_counts, cues, _fit_weights(described.toArrow(), len(cues)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `restored_text` (lower-cased, disguises decoded) and `score`, from 0 to 1.
 
     Only the whole `text` enters a score. Columns of the added names are replaced. A null text is
-    empty and has the model's base score. Each row is scored on its own, so ids may be null or
-    repeat, and no rows give no rows.
+    empty, and scores like any short text without a cue. Each row is scored on its own, so ids may
+    be null or repeat, and no rows give no rows.
     """
-    shared, base_score = docs.sparkSession.sparkContext.broadcast(vars(model)), model.base_score
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("restored_text string, score double")
     def restore_and_score(column: pa.Array) -> pa.Array:
         restored, scores = [], np.zeros(len(column))
         for rows in slices(text_sizes(column)):
             restored += (own := _restorer(shared).restore(strings(column[rows])))
-            texts, features = _features(own)
-            found, cues = find(shared.value["cues"], features)
-            texts, cues = _distinct(texts[found], cues)
-            scores[rows] = _noisy_or(texts, shared.value["chances"][cues], len(own), base_score)
+            inputs = _Inputs(_describe(own, shared.value["cues"]))
+            scores[rows] = inputs.scores(shared.value["weights"])
         columns = [pa.array(restored, pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(columns, ["restored_text", "score"])
 
@@ -108,73 +115,100 @@ def _restorer(shared: Broadcast) -> Restorer:
     return shared.value["restorer"]
 
 
-def _features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of each word, and of the stems of longer words."""
+def _features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number and hash of each word and of each stem of a longer word; each text's words."""
     words = Words([text.encode() for text in texts], ASCII_NON_ALPHANUMERICS)
     numbers, hashes = [owners(words.counts)], [words.hashes()]
     for length in _STEM_BYTES:
-        longer = words.ends - words.starts > length
+        longer = np.flatnonzero(words.ends - words.starts > length)
         numbers.append(numbers[0][longer])
         hashes.append(~span_hashes(words.data, words.starts[longer], words.starts[longer] + length))
-    return np.concatenate(numbers), np.concatenate(hashes).view(np.int64)
+    return np.concatenate(numbers), np.concatenate(hashes).view(np.int64), words.counts
 
 
-def _distinct(texts: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((features, texts))
-    once = order[runs(texts[order], features[order])[0]]
-    return texts[once], features[once]
+def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each feature of a slice of examples, how many hold it, and how many of those are toxic."""
+    for batch in text_slices(batches):
+        texts, features, _ = _features(batch["text"].to_pylist())
+        order = np.lexsort((texts, features))
+        once = order[runs(features[order], texts[order])[0]]
+        starts, holders = runs(features[once])
+        toxic = np.add.reduceat(batch["toxic"].cast(pa.int64()).to_numpy()[texts[once]], starts)
+        columns = {"feature": features[once[starts]], "holders": holders, "toxic": toxic}
+        yield pa.record_batch(columns)
 
 
-def _noisy_or(texts: np.ndarray, chances: np.ndarray, count: int, base: float) -> np.ndarray:
-    return 1 - (1 - base) * np.exp(np.bincount(texts, np.log1p(-chances), count))
-
+def _choose_cues(examples: DataFrame, store: Store, max_cues: int) -> np.ndarray:
+    counts = store(
+        examples.mapInArrow(_count_holders, "feature long, holders long, toxic long")
+        .groupBy("feature")
+        .agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
+    )
+    toxic, holders = F.col("toxic"), F.col("holders")
+    chance = counts.select((F.sum(toxic) + 1) / (F.sum(holders) + 2)).first()[0] or 0.5
 
-def _evidence(toxic: Column, holders: Column, toxic_share: float) -> Column:
-    def term(seen: Column, share: float) -> Column:
+    def surprise(seen: Column, share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (holders * share))).otherwise(0.0)
 
-    return term(toxic, toxic_share) + term(holders - toxic, 1 - toxic_share)
-
+    evidence = surprise(toxic, chance) + surprise(holders - toxic, 1 - chance)
+    telling = (toxic > max(chance, _MIN_TOXIC_SHARE) * holders) & (evidence >= _MIN_EVIDENCE)
+    best = counts.where(telling).orderBy(evidence.desc(), "feature").limit(max_cues)
+    return np.sort(best.toArrow()["feature"].to_numpy())
+
+
+def _describe(texts: Sequence[str], cues: np.ndarray) -> pa.Table:
+    """The classifier's inputs: the numbers and counts of each text's cues, and its log length."""
+    numbers, features, words = _features(texts)
+    found, places = find(cues, features)
+    (holders, held), counts = np.unique([numbers[found], places], axis=1, return_counts=True)
+    sizes = np.bincount(holders, minlength=len(texts))
+    return pa.table(
+        {
+            "cues": lists(held, sizes),
+            "counts": lists(np.minimum(counts, _SATURATION), sizes),
+            "length": np.log(np.clip(words, _SHORT_TEXT, _LONG_TEXT) / _SHORT_TEXT),
+        }
+    )
 
-def _fit_noisy_or(featured: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """Cues, their chances and the base score.
 
-    A toxic text's blame is first shared evenly among its cues. Each step then shifts it to the
-    cues that explain many texts, away from those that merely occur beside them.
-    """
-    examples, all_features, toxic_features = featured.selectExpr(
-        "count(*)",
-        "zeroifnull(sum(size(features)))",
-        "zeroifnull(sum(size(features)) FILTER (WHERE toxic))",
-    ).first()
-    toxic_share = (toxic_features + 1) / (all_features + 2)
-    toxic, holders = F.col("toxic"), F.col("holders")
-    candidates = (
-        featured.select("toxic", F.explode("features").alias("feature"))
-        .groupBy("feature")
-        .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("holders"))
-        .withColumn("evidence", _evidence(toxic, holders, toxic_share))
-        .where((toxic > max(toxic_share, 0.5) * holders) & (F.col("evidence") >= _MIN_EVIDENCE))
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(max_cues)
-        .toArrow()
-        .sort_by("feature")
-    )
-    cues, held_by = candidates["feature"].to_numpy(), candidates["holders"].to_numpy()
-
-    @F.arrow_udf("array<int>")
-    def cue_numbers(features: pa.Array) -> pa.Array:
-        found, numbers = find(cues, features.flatten().to_numpy())
-        texts = owners(features.value_lengths().to_numpy())[found]
-        return lists(numbers.astype(np.int32), np.bincount(texts, minlength=len(features)))
-
-    blamed = featured.where("toxic").select(cue_numbers("features")).toArrow()[0].combine_chunks()
-    counts, numbers = blamed.value_lengths().to_numpy(), blamed.flatten().to_numpy()
-    texts = owners(counts)
-    blame, base_blame = 1 / (counts[texts] + 1), 1 / (counts + 1)
-    for _ in range(_EM_STEPS):
-        chances = np.bincount(numbers, blame, len(cues)) / (held_by + 1)
-        base = float(base_blame.sum() / (examples + 1))
-        explained = _noisy_or(texts, chances[numbers], len(counts), base)
-        blame, base_blame = chances[numbers] / explained[texts], base / explained
-    return cues, chances, base
+def _describe_examples(
+    cues: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        described = _describe(batch["text"].to_pylist(), cues)
+        yield from described.append_column("toxic", batch["toxic"]).to_batches()
+
+
+class _Inputs:
+    """Described texts as a sparse matrix, with a column per cue, the length and a constant."""
+
+    def __init__(self, described: pa.Table):
+        cues, counts = (described[name].combine_chunks() for name in ("cues", "counts"))
+        self._texts = owners(cues.value_lengths().to_numpy())
+        self._cues, self._counts = cues.flatten().to_numpy(), counts.flatten().to_numpy()
+        self._lengths = described["length"].to_numpy()
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """The logistic function of each text's weighted sum."""
+        of_cues = np.bincount(self._texts, weights[self._cues] * self._counts, len(self._lengths))
+        return (1 + np.tanh((of_cues + weights[-2] * self._lengths + weights[-1]) / 2)) / 2
+
+    def gradient(self, weights: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        """Of the log loss, summed over the texts."""
+        errors = self.scores(weights) - toxic
+        of_cues = np.bincount(self._cues, errors[self._texts] * self._counts, len(weights) - 2)
+        return np.concatenate((of_cues, [errors @ self._lengths, errors.sum()]))
+
+
+def _fit_weights(examples: pa.Table, cues: int) -> np.ndarray:
+    """Penalised logistic regression by AdaGrad, keeping the cues' weights from going negative."""
+    inputs, toxic = _Inputs(examples), examples["toxic"].to_numpy()
+    weights, squares = np.append(np.zeros(cues + 1), _FIRST_BIAS), np.full(cues + 2, 1e-8)
+    for _ in range(_STEPS):
+        gradient = inputs.gradient(weights, toxic)
+        gradient[:-1] += _L2 * weights[:-1]
+        gradient[:cues] += _L1
+        squares += gradient**2
+        weights -= gradient / np.sqrt(squares)
+        weights[:cues] = np.maximum(weights[:cues], 0)
+    return weights
