@@ -20,9 +20,12 @@ _HALF = np.uint64(32)
 
 @dataclass(frozen=True)
 class Banding:
-    """Shingles of `width` characters, and a signature cut into `bands` bands of `rows` values."""
+    """Shingles of `width` characters, and a signature cut into `bands` bands of `rows` values.
 
-    width: int = 5
+    Much shorter shingles are common to unrelated lines, which then crowd the same buckets.
+    """
+
+    width: int = 7
     bands: int = 21
     rows: int = 6
 
