@@ -11,7 +11,6 @@ from keelwatch.queries import (
     billing,
     churn,
     dashboard,
-    demo,
     jobs,
     quality,
     reports,
@@ -21,7 +20,7 @@ from keelwatch.queries import (
     usage,
 )
 
-AREAS = (signals, scores, reports, dashboard, quality, usage, billing, churn, jobs, streams, demo)
+AREAS = (signals, scores, reports, dashboard, quality, usage, billing, churn, jobs, streams)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from keelwatch.config import DEFAULT_AS_OF as AS_OF
 from keelwatch.operators import quality, scoring, signals
-from keelwatch.queries import demo as demo_queries
 from keelwatch.runtime import materialize
 from keelwatch.sources import demo
 from keelwatch.sources.extracts import Extracts
@@ -79,10 +78,10 @@ def test_more_users_than_seats_are_dealt_out_again(spark):
 def test_stand_in_activity_fits_an_untidy_account_master(spark, awkward_data):
     real = Extracts(spark, awkward_data).raw_tables()
     made = real._replace(
-        users=demo_queries.generate_users(spark, awkward_data),
-        events=demo_queries.generate_events(spark, awkward_data),
-        subscriptions=demo_queries.generate_subscriptions(spark, awkward_data),
-        tickets=demo_queries.generate_tickets(spark, awkward_data),
+        users=demo.generate_users(real.accounts, real.users.count(), AS_OF),
+        events=demo.generate_events(real.accounts, real.users, AS_OF, 7),
+        subscriptions=demo.generate_subscriptions(real.accounts),
+        tickets=demo.generate_tickets(real.accounts, real.tickets.count(), AS_OF),
     )
     assert quality.missing_accounts(made).isEmpty()
     assert (made.users.count(), made.tickets.count()) == (real.users.count(), real.tickets.count())
