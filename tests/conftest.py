@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import uuid
-from pathlib import Path
 
 import pytest
 
 from keelwatch.runtime import session_builder
 from keelwatch.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import write_extracts
+from tests.support import data_folder, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -35,13 +34,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """Extracts of a business with some five hundred accounts."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_data() -> str:
     """Extracts of a business with some five thousand accounts."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -12,6 +13,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.queries.plain_sql import plain_sql
@@ -32,6 +34,13 @@ _ARROW_TYPES = {
 }
 
 
+def data_folder(name: str) -> str:
+    """One of the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def arrow_table(spec: TableSpec, rows: Iterable[Mapping]) -> pa.Table:
     """`rows` in the table's declared layout; columns that a row leaves out are null."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in spec.columns.items()])
@@ -116,6 +125,25 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans(spark: SparkSession):
+    """A list that gets the plan of every frame that is written or checkpointed inside the block."""
+    frame_class, plans = type(spark.range(0)), []
+    write, checkpoint = frame_class.write.fget, frame_class.checkpoint
+
+    def noting(action):
+        def noted(rows: DataFrame):
+            plans.append(physical_plan(rows))
+            return action(rows)
+
+        return noted
+
+    with mock.patch.multiple(
+        frame_class, write=property(noting(write)), checkpoint=noting(checkpoint)
+    ):
+        yield plans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]):
     """Change `spark.sql.*` settings for the length of a block."""
