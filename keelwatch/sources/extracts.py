@@ -8,13 +8,27 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from keelwatch.errors import MissingTableError, SchemaDriftError
+from keelwatch.functions.sql import any_of
 from keelwatch.operators.signals import RawTables
 from keelwatch.runtime import run_together
 from keelwatch.sources.files import Location
 from keelwatch.sources.schemas import RAW_TABLES, TableSpec
 
+# For each column type, two different values in SQL notation, as far from real data as it allows.
+_STAND_INS = {
+    "string": ("'\U0010fffc'", "'\U0010fffd'"),
+    "bigint": ("9223372036854775805", "9223372036854775806"),
+    "int": ("2147483645", "2147483646"),
+    "double": ("1.6E308", "1.7E308"),
+    "boolean": ("false", "true"),
+    "date": ("DATE '9999-12-29'", "DATE '9999-12-30'"),
+    "timestamp_ntz": ("TIMESTAMP_NTZ '9999-12-29'", "TIMESTAMP_NTZ '9999-12-30'"),
+    "array<string>": ("array('\U0010fffc')", "array('\U0010fffd')"),
+}
+
 
 @dataclass(frozen=True)
 class Extracts:
@@ -49,7 +63,7 @@ class Extracts:
         return self.spark.readStream.schema(spec.ddl).options(**options).parquet(pattern)
 
     def verified(self, spec: TableSpec) -> DataFrame:
-        """The extract, after checking that it has every declared column with its declared type."""
+        """The extract, after checking that each file has every column with its declared type."""
         path = self._existing_path(spec)
         try:
             found = dict(self.spark.read.option("mergeSchema", True).parquet(path).dtypes)
@@ -62,7 +76,34 @@ class Extracts:
         ]
         if drift:
             raise SchemaDriftError(f"{spec.name}: {'; '.join(drift)}")
-        return self.read(spec)
+        rows = self.read(spec)
+        if len(rows.inputFiles()) > 1 and (gap := self._absent_columns(spec).first()):
+            raise SchemaDriftError(f"{spec.name}: {gap.name} is missing in {gap.file}")
+        return rows
+
+    def _absent_columns(self, spec: TableSpec) -> DataFrame:
+        """(file, name) for each declared column that a file with rows lacks.
+
+        The reader fills in a column's default where a file lacks it, but not where it is null. So
+        a column is absent if the file's first row follows two different defaults. The tasks skip
+        sound files by their footers' statistics, unless the table has a boolean or an array.
+        """
+
+        def showing_default(choice: int) -> DataFrame:
+            schema, tests = StructType.fromDDL(spec.ddl), {}
+            for column in schema:
+                default = _STAND_INS[spec.columns[column.name]][choice]
+                column.metadata = {"EXISTS_DEFAULT": default}
+                tests[column.name] = f"{column.name} = {default}"
+            names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in tests.items())
+            return (
+                self.spark.read.schema(schema)
+                .parquet(self.path(spec))
+                .where(f"{any_of(tests.values())} AND _metadata.row_index = 0")
+                .selectExpr("_metadata.file_path AS file", f"explode(array({names})) AS name")
+            )
+
+        return showing_default(0).join(showing_default(1), ["file", "name"])
 
     def _existing_path(self, spec: TableSpec) -> str:
         if not Location(self.spark, self.path(spec)).exists():

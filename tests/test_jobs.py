@@ -118,8 +118,9 @@ def test_the_nightly_refresh_survives_stops_in_every_layer(
         (lambda good: [good.drop_columns("severity")], SchemaDriftError),
         (lambda good: [good.set_column(3, "severity", [[1]])], SchemaDriftError),
         (lambda good: [good, good.set_column(3, "severity", [[1]])], SchemaDriftError),
+        (lambda good: [good, good.drop_columns("severity")], SchemaDriftError),
     ],
-    ids=["absent", "column missing", "column retyped", "retyped in one file"],
+    ids=["absent", "column missing", "column retyped", "retyped in one file", "missing in one file"],
 )
 def test_nothing_lands_if_one_extract_is_unfit(spark, warehouse, tmp_path, damage, error):
     for spec in schemas.RAW_TABLES[:-1]:
@@ -131,6 +132,31 @@ def test_nothing_lands_if_one_extract_is_unfit(spark, warehouse, tmp_path, damag
     with pytest.raises(error, match="bronze_support_tickets"):
         layers.nightly_refresh(str(tmp_path), warehouse, AS_OF)
     assert not data_files(warehouse.location)
+    with pytest.raises(error, match="bronze_support_tickets"):
+        jobs.land_bronze(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("spec", "column"),
+    [
+        (schemas.USERS, "is_admin"),
+        (schemas.TICKETS, "csat_score"),
+        (schemas.SUBSCRIPTIONS, "mrr"),
+        (schemas.SCORE_WEIGHTS, "usage_pct"),
+        (schemas.RENEWAL_OUTCOMES, "decided_on"),
+        (schemas.EVENT_FEED, "received_at"),
+        (schemas.DASHBOARD_VIEWS, "plans"),
+    ],
+    ids=lambda value: getattr(value, "name", value),
+)
+def test_a_null_column_of_any_type_is_told_from_an_absent_one(spark, tmp_path, spec, column):
+    extracts = Extracts(spark, str(tmp_path))
+    for rows in ([{}], [{"is_admin": False}, {"is_admin": True}]):
+        add_file(tmp_path, spec, rows)
+    assert extracts.verified(spec).count() == 3
+    pq.write_table(arrow_table(spec, [{}]).drop_columns(column), f"{extracts.path(spec)}/9.parquet")
+    with pytest.raises(SchemaDriftError, match=f"{spec.name}: {column} is missing in .*/9.parquet"):
+        extracts.verified(spec)
 
 
 def test_a_layer_names_the_table_that_it_lacks(extracts, warehouse):
