@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -48,7 +49,7 @@ def health_history(
     dates, so pass about a quarter's worth at a time.
     """
     per_account = [
-        _activity_by_date(raw.users, raw.events, dates),
+        _activity_by_date(raw.users, raw.events, dates, config),
         _adoption_by_date(raw.events, dates),
         _support_by_date(raw.tickets, dates),
     ]
@@ -95,10 +96,27 @@ def _in_any_window(rows: DataFrame, column: str, dates: Sequence[date]) -> DataF
     return dated(with_account(rows), column, days_before(min(dates), SIGNAL_DAYS), max(dates))
 
 
-def _activity_by_date(users: DataFrame, events: DataFrame, dates: Sequence[date]) -> DataFrame:
+def _oldest_useful_sighting(first_date: date, config: ScoringConfig) -> date | None:
+    """The day before which no sighting of a user can change a score, if there is such a day.
+
+    An older sighting earns the full stale penalty. Leaving it out is exact provided that an
+    account without any sighting gets the full penalty too.
+    """
+    if config.stale_day_penalty <= 0:
+        return None
+    fully_stale = config.login_grace_days + config.max_stale_penalty / config.stale_day_penalty
+    if config.default_login_recency_days < fully_stale:
+        return None
+    return days_before(first_date, max(SIGNAL_DAYS, math.ceil(fully_stale)))
+
+
+def _activity_by_date(
+    users: DataFrame, events: DataFrame, dates: Sequence[date], config: ScoringConfig
+) -> DataFrame:
     # The user table holds only the latest sign-in, so events stand in for the earlier ones.
+    since = _oldest_useful_sighting(min(dates), config)
     sightings = _aggregate_per_date(
-        dated(events.where("user_id IS NOT NULL"), "event_time", until=max(dates)),
+        dated(events.where("user_id IS NOT NULL"), "event_time", since, max(dates)),
         ["user_id"],
         dates,
         last_seen="max(day) FILTER (WHERE day <= {as_of})",

@@ -28,7 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*renamed.values())
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = _MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(table: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Measure `table`, and mark it for broadcast if it is small; otherwise it will be shuffled.
 
     Left to itself, Spark starts to shuffle the other side of a join before it has learned the
@@ -36,7 +36,7 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = _MAX_BROADCAST_BYTES)
     """
     entry_bytes = f"octet_length(to_json(struct(*))) + {_BYTES_PER_HASH_ENTRY}"
     (size,) = table.selectExpr(f"zeroifnull(sum({entry_bytes}))").first()
-    return F.broadcast(table) if size <= max_bytes else table
+    return F.broadcast(table) if size <= (max_bytes or _MAX_BROADCAST_BYTES) else table
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.operators.joins import lookup
 from keelwatch.operators.ranking import with_total_before
 from keelwatch.operators.signals import with_account
 
@@ -43,4 +42,5 @@ def account_rosters(accounts: DataFrame, users: DataFrame) -> DataFrame:
             F.count("*").alias("user_count"),
         )
     )
-    return lookup(accounts.select("account_id", "plan_tier"), rosters, ["account_id"], "inner")
+    # A merge join brings the account rows to where the rosters were built, and moves no roster.
+    return accounts.select("account_id", "plan_tier").join(rosters.hint("merge"), "account_id")

@@ -13,8 +13,8 @@ from keelwatch.config import DEFAULT_SCORING, DIMENSIONS, ScoringConfig
 from keelwatch.functions.numbers import ratio_or_zero, round_half_away
 from keelwatch.functions.rules import BAD_PAYMENT
 from keelwatch.functions.sql import any_of, first_match, mapped
-from keelwatch.operators.joins import lookup, side_by_side
-from keelwatch.operators.signals import ACCOUNT_PROFILE, Signals
+from keelwatch.operators.joins import lookup, side_by_side, stack
+from keelwatch.operators.signals import ACCOUNT_PROFILE, Signals, account_ids
 
 SIGNAL_COLUMNS = (
     "total_users",
@@ -52,11 +52,12 @@ def attach_signals(
 ) -> DataFrame:
     """Give each account row, once per subscription, the columns of the `per_account` tables.
 
-    The signals are combined first. Account rows, in which an id may repeat any number of times,
-    then pass through only two joins, and Spark can split a hot id in both.
+    Spark splits a hot key on either side of an inner join, but only on the left of a left join.
+    So subscriptions come in by an inner join, and the accounts without any are added to it.
     """
     billing = subscriptions.select("account_id", *BILLING_COLUMNS)
-    billed = accounts.join(billing, "account_id", "left")
+    unbilled = lookup(accounts, account_ids(billing), ["account_id"], "left_anti")
+    billed = stack([accounts.join(billing, "account_id"), unbilled])
     return lookup(billed, side_by_side(per_account, ["account_id"]), ["account_id"])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 from unittest import mock
 
 import pytest
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 
 from keelwatch import runtime
 from keelwatch.config import DEFAULT_AS_OF as AS_OF
-from keelwatch.operators import joins, quality, ranking, scoring, signals
+from keelwatch.config import ScoringConfig
+from keelwatch.operators import history, joins, quality, ranking, rosters, scoring, signals
 from keelwatch.operators.timeframes import trailing_window
 from keelwatch.queries import billing, reports, scores
+from keelwatch.sources import schemas
 from keelwatch.sources.extracts import Extracts
-from tests.support import assert_same_rows, like_a_cluster, physical_plan, settings
+from tests.support import assert_same_rows, frame, like_a_cluster, physical_plan, settings
 
 # Adaptive execution's limits for a skewed partition, scaled down to the size of a test.
 SMALL_SKEW = {
@@ -44,7 +47,8 @@ def test_scoring_reads_only_recent_events_and_four_of_their_columns(spark, sampl
         plan = physical_plan(scores.account_health(spark, sample_data))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     (events,) = [scan for scan in scans if "bronze_product_events" in scan]
-    assert len(scans) == 5
+    # Accounts and subscriptions are read a second time, for the accounts that have no subscription.
+    assert len(scans) == 7
     assert "GreaterThanOrEqual(event_time,2025-05-02)" in events
     columns = re.findall(r"(\w+):", events.partition("ReadSchema:")[2])
     assert columns == ["event_time", "account_id", "feature_name", "session_minutes"]
@@ -61,12 +65,63 @@ def test_top_rows_per_key_are_limited_before_the_shuffle(spark, sample_data, que
     assert re.search("WindowGroupLimit .*Partial", physical_plan(query(spark, sample_data)))
 
 
-def test_a_hot_id_in_the_account_master_is_split_in_both_joins(spark, sample_data):
+def test_a_hot_id_in_the_account_master_is_split_in_every_join(spark, sample_data):
     raw = Extracts(spark, sample_data).raw_tables()
     raw = raw._replace(accounts=with_hot_account(spark, raw.accounts, "account_name"))
     with settings(spark, SMALL_SKEW):
         plan = executed_plan(scoring.account_features(signals.derive_signals(raw, AS_OF)))
-    assert plan.count("Join(skew=true)") == plan.count("Join") == 2
+    assert plan.count("Join(skew=true)") == plan.count("Join") == 3
+
+
+def test_a_hot_accounts_subscriptions_are_joined_in_several_tasks(spark, sample_data):
+    raw = Extracts(spark, sample_data).raw_tables()
+    accounts = spark.range(0, 60, 5).selectExpr("string(id) AS account_id")
+    subscriptions = with_hot_account(spark, raw.subscriptions, "payment_status")
+    with settings(spark, SMALL_SKEW):
+        billed = scoring.attach_signals(accounts, subscriptions, [accounts.selectExpr("*", "1 AS n")])
+        assert re.search(r"Join\(skew=true\) .*Inner", executed_plan(billed))
+    left_join = accounts.join(subscriptions, "account_id", "left")
+    assert_same_rows(billed.drop("n"), left_join.select("account_id", *scoring.BILLING_COLUMNS))
+
+
+def test_finished_rosters_are_neither_shuffled_nor_broadcast(spark, sample_data):
+    raw = Extracts(spark, sample_data).raw_tables()
+    plan = executed_plan(rosters.account_rosters(raw.accounts, raw.users))
+    assert "Broadcast" not in plan and plan.count("Exchange") == 2
+
+
+def test_score_history_reads_no_events_that_are_too_old_to_matter(spark, sample_data):
+    with settings(spark, {"maxMetadataStringLength": 10_000}):
+        plan = physical_plan(scores.score_change_drivers(spark, sample_data))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "product_events" in line]
+    assert len(scans) == 2
+    assert all("GreaterThanOrEqual(event_time,2025-04-25)" in scan for scan in scans)
+
+
+@pytest.mark.parametrize(
+    "config",
+    [
+        ScoringConfig(),
+        ScoringConfig(stale_day_penalty=0.2),
+        ScoringConfig(stale_day_penalty=0.05),
+        ScoringConfig(default_login_recency_days=10),
+    ],
+)
+def test_long_idle_users_score_the_same_without_the_old_events(spark, empty_data, config):
+    idle = {f"idle-{days}": AS_OF - timedelta(days=days) for days in (29, 31, 45, 56, 58, 120, 400)}
+    ids = [{"account_id": name, "user_id": name} for name in idle]
+    last_seen = [one | {"event_time": f"{idle[one['user_id']]}T12:00:00"} for one in ids]
+    anonymous = {"user_id": None, "event_time": f"{AS_OF}T00:00:00"}
+    recent = [one | anonymous | {"feature_name": name} for one in ids for name in "abcd"]
+    raw = Extracts(spark, empty_data).raw_tables()
+    raw = raw._replace(
+        accounts=frame(spark, schemas.ACCOUNTS, *ids),
+        users=frame(spark, schemas.USERS, *ids),
+        events=frame(spark, schemas.EVENTS, *last_seen, *recent),
+    )
+    bounded = history.health_history(raw, [AS_OF], config)
+    with mock.patch.object(history, "_oldest_useful_sighting", return_value=None):
+        assert_same_rows(bounded, history.health_history(raw, [AS_OF], config))
 
 
 @pytest.mark.parametrize(("limit", "join"), [(10**8, "BroadcastHashJoin"), (100, "skew=true")])
