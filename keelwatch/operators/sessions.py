@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.config import SIGNAL_DAYS
-from keelwatch.functions.dates import day_runs, days_before, period_number, time_of
-from keelwatch.functions.sql import any_of, named
+from keelwatch.functions.dates import days_before, period_number, time_of
+from keelwatch.functions.sql import literal, named
 from keelwatch.operators.signals import each_event_once
 
 SESSION_GAP_SECONDS = 1800
@@ -55,14 +54,12 @@ def join_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def near_days(sessions: DataFrame, days: Iterable[date]) -> DataFrame:
-    """The sessions that an event on one of `days` could extend."""
-    overlaps = (
-        f"""(session_end >= TIMESTAMP_NTZ '{first}' - {_GAP}
-             AND session_start < TIMESTAMP_NTZ '{last}' + INTERVAL 1 DAY + {_GAP})"""
-        for first, last in day_runs(days)
-    )
-    return sessions.where(any_of(overlaps))
+def other_days_in_reach(sessions: DataFrame) -> DataFrame:
+    """Visitor, `session_date`, and each other `reached_date` on which an event could extend it."""
+    days = f"sequence(date(session_start - {_GAP}), date(session_end + {_GAP}))"
+    in_calendar = f"reached_date BETWEEN {literal(date.min)} AND {literal(date.max)}"
+    reached = sessions.selectExpr(*VISITOR, "session_date", f"explode({days}) AS reached_date")
+    return reached.where(f"reached_date != session_date AND {in_calendar}")
 
 
 def user_sessions(events: DataFrame) -> DataFrame:

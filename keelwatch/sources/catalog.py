@@ -38,6 +38,16 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def add_view(spark: SparkSession, name: str, statement: str) -> None:
+    """Register a query as a view, in place of any earlier one."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+
+
+def drop_view(spark: SparkSession, name: str) -> None:
+    """Remove a view, if there is one."""
+    spark.sql(f"DROP VIEW IF EXISTS {name}")
+
+
 def listed_partitions(spark: SparkSession, name: str) -> set[str]:
     """The values of the partitions that a table lists."""
     shown = spark.sql(f"SHOW PARTITIONS {name}").collect()

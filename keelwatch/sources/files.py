@@ -63,15 +63,31 @@ class Location:
 
     @contextmanager
     def temporary_folder(self) -> Iterator[Location]:
-        """Make a new folder inside this one, and remove that new folder when the block ends."""
-        made = self / f"keelwatch-{uuid.uuid4().hex}"
-        file_system, path = made._resolve()
-        file_system.mkdirs(path)
+        """A new folder inside this one, which is removed again when the block ends."""
+        made = OwnFolder(self)
         try:
-            yield made
+            yield made.location
         finally:
-            file_system.delete(path, True)
+            made.remove(made.location)
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder:
+    """A folder that this run makes under a new name: the only place where the library deletes."""
+
+    def __init__(self, parent: Location):
+        self.location = (parent / f"keelwatch-{uuid.uuid4().hex}").absolute()
+
+    def holds(self, other: Location) -> bool:
+        """Whether `other` is this folder or lies below it."""
+        return f"{other.absolute().path}/".startswith(f"{self.location.path}/")
+
+    def remove(self, part: Location) -> None:
+        """Delete this folder, or a part of it."""
+        if not self.holds(part):
+            raise ValueError(f"{part.path} was not made by this run")
+        file_system, path = part._resolve()
+        file_system.delete(path, True)

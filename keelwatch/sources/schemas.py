@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 BUCKET = "bucket"
 
@@ -14,7 +14,8 @@ class TableSpec:
 
     Inputs and partitioned tables declare their `columns`; other tables take those of the rows
     written. A table is partitioned by one of its columns (`partition_by`), or by a hash of one
-    (`bucket_by`), so that updates can leave most of it alone.
+    (`bucket_by`), so that updates can leave most of it alone. A `logged` table is stored as the log
+    of its changes; see `keelwatch.sources.changelog`.
     """
 
     name: str
@@ -22,6 +23,15 @@ class TableSpec:
     columns: Mapping[str, str] = field(default_factory=dict, hash=False)
     partition_by: str | None = None
     bucket_by: str | None = None
+    logged: bool = False
+
+    @property
+    def stored(self) -> TableSpec:
+        """The table whose files hold this one's rows: its log, or else itself."""
+        if not self.logged:
+            return self
+        columns = {**self.columns, "copies": "bigint", "batch_id": "bigint"}
+        return replace(self, name=f"{self.name}_log", columns=columns, logged=False)
 
     @property
     def ddl(self) -> str:
@@ -134,6 +144,8 @@ RISK_SEGMENTS = TableSpec("gold_risk_segments", "gold")
 # Tables of the other batch jobs.
 _REJECTED_MESSAGE = f"{EVENT_FEED.ddl}, verdict string"
 FEED_QUARANTINE = TableSpec("bronze_feed_quarantine", "bronze", _columns(_REJECTED_MESSAGE))
+FED_EVENTS = TableSpec("bronze_fed_events", "bronze", _columns(f"{EVENTS.ddl}, received_date date"))
+BILLING_CHANGES = TableSpec("bronze_billing_changes", "bronze", SUBSCRIPTION_CHANGES.columns)
 VALID_TICKETS = TableSpec("silver_valid_tickets", "silver")
 TICKET_QUARANTINE = TableSpec("silver_ticket_quarantine", "silver")
 SUBSCRIPTION_LEDGER = TableSpec(
@@ -153,6 +165,29 @@ HEALTH_HISTORY = TableSpec(
     ),
     partition_by="as_of_date",
 )
+HEALTH_SNAPSHOTS = TableSpec(
+    "gold_health_snapshots",
+    "gold",
+    _columns(
+        """as_of_date date, account_id string, account_name string, segment string, region string,
+        industry string, arr bigint, plan_tier string, csm_name string, days_to_renewal int,
+        tenure_days int, active_users_30d bigint, login_recency_days int,
+        adopted_features_30d bigint, total_sessions_30d bigint, avg_session_minutes_30d double,
+        ticket_count_30d bigint, avg_resolution_hours_30d double, avg_csat_30d double,
+        contract_status string, payment_status string, health_score double,
+        churn_risk_band string, risk_reason string, next_best_action string"""
+    ),
+    partition_by="as_of_date",
+)
+DAILY_PREDICTIONS = TableSpec(
+    "gold_daily_predictions",
+    "gold",
+    _columns(
+        """as_of_date date, account_id string, health_score double, churn_risk_band string,
+        ml_churn_probability double, ml_risk_band string"""
+    ),
+    partition_by="as_of_date",
+)
 RISK_PREDICTIONS = TableSpec("gold_account_risk_predictions", "gold")
 DASHBOARD_FILTERS = TableSpec("gold_dashboard_filters", "gold")
 DASHBOARD_KPIS = TableSpec("gold_dashboard_kpis", "gold")
@@ -192,12 +227,12 @@ USER_DAY_LOG = TableSpec(
     partition_by="event_date",
 )
 LIVE_USAGE_DAILY = TableSpec(
-    "silver_live_usage_daily", "silver", USAGE_DAILY.columns, partition_by="event_date"
+    "silver_live_usage_daily", "silver", USAGE_DAILY.columns, partition_by="event_date", logged=True
 )
 FEATURE_TALLIES = TableSpec(
     "silver_feature_tallies",
     "silver",
-    _columns("account_id string, feature_name string, day date, events bigint"),
+    _columns("account_id string, feature_name string, day date, batch_id bigint, events bigint"),
     bucket_by="account_id",
 )
 LIVE_HEALTH = TableSpec(
@@ -208,12 +243,14 @@ LIVE_HEALTH = TableSpec(
         health_score double, churn_risk_band string, risk_reason string, next_best_action string"""
     ),
     bucket_by="account_id",
+    logged=True,
 )
 LAST_LOGINS = TableSpec(
     "silver_last_logins",
     "silver",
     _columns("user_id string, last_login_date date, active_30d boolean"),
     bucket_by="user_id",
+    logged=True,
 )
 SESSIONS = TableSpec(
     "silver_user_sessions",
@@ -223,13 +260,23 @@ SESSIONS = TableSpec(
         session_end timestamp_ntz, events bigint, session_date date"""
     ),
     partition_by="session_date",
+    logged=True,
 )
 SESSION_EVENT_IDS = TableSpec(
     "silver_session_event_ids",
     "silver",
-    _columns("event_id string, event_date date"),
+    _columns("event_id string, event_date date, batch_id bigint"),
     partition_by="event_date",
 )
+SESSION_REACH = TableSpec(
+    "silver_session_reach",
+    "silver",
+    _columns("account_id string, user_id string, session_date date, reached_date date"),
+    partition_by="reached_date",
+)
+SUBSCRIPTION_STATES = TableSpec(
+    "silver_subscription_states", "silver", SUBSCRIPTION_LEDGER.columns, bucket_by="subscription_id"
+)
 CRITICAL_TICKETS = TableSpec(
     "silver_critical_tickets",
     "silver",
@@ -241,6 +288,7 @@ CRITICAL_TICKET_ALERTS = TableSpec(
     "gold",
     _columns("account_id string, critical_tickets bigint, reached_on date, latest_on date"),
     bucket_by="account_id",
+    logged=True,
 )
 PAYMENT_WATCHLIST = TableSpec(
     "gold_payment_watchlist",
@@ -250,16 +298,20 @@ PAYMENT_WATCHLIST = TableSpec(
         last_changed_at timestamp_ntz"""
     ),
     bucket_by="subscription_id",
+    logged=True,
 )
 
-# The tables to which every micro-batch adds files.
+# The tables to which every micro-batch adds files, besides the logged ones.
 STREAM_LOGS = (
     EVENT_LANDING,
     LANDING_QUARANTINE,
     UNIQUE_EVENTS,
     USER_DAY_LOG,
     SESSION_EVENT_IDS,
+    SESSION_REACH,
+    FEATURE_TALLIES,
     CRITICAL_TICKETS,
+    SUBSCRIPTION_STATES,
 )
 
 ALL_TABLES = tuple(value for value in list(globals().values()) if isinstance(value, TableSpec))

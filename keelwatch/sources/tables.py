@@ -77,6 +77,11 @@ class Table:
         rows = reader.option("basePath", self.folder.path).parquet(*folders)
         return rows.selectExpr(*self.spec.columns)
 
+    def read_matching(self, keys: DataFrame, partitions: Partitions) -> DataFrame:
+        """The rows of `partitions` that have one of `keys`; for few keys, without a shuffle."""
+        stored = self.read(partitions)
+        return matching(stored, keys) if self.partitions(partitions) else stored
+
     def partitions(self, among: Partitions | None = None) -> set[str]:
         """The partitions that the table has, or those of `among` that it has."""
         folders = self._partition_folder("*" if among is None else "{" + ",".join(among) + "}")
@@ -98,10 +103,12 @@ class Table:
         """Get the table ready for updates, starting it with `initial_rows` if it is new."""
         if self.exists():
             return self.reopen()
-        if initial_rows is None:
-            self._complete(self.spec.ddl)
-        else:
+        if initial_rows is not None:
             self.replace(initial_rows)
+        elif (self.folder / _RETIRED).exists():
+            self.replace(empty_frame(self._spark, self.spec.ddl))
+        else:
+            self._complete(self.spec.ddl)
         return self
 
     def reopen(self) -> Table:
@@ -114,6 +121,16 @@ class Table:
         """Take the table out of the catalog. Its files stay."""
         catalog.drop_table(self._spark, self.name)
 
+    def drop(self) -> None:
+        """Make the table missing, in this session and later ones, until it is written anew.
+
+        Like a retired partition, its folder is marked and left for the storage's housekeeping.
+        """
+        self.unregister()
+        if self.folder.exists():
+            (self.folder / _RETIRED).write_text()
+            (self.folder / _SCHEMA).write_text()
+
     def append(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Add `rows`, which lie in `partitions`, leaving the stored files as they are."""
         self._write(rows, "append", "static")
@@ -160,27 +177,21 @@ class Table:
         """Take the days before `day` out of a table that is partitioned by day."""
         self.retire([value for value in self.partitions() if value < day.isoformat()])
 
-    def revise(
-        self,
-        partitions: Partitions,
-        change: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
+    def revise(self, partitions: Partitions, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `partitions` with `change(those rows)`.
 
         The new rows are staged in full before a partition is touched, so `open` can finish the
-        revision after a stop at any point. A change must be safe to apply twice, or else come with
-        its stream's `batch_id`, by which a replay is recognised and skipped.
+        revision after a stop at any point. A change must be safe to apply twice.
         """
-        if not partitions or (batch_id is not None and batch_id == self._staged().get("batch_id")):
+        if not partitions:
             return
         revised = change(self.read(partitions)).selectExpr(*self.spec.columns)
-        if batch_id is None and not self.partitions(partitions):
+        if not self.partitions(partitions):
             # With no stored rows to lose, there is no need to stage.
             self.replace_partitions(partitions, revised)
             return
         revised.write.parquet((self.folder / _STAGED_ROWS).path, mode="overwrite")
-        note = {"id": uuid.uuid4().hex, "batch_id": batch_id, "partitions": sorted(partitions)}
+        note = {"id": uuid.uuid4().hex, "partitions": sorted(partitions)}
         (self.folder / _STAGED_NOTE).write_text(json.dumps(note))
         self._publish_revision()
 
@@ -191,14 +202,14 @@ class Table:
             partitions, lambda stored: lookup(stored, replaced, keys, "left_anti").unionByName(rows)
         )
 
-    def compact(self) -> None:
-        """Rewrite the partitions that many appends have left in small files."""
+    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda stored: stored) -> None:
+        """Rewrite, through `fold`, the partitions that many appends have left in small files."""
 
         def is_fragmented(value: str) -> bool:
             files, size = self._partition_folder(value).usage()
             return files > _FEW_FILES and size / files < _SMALL_FILE_BYTES
 
-        self.revise(set(filter(is_fragmented, self.partitions())), lambda stored: stored)
+        self.revise(set(filter(is_fragmented, self.partitions())), fold)
 
     def _staged(self) -> dict:
         try:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.operators.profile import row_counts
-from keelwatch.runtime import empty_frame, new_scratch_folder, run_together
-from keelwatch.sources.catalog import add_namespace
-from keelwatch.sources.files import Location
+from keelwatch.runtime import empty_frame, run_together, shared_folder
+from keelwatch.sources.catalog import add_namespace, drop_view
+from keelwatch.sources.changelog import ChangeLog
+from keelwatch.sources.files import Location, OwnFolder
 from keelwatch.sources.schemas import ALL_TABLES, TableSpec
 from keelwatch.sources.tables import Table
 
@@ -29,7 +30,8 @@ class Warehouse:
 
     `bronze`, `silver` and `gold` name the layers' namespaces. `buckets` is the number of parts
     that a new keyed table is cut into, by default one for each core of the cluster. An update
-    rewrites only the parts that it touches, so more parts make small updates cheaper.
+    opens only the parts that it touches, so more parts make small updates cheaper. `made` is the
+    folder of a scratch warehouse, which this run has made itself.
     """
 
     spark: SparkSession
@@ -38,6 +40,7 @@ class Warehouse:
     silver: str = "silver"
     gold: str = "gold"
     buckets: int | None = None
+    made: OwnFolder | None = None
 
     @classmethod
     def prefixed(
@@ -49,7 +52,9 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the cluster's shared scratch folder."""
-        return cls.prefixed(spark, new_scratch_folder(spark), f"run_{uuid.uuid4().hex[:12]}_")
+        made = OwnFolder(Location(spark, shared_folder(spark)))
+        prefix = f"run_{uuid.uuid4().hex[:12]}_"
+        return replace(cls.prefixed(spark, made.location.path, prefix), made=made)
 
     def path(self, *names: str) -> str:
         """A path below the warehouse's location."""
@@ -60,14 +65,33 @@ class Warehouse:
         for layer in LAYERS:
             self._create_layer(layer)
 
-    def table(self, spec: TableSpec, buckets: int | None = None) -> Table:
+    def table(self, spec: TableSpec) -> Table:
         """The table that `spec` describes, whether or not it has been written yet."""
         self._create_layer(spec.layer)
-        return self._table(spec, buckets)
+        return self._table(spec)
+
+    def change_log(self, spec: TableSpec) -> ChangeLog:
+        """The same for a logged table."""
+        return ChangeLog(spec, getattr(self, spec.layer), self.table(spec))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's rows; raises `MissingTableError` if it has not been written."""
-        return self._table(spec).read()
+        return (self.change_log(spec) if spec.logged else self._table(spec)).read()
+
+    def drop(self, layer: str, name: str) -> None:
+        """Take a table out of the catalog and the audit; one that is not there is no error.
+
+        Its files are deleted only from a scratch warehouse that this run has made. Elsewhere they
+        are marked `_RETIRED` for the storage's housekeeping.
+        """
+        for spec in ALL_TABLES:
+            if (spec.layer, spec.name) == (layer, name):
+                table = self.table(spec)
+                if spec.logged:
+                    drop_view(self.spark, self.change_log(spec).view)
+                table.drop()
+                if self.made and self.made.holds(table.folder):
+                    self.made.remove(table.folder)
 
     def replace(self, contents: Mapping[TableSpec, DataFrame]) -> None:
         """Replace several independent tables in full, side by side."""
@@ -85,11 +109,11 @@ class Warehouse:
             return row_counts(contents)
         return empty_frame(self.spark, "table_name string, row_count bigint")
 
-    def _table(self, spec: TableSpec, buckets: int | None = None) -> Table:
+    def _table(self, spec: TableSpec) -> Table:
         namespace = getattr(self, spec.layer)
-        folder = Location(self.spark, self.path(namespace, spec.name))
-        new_buckets = buckets or self.buckets or self.spark.sparkContext.defaultParallelism
-        return Table(spec, namespace, folder, new_buckets)
+        folder = Location(self.spark, self.path(namespace, spec.stored.name))
+        new_buckets = self.buckets or self.spark.sparkContext.defaultParallelism
+        return Table(spec.stored, namespace, folder, new_buckets)
 
     def _create_layer(self, layer: str) -> None:
         namespace = getattr(self, layer)

@@ -2,7 +2,7 @@
 
 Events come days or weeks late and some carry wrong clocks, so any watermark would lose data, and
 a state store without one would only grow. The jobs therefore keep their state in partitioned
-tables: each micro-batch is aggregated first, and then reads and rewrites only the days or
-buckets that it touches. Spark replays a batch that was cut short, and every step is written so
-that a replay changes nothing twice.
+tables. A micro-batch is read once and aggregated, looks up its own keys in the days or buckets
+that it touches, and appends only what has changed; no stored file is rewritten. Spark replays a
+batch that was cut short, and every step is written so that a replay changes nothing twice.
 """

@@ -13,12 +13,13 @@ from keelwatch.config import SIGNAL_DAYS, TREND_DAYS
 from keelwatch.functions.dates import day_of, days_before
 from keelwatch.functions.sql import named
 from keelwatch.operators import sessions
-from keelwatch.operators.joins import lookup
+from keelwatch.operators.joins import lookup, matching
 from keelwatch.operators.signals import ACCOUNT_DAY, each_event_once
 from keelwatch.operators.timeframes import dated, trailing_window
-from keelwatch.runtime import cached, run_together
+from keelwatch.runtime import cached, materialize, run_together
 from keelwatch.sources import schemas
-from keelwatch.sources.tables import Table
+from keelwatch.sources.changelog import ChangeLog
+from keelwatch.sources.tables import Partitions, Table
 from keelwatch.sources.warehouse import Warehouse
 from keelwatch.streaming.runner import start
 
@@ -34,19 +35,20 @@ def track_usage_daily(
     then counted afresh from that log, so a user seen in several batches counts once.
     """
     user_days = warehouse.table(schemas.USER_DAY_LOG).open()
-    usage = warehouse.table(schemas.LIVE_USAGE_DAILY).open()
-    for table in (usage, user_days):
+    usage = warehouse.change_log(schemas.LIVE_USAGE_DAILY).open()
+    for table in (usage.log, user_days):
         table.retire_before(days_before(as_of, TREND_DAYS))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         per_user = named(batch_id=f"{batch_id}L", events="count(*)", minutes="sum(session_minutes)")
         with cached(batch.groupBy(*_USER_DAY).agg(*per_user)) as arrived:
-            days = usage.partitions_of(arrived)
-            logged = user_days.read(days)
+            days, touched = user_days.partitions_of(arrived), arrived.select(*ACCOUNT_DAY).distinct()
+            logged = user_days.read_matching(touched, days)
             earlier = logged.where(f"batch_id < {batch_id}")
             replayed = logged.where(f"batch_id = {batch_id}")
+            recounted = _recount(earlier.unionByName(arrived))
             writes = [
-                partial(usage.upsert, days, _recount(earlier, arrived), ACCOUNT_DAY),
+                partial(usage.update, batch_id, touched, days, recounted),
                 partial(user_days.append, lookup(arrived, replayed, _USER_DAY, "left_anti"), days),
             ]
             run_together(warehouse.spark, writes)
@@ -56,15 +58,14 @@ def track_usage_daily(
     return start("track_usage_daily", needed, apply_batch, warehouse, every)
 
 
-def _recount(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Daily usage of the account days in `arrived`, from its log entries and the earlier ones."""
+def _recount(entries: DataFrame) -> DataFrame:
+    """Daily usage from all log entries of some account days."""
     measures = named(
         daily_events="sum(events)",
         daily_active_users="count(DISTINCT user_id)",
         daily_session_minutes="sum(minutes)",
     )
-    touched = lookup(earlier, arrived.select(*ACCOUNT_DAY).distinct(), ACCOUNT_DAY, "left_semi")
-    return touched.unionByName(arrived).groupBy(*ACCOUNT_DAY).agg(*measures)
+    return entries.groupBy(*ACCOUNT_DAY).agg(*measures)
 
 
 def track_last_logins(
@@ -79,22 +80,22 @@ def track_last_logins(
     Each start takes in the user list afresh, and keeps the later days that events have shown.
     """
 
-    def advanced(known: DataFrame, sightings: DataFrame) -> DataFrame:
-        latest = sightings.groupBy("user_id").agg(F.max("day").alias("day"))
+    def advanced(known: DataFrame, latest: DataFrame) -> DataFrame:
         last_login = F.greatest("last_login_date", "day")
         active = (last_login >= days_before(as_of, SIGNAL_DAYS)).eqNullSafe(True)
         joined = known.join(latest, "user_id", "left")
         return joined.withColumns({"last_login_date": last_login, "active_30d": active})
 
-    def relisted(stored: DataFrame) -> DataFrame:
-        return advanced(listed, stored.selectExpr("user_id", "last_login_date AS day"))
-
     listed = users.groupBy("user_id").agg(*named(last_login_date=f"max({day_of('last_login_at')})"))
-    table = warehouse.table(schemas.LAST_LOGINS).open()
-    table.revise([str(bucket) for bucket in range(table.buckets)], relisted)
+    table = warehouse.change_log(schemas.LAST_LOGINS).open()
+    # Withdrawn entries count too, as a stop may have come before their successors were written.
+    shown = table.log.read().groupBy("user_id").agg(*named(day="max(last_login_date)"))
+    table.match(advanced(listed, shown))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table.revise(table.partitions_of(batch), lambda stored: advanced(stored, batch))
+        with cached(batch.groupBy("user_id").agg(*named(day="max(day)"))) as latest:
+            touched, buckets = latest.select("user_id"), table.log.partitions_of(latest)
+            table.update(batch_id, touched, buckets, advanced(table.rows(touched, buckets), latest))
 
     logins = dated(events.where("event_type = 'login' AND user_id IS NOT NULL"), "event_time")
     needed = logins.select("user_id", "day")
@@ -106,40 +107,44 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep the session table current; a late event extends a stored session or joins two.
 
-    The ids of counted events are recorded only after the sessions have been revised. A replay
-    thus finds either the revision done, and skips it, or its events still uncounted.
+    A batch is folded into the sessions and event ids as they were before it, so a replay comes to
+    the same result whatever its first try had stored.
     """
-    table = warehouse.table(schemas.SESSIONS).open()
+    table = warehouse.change_log(schemas.SESSIONS).open()
     counted = warehouse.table(schemas.SESSION_EVENT_IDS).open()
+    reach = warehouse.table(schemas.SESSION_REACH).open()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        days = counted.partitions_of(batch)
-        unseen = counted.missing(each_event_once(batch), ["event_id"], days)
-        with cached(unseen) as fresh, cached(sessions.activity_spans(fresh)) as spans:
-            _fold_into_sessions(table, spans, batch_id)
-            counted.append(fresh, days)
+        with cached(each_event_once(batch).selectExpr("*", f"{batch_id}L AS batch_id")) as arrived:
+            days = counted.partitions_of(arrived)
+            known = counted.read_matching(arrived.select("event_id"), days)
+            fresh = arrived.join(known.where(f"batch_id < {batch_id}"), "event_id", "left_anti")
+            with cached(sessions.activity_spans(fresh)) as spans:
+                _fold_into_sessions(table, reach, spans, days, batch_id)
+            counted.append(arrived.join(known, "event_id", "left_anti"), days)
 
     timed = sessions.visitor_events(events).withColumn("event_date", F.col("seen_at").cast("date"))
     return start("track_sessions", timed, apply_batch, warehouse, every)
 
 
-def _fold_into_sessions(table: Table, spans: DataFrame, batch_id: int) -> None:
-    """Rejoin the stored sessions of the visitors in `spans`, on the days that can change."""
-
-    def with_session_date(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("session_date", F.col("session_start").cast("date"))
+def _fold_into_sessions(
+    table: ChangeLog, reach: Table, spans: DataFrame, days: Partitions, batch_id: int
+) -> None:
+    """Rejoin the stored sessions of the visitors in `spans`, which lie on `days`.
 
-    days = table.partitions_of(with_session_date(spans))
+    A session is stored under the day on which it began. The few that cross midnight, or come near
+    it, are also noted in `reach` under the other days, so that no further day has to be searched.
+    """
     visitors = spans.select(*sessions.VISITOR).distinct()
-
-    def rejoin(stored: DataFrame) -> DataFrame:
-        untouched = stored.join(visitors, visitors.columns, "left_anti")
-        touched = stored.join(visitors, visitors.columns, "left_semi").drop("session_date")
-        rejoined = sessions.join_spans(touched.unionByName(spans))
-        return untouched.unionByName(with_session_date(rejoined))
-
-    # A session is stored under the day on which it began, but may reach into other days.
-    others = table.read(table.partitions() - days)
-    in_reach = sessions.near_days(others, map(date.fromisoformat, days))
-    further_days = table.partitions_of(in_reach.join(visitors, visitors.columns, "left_semi"))
-    table.revise(days | further_days, rejoin, batch_id)
+    if reach.partitions(days):
+        days = {*days, *table.log.partitions_of(reach.read_matching(visitors, days))}
+    stored = table.rows(visitors, days, before_batch=batch_id).drop("session_date")
+    joined = sessions.join_spans(stored.unionByName(spans))
+    rejoined = materialize(joined.selectExpr("*", "date(session_start) AS session_date"))
+    reaching = sessions.other_days_in_reach(rejoined)
+    reached_days = reach.partitions_of(reaching)
+    writes = [
+        partial(table.update, batch_id, visitors, days, rejoined),
+        partial(reach.append_missing, reaching, reaching.columns, reached_days),
+    ]
+    run_together(spans.sparkSession, writes)

@@ -61,7 +61,8 @@ def deduplicate_events(
     table = warehouse.table(schemas.UNIQUE_EVENTS).open()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table.append_missing(each_event_once(batch), ["event_id"], table.partitions_of(batch))
+        with cached(each_event_once(batch)) as arrived:
+            table.append_missing(arrived, ["event_id"], table.partitions_of(arrived))
 
     by_day = events.withColumn("event_date", F.expr(day_of("event_time")))
     return start("deduplicate_events", by_day, apply_batch, warehouse, every)

@@ -14,10 +14,9 @@ from keelwatch.functions.dates import days_before
 from keelwatch.functions.rules import CRITICAL_TICKET
 from keelwatch.functions.sql import named
 from keelwatch.operators import billing, scoring
-from keelwatch.operators.joins import lookup
-from keelwatch.operators.signals import Signals, with_account
+from keelwatch.operators.joins import lookup, matching
+from keelwatch.operators.signals import Signals, account_ids, with_account
 from keelwatch.operators.timeframes import trailing_window
-from keelwatch.plans.subscriptions import apply_changes, open_ledger
 from keelwatch.runtime import cached, materialize, run_together
 from keelwatch.sources import schemas
 from keelwatch.sources.warehouse import Warehouse
@@ -45,34 +44,34 @@ def rescore_accounts(
     others = [signals.activity, signals.support]
     accounts = materialize(scoring.attach_signals(signals.accounts, signals.subscriptions, others))
 
-    def tally(counts: DataFrame) -> DataFrame:
-        by_day = _in_window(counts, as_of).groupBy("account_id", "feature_name", "day")
-        return by_day.agg(*named(events="sum(events)"))
-
-    def scores(tallied: DataFrame, how: str) -> DataFrame:
+    def scores(account_rows: DataFrame, tallied: DataFrame) -> DataFrame:
         measures = named(
             adopted_features_30d="count(DISTINCT feature_name)", total_sessions_30d="sum(events)"
         )
-        adoption = _in_window(tallied, as_of).groupBy("account_id").agg(*measures)
-        features = lookup(accounts, adoption, ["account_id"], how)
-        scored = scoring.score_accounts(scoring.with_signal_defaults(features, config), config)
-        return scored.select(*schemas.LIVE_HEALTH.columns)
+        # A replayed batch appends some of its tallies a second time.
+        adoption = _in_window(tallied, as_of).distinct().groupBy("account_id").agg(*measures)
+        features = lookup(account_rows, adoption, ["account_id"])
+        return scoring.score_accounts(scoring.with_signal_defaults(features, config), config)
 
     tallies = warehouse.table(schemas.FEATURE_TALLIES).open()
-    health = warehouse.table(schemas.LIVE_HEALTH)
-    health.replace(scores(tallies.read(), "left"))
+    health = warehouse.change_log(schemas.LIVE_HEALTH).open()
+    health.match(scores(accounts, tallies.read()))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(tally(batch)) as arrived:
-            buckets = tallies.partitions_of(arrived)
-            tallies.revise(buckets, lambda stored: tally(stored.unionByName(arrived)), batch_id)
-            touched = arrived.select("account_id").distinct()
-            current = lookup(tallies.read(buckets), touched, ["account_id"], "left_semi")
-            with cached(scores(current, "inner")) as rescored:
-                health.upsert(health.partitions_of(rescored), rescored, ["account_id"])
+        counts = named(batch_id=f"{batch_id}L", events="count(*)")
+        with cached(batch.groupBy(*batch.columns).agg(*counts)) as arrived:
+            touched, buckets = account_ids(arrived), tallies.partitions_of(arrived)
+            tallied = tallies.read_matching(touched, buckets).unionByName(arrived)
+            rescored = scores(matching(accounts, touched), tallied)
+            scored_buckets = health.log.partitions_of(arrived)
+            writes = [
+                partial(health.update, batch_id, touched, scored_buckets, rescored),
+                partial(tallies.append, arrived, buckets),
+            ]
+            run_together(warehouse.spark, writes)
 
     uses = trailing_window(with_account(events), "event_time", as_of, SIGNAL_DAYS)
-    needed = uses.selectExpr("account_id", "feature_name", "day", "1 AS events")
+    needed = uses.select("account_id", "feature_name", "day")
     return start("rescore_accounts", needed, apply_batch, warehouse, every)
 
 
@@ -107,22 +106,22 @@ def alert_on_critical_tickets(
     Critical tickets are remembered by id, so one that is sent again raises nothing.
     """
     seen = warehouse.table(schemas.CRITICAL_TICKETS).open()
-    alerts = warehouse.table(schemas.CRITICAL_TICKET_ALERTS).open()
+    alerts = warehouse.change_log(schemas.CRITICAL_TICKET_ALERTS).open()
 
     def raised_by(known: DataFrame) -> DataFrame:
         return _reaching_limit(_in_window(known, as_of), config.critical_ticket_limit)
 
     if seen.partitions():
-        alerts.replace(raised_by(seen.read()))
+        alerts.match(raised_by(seen.read()))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        buckets = seen.partitions_of(batch)
-        touched = batch.select("account_id").distinct()
-        known = lookup(seen.read(buckets), touched, ["account_id"], "left_semi").unionByName(batch)
-        with cached(raised_by(known)) as raised:
+        with cached(batch.distinct()) as arrived:
+            touched, buckets = account_ids(arrived), seen.partitions_of(arrived)
+            known = seen.read_matching(touched, buckets)
+            raised = raised_by(known.unionByName(arrived))
             writes = [
-                partial(alerts.upsert, alerts.partitions_of(raised), raised, ["account_id"]),
-                partial(seen.append_missing, batch.distinct(), batch.columns, buckets),
+                partial(alerts.update, batch_id, touched, alerts.log.partitions_of(arrived), raised),
+                partial(seen.append, arrived.join(known, arrived.columns, "left_anti"), buckets),
             ]
             run_together(warehouse.spark, writes)
 
@@ -137,15 +136,23 @@ def watch_payments(
 ) -> StreamingQuery:
     """Keep the list of subscriptions with overdue or failed payments current.
 
-    Changes go to the subscription ledger first. It also remembers the paid and the deleted, which
-    a late, older change must not put back on the list.
+    Changes also go to a log of states. It remembers the paid and the deleted, which a late, older
+    change must not put back on the list.
     """
-    ledger = open_ledger(warehouse, snapshot)
-    watchlist = warehouse.table(schemas.PAYMENT_WATCHLIST, buckets=ledger.buckets)
-    watchlist.replace(billing.payment_watchlist(ledger.read()))
+    states = warehouse.table(schemas.SUBSCRIPTION_STATES).open(billing.snapshot_states(snapshot))
+    watchlist = warehouse.change_log(schemas.PAYMENT_WATCHLIST).open()
+    watchlist.match(billing.payment_watchlist(billing.latest_states(states.read())))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        buckets = apply_changes(ledger, batch)
-        watchlist.replace_partitions(buckets, billing.payment_watchlist(ledger.read(buckets)))
+        with cached(billing.latest_states(billing.change_states(batch))) as arrived:
+            touched, buckets = arrived.select("subscription_id"), states.partitions_of(arrived)
+            known = states.read_matching(touched, buckets).unionByName(arrived)
+            unpaid = billing.payment_watchlist(billing.latest_states(known))
+            listed_buckets = watchlist.log.partitions_of(arrived)
+            writes = [
+                partial(watchlist.update, batch_id, touched, listed_buckets, unpaid),
+                partial(states.append, arrived, buckets),
+            ]
+            run_together(warehouse.spark, writes)
 
     return start("watch_payments", changes, apply_batch, warehouse, every)

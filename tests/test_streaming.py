@@ -6,7 +6,9 @@ import itertools
 from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,6 +17,7 @@ from keelwatch.deployment import STREAMS, Deployment
 from keelwatch.plans.layers import build_silver
 from keelwatch.sources import schemas
 from keelwatch.sources.extracts import Extracts
+from keelwatch.sources.tables import Table
 from keelwatch.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import (
@@ -132,6 +135,47 @@ def test_a_batch_leaves_the_files_of_other_days_alone(deployment, job):
     assert not any(name.endswith(("05-15", "05-20")) for name in replaced)
 
 
+def one_account(number: int, day: str, tag: str) -> dict:
+    """A row that fits every source; each table takes the columns that it has."""
+    ids = dict.fromkeys(("account_id", "user_id", "subscription_id"), str(number))
+    return ids | {
+        "event_id": f"{number}-{tag}",
+        "ticket_id": f"{number}-{tag}",
+        "change_id": ord(tag),
+        "event_time": f"{day}T23:45:00",
+        "created_at": day,
+        "changed_at": datetime.fromisoformat(day),
+        "event_type": "login",
+        "severity": "P1",
+        "change_type": "update",
+        "payment_status": "Failed",
+    }
+
+
+@pytest.mark.parametrize("job", [job for job in STREAMS if job != "messages"])
+def test_a_small_batch_costs_what_it_holds_however_much_is_stored(deployment, job):
+    stored = [one_account(n, f"2025-05-{n % 25 + 3:02}", tag) for n in range(500) for tag in "abc"]
+    static = dict.fromkeys((schemas.ACCOUNTS, schemas.USERS, schemas.SUBSCRIPTIONS), stored[::3])
+    folder = Path(write_extracts(Path(deployment.extracts.folder), static | {JOBS[job][0]: stored}))
+    if job == "scores":
+        build_silver(deployment.extracts.raw_tables(), deployment.warehouse, AS_OF)
+    STREAMS[job](deployment).awaitTermination()
+    before = data_files(deployment.warehouse.location)
+
+    query = STREAMS[job](deployment, "1 second")
+    try:
+        with mock.patch.object(Table, "read", autospec=True, side_effect=Table.read) as reads:
+            add_file(folder, JOBS[job][0], [one_account(7, "2025-05-11", "d")])
+            query.processAllAvailable()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 1
+    finally:
+        query.stop()
+    after = data_files(deployment.warehouse.location)
+    assert before <= after
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in after - before) <= 3
+    assert all(len(partitions) == 1 for (_, partitions), _ in reads.call_args_list)
+
+
 def test_a_running_stream_raises_the_alert_with_the_third_ticket(deployment):
     def alerts_after(*tickets: tuple[str, str]) -> list:
         shared = {"account_id": "a", "severity": "P1"}

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelwatch.errors import MissingTableError, NamespaceConflictError
+from keelwatch.sources.files import Location, OwnFolder
 from keelwatch.sources.schemas import TableSpec
-from tests.support import Stop, data_files, frame, settings, stopping_at_write
+from tests.support import Stop, assert_same_rows, data_files, frame, settings, stopping_at_write
 
 COLUMNS = {"key": "string", "day": "date", "amount": "bigint"}
 DAILY = TableSpec("daily", "silver", COLUMNS, partition_by="day")
@@ -63,16 +64,54 @@ def test_an_emptied_partition_stays_empty_until_it_is_written_again(spark, wareh
     assert content(spark, table) == [("a", SECOND, 3), ("c", FIRST, 5)]
 
 
-def test_a_revision_that_was_cut_short_is_finished_and_not_applied_again(spark, warehouse, table):
+def test_a_revision_that_was_cut_short_is_finished_once(spark, warehouse, table):
     with stopping_at_write(1), pytest.raises(Stop):
-        table.revise([FIRST, SECOND], add_one, batch_id=7)
-    restarted = warehouse.table(DAILY).open()
-    restarted.revise([FIRST, SECOND], add_one, batch_id=7)
+        table.revise([FIRST, SECOND], add_one)
+    restarted = warehouse.table(DAILY).open().reopen()
     assert [amount for *_, amount in content(spark, restarted)] == [2, 4, 3]
-    restarted.revise([SECOND], add_one, batch_id=8)
+    restarted.revise([SECOND], add_one)
     assert [amount for *_, amount in content(spark, restarted)] == [2, 5, 3]
 
 
+def test_a_dropped_table_is_missing_and_starts_again_empty(spark, warehouse, table):
+    files = data_files(table.folder.path)
+    table.drop()
+    assert not spark.catalog.tableExists(table.name) and data_files(table.folder.path) == files
+    with pytest.raises(MissingTableError, match="daily"):
+        warehouse.read(DAILY)
+    assert content(spark, warehouse.table(DAILY).open()) == []
+
+
+def test_a_run_removes_nothing_outside_the_folder_that_it_made(spark, tmp_path):
+    parent = Location(spark, str(tmp_path))
+    with parent.temporary_folder() as made:
+        (made / "note").write_text("scratch")
+    assert parent.exists() and not made.exists()
+    with pytest.raises(ValueError, match="not made by this run"):
+        OwnFolder(parent).remove(parent)
+
+
+def test_a_change_log_appends_only_differences_and_repairs_a_half_write(spark, warehouse):
+    logged = warehouse.change_log(replace(DAILY, logged=True)).open()
+    stable = [("twice", FIRST, 0)] * 2
+    logged.match(rows_of(spark, *stable, *((key, FIRST, 0) for key in "abcdefgh")))
+    keys = rows_of(spark, *((key, FIRST, 0) for key in "abcdefgh")).select("key")
+    for batch_id in range(3):
+        rows = rows_of(spark, *((key, FIRST, batch_id + 1) for key in "abcdef"))
+        with stopping_at_write(1), pytest.raises(Stop):
+            logged.update(batch_id, keys, [FIRST], rows)
+        logged.update(batch_id, keys, [FIRST], rows)
+    wanted = rows.union(rows_of(spark, *stable))
+    logged.match(wanted)
+    assert logged.log.read().count() == 9 + 14 + 12 + 12
+
+    logged.compact()
+    assert logged.log.read().count() == 7 + 12
+    assert {row.amount for row in logged.rows(keys, [FIRST], before_batch=2).collect()} == {2}
+    assert_same_rows(logged.read(), wanted)
+    assert_same_rows(spark.table(logged.view), wanted)
+
+
 def test_a_replace_that_was_cut_short_is_not_mistaken_for_a_table(spark, table):
     with stopping_at_write(1), pytest.raises(Stop):
         table.replace(rows_of(spark, ("z", SECOND, 9)))
