@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from keelwatch.errors import UnusableModelError
 from keelwatch.functions.rules import BAD_PAYMENT, HIGH_RISK
 
 LABEL = "churn_label"
@@ -33,6 +34,8 @@ def churn_features(health: DataFrame, keep: Sequence[str] = ("account_id",)) ->
     A bad payment both forces the High band and is a feature, so a model of this label measures
     how well the rules can be imitated. `keelwatch.churn.renewals` learns from real outcomes.
     """
+    if lacking := [name for name in (*_MEASURES, "payment_status") if name not in health.columns]:
+        raise UnusableModelError(f"The health table lacks features: {', '.join(lacking)}")
     return health.selectExpr(
         *keep,
         f"if({HIGH_RISK}, 1, 0) AS {LABEL}",

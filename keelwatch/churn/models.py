@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -16,13 +15,16 @@ from keelwatch.churn.features import FEATURES, LABEL
 from keelwatch.churn.newton import minimise_log_loss
 from keelwatch.churn.split import DRAW
 from keelwatch.config import DEFAULT_SEED
-from keelwatch.errors import TooFewExamplesError
+from keelwatch.errors import TooFewExamplesError, UnusableModelError
 from keelwatch.functions.sql import literal, mapped, named
 from keelwatch.runtime import run_together
 
 # Sums of multiples of this step are exact in floating point, in whatever order they are taken.
 _WEIGHT_STEP = 2**-20
 
+# The forest's training rows are dealt to this many tasks, unless the caller asks for another number.
+FOREST_PARTITIONS = 16
+
 _PREDICTION = "int(probability > 0.5) AS prediction"
 
 
@@ -39,15 +41,6 @@ class TrainingSummary:
         """The number of training rows."""
         return sum(self.label_counts.values())
 
-    @property
-    def tasks(self) -> int:
-        """How many partitions to train on; it follows from the data, not from the cluster.
-
-        An iteration's work in each task falls with more tasks, while merging their results gets
-        dearer. The square root of the row count balances the two.
-        """
-        return math.ceil(math.sqrt(self.rows) / 64)
-
     @property
     def class_weights(self) -> dict[int, float]:
         """Row weights that give both labels the same total, and add up to the number of rows."""
@@ -84,17 +77,20 @@ class ForestModel:
     """A random forest over the unscaled features."""
 
     classifier: RandomForestClassificationModel
+    features: tuple[str, ...] = FEATURES
 
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in impurity, averaged over the trees."""
-        return dict(zip(FEATURES, self.classifier.featureImportances.toArray().tolist()))
+        return dict(zip(self.features, self.classifier.featureImportances.toArray().tolist()))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Append the `probability` of churn, and a `prediction` of 1 where it is above a half."""
+        if lacking := [name for name in self.features if name not in rows.columns]:
+            raise UnusableModelError(f"The rows lack the model's features: {', '.join(lacking)}")
         probability = vector_to_array(F.col("probability"))[1].alias("probability")
-        scored = self.classifier.transform(_with_vector(rows)).select(*rows.columns, probability)
-        return scored.selectExpr("*", _PREDICTION)
+        scored = self.classifier.transform(_with_vector(rows, self.features))
+        return scored.select(*rows.columns, probability).selectExpr("*", _PREDICTION)
 
 
 ChurnModel = LogisticModel | ForestModel
@@ -135,16 +131,19 @@ def fit_logistic(train: DataFrame, label: str = LABEL, balanced: bool = True) ->
     summary = summarize(train, label)
     weight = mapped(label, summary.class_weights) if balanced else "1D"
     examples = train.select(*named(label=label, weight=weight, **summary.z_scores))
-    *sizes, intercept = minimise_log_loss(examples.repartition(summary.tasks), FEATURES).tolist()
+    *sizes, intercept = minimise_log_loss(examples, FEATURES).tolist()
     return LogisticModel(dict(zip(FEATURES, sizes)), intercept, summary)
 
 
-def fit_forest(train: DataFrame, seed: int = DEFAULT_SEED) -> ForestModel:
+def fit_forest(
+    train: DataFrame, seed: int = DEFAULT_SEED, partitions: int = FOREST_PARTITIONS
+) -> ForestModel:
     """A class-balanced random forest on the unscaled features of a split's training rows.
 
     Bootstrap samples depend on where each row lies, and close splits on rounding. Laying the rows
     out by their draw, with weights that add up exactly, gives the same forest on any cluster and
-    again after an executor is lost.
+    again after an executor is lost. `partitions` is thus part of the seed: set it to about the
+    cluster's cores, and keep it fixed between runs that are to be compared.
     """
     summary = summarize(train)
     estimator = RandomForestClassifier(
@@ -156,15 +155,20 @@ def fit_forest(train: DataFrame, seed: int = DEFAULT_SEED) -> ForestModel:
         seed=seed,
     )
     weight = F.rint(F.expr(mapped(LABEL, summary.class_weights)) / _WEIGHT_STEP) * _WEIGHT_STEP
-    laid_out = train.repartition(summary.tasks, DRAW).sortWithinPartitions(DRAW)
+    laid_out = train.repartition(partitions, DRAW).sortWithinPartitions(DRAW)
     return ForestModel(estimator.fit(_with_vector(laid_out).withColumn("weight", weight)))
 
 
-def fit_both(train: DataFrame, seed: int = DEFAULT_SEED) -> dict[str, ChurnModel]:
+def fit_both(
+    train: DataFrame, seed: int = DEFAULT_SEED, forest_partitions: int = FOREST_PARTITIONS
+) -> dict[str, ChurnModel]:
     """The `logistic` and `forest` models, trained side by side."""
-    fits = {"logistic": partial(fit_logistic, train), "forest": partial(fit_forest, train, seed)}
+    fits = {
+        "logistic": partial(fit_logistic, train),
+        "forest": partial(fit_forest, train, seed, forest_partitions),
+    }
     return dict(zip(fits, run_together(train.sparkSession, fits.values())))
 
 
-def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
+def _with_vector(rows: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*features)))

@@ -47,7 +47,7 @@ def minimise_log_loss(examples: DataFrame, features: Sequence[str]) -> np.ndarra
 def _loss_and_derivatives(
     examples: DataFrame, inputs: Sequence[str], terms: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """The log loss at `terms` with its gradient and Hessian, gathered as one row for each term."""
+    """The log loss at `terms` with its gradient and Hessian, from a single aggregate."""
     # Plain constants would be written into the generated code, and have it compiled in every pass.
     constants = (f"{literal(term)} AS term_{index}" for index, term in enumerate(terms.tolist()))
     margin = " + ".join(f"term_{index} * {value}" for index, value in enumerate(inputs))
@@ -56,18 +56,16 @@ def _loss_and_derivatives(
         slope="weight * (1 / (1 + exp(-margin)) - label)",
         bend="weight / (2 + 2 * cosh(margin))",
     )
-    per_term = named(
-        loss="sum(loss)",
-        gradient="sum(slope * input)",
-        hessian=f"array({', '.join(f'sum(bend * input * {other})' for other in inputs)})",
-    )
-    totals = (
+    upper = np.triu_indices(len(inputs))
+    slopes = (f"sum(slope * {value})" for value in inputs)
+    bends = (f"sum(bend * {inputs[row]} * {inputs[column]})" for row, column in zip(*upper))
+    ((loss, gradient, triangle),) = (
         examples.selectExpr("*", f"inline(array(struct({', '.join(constants)})))")
         .selectExpr("*", f"{margin} AS margin")
         .select("*", *per_row)
-        .selectExpr("*", f"posexplode(array({', '.join(inputs)})) AS (term, input)")
-        .groupBy("term")
-        .agg(*per_term)
+        .selectExpr("sum(loss)", f"array({', '.join(slopes)})", f"array({', '.join(bends)})")
+        .collect()
     )
-    _, losses, gradient, hessian = zip(*sorted(totals.collect()))
-    return losses[0], np.array(gradient), np.array(hessian)
+    hessian = np.zeros((len(inputs), len(inputs)))
+    hessian[upper] = hessian.T[upper] = triangle
+    return loss, np.array(gradient), hessian

@@ -19,3 +19,7 @@ class NamespaceConflictError(KeelwatchError):
 
 class TooFewExamplesError(KeelwatchError):
     """The rows do not hold enough of both labels to split them or to learn from them."""
+
+
+class UnusableModelError(KeelwatchError):
+    """No model is stored, or the rows to score lack one of its features."""

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from keelwatch.churn import evaluation, models, predictions, split
+from keelwatch.churn import evaluation, models, predictions, split, storage
 from keelwatch.churn.features import churn_features
 from keelwatch.config import DEFAULT_SEED
-from keelwatch.runtime import materialize, run_together
+from keelwatch.runtime import cached, materialize, run_together
 from keelwatch.sources import schemas
+from keelwatch.sources.files import Location
 from keelwatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,12 +32,15 @@ class TrainingReport:
 
 
 def publish_predictions(
-    health: DataFrame, warehouse: Warehouse, seed: int = DEFAULT_SEED
+    health: DataFrame,
+    warehouse: Warehouse,
+    seed: int = DEFAULT_SEED,
+    forest_partitions: int = models.FOREST_PARTITIONS,
 ) -> TrainingReport:
     """Train and test both models, and replace the predictions table with the forest's scores."""
     health = materialize(health)
     rows = split.stratified_split(churn_features(health), seed=seed)
-    fitted = models.fit_both(split.training_rows(rows), seed)
+    fitted = models.fit_both(split.training_rows(rows), seed, forest_partitions)
     tested = materialize(evaluation.score_with_each(fitted, split.held_out_rows(rows)))
 
     table = warehouse.table(schemas.RISK_PREDICTIONS)
@@ -52,3 +58,30 @@ def publish_predictions(
         for line in lines:
             log.info("%s: %s", name, line.asDict())
     return TrainingReport(**dict(zip(sections, collected)))
+
+
+def train_and_store(
+    health: DataFrame,
+    warehouse: Warehouse,
+    as_of: date,
+    seed: int = DEFAULT_SEED,
+    forest_partitions: int = models.FOREST_PARTITIONS,
+) -> None:
+    """Train the forest of `publish_predictions` on the health table of `as_of`, and keep it."""
+    rows = split.stratified_split(churn_features(health), seed=seed)
+    forest = models.fit_forest(split.training_rows(rows), seed, forest_partitions)
+    storage.save_forest(forest, as_of, _model_folder(warehouse))
+
+
+def score_with_stored_model(health: DataFrame, warehouse: Warehouse, as_of: date) -> None:
+    """Replace the daily predictions of `as_of` with the stored forest's; other dates stay."""
+    forest, trained_as_of = storage.load_forest(_model_folder(warehouse))
+    log.info("Scoring %s with the model of %s", as_of, trained_as_of)
+    scored = predictions.risk_predictions(health, forest).withColumn("as_of_date", F.lit(as_of))
+    table = warehouse.table(schemas.DAILY_PREDICTIONS).open()
+    with cached(scored.select(*table.spec.columns)) as rows:
+        table.replace_partitions([str(as_of)], rows)
+
+
+def _model_folder(warehouse: Warehouse) -> Location:
+    return Location(warehouse.spark, warehouse.path("models", "churn_forest"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,10 @@ from keelwatch.churn import evaluation, models, predictions, renewals, split
 from keelwatch.churn.features import FEATURES, LABEL, churn_features
 from keelwatch.churn.weights import minimise_on_simplex
 from keelwatch.config import DEFAULT_AS_OF
-from keelwatch.errors import TooFewExamplesError
+from keelwatch.errors import TooFewExamplesError, UnusableModelError
 from keelwatch.functions.sql import mapped
 from keelwatch.operators.scoring import SUB_SCORES
-from keelwatch.plans.predictions import publish_predictions
+from keelwatch.plans.predictions import publish_predictions, score_with_stored_model
 from keelwatch.queries import churn, scores
 from keelwatch.runtime import materialize
 from keelwatch.sources.extracts import Extracts
@@ -177,6 +179,23 @@ def test_the_same_rows_in_another_layout_give_the_same_models(spark, rows, fitte
         assert first.probability.to_numpy() == pytest.approx(second.probability, abs=1e-9)
 
 
+def test_both_models_are_trained_in_several_tasks(rows):
+    train, seen = split.training_rows(rows).repartition(5), []
+
+    def note(examples, *_):
+        seen.append(examples.select(F.spark_partition_id()).distinct().count())
+        return np.zeros(len(FEATURES) + 1)
+
+    with (
+        mock.patch.object(models, "minimise_log_loss", note),
+        mock.patch.object(models.RandomForestClassifier, "fit", side_effect=note),
+    ):
+        models.fit_logistic(train)
+        models.fit_forest(train)
+        models.fit_forest(train, partitions=3)
+    assert seen == [5, models.FOREST_PARTITIONS, 3]
+
+
 def test_importances_are_shares_of_the_forest(spark, fitted):
     ranked = evaluation.feature_importance(spark, fitted["forest"]).orderBy("position").toPandas()
     assert sorted(ranked.feature) == sorted(FEATURES)
@@ -213,6 +232,47 @@ def test_probability_bands_include_their_upper_limit(spark):
     assert tuple(found) == (None, "Low", "Low", "Medium", "Medium", "High")
 
 
+def test_the_band_follows_the_probability_before_it_is_rounded(health):
+    given = "explode(array(0.00004D, 0.33004D, 0.66004D, 0.12346D)) AS probability"
+    model = mock.Mock(score=lambda features: features.selectExpr("*", given))
+    scored = predictions.risk_predictions(health.where("churn_risk_band = 'Low'").limit(1), model)
+    assert [row[-3:] for row in scored.collect()] == [
+        (0.0, "Low", True),
+        (0.33, "Medium", False),
+        (0.66, "High", False),
+        (0.1235, "Low", True),
+    ]
+
+
+def test_tied_predictions_go_by_id_then_name_with_nulls_last(spark):
+    tied = [("b", "x", 0.5), ("a", None, 0.5), ("a", "y", 0.5), ("c", "x", 0.9), ("a", "x", 0.5)]
+    others = ["segment", "arr", "health_score", "churn_risk_band", "ml_risk_band"]
+    stored = spark.createDataFrame(tied, ["account_id", "account_name", "ml_churn_probability"])
+    top = predictions.top_predicted_churn(stored.withColumns(dict.fromkeys(others, F.lit(0))), k=4)
+    wanted = [(1, "c", "x"), (2, "a", "x"), (3, "a", "y"), (4, "a", None)]
+    assert [row[:3] for row in top.orderBy("position").collect()] == wanted
+
+
+def test_a_stored_forest_scores_like_the_fresh_one_and_holds_up_a_week_later(
+    spark, sample_data, health, fitted
+):
+    stored = churn.score_with_stored_model(spark, sample_data)
+    first = stored.where(F.col("as_of_date") == DEFAULT_AS_OF).drop("as_of_date")
+    fresh = predictions.risk_predictions(health, fitted["forest"])
+    assert_same_rows(first, fresh.select(first.columns))
+    later = stored.where("as_of_date = '2025-06-08'").toPandas()
+    assert pairwise_auc(later.churn_risk_band == "High", later.ml_churn_probability) > 0.9
+
+
+def test_scoring_stops_without_a_stored_model_or_one_of_its_features(health, rows, warehouse, fitted):
+    with pytest.raises(UnusableModelError, match="No churn model"):
+        score_with_stored_model(health, warehouse, DEFAULT_AS_OF)
+    with pytest.raises(UnusableModelError, match="tenure_days"):
+        predictions.risk_predictions(health.drop("tenure_days"), fitted["forest"])
+    with pytest.raises(UnusableModelError, match="seats"):
+        replace(fitted["forest"], features=("seats", *FEATURES[1:])).score(rows)
+
+
 def test_the_prediction_job_publishes_every_row_and_reports_on_it(health, warehouse, fitted):
     report = publish_predictions(health, warehouse)
     stored = warehouse.read(RISK_PREDICTIONS)
@@ -268,6 +328,20 @@ def test_the_forecast_adds_up_the_undecided_accounts(renewal_scores):
     assert all(day.day == 1 and day.month % 3 == 1 for day in forecast.quarter_start.dropna())
 
 
+def test_the_forecast_puts_each_account_in_the_quarter_of_its_renewal(spark):
+    accounts = [(-62, 1), (-61, 20), (29, 300), (30, 4000), (121, 50_000), (122, 600_000)]
+    scored = spark.createDataFrame(accounts, "days_to_renewal int, arr long").selectExpr(
+        "*", "0.5D AS probability", f"int(NULL) AS {renewals.OUTCOME}"
+    )
+    forecast = renewals.expected_churn_arr(scored, DEFAULT_AS_OF).collect()
+    assert {str(row.quarter_start): row.expected_lost_arr * 2 for row in forecast} == {
+        "2025-01-01": 1,
+        "2025-04-01": 320,
+        "2025-07-01": 54_000,
+        "2025-10-01": 600_000,
+    }
+
+
 def test_renewal_model_refuses_decisions_that_all_went_one_way(spark, health, sample_data):
     stayers = Extracts(spark, sample_data).read(RENEWAL_OUTCOMES).where("NOT churned")
     with pytest.raises(TooFewExamplesError):
