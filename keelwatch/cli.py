@@ -1,4 +1,4 @@
-"""The command line: run a batch job, a stream or a query."""
+"""The command line: run a batch job, a stream, a report or a query."""
 
 from __future__ import annotations
 
@@ -10,17 +10,19 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from keelwatch.churn.models import FOREST_PARTITIONS
 from keelwatch.config import DEFAULT_AS_OF, DEFAULT_SCORING, DEFAULT_SEED, ScoringConfig
 from keelwatch.deployment import BATCH_JOBS, STREAMS, Deployment
 from keelwatch.errors import KeelwatchError
+from keelwatch.plans import layers, reporting
 from keelwatch.queries.index import all_queries
 from keelwatch.runtime import session_builder
 from keelwatch.sources.demo import generate_tables
 from keelwatch.sources.extracts import Extracts
 from keelwatch.sources.schemas import RAW_TABLES
-from keelwatch.sources.warehouse import Warehouse
+from keelwatch.sources.warehouse import LAYERS, Warehouse
 
 log = logging.getLogger("keelwatch")
 
@@ -48,10 +50,36 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     query = all_queries()[arguments.name]
-    dated = "as_of" in inspect.signature(query).parameters
-    rows = query(spark, arguments.input, **({"as_of": arguments.as_of} if dated else {}))
-    if arguments.output:
-        rows.write.parquet(arguments.output)
+    accepted = inspect.signature(query).parameters
+    if arguments.scoring and "config" not in accepted:
+        raise KeelwatchError(f"{arguments.name} takes no scoring settings")
+    given = {"as_of": arguments.as_of, "config": arguments.scoring}
+    settings = {name: value for name, value in given.items() if value and name in accepted}
+    _show_or_save(query(spark, arguments.input, **settings), arguments.output)
+
+
+def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse, selection = _warehouse(spark, arguments), _selection(arguments)
+    _show_or_save(reporting.gold_report(warehouse, arguments.name, selection), arguments.output)
+
+
+def _pack(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    reporting.write_report_pack(_warehouse(spark, arguments), arguments.name, _selection(arguments))
+
+
+def _retune(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    changes = layers.publish_retuned_scores(_warehouse(spark, arguments), arguments.scoring)
+    _show_or_save(changes, arguments.output)
+
+
+def _drop(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    tables = [(arguments.layer, name) for name in arguments.tables]
+    layers.retire_tables(_warehouse(spark, arguments), tables).show(100, truncate=False)
+
+
+def _show_or_save(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
     else:
         rows.show(truncate=60)
 
@@ -65,7 +93,17 @@ def _generate(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _deployment(spark: SparkSession, arguments: argparse.Namespace) -> Deployment:
     warehouse = Warehouse.prefixed(spark, arguments.output, arguments.prefix, arguments.buckets)
     extracts = Extracts(spark, arguments.input)
-    return Deployment(extracts, warehouse, arguments.as_of, arguments.scoring)
+    options = arguments.scoring, arguments.first_night, arguments.forest_partitions
+    return Deployment(extracts, warehouse, arguments.as_of, *options)
+
+
+def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
+    return Warehouse.prefixed(spark, arguments.warehouse, arguments.prefix)
+
+
+def _selection(arguments: argparse.Namespace) -> reporting.Selection:
+    lists = arguments.segment, arguments.plan, arguments.region, arguments.band
+    return reporting.Selection(*lists, arguments.account)
 
 
 def _scoring_file(path: str) -> ScoringConfig:
@@ -104,9 +142,31 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument(
             "--scoring", type=_scoring_file, default=DEFAULT_SCORING, help="JSON file of settings"
         )
+        job.set_defaults(first_night=None, forest_partitions=FOREST_PARTITIONS)
+    run.add_argument("--first-night", type=date.fromisoformat, help="of `nights`; default: as-of")
+    run.add_argument("--forest-partitions", type=int, help="tasks that train the churn forest")
+
+    report = add("report", _report, "show or save a report on the stored scores")
+    report.add_argument("name", choices=reporting.REPORT_NAMES)
+    pack = add("pack", _pack, "write the morning reports on the stored scores")
+    pack.add_argument("name", help="the pack's folder below reports/packs")
+    for selecting in (report, pack):
+        for option in ("--segment", "--plan", "--region", "--band"):
+            selecting.add_argument(option, action="append", default=[], help="may be repeated")
+        selecting.add_argument("--account", help="account name for the detail report")
+    retune = add("retune", _retune, "publish gold under new settings; show call list changes")
+    retune.add_argument("--scoring", type=_scoring_file, required=True, help="JSON file")
+    drop = add("drop", _drop, "drop stored tables")
+    drop.add_argument("layer", choices=LAYERS)
+    drop.add_argument("tables", nargs="+", metavar="TABLE")
+    for stored in (report, pack, retune, drop):
+        stored.add_argument("--warehouse", required=True, help="location of the warehouse")
+        stored.add_argument("--prefix", default="", help="put in front of the layers' names")
 
     query = add("query", _query, "show or save the result of a query", all_queries())
-    query.add_argument("--output", help="new folder for the whole result, as Parquet")
+    query.add_argument("--scoring", type=_scoring_file, help="JSON file of settings")
+    for showing in (query, report, retune):
+        showing.add_argument("--output", help="new folder for the whole result, as Parquet")
     generate = add("generate", _generate, "write made-up extracts for a demonstration")
     generate.add_argument("--output", required=True, help="folder for the new extracts")
     generate.add_argument("--accounts", type=int, default=500)

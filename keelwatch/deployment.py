@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql.streaming import StreamingQuery
 
+from keelwatch.churn.models import FOREST_PARTITIONS
 from keelwatch.config import DEFAULT_SCORING, ScoringConfig
 from keelwatch.operators.history import weekly_dates
-from keelwatch.plans import ingestion, layers, predictions, publishing, subscriptions
+from keelwatch.plans import catch_up, ingestion, layers, predictions, publishing, subscriptions
 from keelwatch.sources import schemas
 from keelwatch.sources.extracts import Extracts
 from keelwatch.sources.warehouse import Warehouse
@@ -24,6 +25,8 @@ class Deployment:
     warehouse: Warehouse
     as_of: date
     config: ScoringConfig = DEFAULT_SCORING
+    first_night: date | None = None
+    forest_partitions: int = FOREST_PARTITIONS
 
     def nightly(self) -> None:
         """Rebuild the bronze, silver and gold layers from the extracts."""
@@ -49,7 +52,25 @@ class Deployment:
 
     def predict(self) -> None:
         """Train the churn models and publish their predictions."""
-        predictions.publish_predictions(self.warehouse.read(schemas.ACCOUNT_HEALTH), self.warehouse)
+        health, tasks = self.warehouse.read(schemas.ACCOUNT_HEALTH), self.forest_partitions
+        predictions.publish_predictions(health, self.warehouse, forest_partitions=tasks)
+
+    def train(self) -> None:
+        """Train the churn forest and store it for `score`."""
+        health, tasks = self.warehouse.read(schemas.ACCOUNT_HEALTH), self.forest_partitions
+        predictions.train_and_store(health, self.warehouse, self.as_of, forest_partitions=tasks)
+
+    def score(self) -> None:
+        """Add or replace the as-of date's predictions, from the stored forest."""
+        health = self.warehouse.read(schemas.ACCOUNT_HEALTH)
+        predictions.score_with_stored_model(health, self.warehouse, self.as_of)
+
+    def nights(self) -> None:
+        """Load the feed and billing changes, and score, for each night up to the as-of date."""
+        messages = self.extracts.verified(schemas.EVENT_FEED)
+        changes = self.extracts.verified(schemas.SUBSCRIPTION_CHANGES)
+        first_night = self.first_night or self.as_of
+        catch_up.catch_up(messages, changes, self.warehouse, first_night, self.as_of, self.config)
 
     def export(self) -> None:
         """Write the scores as JSON lines to exports/<as-of date>."""
@@ -69,7 +90,7 @@ class Deployment:
         verdicts = ingestion.ingest_feed(self.extracts.verified(schemas.EVENT_FEED), self.warehouse)
         # Duplicates are recounted too: a stopped run may have landed them and got no further.
         valid = verdicts.where("verdict IN ('accepted', 'duplicate')")
-        landed = self.warehouse.read(schemas.EVENTS)
+        landed = layers.bronze_tables(self.warehouse).events
         ingestion.advance_usage_daily(self.warehouse, landed, valid, self.as_of)
 
     def tickets(self) -> None:
@@ -89,6 +110,9 @@ class Deployment:
         for table in map(self.warehouse.table, schemas.STREAM_LOGS):
             if table.exists():
                 table.reopen().compact()
+        for spec in schemas.ALL_TABLES:
+            if spec.logged and self.warehouse.table(spec).exists():
+                self.warehouse.change_log(spec).open().compact()
 
     def stream_messages(self, every: str | None = None) -> StreamingQuery:
         """Land collector messages, setting bad ones aside."""
@@ -145,6 +169,9 @@ BATCH_JOBS = {
     "gold": Deployment.gold,
     "dashboard": Deployment.dashboard,
     "predict": Deployment.predict,
+    "train": Deployment.train,
+    "score": Deployment.score,
+    "nights": Deployment.nights,
     "export": Deployment.export,
     "backfill": Deployment.backfill,
     "history": Deployment.history,

@@ -7,14 +7,18 @@ delete leaves a state marked `deleted`, so that an older change arriving late ca
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.functions.dates import period_number
 from keelwatch.functions.numbers import sum_or_zero
 from keelwatch.functions.rules import BAD_PAYMENT, WORST_BAND
-from keelwatch.functions.sql import named
-from keelwatch.operators.ranking import first_per_key
+from keelwatch.functions.sql import first_match, named
+from keelwatch.operators.joins import lookup
+from keelwatch.operators.ranking import first_per_key, with_total_before
+from keelwatch.runtime import materialize
 
 TERMS = ("account_id", "plan_tier", "mrr", "contract_status", "renewal_date", "payment_status")
 
@@ -53,6 +57,12 @@ def live_subscriptions(latest: DataFrame) -> DataFrame:
     return latest.where("NOT deleted").select("subscription_id", *TERMS)
 
 
+def subscriptions_on(subscriptions: DataFrame, changes: DataFrame, day: date) -> DataFrame:
+    """The snapshot as the changes up to the end of `day` leave it."""
+    known = change_states(changes.where(F.col("changed_at").cast("date") <= day))
+    return live_subscriptions(latest_states(snapshot_states(subscriptions).unionByName(known)))
+
+
 def payment_watchlist(latest: DataFrame) -> DataFrame:
     """The live subscriptions whose payment is overdue or has failed."""
     return latest.where(f"NOT deleted AND {BAD_PAYMENT}").selectExpr(
@@ -61,16 +71,62 @@ def payment_watchlist(latest: DataFrame) -> DataFrame:
 
 
 def subscription_history(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every version of each subscription, with the period in which it held.
+    """Every version of each subscription, with the period in which it held."""
+    versions = _periods(_effective_states(subscriptions, changes), f"struct({', '.join(TERMS)})")
+    return versions.select("subscription_id", "terms.*", "valid_from", "valid_to")
+
+
+def payment_recovery(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every unbroken spell of overdue or failed payment, with its length and how it ended.
 
-    A version needs its neighbours, but no task reads a busy subscription's whole log. Versions
+    A spell is `open`, or `lost` to a delete or a churned contract, or `recovered` by a payment, or
+    else `unclear`. One that the snapshot already shows has no known start.
+    """
+    states = materialize(_effective_states(subscriptions, changes))
+    spells = _periods(states, f"if({BAD_PAYMENT}, true, NULL)").selectExpr(
+        "subscription_id", "valid_from AS started_at", "valid_to AS ended_at"
+    )
+    ending = first_match(
+        [
+            ("deleted OR contract_status = 'Churned'", "lost"),
+            ("payment_status = 'Current'", "recovered"),
+        ],
+        "unclear",
+    )
+    starts = states.selectExpr("subscription_id", "changed_at AS started_at", "account_id", "mrr")
+    ends = states.selectExpr("subscription_id", "changed_at AS ended_at", f"{ending} AS outcome")
+    described = lookup(spells, starts, ["subscription_id", "started_at"], "inner").join(
+        ends, ["subscription_id", "ended_at"], "left"
+    )
+    numbered = with_total_before(described, "earlier", ["started_at"], per=["subscription_id"])
+    return numbered.selectExpr(
+        "subscription_id",
+        "int(earlier + 1) AS spell",
+        "account_id",
+        "mrr",
+        "started_at",
+        "ended_at",
+        "datediff(date(ended_at), date(started_at)) AS unpaid_days",
+        "coalesce(outcome, 'open') AS outcome",
+    )
+
+
+def _effective_states(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
+    """The snapshot's states, and the last state of each subscription and moment."""
+    states = snapshot_states(subscriptions).unionByName(change_states(changes))
+    return latest_states(states, "changed_at")
+
+
+def _periods(states: DataFrame, terms: str) -> DataFrame:
+    """The periods in which a subscription exists and the expression `terms` keeps one value.
+
+    A period needs its neighbours, but no task reads a busy subscription's whole log. Periods
     are first worked out within each hour. Only the first and last of an hour can continue into
     another, so only those meet in a second pass.
     """
-    states = snapshot_states(subscriptions).unionByName(change_states(changes))
-    pieces = latest_states(states, "changed_at").selectExpr(
+    pieces = states.selectExpr(
         "subscription_id",
-        f"if(deleted, NULL, struct({', '.join(TERMS)})) AS terms",
+        f"if(deleted, NULL, {terms}) AS terms",
         "changed_at AS valid_from",
         "CAST(NULL AS TIMESTAMP_NTZ) AS valid_to",
         f"{period_number('changed_at', _HOUR)} AS stretch",
@@ -78,9 +134,7 @@ def subscription_history(subscriptions: DataFrame, changes: DataFrame) -> DataFr
     hourly = _join_versions(pieces)
     settled = F.expr("version > 1 AND valid_to IS NOT NULL")
     versions = _join_versions(hourly.withColumn("stretch", F.when(settled, F.col("stretch"))))
-    return versions.where("terms IS NOT NULL").select(
-        "subscription_id", "terms.*", "valid_from", "valid_to"
-    )
+    return versions.where("terms IS NOT NULL")
 
 
 def _join_versions(pieces: DataFrame) -> DataFrame:

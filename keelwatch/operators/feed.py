@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.functions.dates import time_of
+from keelwatch.functions.dates import period_number, time_of
 from keelwatch.functions.json_values import (
     json_integer,
     json_type,
@@ -16,7 +18,8 @@ from keelwatch.functions.json_values import (
     untag,
 )
 from keelwatch.functions.sql import first_match, listed, named
-from keelwatch.operators.joins import matching
+from keelwatch.operators.joins import matching, side_by_side
+from keelwatch.operators.ranking import first_per_key
 from keelwatch.sources.schemas import EVENTS
 
 EVENT_FIELDS = tuple(EVENTS.columns)
@@ -86,6 +89,57 @@ def accepted_events(judged: DataFrame) -> DataFrame:
     return judged.where("verdict = 'accepted'").select(*EVENT_FIELDS)
 
 
+def new_events(parsed: DataFrame, landed_events: DataFrame, first_night: date = date.max) -> DataFrame:
+    """The message that brings in each event that has not landed, with its `received_date`.
+
+    The feed is loaded once a night from `first_night` on, or by default all at once. An earlier
+    load wins, and within a load the lowest message id. `parsed` is read twice.
+    """
+    valid = parsed.where("problem IS NULL").selectExpr("*", "date(received_at) AS received_date")
+    landed = matching(landed_events.select("event_id"), valid.select("event_id")).distinct()
+    order = [F.greatest("received_date", F.lit(first_night)), F.col("message_id")]
+    winners = first_per_key(valid, ["event_id"], order).join(landed, "event_id", "left_anti")
+    return winners.select(*EVENT_FIELDS, "received_at", "received_date")
+
+
+def feed_lateness(arrivals: DataFrame, scoring_hour: int = 6) -> DataFrame:
+    """Per day of receipt, the delays of `new_events`, and how many missed their scoring run.
+
+    An event is late from `scoring_hour` o'clock on the day after it happened. The percentiles come
+    from a mergeable sketch that is off by a ten-thousandth of the ranks at most; the rest is exact.
+    """
+    happened = time_of("event_time")
+    deadline = f"CAST(date({happened}) AS TIMESTAMP_NTZ) + INTERVAL {24 + scoring_hour} HOURS"
+    delays = arrivals.selectExpr(
+        "received_date",
+        "account_id",
+        f"{period_number('received_at', 1)} - {period_number(happened, 1)} AS delay",
+        f"received_at >= {deadline} AS late",
+    )
+    figures = named(
+        events="count(*)",
+        ahead_events="count_if(delay < 0)",
+        late_events="count_if(late)",
+        percentiles="approx_percentile(delay, array(0.5, 0.9, 0.99), 10000)",
+        max_delay_seconds="max(delay)",
+    )
+    # Counted apart, since beside the sketch it would take one sketch for each account.
+    late_accounts = named(late_accounts="count(DISTINCT account_id)")
+    per_day = [
+        delays.groupBy("received_date").agg(*figures),
+        delays.where("late").groupBy("received_date").agg(*late_accounts),
+    ]
+    return side_by_side(per_day, ["received_date"]).selectExpr(
+        "received_date",
+        "events",
+        "ahead_events",
+        "late_events",
+        "zeroifnull(late_accounts) AS late_accounts",
+        *(f"percentiles[{at}] AS p{pct}_delay_seconds" for at, pct in enumerate((50, 90, 99))),
+        "max_delay_seconds",
+    )
+
+
 def schema_drift_report(feed: DataFrame) -> DataFrame:
     """Per day of receipt, the top-level fields that were `added`, `missing` or `retyped`."""
     expected, numeric = listed(map(tag, EVENT_FIELDS)), listed(map(tag, _NUMBER_FIELDS))

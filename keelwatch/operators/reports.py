@@ -9,7 +9,7 @@ from keelwatch.config import RISK_BANDS
 from keelwatch.functions.numbers import fixed_point_mean, sum_or_zero
 from keelwatch.functions.rules import AT_RISK, HIGH_RISK
 from keelwatch.functions.sql import first_match, named
-from keelwatch.operators.joins import lookup
+from keelwatch.operators.joins import lookup, side_by_side
 from keelwatch.operators.ranking import (
     ascending,
     first_per_key,
@@ -118,6 +118,20 @@ def csm_call_list(health: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def call_list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every entry of two editions of `csm_call_list`, marked as added, dropped or kept."""
+    entry, shown = ["csm_name", "account_id"], ["position", "health_score", "churn_risk_band"]
+    before = ["old_position", "old_health_score", "old_band"]
+    after = ["new_position", "new_health_score", "new_band", "new_risk_reason"]
+    editions = [
+        old.select(*entry, *shown).toDF(*entry, *before),
+        new.select(*entry, *shown, "risk_reason").toDF(*entry, *after),
+    ]
+    moves = [("old_position IS NULL", "added"), ("new_position IS NULL", "dropped")]
+    change = f"{first_match(moves, 'kept')} AS list_change"
+    return side_by_side(editions, entry).selectExpr(*entry, change, *before, *after)
+
+
 def worst_first(health: DataFrame) -> DataFrame:
     """The whole table in order of score and account id; rows equal in both share a `position`."""
     # Where a row came from breaks ties, which lets the final sort split a large group of copies.

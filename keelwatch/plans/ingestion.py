@@ -23,13 +23,19 @@ def ingest_feed(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the feed's new events to bronze, quarantine bad messages, and return all verdicts.
 
     An event that has landed is a duplicate from then on, so loading a feed again, or after a
-    stop, adds only what is still missing.
+    stop, adds only what is still missing. New events are first kept in a table of their own, so
+    that they are still scored after the next extract has replaced the event table.
     """
     events = warehouse.table(schemas.EVENTS)
     parsed = materialize(feed.parse_messages(messages))
     judged = feed.judge_messages(parsed, events.read())
     # Verdicts depend on the event table, so they are fixed before it grows.
-    verdicts = materialize(judged.select("message_id", "verdict", *feed.EVENT_FIELDS))
+    received_date = "date(received_at) AS received_date"
+    verdicts = materialize(
+        judged.selectExpr("message_id", "verdict", *feed.EVENT_FIELDS, received_date)
+    )
+    fed = warehouse.table(schemas.FED_EVENTS).open()
+    fed.append_missing(verdicts.where("verdict = 'accepted'"), ["event_id"])
     quarantine = warehouse.table(schemas.FEED_QUARANTINE).open()
     run_together(
         warehouse.spark,
@@ -38,7 +44,7 @@ def ingest_feed(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
             partial(quarantine.append_missing, feed.rejected_messages(parsed), ["message_id"]),
         ],
     )
-    return verdicts
+    return verdicts.drop("received_date")
 
 
 def advance_usage_daily(

@@ -7,6 +7,7 @@ a stop at any point, running the refresh again gives the tables of an unbroken r
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 
 from keelwatch.config import DEFAULT_SCORING, ScoringConfig
 from keelwatch.functions.rules import CSAT_RESPONSE
+from keelwatch.functions.sql import first_match, literal, named
 from keelwatch.operators import quality, reports, scoring, signals
+from keelwatch.operators.joins import side_by_side, stack
+from keelwatch.runtime import materialize, single_row
 from keelwatch.sources import schemas
 from keelwatch.sources.extracts import Extracts
-from keelwatch.sources.warehouse import Warehouse
+from keelwatch.sources.warehouse import LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -46,11 +50,26 @@ def land_bronze(raw: signals.RawTables, warehouse: Warehouse) -> dict[str, int]:
     return _list_layer(warehouse, "bronze")
 
 
-def bronze_tables(warehouse: Warehouse) -> signals.RawTables:
+def landed_tables(warehouse: Warehouse) -> signals.RawTables:
     """The five stored source tables, or a `MissingTableError` that names an absent one."""
     return signals.RawTables(*map(warehouse.read, schemas.RAW_TABLES))
 
 
+def unlanded_events(warehouse: Warehouse) -> DataFrame:
+    """The events accepted from the feed that the stored event table does not hold."""
+    events = warehouse.table(schemas.EVENTS)
+    return materialize(events.missing(warehouse.read(schemas.FED_EVENTS), ["event_id"]))
+
+
+def bronze_tables(warehouse: Warehouse) -> signals.RawTables:
+    """The landed tables, with each event of the feed added until an extract holds it."""
+    landed = landed_tables(warehouse)
+    if not warehouse.table(schemas.FED_EVENTS).exists():
+        return landed
+    fed = unlanded_events(warehouse).drop("received_date")
+    return landed._replace(events=landed.events.unionByName(fed))
+
+
 def build_silver(bronze: signals.RawTables, warehouse: Warehouse, as_of: date) -> dict[str, int]:
     """Rebuild the six signal tables from bronze, and return the layer's row counts."""
     tables = dict(zip(schemas.SIGNAL_TABLES, signals.derive_signals(bronze, as_of)))
@@ -92,6 +111,35 @@ def build_gold(warehouse: Warehouse, config: ScoringConfig = DEFAULT_SCORING) ->
     return _list_layer(warehouse, "gold")
 
 
+def publish_retuned_scores(warehouse: Warehouse, config: ScoringConfig) -> DataFrame:
+    """Rebuild gold from silver under new settings, and return how the call lists change."""
+    old_lists = materialize(reports.csm_call_list(warehouse.read(schemas.ACCOUNT_HEALTH)))
+    build_gold(warehouse, config)
+    new_lists = reports.csm_call_list(warehouse.read(schemas.ACCOUNT_HEALTH))
+    return reports.call_list_changes(old_lists, new_lists)
+
+
+def retire_tables(warehouse: Warehouse, tables: Sequence[tuple[str, str]]) -> DataFrame:
+    """Drop each (layer, name), and list all tables with their rows before and after.
+
+    A table is `kept`, `dropped`, or `absent` if it was named but not there.
+    """
+
+    def listing(alias: str) -> DataFrame:
+        audits = (warehouse.audit(layer).withColumn("layer", F.lit(layer)) for layer in LAYERS)
+        return materialize(stack(audits).withColumnRenamed("row_count", alias))
+
+    lines = [listing("rows_before")]
+    for layer, name in tables:
+        warehouse.drop(layer, name)
+        asked = named(layer=literal(layer), table_name=literal(name))
+        lines.append(single_row(warehouse.spark).select(*asked))
+    lines.append(listing("rows_after"))
+    listed = [("rows_after IS NOT NULL", "kept"), ("rows_before IS NOT NULL", "dropped")]
+    compared = side_by_side(lines, ["layer", "table_name"])
+    return compared.selectExpr("*", f"{first_match(listed, 'absent')} AS outcome")
+
+
 def _list_layer(warehouse: Warehouse, layer: str) -> dict[str, int]:
     counts = dict(warehouse.audit(layer).collect())
     for table_name, row_count in counts.items():

@@ -39,3 +39,8 @@ def revenue_retention(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS
     """Gross and net revenue retention since the snapshot, by the risk band that accounts had."""
     health = account_health(spark, folder, as_of)
     return billing.revenue_retention(health, *_snapshot_and_log(spark, folder))
+
+
+def payment_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spell of overdue or failed payment, its length, and whether it ended in payment."""
+    return billing.payment_recovery(*_snapshot_and_log(spark, folder))

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.churn import evaluation, features, models, predictions, renewals, split, weights
 from keelwatch.config import DEFAULT_AS_OF
-from keelwatch.plans.predictions import publish_predictions
+from keelwatch.operators import feed, scoring
+from keelwatch.operators.signals import derive_signals
+from keelwatch.plans import predictions as prediction_jobs
+from keelwatch.plans.catch_up import known_on
 from keelwatch.queries.scores import account_health, account_sub_scores
 from keelwatch.runtime import materialize
 from keelwatch.sources.extracts import Extracts
-from keelwatch.sources.schemas import RENEWAL_OUTCOMES, RISK_PREDICTIONS
+from keelwatch.sources.schemas import (
+    DAILY_PREDICTIONS,
+    EVENT_FEED,
+    RENEWAL_OUTCOMES,
+    RISK_PREDICTIONS,
+    SUBSCRIPTION_CHANGES,
+)
 from keelwatch.sources.warehouse import Warehouse
 
 _SPLIT_COLUMNS = ("account_id", features.LABEL, "split")
@@ -105,10 +114,27 @@ def logistic_coefficients(
 def risk_predictions(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Train and evaluate both models, and return the stored predictions of the forest."""
     warehouse = Warehouse.scratch(spark)
-    publish_predictions(account_health(spark, folder, as_of), warehouse)
+    prediction_jobs.publish_predictions(account_health(spark, folder, as_of), warehouse)
     return warehouse.read(RISK_PREDICTIONS)
 
 
+def score_with_stored_model(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Store a forest trained at `as_of`, and score that date and a week later without training."""
+    extracts, warehouse = Extracts(spark, folder), Warehouse.scratch(spark)
+    health = materialize(account_health(spark, folder, as_of))
+    prediction_jobs.train_and_store(health, warehouse, as_of)
+    prediction_jobs.score_with_stored_model(health, warehouse, as_of)
+
+    raw, later = extracts.raw_tables(), as_of + timedelta(weeks=1)
+    parsed = materialize(feed.parse_messages(extracts.read(EVENT_FEED)))
+    fed = feed.new_events(parsed, raw.events, first_night=as_of + timedelta(days=1))
+    signals = derive_signals(known_on(later, raw, fed, extracts.read(SUBSCRIPTION_CHANGES)), later)
+    prediction_jobs.score_with_stored_model(scoring.account_health(signals), warehouse, later)
+    return warehouse.read(DAILY_PREDICTIONS)
+
+
 def risk_agreement(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Where the forest's risk band agrees with the rule-based band, and where it departs."""
     return predictions.risk_agreement(_forest_predictions(spark, folder, as_of))

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelwatch.config import DEFAULT_AS_OF
+from keelwatch.config import DEFAULT_AS_OF, DEFAULT_SCORING, ScoringConfig
 from keelwatch.operators import dashboard
 from keelwatch.plans.publishing import refresh_dashboard
 from keelwatch.queries.scores import account_health
@@ -19,8 +19,9 @@ def _views(spark: SparkSession, folder: str) -> DataFrame:
     return Extracts(spark, folder).read(DASHBOARD_VIEWS)
 
 
-def _selected(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
-    return dashboard.apply_views(account_health(spark, folder, as_of), _views(spark, folder))
+def _selected(spark: SparkSession, folder: str, as_of: date, config: ScoringConfig) -> DataFrame:
+    health = account_health(spark, folder, as_of, config)
+    return dashboard.apply_views(health, _views(spark, folder))
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,43 +29,84 @@ def filter_options(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.filter_options(Extracts(spark, folder).read(ACCOUNTS))
 
 
-def filter_accounts(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def filter_accounts(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """The accounts in each view, which are also the points of its score-against-revenue chart."""
-    return dashboard.health_vs_arr(_selected(spark, folder, as_of))
+    return dashboard.health_vs_arr(_selected(spark, folder, as_of, config))
 
 
-def view_kpis(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def view_kpis(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Each view's headline figures, computed on the spot without storing anything."""
-    return dashboard.view_kpis(_selected(spark, folder, as_of), _views(spark, folder))
+    return dashboard.view_kpis(_selected(spark, folder, as_of, config), _views(spark, folder))
 
 
-def executive_summary(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def executive_summary(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """A short plain-language summary of each view."""
-    return dashboard.executive_summary(_selected(spark, folder, as_of), _views(spark, folder))
+    selected = _selected(spark, folder, as_of, config)
+    return dashboard.executive_summary(selected, _views(spark, folder))
 
 
-def account_overview(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def account_overview(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Each view's accounts, formatted for display."""
-    return dashboard.account_overview(_selected(spark, folder, as_of))
+    return dashboard.account_overview(_selected(spark, folder, as_of, config))
 
 
-def account_detail(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def account_detail(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Each view's detail panel: the chosen account, or else the one with the worst score."""
-    return dashboard.account_detail(_selected(spark, folder, as_of))
+    return dashboard.account_detail(_selected(spark, folder, as_of, config))
 
 
-def segment_band_counts(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def segment_band_counts(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Each view's accounts by segment and risk band."""
-    return dashboard.segment_band_counts(_selected(spark, folder, as_of))
+    return dashboard.segment_band_counts(_selected(spark, folder, as_of, config))
 
 
-def plan_band_arr(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def plan_band_arr(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Each view's revenue at risk by plan and risk band."""
-    return dashboard.plan_band_arr(_selected(spark, folder, as_of))
+    return dashboard.plan_band_arr(_selected(spark, folder, as_of, config))
 
 
-def dashboard_refresh(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Store everything that the dashboard shows, and return each view's headline figures."""
-    warehouse = Warehouse.scratch(spark)
-    refresh_dashboard(account_health(spark, folder, as_of), _views(spark, folder), warehouse)
+    health, warehouse = account_health(spark, folder, as_of, config), Warehouse.scratch(spark)
+    refresh_dashboard(health, _views(spark, folder), warehouse)
     return warehouse.read(DASHBOARD_KPIS)

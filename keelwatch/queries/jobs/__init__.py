@@ -2,21 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keelwatch.config import DEFAULT_AS_OF
+from keelwatch.config import DEFAULT_AS_OF, ScoringConfig
 from keelwatch.operators import feed
+from keelwatch.operators.joins import stack
 from keelwatch.operators.profile import column_profile
 from keelwatch.operators.signals import usage_daily
-from keelwatch.plans import ingestion, layers, publishing
+from keelwatch.plans import catch_up, ingestion, layers, publishing
+from keelwatch.plans.reporting import Selection, write_report_pack
 from keelwatch.queries.scores import account_health
 from keelwatch.runtime import materialize, new_scratch_folder
 from keelwatch.sources.extracts import Extracts
-from keelwatch.sources.schemas import EVENT_FEED, EVENTS, USAGE_DAILY
+from keelwatch.sources.schemas import EVENT_FEED, EVENTS, SUBSCRIPTION_CHANGES, USAGE_DAILY
 from keelwatch.sources.warehouse import Warehouse
 
+# What the trial runs ask for unless told otherwise.
+_SELECTIONS = {
+    "company": Selection(account_name="Tessomar Trading"),
+    "selection": Selection(segments=("Enterprise", "Mid-Market"), risk_bands=("High",)),
+}
+_BILLING_FIRST = ScoringConfig(
+    usage_pct=25, support_pct=20, growth_pct=45, relationship_pct=10, high_below=45, medium_below=70
+)
+_UNWANTED_TABLES = (
+    ("silver", USAGE_DAILY.name),
+    ("gold", "_gold_features"),
+    ("gold", "_gold_scored"),
+)
+
 
 def _with_bronze(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
@@ -30,6 +48,12 @@ def _with_silver(spark: SparkSession, folder: str, as_of: date) -> Warehouse:
     return warehouse
 
 
+def _refreshed(spark: SparkSession, folder: str, as_of: date) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    layers.nightly_refresh(folder, warehouse, as_of)
+    return warehouse
+
+
 def land_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Land the five extracts as bronze tables, and profile their columns."""
     return column_profile(_with_bronze(spark, folder).contents("bronze"))
@@ -57,6 +81,53 @@ def nightly_refresh(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_O
     return layers.nightly_refresh(folder, Warehouse.scratch(spark), as_of)
 
 
+def catch_up_refresh(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, nights: int = 7
+) -> DataFrame:
+    """Refresh at `as_of`, load and score each night after it, and return every night's scores."""
+    messages, changes = map(Extracts(spark, folder).verified, (EVENT_FEED, SUBSCRIPTION_CHANGES))
+    first, last = as_of + timedelta(days=1), as_of + timedelta(days=nights)
+    return catch_up.catch_up(messages, changes, _refreshed(spark, folder, as_of), first, last)
+
+
+def serve_gold_reports(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    requests: Mapping[str, Selection] = _SELECTIONS,
+) -> DataFrame:
+    """Write each request's morning reports from stored gold alone, and profile their columns."""
+    warehouse = _with_silver(spark, folder, as_of)
+    layers.build_gold(warehouse)
+    profiles = (
+        column_profile(write_report_pack(warehouse, name, selection))
+        .withColumnRenamed("table_name", "report")
+        .select(F.lit(name).alias("request"), "*")
+        for name, selection in requests.items()
+    )
+    return stack(profiles)
+
+
+def publish_retuned_scores(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = _BILLING_FIRST,
+) -> DataFrame:
+    """Publish gold again under other weights and limits, and show how each call list changes."""
+    return layers.publish_retuned_scores(_refreshed(spark, folder, as_of), config)
+
+
+def retire_tables(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    tables: Sequence[tuple[str, str]] = _UNWANTED_TABLES,
+) -> DataFrame:
+    """Drop unwanted tables from a refreshed warehouse, and list all tables before and after."""
+    return layers.retire_tables(_refreshed(spark, folder, as_of), tables)
+
+
 def ingest_event_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Load the event feed into a stored event table, and return each message's verdict."""
     extracts, warehouse = Extracts(spark, folder), Warehouse.scratch(spark)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelwatch.config import DEFAULT_AS_OF
 from keelwatch.operators import feed, quality
 from keelwatch.plans import ingestion
+from keelwatch.runtime import materialize
 from keelwatch.sources.extracts import Extracts
 from keelwatch.sources.schemas import (
     ACCOUNTS,
@@ -73,3 +74,10 @@ def login_activity_mismatch(
     """Accounts whose sign-in records and product events disagree."""
     extracts = Extracts(spark, folder)
     return quality.login_activity_mismatch(extracts.read(USERS), extracts.read(EVENTS), as_of)
+
+
+def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each day's new events arrive, and how many miss the morning's scoring run."""
+    extracts = Extracts(spark, folder)
+    parsed = materialize(feed.parse_messages(extracts.read(EVENT_FEED)))
+    return feed.feed_lateness(materialize(feed.new_events(parsed, extracts.read(EVENTS))))

@@ -6,58 +6,106 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelwatch.config import DEFAULT_AS_OF
+from keelwatch.config import DEFAULT_AS_OF, DEFAULT_SCORING, ScoringConfig
 from keelwatch.operators import reports
 from keelwatch.queries.scores import account_health
 
 
-def exec_kpis(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def exec_kpis(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """The whole customer base in one row of headline figures."""
-    return reports.exec_kpis(account_health(spark, folder, as_of))
+    return reports.exec_kpis(account_health(spark, folder, as_of, config))
 
 
-def risk_segments(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def risk_segments(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Accounts, risk bands and revenue at risk by segment, plan and region."""
-    return reports.risk_segments(account_health(spark, folder, as_of))
+    return reports.risk_segments(account_health(spark, folder, as_of, config))
 
 
-def band_distribution(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def band_distribution(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """How accounts, scores, revenue and satisfaction spread over the risk bands."""
-    return reports.band_distribution(account_health(spark, folder, as_of))
+    return reports.band_distribution(account_health(spark, folder, as_of, config))
 
 
-def segment_risk_arr(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def segment_risk_arr(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Segments ranked by the revenue held in high-risk accounts."""
-    return reports.segment_risk_arr(account_health(spark, folder, as_of))
+    return reports.segment_risk_arr(account_health(spark, folder, as_of, config))
 
 
-def plan_arr_at_risk(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def plan_arr_at_risk(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Plans ranked by revenue at risk."""
-    return reports.plan_arr_at_risk(account_health(spark, folder, as_of))
+    return reports.plan_arr_at_risk(account_health(spark, folder, as_of, config))
 
 
-def renewal_outlook(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def renewal_outlook(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Revenue that comes up for renewal in the next quarter and beyond, and the part at risk."""
-    return reports.renewal_outlook(account_health(spark, folder, as_of))
+    return reports.renewal_outlook(account_health(spark, folder, as_of, config))
 
 
 def top_high_risk_accounts(
-    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
 ) -> DataFrame:
     """The twenty high-risk accounts with the most revenue, with the reason and what to do."""
-    return reports.top_high_risk_accounts(account_health(spark, folder, as_of))
+    return reports.top_high_risk_accounts(account_health(spark, folder, as_of, config))
 
 
-def csm_call_list(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def csm_call_list(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Each success manager's twenty at-risk accounts with the most revenue."""
-    return reports.csm_call_list(account_health(spark, folder, as_of))
+    return reports.csm_call_list(account_health(spark, folder, as_of, config))
 
 
-def load_account_health(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def load_account_health(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """The whole health table, ranked worst score first."""
-    return reports.worst_first(account_health(spark, folder, as_of))
+    return reports.worst_first(account_health(spark, folder, as_of, config))
 
 
-def priority_accounts(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def priority_accounts(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Accounts in both the top quarter by revenue and the bottom quarter by health."""
-    return reports.priority_accounts(account_health(spark, folder, as_of))
+    return reports.priority_accounts(account_health(spark, folder, as_of, config))

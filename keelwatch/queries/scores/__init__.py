@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.config import DEFAULT_AS_OF, DEFAULT_SCORING, ScoringConfig
-from keelwatch.operators import history, scenarios, scoring
+from keelwatch.operators import history, remedies, scenarios, scoring
 from keelwatch.operators.signals import derive_signals
 from keelwatch.plans.publishing import backfill_history
 from keelwatch.sources.extracts import Extracts
@@ -26,60 +26,114 @@ def account_health(
     return scoring.account_health(signals, config)
 
 
-def account_features(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def account_features(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Every account with its usage, support and billing signals, defaults filled in."""
-    return scoring.account_features(derive_signals(Extracts(spark, folder).raw_tables(), as_of))
+    signals = derive_signals(Extracts(spark, folder).raw_tables(), as_of)
+    return scoring.account_features(signals, config)
 
 
-def _scored(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
-    return scoring.score_accounts(account_features(spark, folder, as_of))
+def _scored(spark: SparkSession, folder: str, as_of: date, config: ScoringConfig) -> DataFrame:
+    return scoring.score_accounts(account_features(spark, folder, as_of, config), config)
 
 
-def account_sub_scores(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def account_sub_scores(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Each account's usage, support, growth and relationship scores, from 0 to 100."""
-    return _scored(spark, folder, as_of).select("account_id", *scoring.SUB_SCORES)
+    return _scored(spark, folder, as_of, config).select("account_id", *scoring.SUB_SCORES)
 
 
-def churn_risk_band(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def churn_risk_band(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Each account's health score, before and after rounding, and its risk band."""
-    scored = _scored(spark, folder, as_of)
+    scored = _scored(spark, folder, as_of, config)
     return scored.select("account_id", "raw_score", "health_score", "churn_risk_band")
 
 
-def risk_reason(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def risk_reason(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Each account's main risk, in plain words."""
-    return _scored(spark, folder, as_of).select("account_id", "risk_reason")
+    return _scored(spark, folder, as_of, config).select("account_id", "risk_reason")
 
 
-def next_best_action(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def next_best_action(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """What each account's success manager should do next."""
-    return _scored(spark, folder, as_of).select("account_id", "csm_name", "next_best_action")
+    return _scored(spark, folder, as_of, config).select("account_id", "csm_name", "next_best_action")
 
 
-def weight_scenarios(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def weight_scenarios(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """How accounts and revenue would move between bands under each saved set of weights."""
     weights = Extracts(spark, folder).read(SCORE_WEIGHTS)
-    return scenarios.weight_scenarios(_scored(spark, folder, as_of), weights)
+    return scenarios.weight_scenarios(_scored(spark, folder, as_of, config), weights, config)
 
 
-def health_backfill(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def remedy_impact(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
+    """How far each remedy would lift each at-risk account's score, and whether its band moves."""
+    return remedies.remedy_impact(account_features(spark, folder, as_of, config), config)
+
+
+def health_backfill(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Store thirteen weeks of point-in-time scores, and return the history table."""
-    warehouse = Warehouse.scratch(spark)
-    backfill_history(Extracts(spark, folder).raw_tables(), warehouse, history.weekly_dates(as_of))
+    raw, warehouse = Extracts(spark, folder).raw_tables(), Warehouse.scratch(spark)
+    backfill_history(raw, warehouse, history.weekly_dates(as_of), config)
     return warehouse.read(HEALTH_HISTORY)
 
 
-def band_transitions(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def band_transitions(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
+) -> DataFrame:
     """Accounts and revenue moving between risk bands from week to week."""
     dates = history.weekly_dates(as_of)
-    scores = history.health_history(Extracts(spark, folder).raw_tables(), dates)
+    scores = history.health_history(Extracts(spark, folder).raw_tables(), dates, config)
     return history.band_transitions(scores, dates[0])
 
 
 def score_change_drivers(
-    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    config: ScoringConfig = DEFAULT_SCORING,
 ) -> DataFrame:
     """For accounts that lost five points or more in the last week, which dimension caused it."""
     dates = history.weekly_dates(as_of, weeks=2)
-    scores = history.health_history(Extracts(spark, folder).raw_tables(), dates)
-    return history.score_change_drivers(scores, *dates)
+    scores = history.health_history(Extracts(spark, folder).raw_tables(), dates, config)
+    return history.score_change_drivers(scores, *dates, config)

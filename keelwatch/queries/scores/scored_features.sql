@@ -11,8 +11,11 @@ WITH points AS (
                - 20 * (4.5 - least(avg_csat_30d, 4.5)) AS support_points,
            ifnull(MAP {'Active': 70, 'At Risk': 40, 'Churned': 0}[contract_status], 50)
                + ifnull(MAP {'Current': 30, 'Overdue': 10, 'Failed': 0}[payment_status], 20)
-               - if(days_to_renewal < 90, [15, 8, 3][greatest(days_to_renewal, 0) // 30 + 1], 0)
-               AS growth_points,
+               - CASE WHEN days_to_renewal < 30 THEN 15
+                      WHEN days_to_renewal < 60 THEN 8
+                      WHEN days_to_renewal < 90 THEN 3
+                      ELSE 0
+                 END AS growth_points,
            70 * least(ifnull(tenure_days, 730), 730) / 730
                + ifnull(MAP {'Active': 30, 'At Risk': 10}[contract_status], 0)
                AS relationship_points
@@ -28,33 +31,39 @@ weighted AS (
            round(0.4 * usage_exact + 0.3 * support_exact
                  + 0.15 * (growth_exact + relationship_exact), 9) AS score,
            payment_status IN ('Overdue', 'Failed') AS unpaid,
-           list_position([unpaid, active_users_30d = 0, login_recency_days > 30,
-                          adopted_features_30d <= 1, critical_tickets_30d >= 3, avg_csat_30d < 3],
-                         true) AS first_sign
+           -- The reason and the action of the first of the six signs that have both.
+           CASE WHEN unpaid THEN {
+                    reason: 'Payment issue detected',
+                    action: 'Engage billing contact; escalate to account manager'}
+                WHEN active_users_30d = 0 THEN {
+                    reason: 'No product activity in 30 days',
+                    action: 'Schedule re-engagement call with champion'}
+                WHEN login_recency_days > 30 THEN {
+                    reason: 'Users not logging in recently',
+                    action: 'Send personalised outreach with quick-win use cases'}
+                WHEN adopted_features_30d <= 1 THEN {
+                    reason: 'Low feature adoption',
+                    action: 'Book feature enablement session'}
+                WHEN critical_tickets_30d >= 3 THEN {
+                    reason: 'High-severity support burden',
+                    action: 'Coordinate support escalation review'}
+                WHEN avg_csat_30d < 3 THEN {
+                    reason: 'Low customer satisfaction',
+                    action: 'Conduct executive business review'}
+           END AS first_sign
     FROM exact_scores
-),
--- The wording of the six signs that have both a reason and an action.
-wording (first_sign, reason, action) AS (
-    VALUES (1, 'Payment issue detected', 'Engage billing contact; escalate to account manager'),
-           (2, 'No product activity in 30 days', 'Schedule re-engagement call with champion'),
-           (3, 'Users not logging in recently',
-               'Send personalised outreach with quick-win use cases'),
-           (4, 'Low feature adoption', 'Book feature enablement session'),
-           (5, 'High-severity support burden', 'Coordinate support escalation review'),
-           (6, 'Low customer satisfaction', 'Conduct executive business review')
 )
-SELECT weighted.*,
+SELECT *,
        score::DOUBLE AS raw_score,
        round(score, 1)::DOUBLE AS health_score,
        if(score < 40 OR unpaid OR (days_to_renewal <= 30 AND active_users_30d = 0), 'High',
           if(score < 65 OR days_to_renewal <= 60 OR contract_status = 'At Risk', 'Medium', 'Low'))
            AS churn_risk_band,
-       coalesce(reason,
+       coalesce(first_sign.reason,
                 if(days_to_renewal <= 30 AND score < 60, 'Renewal at risk — low health', NULL),
                 if(contract_status = 'At Risk', 'Contract flagged as at risk', NULL),
                 'Healthy — no primary risk signal') AS risk_reason,
-       coalesce(action,
+       coalesce(first_sign.action,
                 if(days_to_renewal <= 60, 'Initiate renewal conversation with expansion offer',
                    'Continue regular cadence; share new feature updates')) AS next_best_action
 FROM weighted
-LEFT JOIN wording USING (first_sign)

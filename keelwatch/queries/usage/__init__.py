@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.config import DEFAULT_AS_OF
-from keelwatch.operators import estimates, outreach, sessions, signals, usage
+from keelwatch.operators import cohorts, estimates, outreach, sessions, signals, support, usage
 from keelwatch.queries.signals import usage_daily
 from keelwatch.sources.extracts import Extracts
 from keelwatch.sources.schemas import ACCOUNTS, EVENTS, TICKETS, USERS
@@ -83,3 +83,16 @@ def approx_feature_reach(spark: SparkSession, folder: str) -> DataFrame:
 def approx_resolution_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated typical and worst-case resolution times by severity and category."""
     return estimates.approx_resolution_percentiles(Extracts(spark, folder).read(TICKETS))
+
+
+def ticket_backlog(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each account's unresolved tickets, however old, on each of the last 90 days."""
+    return support.ticket_backlog(Extracts(spark, folder).read(TICKETS), as_of)
+
+
+def user_retention_cohorts(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The share of each week's new users who still use the product in each following week."""
+    extracts = Extracts(spark, folder)
+    return cohorts.user_retention_cohorts(extracts.read(USERS), extracts.read(EVENTS), as_of)

@@ -44,6 +44,14 @@ def test_a_query_is_shown_or_saved(spark, sample_data, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(str(tmp_path / "kpis")), expected(sample_data, "exec_kpis"))
 
 
+def test_a_query_follows_scoring_settings_or_refuses_them(spark, sample_data, tmp_path):
+    (tmp_path / "scoring.json").write_text(json.dumps({"high_below": 100}))
+    given = [f"--input={sample_data}", f"--scoring={tmp_path}/scoring.json"]
+    assert main(["query", "exec_kpis", *given, f"--output={tmp_path}/kpis"]) == 0
+    assert spark.read.parquet(str(tmp_path / "kpis")).first().pct_high_risk == 100
+    assert main(["query", "mrr_movements", *given]) == 1
+
+
 @pytest.mark.parametrize("command", ["run billing", "stream payments", "query mrr_movements"])
 def test_a_missing_input_ends_with_its_name(warehouse, tmp_path, caplog, command):
     add_file(tmp_path, schemas.SUBSCRIPTIONS, [])
