@@ -43,18 +43,19 @@ def dedup_lines(
     with the smallest doc_id, then the earliest. Blank lines are neither compared nor removed.
 
     Every row is returned, also one that has no line left. A column of the added name is replaced,
-    and a null text stays null. If ids are null or repeat, documents rank by a hash of id and text,
-    and rows equal in both keep the same lines. No rows give no rows.
+    and a null text stays null. A null id ranks last, texts that share an id rank by a hash, and
+    rows equal in id and text keep the same lines. No rows give no rows.
     """
     key = row_key(docs, "text")
-    texts = docs.select(key.alias("key"), "text")
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank")
     with scratch_tables(docs.sparkSession) as store:
-        signed = texts.mapInArrow(
-            partial(_sign_lines, banding), "key long, number int, id long, size long, bands binary"
+        signed = docs.select(rank, key.alias("key"), "text").mapInArrow(
+            partial(_sign_lines, banding),
+            "rank long, key long, number int, id long, size long, bands binary",
         )
         lines = store(
             signed.groupBy("id").agg(
-                F.min(F.struct("key", "number")).alias("first"),
+                F.min(F.struct("rank", "key", "number")).alias("first"),
                 F.any_value("size").alias("size"),
                 F.any_value("bands").alias("bands"),
             )
@@ -63,7 +64,7 @@ def dedup_lines(
         bands = find_shared_keys(lines.select("id", "bands"), band_sets, store, blocking.hot_holders)
         buckets = bands.shared.select("id", F.col("leader").alias("group")).distinct()
         members = store(buckets.join(lines.drop("bands"), "id").withColumn("anchor", F.lit(True)))
-        candidates = store(_fetch_lines(texts, members))
+        candidates = store(_fetch_lines(docs.select(key.alias("key"), "text"), members))
         verify = partial(_link_cell, banding.width, min_pct)
         components = link_groups(members.drop("first"), candidates, verify, store, blocking)
         kept = materialize(
@@ -102,18 +103,19 @@ def _sign_lines(banding: Banding, batches: Iterable[pa.RecordBatch]) -> Iterator
     hasher = MinHasher(banding)
     for batch in text_slices(batches, _SIGNING_BYTES):
         found = [
-            (key, number, normal)
-            for key, text in zip(batch["key"].to_pylist(), utf8(batch["text"]))
+            (row, number, normal)
+            for row, text in enumerate(utf8(batch["text"]))
             for number, line in enumerate(text.split(b"\n"))
             if (normal := _normalise(line))
         ]
         if found:
-            keys, numbers, lines = zip(*found)
+            rows, numbers, lines = zip(*found)
             ids = np.array([xxhash.xxh3_64_intdigest(line.encode()) for line in lines], np.uint64)
             bands = hasher.band_keys(lines).ravel()
             yield pa.record_batch(
                 {
-                    "key": pa.array(keys, pa.int64()),
+                    "rank": batch["rank"].take(list(rows)),
+                    "key": batch["key"].take(list(rows)),
                     "number": pa.array(numbers, pa.int32()),
                     "id": ids.view(np.int64),
                     "size": pa.array([len(line) for line in lines], pa.int64()),
