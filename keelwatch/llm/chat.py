@@ -73,7 +73,8 @@ def format_conversations(
         for (conv_id, stretch), log in groupby(rows, itemgetter("conv_id", "stretch")):
             numbered = enumerate(_final_messages(log))
             for part, some in groupby(numbered, lambda pair: pair[0] // segment_turns):
-                text, spans = chat_template.render(map(itemgetter(1), some), loss_roles, loss_on_end)
+                messages = (message for _, message in some)
+                text, spans = chat_template.render(messages, loss_roles, loss_on_end)
                 place = {"conv_id": conv_id, "stretch": stretch, "part": part}
                 yield place | {"text": text, "loss_spans": spans}
 

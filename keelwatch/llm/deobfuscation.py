@@ -1,7 +1,7 @@
 """Noisy-channel restoration of words disguised by leetspeak, spacing or repetition.
 
 The source is a character n-gram model counted over the whole corpus. The channel says what each
-run of observed characters may have been, and at what cost. The Viterbi algorithm finds the likeliest
+run of observed characters may have been, and at what cost. The Viterbi algorithm finds the best
 path through that lattice. A plain word has a single path, and is passed through without decoding.
 """
 
@@ -39,7 +39,7 @@ LOOK_ALIKES = {
     "|": "il",
     "€": "e",
 }
-SPACERS = " *-./_~​"
+SPACERS = " *-./_~\N{ZERO WIDTH SPACE}"
 
 # Channel costs, as negative natural logarithms of a probability.
 _SUBSTITUTED, _LITERAL_SYMBOL, _STRETCHED, _DOUBLED = 1.5, 5.0, 1.5, 3.0

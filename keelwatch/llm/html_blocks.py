@@ -24,7 +24,15 @@ _HIDDEN_TAGS = frozenset(
     video""".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_ENDED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th tr", "th": "td th tr", "tr": "tr"}
+# Elements whose end tag may be left out, and the tags that then end them.
+_ENDED_BY = {
+    "dd": "dd dt",
+    "dt": "dd dt",
+    "li": "li",
+    "td": "td th tr",
+    "th": "td th tr",
+    "tr": "tr",
+}
 
 # Words in a class, id or role that mark furniture, and whole names that mark the article.
 _FURNITURE_WORDS = frozenset(

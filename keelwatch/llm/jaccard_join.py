@@ -192,8 +192,8 @@ def _plant(rows: list[dict]) -> tuple[SetTrie | None, list[OrderedSet]]:
     first_bit = dict(zip(order, bounds.tolist()))
 
     def ordered_set(row: dict) -> OrderedSet:
-        spans = np.array([(first_bit[t["holders"], t["token"]], t["weight"]) for t in row["tokens"]])
-        return OrderedSet(row["root"], row["size"], bit_set(ranges(*spans.T), bounds[-1]))
+        spans = [(first_bit[t["holders"], t["token"]], t["weight"]) for t in row["tokens"]]
+        return OrderedSet(row["root"], row["size"], bit_set(ranges(*np.array(spans).T), bounds[-1]))
 
     sets = [ordered_set(row) for row in rows]
     stored = [one for one, row in zip(sets, rows) if row["stored"]]

@@ -60,8 +60,8 @@ def dedup_lines(
                 F.any_value("bands").alias("bands"),
             )
         )
-        band_sets = partial(_band_sets, banding.bands)
-        bands = find_shared_keys(lines.select("id", "bands"), band_sets, store, blocking.hot_holders)
+        signatures, band_sets = lines.select("id", "bands"), partial(_band_sets, banding.bands)
+        bands = find_shared_keys(signatures, band_sets, store, blocking.hot_holders)
         buckets = bands.shared.select("id", F.col("leader").alias("group")).distinct()
         members = store(buckets.join(lines.drop("bands"), "id").withColumn("anchor", F.lit(True)))
         candidates = store(_fetch_lines(docs.select(key.alias("key"), "text"), members))
@@ -91,8 +91,9 @@ def drop_emptied(deduped: DataFrame) -> DataFrame:
 
 def _other_lines(kept: Column) -> Column:
     """The numbers of the text's lines that are neither blank nor in `kept`."""
-    numbers = F.transform(F.split("text", "\n"), lambda line, at: F.when(line.rlike(_NOT_BLANK), at))
-    return let(F.array_compact(numbers), lambda all: F.coalesce(F.array_except(all, kept), all))
+    lines = F.split("text", "\n")
+    worded = F.array_compact(F.transform(lines, lambda one, at: F.when(one.rlike(_NOT_BLANK), at)))
+    return F.array_except(worded, F.coalesce(kept, F.array()))
 
 
 def _normalise(line: bytes) -> str:
@@ -138,7 +139,8 @@ def _fetch_lines(texts: DataFrame, members: DataFrame) -> DataFrame:
 
     def pick(wanted_lines: Column, lines: Column) -> Column:
         def with_text(one: Column) -> Column:
-            return F.struct(one["id"].alias("id"), lines[one["number"]].cast("binary").alias("line"))
+            line = lines[one["number"]].cast("binary")
+            return F.struct(one["id"].alias("id"), line.alias("line"))
 
         return F.transform(wanted_lines, with_text)
 

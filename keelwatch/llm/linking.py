@@ -189,7 +189,8 @@ def _compare(
 ) -> DataFrame:
     def compare_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grouped = groupby(dict_rows(batches), itemgetter(*_CELL))
-        return row_batches((row for _, rows in grouped for row in compare(list(rows))), schema, 4096)
+        found = (row for _, rows in grouped for row in compare(list(rows)))
+        return row_batches(found, schema, 4096)
 
     return (
         lookup(cells.select(*_CELL, "id", "root", "stored", "probing"), payloads, ["id"], "inner")

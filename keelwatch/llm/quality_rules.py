@@ -94,7 +94,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_words": F.col(packed)[0],
         "word_chars": F.col(packed)[1],
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-        "n_dup_lines": let(worded_lines, lambda all: F.size(all) - F.size(F.array_distinct(all))),
+        "n_dup_lines": let(worded_lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
         "n_repeat_words": F.col(packed)[2],
     }
     # The generator keeps a later filter on a measure from computing all of them a second time.

@@ -65,9 +65,8 @@ def find_shared_keys(
         )
     )
     repeated = census.selectExpr("inline(arrays_zip(key, holders, leader))")
-    total, repeats = census.selectExpr(
-        *(f"zeroifnull(sum(aggregate({name}, 0L, (a, b) -> a + b)))" for name in ("size", "holders"))
-    ).first()
+    summed = "zeroifnull(sum(aggregate({}, 0L, (a, b) -> a + b)))"
+    total, repeats = census.selectExpr(summed.format("size"), summed.format("holders")).first()
     hot_keys = (
         repeated.groupBy("key")
         .agg(F.sum("holders").alias("holders"), F.min("leader").alias("leader"))
@@ -126,7 +125,7 @@ def _take_census(keys_of: KeysOf, batches: Iterable[pa.RecordBatch]) -> Iterator
             "holders": holders[often],
             "leader": leaders[often],
         }
-        yield pa.record_batch({name: lists(all, [len(all)]) for name, all in columns.items()})
+        yield pa.record_batch({name: lists(row, [len(row)]) for name, row in columns.items()})
 
 
 def _deal_keys(

@@ -34,7 +34,7 @@ _SHORT_TEXT, _LONG_TEXT = 30, 300
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Character n-gram counts, sorted cue hashes, and weights: the cues', the length's, the bias."""
+    """Character n-gram counts, sorted cue hashes, and the weights of cues, length and bias."""
 
     ngram_counts: np.ndarray
     cues: np.ndarray
@@ -127,7 +127,7 @@ def _features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each feature of a slice of examples, how many hold it, and how many of those are toxic."""
+    """For each feature of a slice of examples, its holders and the toxic ones among them."""
     for batch in text_slices(batches):
         texts, features, _ = _features(batch["text"].to_pylist())
         order = np.lexsort((texts, features))

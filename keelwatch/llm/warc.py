@@ -201,7 +201,8 @@ def _encode(page: dict, date: str) -> tuple[dict, bytes]:
             "Refers-To-Page-ID": original["page_id"],
         }
     deflate = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=_GZIP)
-    return entry, deflate.compress(_head("WARC/1.1", fields) + block + _BLANK_LINE) + deflate.flush()
+    record = _head("WARC/1.1", fields) + block + _BLANK_LINE
+    return entry, deflate.compress(record) + deflate.flush()
 
 
 def _decode(member: bytes) -> tuple[dict[str, str], bytes]:

@@ -61,7 +61,8 @@ def test_the_sample_documents_are_scanned_without_a_shuffle(spark, sample_data,
 
 @pytest.mark.parametrize("max_bytes", [10**6, 150], ids=["one broadcast", "several broadcasts"])
 def test_odd_texts_and_items(spark, max_bytes):
-    docs, items = documents(spark, TEXTS.items()).coalesce(1), benchmark(spark, [*ITEMS.items()] * 2)
+    docs = documents(spark, TEXTS.items()).coalesce(1)
+    items = benchmark(spark, [*ITEMS.items()] * 2)
     marked = find_contamination(docs, items, max_benchmark_bytes=max_bytes)
     assert findings(marked) == brute_force.contamination(TEXTS, ITEMS)
     assert findings(marked)[5][2] == ["10", "2"]

@@ -18,11 +18,12 @@ NEAR = "It was one of the days on which the river is too high for the ferry to c
 GOOD = " ".join([NEAR] * 3)
 KEYWORDS = "cheap ferry tickets river crossing timetable discount offers best prices book today"
 LINKS = '<p><a href="/">Home</a> | <a href="/news">All the news</a></p>'
+SCRAPS = [*"<>/!-[&#;=\"' x1", "<p", "</p>", "<a>", "<li>", "<svg>", "<br>"]
 
 # Each page, and the blocks of its main text.
 UNMARKED = {
     f"<p>{GOOD}</p><p>Short.</p><p>{GOOD}</p>": [GOOD, "Short.", GOOD],
-    f"{LINKS}<p>Log in</p><h1>Title</h1><p>By Ann</p><p>{GOOD}</p><p>Top</p>": ["Title", "By Ann", GOOD],
+    f"{LINKS}<p>Log in<h1>Title</h1><p>By Ann<p>{GOOD}<p>Top": ["Title", "By Ann", GOOD],
     f"<p>{GOOD}</p><p>So.</p><p>{NEAR}</p><p>Print</p>{LINKS}<p>{NEAR}</p>": [GOOD, "So.", NEAR],
     f"<p>{GOOD}</p><p>{KEYWORDS}</p><p>{GOOD}</p>": [GOOD, GOOD],
     f'<p>{GOOD}</p><div id="readerComments"><article>{GOOD}</article></div>': [GOOD],
@@ -35,7 +36,7 @@ MARKED = {
     f"<p>{GOOD}</p><article><p>Tiny.</p><p>{KEYWORDS}</p></article>": ["Tiny.", KEYWORDS],
     f'<main><p>One<div class="ad">{GOOD}</div><p>Two</p><footer>{GOOD}</footer>': ["One", "Two"],
     f"<article><header><h1>Title</h1><p>Today</p></header>{GOOD}{LINKS}</article>": ["Title", GOOD],
-    "<form><article>a<b>b</b>\n c<br>d &amp;lt; &#233;&nbsp;e</article></form>": ["ab c d &lt; é e"],
+    "<form><article>a<b>b</b>\n c<br>d &amp;lt; &#233;&nbsp;e</article>": ["ab c d &lt; é e"],
     '<article>a<script>"</p>"</script><!-- <p> --><span hidden>x</span>b<![odd]>c': ["abc"],
     '<article><ul><li class="share">Send<li>One<li>Two</ul><p>Cut <a href="': ["One", "Two", "Cut"],
     "<article>" + "<div><b>deep " * 5000: ["deep"] * 5000,
@@ -75,7 +76,7 @@ def test_null_empty_and_repeated_pages(spark):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/!-[&#;=\"' x1", "<p", "</p>", "<a>", "<li>", "<svg>", "<br>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_broken_markup_gives_tidy_blocks(pieces):
     for block in page_blocks("".join(pieces)):
         assert block["text"] and block["text"] == " ".join(block["text"].split())

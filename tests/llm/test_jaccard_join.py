@@ -24,14 +24,17 @@ def tangled_corpus() -> dict[int, str]:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(1, 1023), st.integers(0, 2)), min_size=1), st.integers(1, 100))
+@given(
+    st.lists(st.tuples(st.integers(1, 1023), st.integers(0, 2)), min_size=1), st.integers(1, 100)
+)
 def test_the_tree_prunes_no_similar_set(drawn, min_pct):
     sets = [OrderedSet(n, bits.bit_count() + own, bits) for n, (bits, own) in enumerate(drawn)]
     tree = SetTrie(sets)
     for probe in sets:
         overlaps = ((one, (one.bits & probe.bits).bit_count()) for one in sets)
-        wanted = {(one, n) for one, n in overlaps if 100 * n >= min_pct * (one.size + probe.size - n)}
-        assert set(tree.similar(probe, min_pct)) == wanted
+        assert set(tree.similar(probe, min_pct)) == {
+            (one, n) for one, n in overlaps if 100 * n >= min_pct * (one.size + probe.size - n)
+        }
 
 
 def test_the_sample_documents(spark, sample_data, sample_texts):
@@ -53,7 +56,8 @@ def test_every_pair_of_different_sets_is_listed_once(spark):
     pairs, members = similar_pairs(documents(spark, texts.items()), 3, 75, TINY_BLOCKS)
     sets = {key: frozenset(brute_force.ngrams(brute_force.words(texts[key]), 3)) for key in texts}
     first = {sets[key]: key for key in sorted(sets, reverse=True)}
-    assert {row.doc_id: row.set_id for row in members.collect()} == {k: first[sets[k]] for k in sets}
+    set_ids = {row.doc_id: row.set_id for row in members.collect()}
+    assert set_ids == {key: first[sets[key]] for key in sets}
     wanted = brute_force.links({key: sets[key] for key in first.values()}, 75)
     assert sorted(pairs.collect()) == sorted(
         (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in wanted
@@ -82,7 +86,8 @@ def test_odd_rows(spark):
         (None, "without any id", 1, None),
     ]
     docs = documents(spark, [case[:2] for case in cases])
-    found = [(r.doc_id, r.text, r.n_shingles, r.component_id) for r in collect_intact(link_documents(docs))]
+    linked = collect_intact(link_documents(docs))
+    found = [(row.doc_id, row.text, row.n_shingles, row.component_id) for row in linked]
     assert sorted(found, key=repr) == sorted(cases, key=repr)
     kept = collect_intact(drop_near_duplicates(docs.union(docs.where("doc_id = 6"))))
     assert sorted(row.doc_id or 0 for row in kept) == [0, 1, 2, 3, 4, 6, 7, 8, 10, 11, 12]

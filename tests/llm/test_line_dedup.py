@@ -19,7 +19,8 @@ def similarity(one: str, other: str) -> float:
 
 def test_banding_proposes_nearly_all_pairs_at_the_threshold_and_no_unrelated_ones():
     lines = [prose(seed, 4 + seed % 40) for seed in range(1500)]
-    longer = [line + prose(-1 - n, 20)[: (len(line) - WIDTH + 1) // 4] for n, line in enumerate(lines)]
+    tails = [prose(seed, 20) for seed in range(2000, 3500)]
+    longer = [line + tail[: (len(line) - WIDTH + 1) // 4] for line, tail in zip(lines, tails)]
     assert all(0.8 <= similarity(*pair) < 0.87 for pair in zip(lines, longer))
     keys, other_keys = map(MinHasher(Banding()).band_keys, (lines, longer))
     assert (keys == other_keys).any(axis=1).mean() > 0.99 and Banding().recall(0.8) > 0.998
@@ -31,7 +32,7 @@ def test_hot_bands_and_split_buckets_keep_one_line_per_component(spark):
     for step in range(15):
         chain.append(edited(chain[-1], step, 1))
     texts = {
-        n: "\n".join([edited(base, n, n % 4 + 1), "Share this!", "", prose(50 + n, 9), chain[n % 16]])
+        n: f"{edited(base, n, n % 4 + 1)}\nShare this!\n\n{prose(50 + n, 9)}\n{chain[n % 16]}"
         for n in range(70, 0, -1)
     }
     with like_a_cluster(spark):
@@ -41,7 +42,7 @@ def test_hot_bands_and_split_buckets_keep_one_line_per_component(spark):
 
 
 def test_the_sample_documents_keep_each_line_at_most_once(spark, sample_data, sample_texts):
-    found = {row.doc_id: row.text for row in queries.deduplicated_lines(spark, sample_data).collect()}
+    found = dict(queries.deduplicated_lines(spark, sample_data).select("doc_id", "text").collect())
     kept = [line for text in found.values() for line in text.split("\n") if line.strip()]
     different = {line for text in sample_texts.values() for line in text.split("\n")}
     assert found.keys() == sample_texts.keys() and set(kept) <= different

@@ -60,7 +60,8 @@ def test_odd_rows(spark):
     found = collect_intact(apply_quality_rules(documents(spark, rows)))
     found.sort(key=lambda row: int(row.source))
     assert [row.text for row in found] == texts
-    assert [tuple(r[name] for name in MEASURES) for r in found] == [*map(brute_force.measures, texts)]
+    measured = [tuple(row[name] for name in MEASURES) for row in found]
+    assert measured == list(map(brute_force.measures, texts))
     assert [row.kept for row in found[:1] + found[-3:]] == [False, False, True, False]
 
 

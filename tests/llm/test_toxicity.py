@@ -33,7 +33,8 @@ def labels(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark, sample_data):
-    return fit_toxicity(*(queries.read_table(spark, sample_data, n) for n in ("documents", "labels")))
+    tables = (queries.read_table(spark, sample_data, name) for name in ("documents", "labels"))
+    return fit_toxicity(*tables)
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +49,8 @@ def test_leetspeak_spacing_and_repetition_are_undone(restorer):
 def test_plain_words_numbers_and_punctuation_stay(restorer, sample_texts):
     plain = ["hello, world!", "in 2025 it cost $100 (+3.5%)", "a b", "größer été", "", "!!! ..."]
     assert restorer.restore(plain) == plain
-    clean = [text.lower() for text in sample_texts.values() if not set(text) & set("$*|@0123456789")]
+    symbols = set("$*|@0123456789")
+    clean = [text.lower() for text in sample_texts.values() if symbols.isdisjoint(text)]
     assert sum(a == b for a, b in zip(clean, restorer.restore(clean))) > 0.85 * len(clean)
 
 

@@ -63,7 +63,8 @@ def test_odd_pages_come_back_whole(spark, crawl):
 
 
 def test_a_selected_revisit_brings_the_payload_of_its_unselected_response(spark, crawl):
-    (record,) = read_records(read_index(spark, str(crawl)).where("page_id = 1"), str(crawl)).collect()
+    selected = read_index(spark, str(crawl)).where("page_id = 1")
+    (record,) = read_records(selected, str(crawl)).collect()
     assert (record.record_type, record.refers_to, record.payload) == ("revisit", 2, b"copy")
 
 
@@ -96,7 +97,8 @@ def test_near_records_of_one_archive_share_a_read():
 
 
 def test_only_selected_ranges_are_decoded_and_damage_in_them_is_noticed(spark, tmp_path):
-    index = write_archives(pages(spark, [(1, "", "a"), (2, "", "b")]).coalesce(1), str(tmp_path), NOON)
+    two_pages = pages(spark, [(1, "", "a"), (2, "", "b")]).coalesce(1)
+    index = write_archives(two_pages, str(tmp_path), NOON)
     (archive,) = tmp_path.glob("archives/*")
     # The last record is corrupted on purpose.
     archive.write_bytes(archive.read_bytes()[:-12] + bytes(12))
