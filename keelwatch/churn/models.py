@@ -22,7 +22,7 @@ from keelwatch.runtime import run_together
 # Sums of multiples of this step are exact in floating point, in whatever order they are taken.
 _WEIGHT_STEP = 2**-20
 
-# The forest's training rows are dealt to this many tasks, unless the caller asks for another number.
+# The forest's training rows are dealt to this many tasks, unless the caller says otherwise.
 FOREST_PARTITIONS = 16
 
 _PREDICTION = "int(probability > 0.5) AS prediction"

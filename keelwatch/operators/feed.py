@@ -89,7 +89,9 @@ def accepted_events(judged: DataFrame) -> DataFrame:
     return judged.where("verdict = 'accepted'").select(*EVENT_FIELDS)
 
 
-def new_events(parsed: DataFrame, landed_events: DataFrame, first_night: date = date.max) -> DataFrame:
+def new_events(
+    parsed: DataFrame, landed_events: DataFrame, first_night: date = date.max
+) -> DataFrame:
     """The message that brings in each event that has not landed, with its `received_date`.
 
     The feed is loaded once a night from `first_night` on, or by default all at once. An earlier

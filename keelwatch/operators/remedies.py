@@ -13,15 +13,14 @@ from keelwatch.operators.scoring import SCORE_DECIMALS, score_accounts
 
 def playbook(config: ScoringConfig = DEFAULT_SCORING) -> dict[str, dict[str, str]]:
     """For each remedy, the features that it changes and their new values as SQL."""
+    all_features = config.full_breadth_features
     return {
         "billing": {"payment_status": f"if({BAD_PAYMENT}, 'Current', payment_status)"},
         "engagement": {
             "active_users_30d": "if(total_users > 0, total_users, active_users_30d)",
             "login_recency_days": "if(total_users > 0, 0, login_recency_days)",
         },
-        "enablement": {
-            "adopted_features_30d": f"greatest(adopted_features_30d, {config.full_breadth_features})"
-        },
+        "enablement": {"adopted_features_30d": f"greatest(adopted_features_30d, {all_features})"},
         "escalation": {"critical_tickets_30d": "0"},
         "satisfaction": {"avg_csat_30d": f"greatest(avg_csat_30d, {literal(config.target_csat)})"},
     }
@@ -44,6 +43,6 @@ def remedy_impact(features: DataFrame, config: ScoringConfig = DEFAULT_SCORING)
     helps = "raw_score > current_score OR churn_risk_band != current_band"
     outcome = f"""struct(churn_risk_band AS new_band, health_score AS new_health_score,
                          round(raw_score - current_score, {SCORE_DECIMALS}) AS score_gain)"""
-    return score_accounts(treated, config).selectExpr(
-        "account_id", "arr", "remedy", "current_band", f"inline(if({helps}, array({outcome}), NULL))"
-    )
+    shown = ["account_id", "arr", "remedy", "current_band"]
+    rescored = score_accounts(treated, config)
+    return rescored.selectExpr(*shown, f"inline(if({helps}, array({outcome}), NULL))")

@@ -59,8 +59,7 @@ def catch_up(
     new_events = materialize(feed.new_events(parsed, landed.events, first_night))
     new_events = materialize(fed.missing(new_events, ["event_id"]).select(*fed.spec.columns))
     new_changes = materialize(logged.missing(changes.distinct(), ["change_id"]))
-    fed_earlier = fed.read().limit(0) if fed.read().isEmpty() else layers.unlanded_events(warehouse)
-    unlanded = fed_earlier.unionByName(new_events)
+    unlanded = layers.unlanded_events(warehouse).unionByName(new_events)
 
     for number in range((last_night - first_night).days + 1):
         night = first_night + timedelta(days=number)

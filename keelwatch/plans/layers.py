@@ -57,8 +57,8 @@ def landed_tables(warehouse: Warehouse) -> signals.RawTables:
 
 def unlanded_events(warehouse: Warehouse) -> DataFrame:
     """The events accepted from the feed that the stored event table does not hold."""
-    events = warehouse.table(schemas.EVENTS)
-    return materialize(events.missing(warehouse.read(schemas.FED_EVENTS), ["event_id"]))
+    events, fed = warehouse.table(schemas.EVENTS), warehouse.read(schemas.FED_EVENTS)
+    return fed.limit(0) if fed.isEmpty() else materialize(events.missing(fed, ["event_id"]))
 
 
 def bronze_tables(warehouse: Warehouse) -> signals.RawTables:

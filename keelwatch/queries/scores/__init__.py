@@ -79,7 +79,8 @@ def next_best_action(
     config: ScoringConfig = DEFAULT_SCORING,
 ) -> DataFrame:
     """What each account's success manager should do next."""
-    return _scored(spark, folder, as_of, config).select("account_id", "csm_name", "next_best_action")
+    scored = _scored(spark, folder, as_of, config)
+    return scored.select("account_id", "csm_name", "next_best_action")
 
 
 def weight_scenarios(

@@ -1,5 +1,6 @@
 WITH newcomers AS (
-    SELECT user_id, min(created_day) AS signed_up, date_trunc('week', signed_up)::DATE AS cohort_week
+    SELECT user_id, min(created_day) AS signed_up,
+           date_trunc('week', signed_up)::DATE AS cohort_week
     FROM ${dated_users}
     GROUP BY user_id
 ),

@@ -13,7 +13,7 @@ from keelwatch.config import SIGNAL_DAYS, TREND_DAYS
 from keelwatch.functions.dates import day_of, days_before
 from keelwatch.functions.sql import named
 from keelwatch.operators import sessions
-from keelwatch.operators.joins import lookup, matching
+from keelwatch.operators.joins import lookup
 from keelwatch.operators.signals import ACCOUNT_DAY, each_event_once
 from keelwatch.operators.timeframes import dated, trailing_window
 from keelwatch.runtime import cached, materialize, run_together
@@ -42,7 +42,8 @@ def track_usage_daily(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         per_user = named(batch_id=f"{batch_id}L", events="count(*)", minutes="sum(session_minutes)")
         with cached(batch.groupBy(*_USER_DAY).agg(*per_user)) as arrived:
-            days, touched = user_days.partitions_of(arrived), arrived.select(*ACCOUNT_DAY).distinct()
+            days = user_days.partitions_of(arrived)
+            touched = arrived.select(*ACCOUNT_DAY).distinct()
             logged = user_days.read_matching(touched, days)
             earlier = logged.where(f"batch_id < {batch_id}")
             replayed = logged.where(f"batch_id = {batch_id}")

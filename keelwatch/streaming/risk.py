@@ -119,8 +119,9 @@ def alert_on_critical_tickets(
             touched, buckets = account_ids(arrived), seen.partitions_of(arrived)
             known = seen.read_matching(touched, buckets)
             raised = raised_by(known.unionByName(arrived))
+            alerted_buckets = alerts.log.partitions_of(arrived)
             writes = [
-                partial(alerts.update, batch_id, touched, alerts.log.partitions_of(arrived), raised),
+                partial(alerts.update, batch_id, touched, alerted_buckets, raised),
                 partial(seen.append, arrived.join(known, arrived.columns, "left_anti"), buckets),
             ]
             run_together(warehouse.spark, writes)

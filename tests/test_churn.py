@@ -264,7 +264,7 @@ def test_a_stored_forest_scores_like_the_fresh_one_and_holds_up_a_week_later(
     assert pairwise_auc(later.churn_risk_band == "High", later.ml_churn_probability) > 0.9
 
 
-def test_scoring_stops_without_a_stored_model_or_one_of_its_features(health, rows, warehouse, fitted):
+def test_scoring_stops_without_a_stored_model_or_a_feature(health, rows, warehouse, fitted):
     with pytest.raises(UnusableModelError, match="No churn model"):
         score_with_stored_model(health, warehouse, DEFAULT_AS_OF)
     with pytest.raises(UnusableModelError, match="tenure_days"):

@@ -120,7 +120,7 @@ def test_the_nightly_refresh_survives_stops_in_every_layer(
         (lambda good: [good, good.set_column(3, "severity", [[1]])], SchemaDriftError),
         (lambda good: [good, good.drop_columns("severity")], SchemaDriftError),
     ],
-    ids=["absent", "column missing", "column retyped", "retyped in one file", "missing in one file"],
+    ids=["absent", "column missing", "retyped", "retyped in one file", "missing in one file"],
 )
 def test_nothing_lands_if_one_extract_is_unfit(spark, warehouse, tmp_path, damage, error):
     for spec in schemas.RAW_TABLES[:-1]:

@@ -116,10 +116,11 @@ def test_each_night_is_scored_from_what_was_known_by_then_whatever_the_restarts(
     assert scored_events(one_account) == 3
 
 
-def test_a_nights_snapshot_equals_a_refresh_from_extracts_of_that_night(spark, sample_data, tmp_path):
+def test_a_nights_snapshot_equals_a_refresh_from_newer_extracts(spark, sample_data, tmp_path):
     night, extracts = date(2025, 6, 2), Extracts(spark, sample_data)
     limits = {schemas.EVENT_FEED: "received_at", schemas.SUBSCRIPTION_CHANGES: "changed_at"}
-    tables = {spec: extracts.read(spec).toArrow().to_pylist() for spec in (*schemas.RAW_TABLES, *limits)}
+    specs = (*schemas.RAW_TABLES, *limits)
+    tables = {spec: extracts.read(spec).toArrow().to_pylist() for spec in specs}
     for spec, column in limits.items():
         tables[spec] = [row for row in tables[spec] if row[column].date() <= night]
     so_far = write_extracts(tmp_path / "so_far", tables)
@@ -139,7 +140,8 @@ def test_reports_from_stored_gold_read_nothing_else_and_equal_the_recomputed(
         pack = reporting.write_report_pack(published, "all")
     for name in reporting.MORNING_PACK[:-1]:
         assert_same_rows(pack[name], expected(sample_data, name))
-    assert pack["account_detail"].first() == pack["load_account_health"].sort("position").first()[1:]
+    worst = pack["load_account_health"].orderBy("position").first()
+    assert pack["account_detail"].collect() == [worst[1:]]
     assert len(plans) >= len(pack) and "Cartesian" not in "".join(plans)
     read = {
         Path(file).parent.name
@@ -159,7 +161,8 @@ def test_a_one_off_selection_needs_no_saved_view(spark, published, sample_data,
     assert_same_rows(spark.read.parquet(f"{tmp_path}/kpis"), reports.exec_kpis(chosen))
 
     name = chosen.where("account_name != ''").first().account_name
-    detail = reporting.gold_report(published, "account_detail", reporting.Selection(account_name=name))
+    by_name = reporting.Selection(account_name=name)
+    detail = reporting.gold_report(published, "account_detail", by_name)
     assert [row.account_name for row in detail.collect()] == [name]
 
 
@@ -202,8 +205,10 @@ def test_a_dropped_table_leaves_the_audit_until_a_refresh_builds_it_again(spark,
         warehouse = deployment.warehouse
         table = warehouse.table(schemas.USAGE_DAILY)
         lines = {row[:2]: row[2:] for row in layers.retire_tables(warehouse, unwanted).collect()}
-        assert [lines.pop(name) for name in unwanted] == [(1, None, "dropped"), (None, None, "absent")]
-        assert [(before == after, fate) for before, after, fate in lines.values()] == [(True, "kept")] * 13
+        assert lines.pop(unwanted[0]) == (1, None, "dropped")
+        assert lines.pop(unwanted[1]) == (None, None, "absent")
+        assert all(line[1:] == (line[0], "kept") for line in lines.values())
+        assert len(lines) == 13
         assert not spark.catalog.tableExists(table.name)
         assert bool(data_files(table.folder.path)) == files_stay
     one_account.silver()

@@ -78,7 +78,8 @@ def test_a_hot_accounts_subscriptions_are_joined_in_several_tasks(spark, sample_
     accounts = spark.range(0, 60, 5).selectExpr("string(id) AS account_id")
     subscriptions = with_hot_account(spark, raw.subscriptions, "payment_status")
     with settings(spark, SMALL_SKEW):
-        billed = scoring.attach_signals(accounts, subscriptions, [accounts.selectExpr("*", "1 AS n")])
+        signal = accounts.selectExpr("*", "1 AS n")
+        billed = scoring.attach_signals(accounts, subscriptions, [signal])
         assert re.search(r"Join\(skew=true\) .*Inner", executed_plan(billed))
     left_join = accounts.join(subscriptions, "account_id", "left")
     assert_same_rows(billed.drop("n"), left_join.select("account_id", *scoring.BILLING_COLUMNS))
