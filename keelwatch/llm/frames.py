@@ -20,7 +20,7 @@ Store = Callable[[DataFrame], DataFrame]
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_COUNTER_BLOCKS = 64
+_COUNTER_BLOCKS, _VECTORS_PER_SUM = 256, 256
 
 
 @contextmanager
@@ -119,39 +119,49 @@ def count_over_texts(
 ) -> np.ndarray:
     """A vector of `slots` counters, to which `add(counters, texts)` has added all of `docs`.
 
-    Each task counts its own texts and the vectors are summed in blocks on the executors, so the
-    application receives `slots` numbers at most, however large the corpus is.
+    Each task counts its own texts. The vectors are summed on the executors, in blocks and in two
+    levels, so a task holds one vector and the application receives one, whatever the corpus.
     """
 
     def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(slots, np.int64)
         for batch in text_slices(batches):
             add(counters, batch["text"])
-        yield _counter_blocks(counters, 0, slots)
+        yield _counter_blocks(counters)
 
-    def sum_block(parts: pa.Table) -> pa.Table:
-        used = from_blobs(parts["slots"], np.int32)
-        counters = np.zeros(used.max() - used.min() + 1, np.int64)
-        np.add.at(counters, used - used.min(), from_blobs(parts["counts"], np.int64))
-        return pa.Table.from_batches([_counter_blocks(counters, used.min(), slots)])
+    def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _counter_blocks(_sum_blocks(batches, slots))
 
     schema = "block long, slots binary, counts binary"
-    partial = docs.select("text").mapInArrow(count_partition, schema)
-    blocks = partial.groupBy("block").applyInArrow(sum_block, schema).toArrow()
-    totals = np.zeros(slots, np.int64)
-    totals[from_blobs(blocks["slots"], np.int32)] = from_blobs(blocks["counts"], np.int64)
-    return totals
+    blocks = (
+        docs.select("text")
+        .mapInArrow(count_partition, schema)
+        .withColumn("tasks", F.floor(F.spark_partition_id() / _VECTORS_PER_SUM))
+        .repartition("block", "tasks")
+        .mapInArrow(sum_partition, schema)
+        .repartition("block")
+        .mapInArrow(sum_partition, schema)
+    )
+    return _sum_blocks(blocks.toArrow().to_batches(), slots)
 
 
-def _counter_blocks(counters: np.ndarray, first_slot: int, slots: int) -> pa.RecordBatch:
-    """The counters that are not zero, as one row per block of the whole vector."""
-    used = np.flatnonzero(counters)
-    blocks = (used + first_slot) * _COUNTER_BLOCKS // slots
+def _counter_blocks(counters: np.ndarray) -> pa.RecordBatch:
+    """The counters that are not zero, as one row per block of the vector."""
+    used = np.flatnonzero(counters != 0)
+    blocks = used * _COUNTER_BLOCKS // len(counters)
     starts, lengths = runs(blocks)
     return pa.record_batch(
         {
             "block": blocks[starts],
-            "slots": blobs((used + first_slot).astype(np.int32), lengths),
+            "slots": blobs(used.astype(np.int32), lengths),
             "counts": blobs(counters[used], lengths),
         }
     )
+
+
+def _sum_blocks(batches: Iterable[pa.RecordBatch], slots: int) -> np.ndarray:
+    counters = np.zeros(slots, np.int64)
+    for batch in batches:
+        used, counts = from_blobs(batch["slots"], np.int32), from_blobs(batch["counts"], np.int64)
+        np.add.at(counters, used, counts)
+    return counters
