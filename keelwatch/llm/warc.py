@@ -45,8 +45,8 @@ _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _INDEX_ROWS_PER_BATCH = 4096
-# A reading task gets about this much of the archives, in stretches of one read at most.
-_TASK_BYTES, _READ_BYTES = 16 * 2**20, 4 * 2**20
+# Archives are dealt to the reading tasks, and fetched, in stretches of this size.
+_READ_BYTES = 4 * 2**20
 
 _Place = tuple[str, int, int]
 
@@ -118,9 +118,10 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 2**16) -> Data
         "url", "payload_bytes", place.alias("own"), F.coalesce("original", place).alias("source")
     )
     (size,) = entries.select(F.sum(F.greatest("length", "payload_bytes"))).first()
-    stretch = F.floor(F.col("own.offset") / (_READ_BYTES // 16))
+    # Index rows are tiny, so left to itself Spark would merge them into too few reading tasks.
+    tasks = min((size or 0) // _READ_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
-        wanted.repartition((size or 0) // _TASK_BYTES + 1, "own.archive", stretch)
+        wanted.repartition(tasks, "own.archive", F.floor(F.col("own.offset") / _READ_BYTES))
         .sortWithinPartitions("own")
         .mapInArrow(
             partial(_read_partition, _archive_folder(spark, folder), max_gap),
