@@ -41,7 +41,8 @@ _FURNITURE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pagination popup promo related replies reply
     share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
-_ARTICLE_NAME = re.compile(r"article|main|(article|entry|main|post|story)[-_]*(body|content|text)")
+_ARTICLE_NAMES = frozenset(("article", "main"))
+_BODY_NAME = re.compile(r"(article|entry|main|post|story)[-_]*(body|content|text)")
 _STATE_SUFFIX = re.compile(r"(^|[-_])(has|with|no|tag|category)[-_].*")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -78,9 +79,11 @@ def _zone(tag: str, attributes: dict[str, str | None], outer: str) -> str:
         return ARTICLE
     if outer == ARTICLE and (tag == "header" or "header" in words):
         return _ARTICLE_HEADER
-    if tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
+    # A name such as `post-body` outweighs a layout's `sidebar-left`; `main` alone does not.
+    holds_body = any(map(_BODY_NAME.fullmatch, names))
+    if tag in _FURNITURE_TAGS or not (holds_body or _FURNITURE_WORDS.isdisjoint(words)):
         return FURNITURE
-    if outer in (UNMARKED, _FORM) and any(map(_ARTICLE_NAME.fullmatch, [tag, *names])):
+    if outer in (UNMARKED, _FORM) and (holds_body or not _ARTICLE_NAMES.isdisjoint([tag, *names])):
         return ARTICLE
     return _FORM if tag == "form" and outer != FURNITURE else outer
 

@@ -39,6 +39,7 @@ MARKED = {
     "<form><article>a<b>b</b>\n c<br>d &amp;lt; &#233;&nbsp;e</article>": ["ab c d &lt; é e"],
     '<article>a<script>"</p>"</script><!-- <p> --><span hidden>x</span>b<![odd]>c': ["abc"],
     '<article><ul><li class="share">Send<li>One<li>Two</ul><p>Cut <a href="': ["One", "Two", "Cut"],
+    '<ul class="main menu"><li>Menu</ul><div class="postBody sidebar-left">Text</div>': ["Text"],
     "<article>" + "<div><b>deep " * 5000: ["deep"] * 5000,
 }
 
