@@ -36,12 +36,13 @@ _ENDED_BY = {
 
 # Words in a class, id or role that mark furniture, and whole names that mark the article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    share sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr
+    header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related replies reply share side sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
 )
-_ARTICLE_NAMES = frozenset(("article", "main"))
+_ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _BODY_NAME = re.compile(r"(article|entry|main|post|story)[-_]*(body|content|text)")
 _STATE_SUFFIX = re.compile(r"(^|[-_])(has|with|no|tag|category)[-_].*")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")

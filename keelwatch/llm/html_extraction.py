@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from keelwatch.llm.arrays import slices, strings, text_sizes
 from keelwatch.llm.frames import let, spare_name
-from keelwatch.llm.html_blocks import ARTICLE, FURNITURE, page_blocks
+from keelwatch.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, page_blocks
 
 # The most common function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -57,6 +57,8 @@ class BlockRules:
     good_stop_density: float = 0.2
     max_link_density: float = 0.33
     max_article_link_density: float = 0.66
+    # A marked article with less text than this share of the unmarked text is taken for a teaser.
+    min_article_ratio: float = 0.2
     stop_words: frozenset[str] = STOP_WORDS
 
 
@@ -102,7 +104,11 @@ def _main_text(blocks: Column, rules: BlockRules) -> Column:
     def in_article(block: Column) -> Column:
         return block["zone"] == ARTICLE
 
-    marked = F.exists(blocks, lambda block: in_article(block) & ~_mostly_links(block, rules))
+    def prose_in(zone: str) -> Column:
+        own = F.filter(blocks, lambda block: (block["zone"] == zone) & ~_mostly_links(block, rules))
+        return F.octet_length(F.concat_ws("", own["text"]))
+
+    marked = prose_in(ARTICLE) > rules.min_article_ratio * prose_in(UNMARKED)
     article = let(F.filter(blocks, in_article), lambda judged: good_text(judged, _GOOD))
     return F.when(marked, article).otherwise(good_text(blocks, _BAD))
 

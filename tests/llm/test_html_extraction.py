@@ -30,6 +30,7 @@ UNMARKED = {
     f'<p class="cookie-notice">{GOOD}<p>{GOOD}<form><p>{GOOD}</p></form>': [GOOD],
     f'<div class="page has-sidebar">{GOOD}<br><br>{NEAR}</div><aside>{GOOD}</aside>': [GOOD, NEAR],
     f"{LINKS}<p>{NEAR}</p>": [NEAR],
+    f"<p>{GOOD}</p>{LINKS}<article>Read next: floods</article>": [GOOD],
     LINKS: [],
 }
 MARKED = {
