@@ -41,16 +41,16 @@ class ChangeLog:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._spark.sql(self._statement("{log}"), log=self.log.read())
+        return self._sum(self.log.read())
 
     def rows(
         self, keys: DataFrame, partitions: Partitions, before_batch: int | None = None
     ) -> DataFrame:
-        """The different rows of `keys` in `partitions`: now, or before any try at some batch."""
+        """The rows of `keys` in `partitions`: now, or before any try at some batch."""
         entries = self.log.read_matching(keys, partitions)
         if before_batch is not None:
             entries = entries.where(F.col("batch_id") < before_batch)
-        return self._net(entries).drop("copies")
+        return self._sum(entries)
 
     def update(
         self, batch_id: int, keys: DataFrame, partitions: Partitions, rows: DataFrame
@@ -72,6 +72,9 @@ class ChangeLog:
     def _statement(self, log: str) -> str:
         return _CURRENT_ROWS.format(columns=", ".join(self._columns), log=log)
 
+    def _sum(self, entries: DataFrame) -> DataFrame:
+        return self._spark.sql(self._statement("{log}"), log=entries)
+
     def _net(self, entries: DataFrame, *within: Column) -> DataFrame:
         summed = entries.groupBy(*self._columns, *within).agg(F.sum("copies").alias("copies"))
         return summed.where("copies != 0")

@@ -235,6 +235,18 @@ FEATURE_TALLIES = TableSpec(
     _columns("account_id string, feature_name string, day date, batch_id bigint, events bigint"),
     bucket_by="account_id",
 )
+SCORING_INPUTS = TableSpec(
+    "silver_scoring_inputs",
+    "silver",
+    _columns(
+        """account_id string, days_to_renewal int, tenure_days int, total_users bigint,
+        active_users_30d bigint, login_recency_days int, ticket_count_30d bigint,
+        critical_tickets_30d bigint, avg_resolution_hours_30d double, avg_csat_30d double,
+        contract_status string, payment_status string"""
+    ),
+    bucket_by="account_id",
+    logged=True,
+)
 LIVE_HEALTH = TableSpec(
     "gold_live_health",
     "gold",

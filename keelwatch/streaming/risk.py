@@ -14,10 +14,10 @@ from keelwatch.functions.dates import days_before
 from keelwatch.functions.rules import CRITICAL_TICKET
 from keelwatch.functions.sql import named
 from keelwatch.operators import billing, scoring
-from keelwatch.operators.joins import lookup, matching
+from keelwatch.operators.joins import lookup
 from keelwatch.operators.signals import Signals, account_ids, with_account
 from keelwatch.operators.timeframes import trailing_window
-from keelwatch.runtime import cached, materialize, run_together
+from keelwatch.runtime import cached, run_together
 from keelwatch.sources import schemas
 from keelwatch.sources.warehouse import Warehouse
 from keelwatch.streaming.runner import start
@@ -39,10 +39,12 @@ def rescore_accounts(
     """Rescore the accounts that each batch of events touches.
 
     The stream takes the place of `signals.adoption`, through stored event counts per account,
-    feature and day. The other signals are read when the job starts, and all accounts scored then.
+    feature and day. The other signals are stored by bucket when the job starts, and all accounts
+    are scored then.
     """
     others = [signals.activity, signals.support]
-    accounts = materialize(scoring.attach_signals(signals.accounts, signals.subscriptions, others))
+    accounts = warehouse.change_log(schemas.SCORING_INPUTS).open()
+    accounts.match(scoring.attach_signals(signals.accounts, signals.subscriptions, others))
 
     def scores(account_rows: DataFrame, tallied: DataFrame) -> DataFrame:
         measures = named(
@@ -55,14 +57,14 @@ def rescore_accounts(
 
     tallies = warehouse.table(schemas.FEATURE_TALLIES).open()
     health = warehouse.change_log(schemas.LIVE_HEALTH).open()
-    health.match(scores(accounts, tallies.read()))
+    health.match(scores(accounts.read(), tallies.read()))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         counts = named(batch_id=f"{batch_id}L", events="count(*)")
         with cached(batch.groupBy(*batch.columns).agg(*counts)) as arrived:
             touched, buckets = account_ids(arrived), tallies.partitions_of(arrived)
             tallied = tallies.read_matching(touched, buckets).unionByName(arrived)
-            rescored = scores(matching(accounts, touched), tallied)
+            rescored = scores(accounts.rows(touched, accounts.log.partitions_of(arrived)), tallied)
             scored_buckets = health.log.partitions_of(arrived)
             writes = [
                 partial(health.update, batch_id, touched, scored_buckets, rescored),

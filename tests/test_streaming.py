@@ -174,8 +174,11 @@ def test_a_small_batch_costs_what_it_holds_however_much_is_stored(deployment, jo
     assert before <= after
     assert 0 < sum(pq.read_metadata(file).num_rows for file in after - before) <= 3
     opened = {value for (_, partitions), _ in reads.call_args_list for value in partitions}
-    # The visitor's session of the day before ends near midnight, so it is looked at too.
-    assert opened == {"2025-05-10", "2025-05-11"} if job == "sessions" else len(opened) == 1
+    if job == "sessions":
+        # The visitor's sessions end near midnight, so the days on either side are looked at too.
+        assert opened == {"2025-05-10", "2025-05-11", "2025-05-12"}
+    else:
+        assert len(opened) == 1
 
 
 def test_a_running_stream_raises_the_alert_with_the_third_ticket(deployment):
