@@ -30,6 +30,9 @@ class QualityRules:
     # or more than this share of them, provided that they number `min_line_documents`.
     max_line_pct: float = 2.0
     min_line_documents: int = 5
+    # Equal texts count as one document, so that a much copied one is left for deduplication to
+    # keep once, instead of being erased as its own boilerplate.
+    copies_count_once: bool = True
     # A document is depleted if less than this share of its characters is left.
     min_left_pct: int = 30
 
@@ -47,12 +50,13 @@ def apply_quality_rules(
     - `kept`: it has not failed, and is not depleted by the removal.
 
     Columns of those names are replaced. A null text stays null and is not kept. Null hosts form
-    one host. Rows equal in id, host and text count as one document and share its verdict; rows
-    that only share an id, or have none, are judged each on its own. No rows give no rows.
+    one host. Rows equal in host and text share a verdict, and a repeated row never counts twice;
+    rows that only share an id, or have none, are judged each on its own. No rows give no rows.
     """
     key = row_key(docs, host, "text")
     with scratch_tables(docs.sparkSession) as store:
-        lines = store(_hashed_lines(docs, key, host))
+        document = F.xxhash64("text") if rules.copies_count_once else key
+        lines = store(_hashed_lines(docs, key, document, host))
         frequent = _frequent_lines(lines, rules)
         removals = materialize(_removals(lookup(lines, frequent, ["host", "line"], "left_semi")))
 
@@ -130,16 +134,18 @@ def _repeats(words: Column) -> Column:
     return F.when(F.size(words) < 3, 0).otherwise(let(hashes, count))
 
 
-def _hashed_lines(docs: DataFrame, key: Column, host: str) -> DataFrame:
+def _hashed_lines(docs: DataFrame, key: Column, document: Column, host: str) -> DataFrame:
     """One narrow row per line that is not blank."""
     lines = docs.select(
         key.alias("key"),
+        document.alias("document"),
         F.xxhash64(host).alias("host"),
         F.split("text", "\n").alias("lines"),
-    ).select("key", "host", F.posexplode("lines").alias("number", "line"))
+    ).select("key", "document", "host", F.posexplode("lines").alias("number", "line"))
     spaced = F.trim(F.regexp_replace(F.lower("line"), _IRREGULAR_SPACE, " "))
     return lines.where(F.col("line").rlike(_WORD)).select(
         "key",
+        "document",
         "host",
         "number",
         (F.length("line") + 1).alias("chars"),
@@ -149,8 +155,8 @@ def _hashed_lines(docs: DataFrame, key: Column, host: str) -> DataFrame:
 
 def _frequent_lines(lines: DataFrame, rules: QualityRules) -> DataFrame:
     """The (host, line) pairs above the limits. Distinct counts spread hot keys by document."""
-    hosts = lines.groupBy("host").agg(F.count_distinct("key").alias("host_documents"))
-    held = lines.groupBy("host", "line").agg(F.count_distinct("key").alias("documents"))
+    hosts = lines.groupBy("host").agg(F.count_distinct("document").alias("host_documents"))
+    held = lines.groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
     documents = F.col("documents")
     too_many, enough = documents > rules.max_line_documents, documents >= rules.min_line_documents
     too_common = 100 * documents > rules.max_line_pct * F.col("host_documents")

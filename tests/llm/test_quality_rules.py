@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from random import Random
 
+import pytest
+
 from keelwatch.llm import queries
 from keelwatch.llm.quality_rules import QualityRules, apply_quality_rules
 from tests.llm import brute_force
@@ -52,6 +54,13 @@ def test_a_document_that_is_mostly_boilerplate_is_rejected(spark):
     assert {row.doc_id for row in found if not row.kept} == {1, 2, 3}
 
 
+@pytest.mark.parametrize("once", [True, False])
+def test_a_much_copied_document_is_not_its_own_boilerplate_unless_asked(spark, once):
+    docs = documents(spark, [(n, prose(1, 60), "host") for n in range(30)])
+    judged = apply_quality_rules(docs, QualityRules(copies_count_once=once))
+    assert [row.kept for row in judged.collect()] == [once] * 30
+
+
 def test_odd_rows(spark):
     texts = [None, "", " \n \n", "a a", "a a a a", "x\nx\nX\nx \n\n", "#😀\xa0<b>", prose(1, 40_000)]
     texts += ["".join(Random(n).choices("ab# \n\r", k=300)) for n in range(20)]
