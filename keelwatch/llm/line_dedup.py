@@ -7,8 +7,10 @@ distributed union-find. One line of each component stays.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +22,13 @@ from keelwatch.llm.arrays import bit_set, blobs, from_blobs, text_slices, utf8
 from keelwatch.llm.components import with_roots
 from keelwatch.llm.frames import annotate, let, row_key, scratch_tables, spare_name, without_lines
 from keelwatch.llm.linking import Blocking, Clusters, link_groups
-from keelwatch.llm.minhash import Banding, MinHasher
+from keelwatch.llm.minhash import Banding, MinHasher, shingles
 from keelwatch.llm.shared_keys import KeySets, find_shared_keys
+from keelwatch.llm.words import WHITE_SPACE
 from keelwatch.runtime import materialize
 
 _NOT_BLANK = r"[^\x20\x09-\x0D]"
+_TO_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 # Signing takes several 8-byte arrays per character, which at this size stay in the CPU's cache.
 _SIGNING_BYTES = 2**17
 
@@ -97,7 +101,10 @@ def _other_lines(kept: Column) -> Column:
 
 
 def _normalise(line: bytes) -> str:
-    return b" ".join(line.split()).decode(errors="replace").lower()
+    spaced = line.translate(_TO_SPACES).strip()
+    if b"  " in spaced:
+        spaced = b" ".join(spaced.split())
+    return spaced.decode(errors="replace").lower()
 
 
 def _sign_lines(banding: Banding, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,11 +158,10 @@ def _fetch_lines(texts: DataFrame, members: DataFrame) -> DataFrame:
 
 def _link_cell(width: int, min_pct: int, rows: list[dict], clusters: Clusters) -> None:
     """Verify each probe against every other cluster of stored lines, up to the first link."""
-    numbers: dict[str, int] = {}
+    numbers: dict[str, int] = defaultdict(count().__next__)
 
-    def shingles(line: str) -> tuple[int, int]:
-        starts = range(max(len(line) - width + 1, 1))
-        own = [numbers.setdefault(line[start : start + width], len(numbers)) for start in starts]
+    def shingle_set(line: str) -> tuple[int, int]:
+        own = np.fromiter(map(numbers.__getitem__, shingles(line, width)), np.int64)
         bits = bit_set(own, len(numbers))
         return bits, bits.bit_count()
 
@@ -165,7 +171,7 @@ def _link_cell(width: int, min_pct: int, rows: list[dict], clusters: Clusters) -
 
     stored: dict[int, list[tuple[int, int]]] = {}
     for row in rows:
-        line, root = shingles(_normalise(row["line"])), clusters.find(row["root"])
+        line, root = shingle_set(_normalise(row["line"])), clusters.find(row["root"])
         cluster = stored.pop(root, [])
         for other in list(stored) if row["probing"] else ():
             if any(similar(line, member) for member in stored[other]):
