@@ -8,6 +8,7 @@ Spark SQL functions; the application sees one summary row per probe.
 from __future__ import annotations
 
 import json
+import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
@@ -21,8 +22,9 @@ from keelwatch.llm.frames import scratch_tables, spare_name
 # A sort key is the hash of a document's group, followed by a hash that orders the group's members.
 _GROUP_BITS, _MEMBER_BITS = 40, 22
 _PROBES_PER_SPLITTER = 32
-# Bounds the table of key ranges that the application holds; beyond it, the ranges grow instead.
-_MAX_RANGES = 2**15
+# A key range holds at most the first share of all bytes. It may always hold the second, which
+# bounds the table of ranges that the application keeps.
+_LARGEST_SHARE, _SMALLEST_SHARE = 2**-7, 2**-15
 
 
 class _Range(NamedTuple):
@@ -92,7 +94,8 @@ def _refined_histogram(
     key_ranges = _histogram(keys, _probes(0, 2 ** (_GROUP_BITS + _MEMBER_BITS) - 1, 256))
     while key_ranges:
         below = [0, *accumulate(key_range.size for key_range in key_ranges)]
-        fair, largest = below[-1] / shards, max(task_bytes, below[-1] // _MAX_RANGES)
+        share = min(max(task_bytes / below[-1], _SMALLEST_SHARE), _LARGEST_SHARE)
+        fair, largest = below[-1] / shards, math.ceil(share * below[-1])
         pieces = {r: 2 * r.size // largest + 1 for r in key_ranges if r.size > largest}
         for ideal in (fair * cut for cut in range(1, shards)):
             if abs(below[_nearest(below, ideal)] - ideal) > tolerance * fair:
