@@ -7,10 +7,9 @@ distributed union-find. One line of each component stays.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +17,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.llm.arrays import bit_set, blobs, from_blobs, text_slices, utf8
+from keelwatch.llm.arrays import bit_set, blobs, bounds_of, from_blobs, text_slices, utf8
 from keelwatch.llm.components import with_roots
 from keelwatch.llm.frames import annotate, let, row_key, scratch_tables, spare_name, without_lines
 from keelwatch.llm.linking import Blocking, Clusters, link_groups
-from keelwatch.llm.minhash import Banding, MinHasher, shingles
+from keelwatch.llm.minhash import Banding, MinHasher, shingle_hashes
 from keelwatch.llm.shared_keys import KeySets, find_shared_keys
 from keelwatch.llm.words import WHITE_SPACE
 from keelwatch.runtime import materialize
@@ -158,20 +157,18 @@ def _fetch_lines(texts: DataFrame, members: DataFrame) -> DataFrame:
 
 def _link_cell(width: int, min_pct: int, rows: list[dict], clusters: Clusters) -> None:
     """Verify each probe against every other cluster of stored lines, up to the first link."""
-    numbers: dict[str, int] = defaultdict(count().__next__)
-
-    def shingle_set(line: str) -> tuple[int, int]:
-        own = np.fromiter(map(numbers.__getitem__, shingles(line, width)), np.int64)
-        bits = bit_set(own, len(numbers))
-        return bits, bits.bit_count()
+    shingles, counts = shingle_hashes([_normalise(row["line"]) for row in rows], width)
+    different, numbers = np.unique(shingles, return_inverse=True)
+    spans = pairwise(bounds_of(counts).tolist())
+    sets = [bit_set(numbers[start:end], len(different)) for start, end in spans]
 
     def similar(one: tuple[int, int], other: tuple[int, int]) -> bool:
         shared = (one[0] & other[0]).bit_count()
         return 100 * shared >= min_pct * (one[1] + other[1] - shared)
 
     stored: dict[int, list[tuple[int, int]]] = {}
-    for row in rows:
-        line, root = shingle_set(_normalise(row["line"])), clusters.find(row["root"])
+    for row, bits in zip(rows, sets):
+        line, root = (bits, bits.bit_count()), clusters.find(row["root"])
         cluster = stored.pop(root, [])
         for other in list(stored) if row["probing"] else ():
             if any(similar(line, member) for member in stored[other]):

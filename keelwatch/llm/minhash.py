@@ -15,7 +15,6 @@ from keelwatch.llm.arrays import GOLDEN, bounds_of, code_points, mix, ranges
 from keelwatch.llm.words import window_hashes
 
 _EMPTY = np.iinfo(np.uint64).max
-_PADDING = "\n"
 _HALF = np.uint64(32)
 
 
@@ -35,10 +34,16 @@ class Banding:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
 
-def shingles(string: str, width: int) -> list[str]:
-    """Every `width` characters in a row. A shorter string is padded to make a single shingle."""
-    codes = code_points(string.ljust(width, _PADDING))
-    return np.ndarray(len(codes) - width + 1, f"<U{width}", codes, strides=codes.strides).tolist()
+def shingle_hashes(strings: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every `width` characters in a row, and how many each string has.
+
+    A shorter string is padded to make a single shingle.
+    """
+    padded = [string.ljust(width, "\n") for string in strings]
+    lengths = np.fromiter(map(len, padded), np.int64, len(padded))
+    counts = lengths - (width - 1)
+    windows = window_hashes(code_points("".join(padded)).astype(np.uint64), width)
+    return windows[ranges(bounds_of(lengths)[:-1], counts)], counts
 
 
 class MinHasher:
@@ -50,7 +55,7 @@ class MinHasher:
         self._lenders = np.argsort(draws, axis=0)
 
     def band_keys(self, strings: Sequence[str]) -> np.ndarray:
-        """A row of int64 keys per string, over its `shingles`."""
+        """A row of int64 keys per string, over its shingles."""
         bands, rows = self._banding.bands, self._banding.rows
         signatures = self._densify(self._minima(strings)).reshape(len(strings), bands, rows)
         keys = np.arange(bands, dtype=np.uint64)
@@ -59,12 +64,8 @@ class MinHasher:
         return keys.view(np.int64)
 
     def _minima(self, strings: Sequence[str]) -> np.ndarray:
-        width = self._banding.width
-        padded = [string.ljust(width, _PADDING) for string in strings]
-        lengths = np.array([len(string) for string in padded], np.int64)
-        counts = lengths - width + 1
-        windows = window_hashes(code_points("".join(padded)).astype(np.uint64), width)
-        hashes = mix(windows[ranges(bounds_of(lengths)[:-1], counts)])
+        shingles, counts = shingle_hashes(strings, self._banding.width)
+        hashes = mix(shingles)
         places = ((hashes >> _HALF) * np.uint64(self._bins) >> _HALF).view(np.int64)
         places += np.repeat(np.arange(len(strings)) * self._bins, counts)
         minima = np.full(len(strings) * self._bins, _EMPTY, np.uint64)

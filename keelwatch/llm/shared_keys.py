@@ -114,17 +114,17 @@ def _gathered(key_sets: Iterable[KeySets]) -> Iterator[KeySets]:
 def _take_census(keys_of: KeysOf, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per lot: its items' sizes, and the keys that three or more of them hold."""
     for ids, sizes, keys in _gathered(keys_of(batches)):
-        order = np.argsort(keys)
-        starts, holders = runs(keys[order])
-        leaders = np.minimum.reduceat(np.repeat(ids, sizes)[order], starts)
-        often = holders > 2
-        columns = {
-            "id": ids,
-            "size": sizes,
-            "key": keys[order[starts[often]]],
-            "holders": holders[often],
-            "leader": leaders[often],
-        }
+        ordered = np.sort(keys)
+        starts, holders = runs(ordered)
+        often, holders = ordered[starts[holders > 2]], holders[holders > 2]
+        # Few keys pass a table of those keys' low bits; ids ascend, so the first holder leads.
+        suspected = np.zeros(_KEYS_PER_BUCKET, bool)
+        suspected[often & (_KEYS_PER_BUCKET - 1)] = True
+        suspects = np.flatnonzero(suspected[keys & (_KEYS_PER_BUCKET - 1)])
+        passed, first = np.unique(keys[suspects], return_index=True)
+        places = suspects[first[np.searchsorted(passed, often)]]
+        leaders = ids[np.searchsorted(bounds_of(sizes), places, "right") - 1]
+        columns = {"id": ids, "size": sizes, "key": often, "holders": holders, "leader": leaders}
         yield pa.record_batch({name: lists(row, [len(row)]) for name, row in columns.items()})
 
 
