@@ -45,6 +45,12 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield store
 
 
+def task_count(spark: SparkSession, size: int, task_size: int) -> int:
+    """Tasks for work that Spark cannot size itself: about `task_size` each, on all cores."""
+    wanted = max(size // task_size + 1, spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name like `name` that no column of `rows` has."""
     taken = {column.lower() for column in rows.columns}

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from keelwatch.llm.arrays import slices, text_sizes
-from keelwatch.llm.frames import MAX_BROADCAST_BYTES, scratch_tables
+from keelwatch.llm.frames import MAX_BROADCAST_BYTES, scratch_tables, task_count
 from keelwatch.operators.joins import broadcast_if_small, lookup
 from keelwatch.sources.files import Location
 
@@ -119,7 +119,7 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 2**16) -> Data
     )
     (size,) = entries.select(F.sum(F.greatest("length", "payload_bytes"))).first()
     # Index rows are tiny, so left to itself Spark would merge them into too few reading tasks.
-    tasks = min((size or 0) // _READ_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = task_count(spark, size or 0, _READ_BYTES)
     return (
         wanted.repartition(tasks, "own.archive", F.floor(F.col("own.offset") / _READ_BYTES))
         .sortWithinPartitions("own")
