@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.llm.frames import Store
+from keelwatch.llm.frames import Store, task_count
 from keelwatch.operators.joins import lookup
 
 _EDGES_PER_UNION = 2**20
@@ -25,9 +25,12 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
 
     The root is the smallest node of the component. Loops and repeated edges are ignored.
     """
-    forest = store(_unite_locally(edges))
+    edges = store(edges.toDF("a", "b"))
+    # The more edges a task unites at once, the fewer passes are left to do.
+    tasks = task_count(edges.sparkSession, edges.count(), _EDGES_PER_UNION)
+    forest = store(_unite_locally(edges, tasks))
     while not _only_stars(forest):
-        forest = store(_unite_locally(_hook_and_halve(forest)))
+        forest = store(_unite_locally(_hook_and_halve(forest), tasks))
     return forest.toDF("id", "root")
 
 
@@ -48,11 +51,13 @@ def _hook_and_halve(forest: DataFrame) -> DataFrame:
     edges = lookup(forest, lowest, ["node"], "inner")
     edges = lookup(edges, lowest.toDF("parent", "grandparent"), ["parent"])
     lower_end = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("lowest"))
-    return edges.select(lower_end, F.coalesce("grandparent", "parent"))
+    # Copies of an edge in different tasks would never meet if Spark broadcasts both lookups.
+    return edges.select(lower_end, F.coalesce("grandparent", "parent")).distinct()
 
 
-def _unite_locally(edges: DataFrame) -> DataFrame:
-    return edges.toDF("a", "b").mapInArrow(_unite_partition, "node long, parent long")
+def _unite_locally(edges: DataFrame, tasks: int) -> DataFrame:
+    gathered = edges.toDF("a", "b").coalesce(tasks)
+    return gathered.mapInArrow(_unite_partition, "node long, parent long")
 
 
 def _unite_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

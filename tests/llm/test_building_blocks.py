@@ -55,3 +55,10 @@ def test_a_long_chain_and_a_hub_spread_over_tasks_become_stars(spark):
         roots = sorted(found.collect())
     wanted = brute_force.components({node for edge in edges for node in edge}, edges)
     assert roots == sorted((node, root) for node, root in wanted.items() if node != root)
+
+
+def test_an_edge_that_several_tasks_hold_is_settled_although_no_join_shuffles(spark):
+    edges = spark.range(8, numPartitions=8).selectExpr("2L", "1L")
+    with scratch_tables(spark) as store:
+        writes = iter([store] * 4)
+        assert connected_components(edges, lambda rows: next(writes)(rows)).collect() == [(2, 1)]
