@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from keelwatch.llm import chat_template
 from keelwatch.llm.arrays import dict_rows, row_batches
+from keelwatch.llm.frames import limit_arrow_batches
 
 MESSAGE, EDIT, REGENERATE, DELTA, DELETE = "message", "edit", "regenerate", "delta", "delete"
 
@@ -81,6 +82,7 @@ def format_conversations(
     def valid(name: str, default: str | None = None) -> Column:
         return F.coalesce(F.make_valid_utf8(name), F.lit(default)).alias(name)
 
+    limit_arrow_batches(events.sparkSession)
     log = events.select(
         F.col("conv_id").cast("long"),
         F.floor(F.col("turn") / segment_turns).cast("long").alias("stretch"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from keelwatch.llm.arrays import find, owners, ranges, slices, text_sizes, true_spans, utf8
-from keelwatch.llm.frames import let, spare_name
+from keelwatch.llm.frames import let, limit_arrow_batches, spare_name
 from keelwatch.llm.words import ASCII_NON_ALPHANUMERICS, Words, window_hashes
 from keelwatch.runtime import materialize
 
@@ -51,6 +51,7 @@ def find_contamination(
     words but is not listed. Every row is judged on its own, so ids may be null or repeat. Without
     items nothing is hit, and no documents give no rows.
     """
+    limit_arrow_batches(docs.sparkSession)
     findings = spare_name(docs, "findings")
     scanned = docs.withColumn(findings, F.lit(None).cast(from_arrow_type(_FINDINGS)))
     for number, items in enumerate(_benchmark_parts(benchmark, max_benchmark_bytes)):

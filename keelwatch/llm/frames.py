@@ -19,6 +19,8 @@ from keelwatch.sources.files import Location
 Store = Callable[[DataFrame], DataFrame]
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+ARROW_BATCH_BYTES = 2 * 2**20
+_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COUNTER_BLOCKS, _VECTORS_PER_SUM = 256, 256
 
@@ -45,6 +47,16 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield store
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have rows reach Python in batches of `ARROW_BATCH_BYTES`, unless the session sets a size.
+
+    By default a batch of texts grows to 64 MiB, and each task keeps several copies of it outside
+    the heap. Spark reads the limit when a plan runs, so it stays set. It changes no result.
+    """
+    if spark.conf.get(_ARROW_BATCH_LIMIT, None) is None:
+        spark.conf.set(_ARROW_BATCH_LIMIT, ARROW_BATCH_BYTES)
+
+
 def task_count(spark: SparkSession, size: int, task_size: int) -> int:
     """Tasks for work that Spark cannot size itself: about `task_size` each, on all cores."""
     wanted = max(size // task_size + 1, spark.sparkContext.defaultParallelism)
@@ -138,6 +150,7 @@ def count_over_texts(
     def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _counter_blocks(_sum_blocks(batches, slots))
 
+    limit_arrow_batches(docs.sparkSession)
     schema = "block long, slots binary, counts binary"
     blocks = (
         docs.select("text")

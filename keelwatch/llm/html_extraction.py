@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from keelwatch.llm.arrays import slices, strings, text_sizes
-from keelwatch.llm.frames import let, spare_name
+from keelwatch.llm.frames import let, limit_arrow_batches, spare_name
 from keelwatch.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, page_blocks
 
 # The most common function words of English, German, French and Spanish.
@@ -84,6 +84,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
         ]
         return pa.chunked_array(parts, _BLOCKS).combine_chunks()
 
+    limit_arrow_batches(pages.sparkSession)
     blocks = spare_name(pages, "blocks")
     return (
         pages.withColumn(blocks, cut_into_blocks.asNondeterministic()("html"))

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from keelwatch.llm.arrays import bit_set, blobs, bounds_of, from_blobs, text_slices, utf8
 from keelwatch.llm.components import with_roots
-from keelwatch.llm.frames import annotate, let, row_key, scratch_tables, spare_name, without_lines
+from keelwatch.llm.frames import (
+    annotate,
+    let,
+    limit_arrow_batches,
+    row_key,
+    scratch_tables,
+    spare_name,
+    without_lines,
+)
 from keelwatch.llm.linking import Blocking, Clusters, link_groups
 from keelwatch.llm.minhash import Banding, MinHasher, shingle_hashes
 from keelwatch.llm.shared_keys import KeySets, find_shared_keys
@@ -49,6 +57,7 @@ def dedup_lines(
     and a null text stays null. A null id ranks last, texts that share an id rank by a hash, and
     rows equal in id and text keep the same lines. No rows give no rows.
     """
+    limit_arrow_batches(docs.sparkSession)
     key = row_key(docs, "text")
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank")
     with scratch_tables(docs.sparkSession) as store:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.llm.arrays import blobs, bounds_of, find, from_blobs, lists, mix, ranges, runs
-from keelwatch.llm.frames import Store
+from keelwatch.llm.frames import Store, limit_arrow_batches
 
 _KEYS_PER_BUCKET = 2**20
 _MIN_BUCKETS = 256
@@ -57,6 +57,7 @@ def find_shared_keys(
     Items that repeat an id must have equal keys, and count once. A key is hot from `hot_holders`
     holders on; that limit rises as far as needed to keep the broadcast list of hot keys bounded.
     """
+    limit_arrow_batches(items.sparkSession)
     census = store(
         items.mapInArrow(
             partial(_take_census, keys_of),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.llm.arrays import find, lists, owners, runs, slices, strings, text_sizes, text_slices
 from keelwatch.llm.deobfuscation import Restorer, count_character_ngrams
-from keelwatch.llm.frames import Store, scratch_tables, spare_name
+from keelwatch.llm.frames import Store, limit_arrow_batches, scratch_tables, spare_name
 from keelwatch.llm.words import ASCII_NON_ALPHANUMERICS, Words, span_hashes
 
 _STEM_BYTES = range(4, 10)
@@ -90,6 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     empty, and scores like any short text without a cue. Each row is scored on its own, so ids may
     be null or repeat, and no rows give no rows.
     """
+    limit_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("restored_text string, score double")

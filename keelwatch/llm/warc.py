@@ -24,7 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from keelwatch.llm.arrays import slices, text_sizes
-from keelwatch.llm.frames import MAX_BROADCAST_BYTES, scratch_tables, task_count
+from keelwatch.llm.frames import (
+    MAX_BROADCAST_BYTES,
+    limit_arrow_batches,
+    scratch_tables,
+    task_count,
+)
 from keelwatch.operators.joins import broadcast_if_small, lookup
 from keelwatch.sources.files import Location
 
@@ -72,6 +77,7 @@ def write_archives(
     Other columns are ignored, and no rows give an empty index.
     """
     spark = pages.sparkSession
+    limit_arrow_batches(spark)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     captures = pages.select(
         F.col("page_id").cast("long"),
