@@ -132,6 +132,12 @@ def bit_set(positions: np.ndarray | list[int], size: int) -> int:
     return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
 
 
+def release_freed_memory() -> None:
+    """Give back what the allocators hold in reserve; a worker lives on long after its task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def dict_rows(batches: Iterable[pa.RecordBatch], step: int = 256) -> Iterator[dict]:
     """The rows of `batches`, turned into Python objects `step` at a time."""
     for batch in batches:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +18,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.llm.arrays import blobs, bounds_of, find, from_blobs, lists, mix, ranges, runs
+from keelwatch.llm.arrays import (
+    blobs,
+    bounds_of,
+    find,
+    from_blobs,
+    lists,
+    mix,
+    ranges,
+    release_freed_memory,
+    runs,
+    slices,
+)
 from keelwatch.llm.frames import Store, limit_arrow_batches
 
-_KEYS_PER_BUCKET = 2**20
+_KEYS_PER_BUCKET, _KEYS_PER_STEP = 2**20, 2**16
 _MIN_BUCKETS = 256
 _MAX_HOT_KEYS = 2**20
 
@@ -95,55 +107,72 @@ def find_shared_keys(
 
 def _gathered(key_sets: Iterable[KeySets]) -> Iterator[KeySets]:
     """Items in lots of about a bucket's keys, each lot in order of id and without repeats."""
+    held: list[KeySets] = []
 
-    def lot(parts: list[KeySets]) -> KeySets:
-        ids, sizes, keys = map(np.concatenate, zip(*parts))
+    def take_lot() -> KeySets:
+        ids, sizes, keys = map(np.concatenate, zip(*held))
+        held.clear()
         ids, first = np.unique(ids, return_index=True)
         return KeySets(ids, sizes[first], keys[ranges(bounds_of(sizes)[first], sizes[first])])
 
-    held, count = [], 0
+    count = 0
     for part in key_sets:
         held.append(part)
         count += len(part.keys) + len(part.ids)
         if count >= _KEYS_PER_BUCKET:
-            yield lot(held)
-            held, count = [], 0
+            yield take_lot()
+            count = 0
     if held:
-        yield lot(held)
+        yield take_lot()
 
 
 def _take_census(keys_of: KeysOf, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per lot: its items' sizes, and the keys that three or more of them hold."""
-    for ids, sizes, keys in _gathered(keys_of(batches)):
-        ordered = np.sort(keys)
-        starts, holders = runs(ordered)
-        often, holders = ordered[starts[holders > 2]], holders[holders > 2]
-        # Few keys pass a table of those keys' low bits; ids ascend, so the first holder leads.
-        suspected = np.zeros(_KEYS_PER_BUCKET, bool)
-        suspected[often & (_KEYS_PER_BUCKET - 1)] = True
-        suspects = np.flatnonzero(suspected[keys & (_KEYS_PER_BUCKET - 1)])
-        passed, first = np.unique(keys[suspects], return_index=True)
-        places = suspects[first[np.searchsorted(passed, often)]]
-        leaders = ids[np.searchsorted(bounds_of(sizes), places, "right") - 1]
-        columns = {"id": ids, "size": sizes, "key": often, "holders": holders, "leader": leaders}
-        yield pa.record_batch({name: lists(row, [len(row)]) for name, row in columns.items()})
+    yield from map(_census_of_lot, _gathered(keys_of(batches)))
+    release_freed_memory()
+
+
+def _census_of_lot(lot: KeySets) -> pa.RecordBatch:
+    """One row: the items' sizes, and the keys that three or more of them hold."""
+    ids, sizes, keys = lot
+    ordered = np.sort(keys)
+    often, beyond_two = np.unique(ordered[2:][ordered[2:] == ordered[:-2]], return_counts=True)
+    # Few keys pass a table of those keys' low bits; ids ascend, so the first holder leads.
+    suspected = np.zeros(_KEYS_PER_BUCKET, bool)
+    suspected[often & (_KEYS_PER_BUCKET - 1)] = True
+    suspects = np.flatnonzero(suspected[keys & (_KEYS_PER_BUCKET - 1)])
+    passed, first = np.unique(keys[suspects], return_index=True)
+    places = suspects[first[np.searchsorted(passed, often)]]
+    leaders = ids[np.searchsorted(bounds_of(sizes), places, "right") - 1]
+    columns = {"id": ids, "size": sizes, "key": often, "holders": beyond_two + 2, "leader": leaders}
+    return pa.record_batch({name: lists(row, [len(row)]) for name, row in columns.items()})
 
 
 def _deal_keys(
     keys_of: KeysOf, hot: Broadcast, buckets: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for item_ids, sizes, keys in _gathered(keys_of(batches)):
-        ids, dealt_by = np.repeat(item_ids, sizes), keys.copy()
-        is_hot, _ = find(hot.value["key"], keys)
-        dealt_by[is_hot] = ids[is_hot]
-        bucket = (mix(dealt_by) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        starts, lengths = runs(bucket[order])
+    deal = partial(_deal_lot, hot.value["key"], buckets)
+    yield from chain.from_iterable(map(deal, _gathered(keys_of(batches))))
+    release_freed_memory()
+
+
+def _deal_lot(hot_keys: np.ndarray, buckets: int, lot: KeySets) -> Iterator[pa.RecordBatch]:
+    """One parcel of keys and their holders per bucket, a few parcels to a batch."""
+    keys, ids = lot.keys, np.repeat(lot.ids, lot.sizes)
+    bucket = np.empty(len(keys), np.min_scalar_type(buckets))
+    for start in range(0, len(keys), _KEYS_PER_STEP):
+        some = slice(start, start + _KEYS_PER_STEP)
+        dealt_by, (is_hot, _) = keys[some].copy(), find(hot_keys, keys[some])
+        dealt_by[is_hot] = ids[some][is_hot]
+        bucket[some] = mix(dealt_by) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    starts, lengths = runs(bucket[order])
+    for parcels in slices(lengths, _KEYS_PER_STEP):
+        dealt = order[starts[parcels.start] :][: lengths[parcels].sum()]
         yield pa.record_batch(
             {
-                "bucket": bucket[order[starts]].astype(np.int64),
-                "keys": blobs(keys[order], lengths),
-                "ids": blobs(ids[order], lengths),
+                "bucket": bucket[order[starts[parcels]]].astype(np.int64),
+                "keys": blobs(keys[dealt], lengths[parcels]),
+                "ids": blobs(ids[dealt], lengths[parcels]),
             }
         )
 
