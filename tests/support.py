@@ -72,12 +72,11 @@ def write_extracts(folder: Path, tables: Mapping[TableSpec, Sequence[Mapping]])
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:
-    """The result of a DuckDB statement over the extracts in `folder`."""
+    """The result of a DuckDB statement over the tables in `folder`."""
     with duckdb.connect() as connection:
-        for spec in EXTRACTS:
-            path = Path(folder) / f"{spec.name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(spec.name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
