@@ -2,22 +2,34 @@
 
 The source is a character n-gram model counted over the whole corpus. The channel says what each
 run of observed characters may have been, and at what cost. The Viterbi algorithm finds the best
-path through that lattice. A plain word has a single path, and is passed through without decoding.
+path through that lattice. Plain letters can hide a word too, by doubling or by blanks; they are
+decoded wherever the result could be a word that the corpus makes likely (`lexicon`).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from keelwatch.llm.arrays import GOLDEN, bounds_of, code_points, strings, true_spans
-from keelwatch.llm.frames import count_over_texts
+from pyspark.sql import functions as F
+
+from keelwatch.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    code_points,
+    ranges,
+    strings,
+    text_slices,
+    true_spans,
+)
+from keelwatch.llm.frames import count_over_texts, limit_arrow_batches
+from keelwatch.llm.lexicon import ODDS, Lexicon
 
 # The letters that each leetspeak symbol can stand for, and the characters used to space a word out.
 LOOK_ALIKES = {
@@ -49,6 +61,8 @@ _BEAM = 12.0
 
 _ORDER, _SLOT_BITS, _SMOOTHING, _UNSEEN = 5, 22, 4.0, 0.01
 _CACHE_ENTRIES = 2**17
+# A task hands its counts on when it holds this many different words.
+_HELD_WORDS = 2**18
 _LAST_CODE = 0xFFFF
 
 
@@ -66,9 +80,32 @@ def count_character_ngrams(docs: DataFrame) -> np.ndarray:
     return count_over_texts(docs, 2**_SLOT_BITS, _add_ngrams).astype(np.float32)
 
 
-def _add_ngrams(counts: np.ndarray, texts: pa.Array) -> None:
+def count_words(docs: DataFrame) -> Lexicon:
+    """The lower-cased runs of letters of all texts, with their counts."""
+    limit_arrow_batches(docs.sparkSession)
+    counted = docs.select("text").mapInArrow(_count_words, "word string, count long")
+    summed = counted.groupBy("word").agg(F.sum("count").alias("count"))
+    return Lexicon(summed.where("count > 1").toArrow())
+
+
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: Counter[str] = Counter()
+    for batch in text_slices(batches):
+        counts.update(_letters(batch["text"]).tobytes().decode("utf-32-le").split())
+        if len(counts) > _HELD_WORDS:
+            yield pa.record_batch({"word": list(counts), "count": list(counts.values())})
+            counts.clear()
+    if counts:
+        yield pa.record_batch({"word": list(counts), "count": list(counts.values())})
+
+
+def _letters(texts: pa.Array) -> np.ndarray:
     codes = code_points(" ".join(["", *strings(texts), ""]).lower())
-    codes = np.where(_IS_LETTER.take(codes, mode="clip"), codes, ord(" ")).astype(np.uint64)
+    return np.where(_IS_LETTER.take(codes, mode="clip"), codes, np.uint32(ord(" ")))
+
+
+def _add_ngrams(counts: np.ndarray, texts: pa.Array) -> None:
+    codes = _letters(texts).astype(np.uint64)
     hashes = np.zeros(len(codes) + 1, np.uint64)
     counts[0] += len(codes)
     for order in range(min(_ORDER, len(codes))):
@@ -77,10 +114,10 @@ def _add_ngrams(counts: np.ndarray, texts: pa.Array) -> None:
 
 
 class Restorer:
-    """Restores texts under the counts of `count_character_ngrams`."""
+    """Restores texts under the counts of `count_character_ngrams` and `count_words`."""
 
-    def __init__(self, ngram_counts: np.ndarray):
-        self._counts, self._multiplier = ngram_counts, int(GOLDEN)
+    def __init__(self, ngram_counts: np.ndarray, lexicon: Lexicon):
+        self._counts, self._lexicon, self._multiplier = ngram_counts, lexicon, int(GOLDEN)
         remembered = lru_cache(_CACHE_ENTRIES)
         self._chance, self._decode = remembered(self._chance), remembered(self._decode)
 
@@ -88,17 +125,34 @@ class Restorer:
         """Each text lower-cased, and with its disguised words decoded."""
         texts = [text.lower() for text in texts]
         origins = bounds_of([len(text) + 1 for text in texts])
-        spans = _suspicious_spans(code_points("\n".join([*texts, ""])))
+        spans = self._disguised_spans("\n".join([*texts, ""]))
         holders = np.searchsorted(origins, spans[:, 0], "right") - 1
         found = zip(holders.tolist(), (spans - origins[holders, None]).tolist())
         for holder, own in groupby(found, lambda pair: pair[0]):
             text, pieces, done = texts[holder], [], 0
             for _, (start, end) in own:
-                pieces += text[done:start], self._decode(text[start:end])
-                done = end
+                if start >= done:
+                    pieces += text[done:start], self._decode(text[start:end])[0]
+                    done = end
             texts[holder] = "".join(pieces) + text[done:]
         return texts
 
+    def _disguised_spans(self, text: str) -> np.ndarray:
+        """Rows of start and end, by start and with the longest first; they may overlap."""
+        codes = code_points(text)
+        marked, letter = _suspicious_spans(codes), _IS_LETTER.take(codes, mode="clip")
+        letter[ranges(marked[:, 0], marked[:, 1] - marked[:, 0])] = False
+        stretches = self._lexicon.stretches(codes, *true_spans(letter))
+        found = [one for one in stretches if self._reads_otherwise(text[one[0] : one[1]])]
+        counts = self._lexicon.counts([self._decode(text[start:end])[0] for start, end, _ in found])
+        plain = [span for (*span, needed), count in zip(found, counts) if count > needed]
+        spans = np.vstack((marked, np.array(plain, np.int64).reshape(-1, 2)))
+        return spans[np.lexsort((-spans[:, 1], spans[:, 0]))]
+
+    def _reads_otherwise(self, plain: str) -> bool:
+        """Whether the best path clearly beats the letters as written; a near tie leaves them."""
+        return self._extend(" ", plain + " ")[1] - self._decode(plain)[1] > math.log(ODDS)
+
     def _count(self, ngram: str) -> float:
         hashed = 0
         for character in ngram:
@@ -106,10 +160,13 @@ class Restorer:
         return self._counts.item(hashed >> 64 - _SLOT_BITS)
 
     def _chance(self, ngram: str) -> float:
-        """Of the last character after the others, smoothed towards that of a shorter context."""
+        """Of the last character after the others, smoothed towards that of a shorter context.
+
+        One occurrence is left out, or a disguise that was counted would vouch for itself.
+        """
         shorter = self._chance(ngram[1:]) if len(ngram) > 1 else _UNSEEN
-        context = self._count(ngram[:-1])
-        seen = min(self._count(ngram), context) if context else 0
+        context = max(self._count(ngram[:-1]) - 1, 0)
+        seen = min(max(self._count(ngram) - 1, 0), context) if context else 0
         return (seen + _SMOOTHING * shorter) / (context + _SMOOTHING)
 
     def _extend(self, context: str, reading: str) -> tuple[str, float]:
@@ -124,8 +181,11 @@ class Restorer:
                 context = " "
         return context, cost
 
-    def _decode(self, observed: str) -> str:
-        """Viterbi search; a state is the model's context, with the cheapest path that gives it."""
+    def _decode(self, observed: str) -> tuple[str, float]:
+        """The best reading and its cost.
+
+        Viterbi search; a state is the model's context, with the cheapest path that gives it.
+        """
         spaced_out = 3 * sum(character in SPACERS for character in observed) > len(observed)
         paths: dict[str, tuple[float, tuple]] = {" ": (0.0, ())}
         for character, run in groupby(observed):
@@ -138,12 +198,13 @@ class Restorer:
                         extended[after] = cost, (path, reading)
             limit = min(cost for cost, _ in extended.values()) + _BEAM
             paths = {context: best for context, best in extended.items() if best[0] <= limit}
-        last = min(paths, key=lambda context: paths[context][0] + self._extend(context, " ")[1])
+        totals = {context: paths[context][0] + self._extend(context, " ")[1] for context in paths}
+        last = min(totals, key=totals.get)
         path, backwards = paths[last][1], []
         while path:
             path, reading = path
             backwards.append(reading)
-        return "".join(reversed(backwards))
+        return "".join(reversed(backwards)), totals[last]
 
 
 def _readings(character: str, repeats: int, spaced_out: bool) -> list[tuple[str, float]]:
@@ -162,7 +223,7 @@ def _readings(character: str, repeats: int, spaced_out: bool) -> list[tuple[str,
 
 
 def _suspicious_spans(codes: np.ndarray) -> np.ndarray:
-    """Rows of start and end for the stretches whose lattice has more than one path.
+    """Rows of start and end for the stretches that are decoded whatever they turn out to be.
 
     Those are chains of tokens, with at least one letter, that hold a symbol, a tripled letter or
     a spacer. A blank only chains single characters, and only three or more of them.

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.llm.arrays import find, lists, owners, runs, slices, strings, text_sizes, text_slices
-from keelwatch.llm.deobfuscation import Restorer, count_character_ngrams
+from keelwatch.llm.deobfuscation import Restorer, count_character_ngrams, count_words
 from keelwatch.llm.frames import Store, limit_arrow_batches, scratch_tables, spare_name
+from keelwatch.llm.lexicon import Lexicon
 from keelwatch.llm.words import ASCII_NON_ALPHANUMERICS, Words, span_hashes
 
 _STEM_BYTES = range(4, 10)
@@ -34,9 +35,10 @@ _SHORT_TEXT, _LONG_TEXT = 30, 300
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Character n-gram counts, sorted cue hashes, and the weights of cues, length and bias."""
+    """N-gram and word counts, sorted cue hashes, and the weights of cues, length and bias."""
 
     ngram_counts: np.ndarray
+    lexicon: Lexicon
     cues: np.ndarray
     weights: np.ndarray
 
@@ -51,8 +53,8 @@ def fit_toxicity(
     conflicting labels count as toxic, and a repeated id gives its first text in sort order.
     Without a toxic example every score is near 0.
     """
-    ngram_counts = count_character_ngrams(docs)
-    shared = docs.sparkSession.sparkContext.broadcast({"ngram_counts": ngram_counts})
+    counts = {"ngram_counts": count_character_ngrams(docs), "lexicon": count_words(docs)}
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
     sample = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")
@@ -80,7 +82,8 @@ def fit_toxicity(
             partial(_describe_examples, cues),
             "cues array<long>, counts array<long>, length double, toxic boolean",
         )
-        return ToxicityModel(ngram_counts, cues, _fit_weights(described.toArrow(), len(cues)))
+        weights = _fit_weights(described.toArrow(), len(cues))
+        return ToxicityModel(**counts, cues=cues, weights=weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -112,7 +115,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _restorer(shared: Broadcast) -> Restorer:
     """A worker keeps a broadcast value from task to task, and with it the restorer's caches."""
     if "restorer" not in shared.value:
-        shared.value["restorer"] = Restorer(shared.value["ngram_counts"])
+        shared.value["restorer"] = Restorer(shared.value["ngram_counts"], shared.value["lexicon"])
     return shared.value["restorer"]
 
 

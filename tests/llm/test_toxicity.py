@@ -39,13 +39,32 @@ def model(spark, sample_data):
 
 @pytest.fixture(scope="module")
 def restorer(model):
-    return Restorer(model.ngram_counts)
+    return Restorer(model.ngram_counts, model.lexicon)
 
 
 def test_leetspeak_spacing_and_repetition_are_undone(restorer):
     assert restorer.restore(list(DISGUISES)) == list(DISGUISES.values())
 
 
+def test_words_disguised_only_by_doubling_or_blanks_are_restored(restorer):
+    # These disguised insults are made up for the test.
+    hidden = {"iddiot": "idiot", "mooron": "moron", "iiddiioott": "idiot", "stu pid": "stupid"}
+    hidden |= {"the st uup id, of": "the stupid, of", "di sg us ti ng": "disgusting"}
+    assert restorer.restore(list(hidden)) == list(hidden.values())
+
+
+def test_disguises_in_the_counted_corpus_are_restored_and_its_own_words_stay(spark):
+    # These disguised insults are made up for the test.
+    hidden = {"so iddiot": "so idiot", "so stu pid": "so stupid"}
+    plain = ["too good to be off", "worth less", "worthless", " ".join(["to be of"] * 30)]
+    texts = [*hidden, *[*hidden.values(), *plain] * 40]
+    docs = documents(spark, enumerate(texts))
+    given = [(n, int(text not in plain)) for n, text in enumerate(texts) if text not in hidden]
+    scored = sorted(score_toxicity(docs, fit_toxicity(docs, labels(spark, given))).collect())
+    assert [row.restored_text for row in scored] == [hidden.get(text, text) for text in texts]
+    assert all((row.score > 0.5) == (row.text not in plain) for row in scored)
+
+
 def test_plain_words_numbers_and_punctuation_stay(restorer, sample_texts):
     plain = ["hello, world!", "in 2025 it cost $100 (+3.5%)", "a b", "größer été", "", "!!! ..."]
     assert restorer.restore(plain) == plain
