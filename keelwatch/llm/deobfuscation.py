@@ -9,10 +9,12 @@ decoded wherever the result could be a word that the corpus makes likely (`lexic
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +26,12 @@ from keelwatch.llm.arrays import (
     bounds_of,
     code_points,
     ranges,
+    runs,
     strings,
     text_slices,
     true_spans,
 )
-from keelwatch.llm.frames import count_over_texts, limit_arrow_batches
+from keelwatch.llm.frames import limit_arrow_batches
 from keelwatch.llm.lexicon import ODDS, Lexicon
 
 # The letters that each leetspeak symbol can stand for, and the characters used to space a word out.
@@ -59,10 +62,10 @@ _SPACED_OUT, _SPLIT = 0.2, 5.0
 # Paths this much dearer than the best at the same position are not followed further.
 _BEAM = 12.0
 
-_ORDER, _SLOT_BITS, _SMOOTHING, _UNSEEN = 5, 22, 4.0, 0.01
+_ORDER, _SMOOTHING, _UNSEEN = 5, 4.0, 0.01
 _CACHE_ENTRIES = 2**17
-# A task hands its counts on when it holds this many different words.
-_HELD_WORDS = 2**18
+# A task hands its counts on when it holds this many different words, or n-grams.
+_HELD_WORDS, _HELD_NGRAMS = 2**18, 2**20
 _LAST_CODE = 0xFFFF
 
 
@@ -75,9 +78,21 @@ _IS_SYMBOL = _code_table("".join(set(LOOK_ALIKES) - set(SPACERS)))
 _IS_SPACER = _code_table(SPACERS)
 
 
-def count_character_ngrams(docs: DataFrame) -> np.ndarray:
-    """Hashed counts of the 1- to 5-grams of all texts, lower-cased and with non-letters blanked."""
-    return count_over_texts(docs, 2**_SLOT_BITS, _add_ngrams).astype(np.float32)
+class NgramCounts(NamedTuple):
+    """The sorted 64-bit hashes of all n-grams that occur, and the count of each."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+
+def count_character_ngrams(docs: DataFrame) -> NgramCounts:
+    """Counts of the 0- to 5-grams of all texts, lower-cased and with non-letters blanked."""
+    limit_arrow_batches(docs.sparkSession)
+    counted = docs.select("text").mapInArrow(_count_ngrams, "key long, count long")
+    summed = counted.groupBy("key").agg(F.sum("count").cast("float").alias("count")).toArrow()
+    keys = summed["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return NgramCounts(keys[order], summed["count"].to_numpy()[order])
 
 
 def count_words(docs: DataFrame) -> Lexicon:
@@ -104,20 +119,35 @@ def _letters(texts: pa.Array) -> np.ndarray:
     return np.where(_IS_LETTER.take(codes, mode="clip"), codes, np.uint32(ord(" ")))
 
 
-def _add_ngrams(counts: np.ndarray, texts: pa.Array) -> None:
+def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keys = counts = np.empty(0, np.int64)
+    for batch in text_slices(batches):
+        keys, counts = map(np.concatenate, zip((keys, counts), *_ngrams(batch["text"])))
+        order = np.argsort(keys, kind="stable")
+        starts, _ = runs(keys[order])
+        keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
+        if len(keys) > _HELD_NGRAMS:
+            yield pa.record_batch({"key": keys, "count": counts})
+            keys = counts = np.empty(0, np.int64)
+    yield pa.record_batch({"key": keys, "count": counts})
+
+
+def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The different keys of each length and their counts; the empty n-gram's key is 0."""
     codes = _letters(texts).astype(np.uint64)
     hashes = np.zeros(len(codes) + 1, np.uint64)
-    counts[0] += len(codes)
+    yield np.array([0]), np.array([len(codes)])
     for order in range(min(_ORDER, len(codes))):
         hashes = (hashes[:-1] + codes[order:]) * GOLDEN
-        np.add.at(counts, (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64), 1)
+        yield np.unique(hashes.view(np.int64), return_counts=True)
 
 
 class Restorer:
     """Restores texts under the counts of `count_character_ngrams` and `count_words`."""
 
-    def __init__(self, ngram_counts: np.ndarray, lexicon: Lexicon):
-        self._counts, self._lexicon, self._multiplier = ngram_counts, lexicon, int(GOLDEN)
+    def __init__(self, ngram_counts: NgramCounts, lexicon: Lexicon):
+        self._keys, self._counts = memoryview(ngram_counts.keys), ngram_counts.counts
+        self._lexicon, self._multiplier = lexicon, int(GOLDEN)
         remembered = lru_cache(_CACHE_ENTRIES)
         self._chance, self._decode = remembered(self._chance), remembered(self._decode)
 
@@ -157,7 +187,9 @@ class Restorer:
         hashed = 0
         for character in ngram:
             hashed = (hashed + ord(character)) * self._multiplier % 2**64
-        return self._counts.item(hashed >> 64 - _SLOT_BITS)
+        place = bisect_left(self._keys, hashed)
+        seen = place < len(self._keys) and self._keys[place] == hashed
+        return self._counts.item(place) if seen else 0.0
 
     def _chance(self, ngram: str) -> float:
         """Of the last character after the others, smoothed towards that of a shorter context.

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.llm.arrays import find, lists, owners, runs, slices, strings, text_sizes, text_slices
-from keelwatch.llm.deobfuscation import Restorer, count_character_ngrams, count_words
+from keelwatch.llm.deobfuscation import NgramCounts, Restorer, count_character_ngrams, count_words
 from keelwatch.llm.frames import Store, limit_arrow_batches, scratch_tables, spare_name
 from keelwatch.llm.lexicon import Lexicon
 from keelwatch.llm.words import ASCII_NON_ALPHANUMERICS, Words, span_hashes
@@ -37,7 +37,7 @@ _SHORT_TEXT, _LONG_TEXT = 30, 300
 class ToxicityModel:
     """N-gram and word counts, sorted cue hashes, and the weights of cues, length and bias."""
 
-    ngram_counts: np.ndarray
+    ngram_counts: NgramCounts
     lexicon: Lexicon
     cues: np.ndarray
     weights: np.ndarray

@@ -5,6 +5,8 @@ The insults and their disguises here are made up for the tests.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 from keelwatch.llm import queries
 from keelwatch.llm.deobfuscation import Restorer
 from keelwatch.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.support import collect_intact, column_by_id, documents, table
+from tests.llm.support import collect_intact, column_by_id, documents, prose, table
 
 DISGUISES = {
     "the 1d10t of": "the idiot of",
@@ -97,6 +99,15 @@ def test_disguised_and_odd_texts_are_scored_whole(spark, model):
     assert scores[4] > 0.5 and scores[5] == scores[6] > 0.9
 
 
+def test_no_ngram_reads_the_count_of_another(spark):
+    text = prose(1, 60_000)
+    fitted = fit_toxicity(documents(spark, [(1, text), (2, text)]), labels(spark, []))
+    counted = Restorer(fitted.ngram_counts, fitted.lexicon)
+    wanted = Counter(text[at : at + 5] for at in range(len(text)))
+    asked = [word[:5] for word in f"{prose(1, 2000)} {prose(2, 2000)}".split() if len(word) > 4]
+    assert sum(counted._count(ngram) != 2 * wanted[ngram] for ngram in asked) == 0
+
+
 def test_odd_labels(spark):
     docs = documents(spark, [(n, "you dolt" if n < 8 else f"fine day {n}") for n in range(60)] * 2)
     given = [(n, int(n < 8)) for n in range(70)] + [(0, 0), (None, 1), (20, None)]
