@@ -22,12 +22,13 @@ _HALF = np.uint64(32)
 class Banding:
     """Shingles of `width` characters, and a signature cut into `bands` bands of `rows` values.
 
-    Much shorter shingles are common to unrelated lines, which then crowd the same buckets.
+    The width also defines which lines are similar. To keep unrelated lines out of each other's
+    buckets, use more rows, and more bands to hold the recall.
     """
 
-    width: int = 7
-    bands: int = 21
-    rows: int = 6
+    width: int = 5
+    bands: int = 27
+    rows: int = 7
 
     def recall(self, similarity: float) -> float:
         """The chance that two strings of this Jaccard similarity agree in some band."""

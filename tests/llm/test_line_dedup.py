@@ -20,7 +20,8 @@ def similarity(one: str, other: str) -> float:
 def test_banding_proposes_nearly_all_pairs_at_the_threshold_and_no_unrelated_ones():
     lines = [prose(seed, 4 + seed % 40) for seed in range(1500)]
     tails = [prose(seed, 20) for seed in range(2000, 3500)]
-    longer = [line + tail[: (len(line) - WIDTH + 1) // 4] for line, tail in zip(lines, tails)]
+    sizes = [len(brute_force.ngrams(line, WIDTH)) for line in lines]
+    longer = [line + tail[: size // 4] for line, tail, size in zip(lines, tails, sizes)]
     assert all(0.8 <= similarity(*pair) < 0.87 for pair in zip(lines, longer))
     keys, other_keys = map(MinHasher(Banding()).band_keys, (lines, longer))
     assert (keys == other_keys).any(axis=1).mean() > 0.99 and Banding().recall(0.8) > 0.998
@@ -49,6 +50,13 @@ def test_the_sample_documents_keep_each_line_at_most_once(spark, sample_data, sa
     assert 0.95 * len(different) < len(kept) == len(set(kept)) < len(different)
 
 
+def test_lines_that_differ_in_one_character_link_from_49_characters_on(spark):
+    lines = {size: prose(size, 30).replace(" ", "")[:size] for size in range(48, 69)}
+    rows = [(size, f"{line}\n{line[:24]}#{line[25:]}") for size, line in lines.items()]
+    found = dedup_lines(documents(spark, rows)).collect()
+    assert {row.doc_id for row in found if row.text == lines[row.doc_id]} == set(range(49, 69))
+
+
 def test_odd_rows(spark):
     long = prose(3, 40_000)
     cases = [
