@@ -139,34 +139,51 @@ def rolling_adoption(
     """Each account's exact trailing events, features and users on each of the last `days` days.
 
     Events are not repeated for every window that holds them. Each measure is turned into the
-    days on which it steps up or down, and a running sum of the steps gives its level.
+    days on which it steps up or down, and a running sum of the steps gives its level. Steps are
+    summed by account and day once; the steps down of the events are derived only after that.
     """
     first_date = days_before(as_of, days - 1)
     events = dated(with_account(events), "event_time", days_before(first_date, window_days), as_of)
     lifetime = window_days + 1
-    volume_steps = f"stack(2, day, count, date_add(day, {lifetime}), -count) AS (step_date, step)"
     steps = {
-        "events_30d": events.groupBy("account_id", "day").count().selectExpr("*", volume_steps),
+        "events_30d": events.selectExpr("account_id", "day AS step_date", "1 AS step"),
         "adopted_features_30d": _distinct_steps(events, "feature_name", lifetime),
         "event_users_30d": _distinct_steps(events, "user_id", lifetime),
     }
-    visible_date = f"greatest(step_date, {literal(first_date)}) AS since"
-    timeline = Window.partitionBy("account_id").orderBy("since")
-    until = F.coalesce(F.date_sub(F.lead("since").over(timeline), 1), F.lit(as_of))
-    return (
+    measures, expiry = ", ".join(steps), f"date_add(step_date, {lifetime}), -events_30d, 0L, 0L"
+    with_expiry = f"stack(2, step_date, {measures}, {expiry}) AS (step_date, {measures})"
+    changes = (
         stack(
-            rows.selectExpr("account_id", visible_date, f"step AS {measure}")
+            rows.selectExpr("account_id", "step_date", f"step AS {measure}")
             for measure, rows in steps.items()
         )
+        .where(F.col("step_date") <= as_of)
+        .groupBy("account_id", "step_date")
+        .agg(*named(**{measure: f"zeroifnull(sum({measure}))" for measure in steps}))
+        .selectExpr("account_id", with_expiry)
+        .selectExpr("account_id", f"greatest(step_date, {literal(first_date)}) AS since", *steps)
         .where(F.col("since") <= as_of)
-        .groupBy("account_id", "since")
-        .agg(*named(**{measure: sum_or_zero(measure) for measure in steps}))
+    )
+    # Changes of one day share their running sums, and only the last of them lasts for any time.
+    timeline = Window.partitionBy("account_id").orderBy("since")
+    until = F.coalesce(F.date_sub(F.lead("since").over(timeline), 1), F.lit(as_of))
+    return (
+        _spread(changes, "account_id")
         .withColumns({"until": until} | {name: F.sum(name).over(timeline) for name in steps})
-        .where("events_30d > 0")
+        .where("events_30d > 0 AND since <= until")
         .selectExpr("account_id", "explode(sequence(since, until)) AS as_of_date", *steps)
     )
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` into all of the session's shuffle partitions.
+
+    Adaptive execution would merge them by compressed size, a small part of what these rows take
+    in memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _distinct_steps(events: DataFrame, column: str, lifetime: int) -> DataFrame:
     """A step up when a value of `column` enters its account's window, and down when it leaves.
 
@@ -175,10 +192,13 @@ def _distinct_steps(events: DataFrame, column: str, lifetime: int) -> DataFrame:
     """
     blocks = Window.partitionBy("account_id", column).orderBy("block")
     enters, leaves = F.col("enters"), F.col("leaves")
-    return (
+    sightings = (
         events.where(f"{column} IS NOT NULL")
         .groupBy("account_id", column, *named(block=f"floor(unix_date(day) / {lifetime})"))
         .agg(*named(enters="min(day)", leaves=f"date_add(max(day), {lifetime})"))
+    )
+    return (
+        _spread(sightings, "account_id", column)
         .select(
             "account_id",
             F.when(F.lag(leaves).over(blocks) >= enters, None).otherwise(enters).alias("up"),

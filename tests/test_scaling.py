@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keelwatch import runtime
 from keelwatch.config import DEFAULT_AS_OF as AS_OF
 from keelwatch.config import ScoringConfig
-from keelwatch.operators import history, joins, quality, ranking, rosters, scoring, signals
+from keelwatch.operators import history, joins, quality, ranking, rosters, scoring, signals, usage
 from keelwatch.operators.timeframes import trailing_window
 from keelwatch.queries import billing, reports, scores
 from keelwatch.sources import schemas
@@ -166,6 +166,17 @@ def test_a_large_group_of_copies_is_numbered_in_several_tasks(spark):
     assert copies.task.value_counts().max() < 50_000
 
 
+def test_rolling_adoption_sums_its_steps_once_and_sorts_them_in_all_partitions(spark):
+    visitor = {"account_id": "a", "user_id": "u", "feature_name": "f"}
+    visits = [visitor | {"event_time": str(AS_OF - timedelta(days=age))} for age in (32, 32, 1)]
+    with settings(spark, {"shuffle.partitions": 5}):
+        levels = usage.rolling_adoption(frame(spark, schemas.EVENTS, *visits), AS_OF, days=3)
+        plan = executed_plan(levels)
+        assert levels.rdd.getNumPartitions() == 5
+    assert [row[2:] for row in sorted(levels.collect())] == [(2, 1, 1), (1, 1, 1), (1, 1, 1)]
+    assert plan.count("HashAggregate") == 6
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"
