@@ -136,6 +136,11 @@ class Table:
         self._write(rows, "append", "static")
         self._announce(partitions)
 
+    def append_arranged(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
+        """Like `append`, without a shuffle, for rows whose tasks each hold only few partitions."""
+        self._write(rows, "append", "static", False)
+        self._announce(partitions)
+
     def missing(
         self, rows: DataFrame, keys: Sequence[str], partitions: Partitions | None = None
     ) -> DataFrame:
@@ -225,10 +230,10 @@ class Table:
             self.replace_partitions(note["partitions"], rows)
             published.write_text(note["id"])
 
-    def _write(self, rows: DataFrame, mode: str, partition_mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, partition_mode: str, gather: bool = True) -> None:
         if self.spec.columns:
             rows = self._with_bucket(rows.selectExpr(*self.spec.columns))
-        if self._partition_column:
+        if self._partition_column and gather:
             # Gathers each partition's rows into few files, and splits any partition that is large.
             rows = rows.hint("rebalance", self._partition_column)
         options = {

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.functions.dates import day_of
 from keelwatch.operators.feed import parse_messages, rejected_messages
+from keelwatch.operators.joins import stack
+from keelwatch.operators.ranking import ascending, first_per_key
 from keelwatch.operators.signals import each_event_once
 from keelwatch.runtime import cached, run_together
 from keelwatch.sources import schemas
@@ -17,6 +19,11 @@ from keelwatch.sources.tables import Table
 from keelwatch.sources.warehouse import Warehouse
 from keelwatch.streaming.runner import start
 
+_EVENT_KEY = ("event_date", "event_id")
+_MIN_TASK_EVENTS, _MAX_TASK_EVENTS = 50_000, 500_000
+# The smallest share of the rows for which Spark finds frequent values.
+_MIN_FLOOD_SHARE = 1e-4
+
 
 def land_messages(
     messages: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -56,13 +63,37 @@ def deduplicate_events(
     """Store each event once, by day, however late a copy of it arrives.
 
     Copies are equal in every column and so share their day. A batch only has to be compared with
-    the ids stored for its own days.
+    the ids stored for its own days, and one shuffle both finds the copies and gathers the days.
     """
     table = warehouse.table(schemas.UNIQUE_EVENTS).open()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(each_event_once(batch)) as arrived:
-            table.append_missing(arrived, ["event_id"], table.partitions_of(arrived))
+        with cached(batch) as arrived:
+            days = table.partitions_of(arrived)
+            stored = table.read_matching(arrived.select("event_id").dropna(), days)
+            table.append_arranged(_first_arrivals(arrived, stored), days)
 
     by_day = events.withColumn("event_date", F.expr(day_of("event_time")))
     return start("deduplicate_events", by_day, apply_batch, warehouse, every)
+
+
+def _first_arrivals(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row of each event that is not `stored`, in tasks that each hold a range of days and ids.
+
+    The number of tasks follows from the number of rows, so that each can sort its own in memory.
+    """
+    count, cores = arrived.count(), arrived.sparkSession.sparkContext.defaultParallelism
+    tasks = max(count // _MAX_TASK_EVENTS + 1, min(count // _MIN_TASK_EVENTS, cores))
+    if tasks > 1:
+        arrived = _without_floods(arrived, max(1 / tasks, _MIN_FLOOD_SHARE))
+    rows = stack([arrived, stored.selectExpr(*_EVENT_KEY, "true AS stored")])
+    ranged = rows.repartitionByRange(tasks, *_EVENT_KEY)
+    firsts = first_per_key(ranged, _EVENT_KEY, ascending("stored"))
+    return firsts.where("stored IS NULL").drop("stored")
+
+
+def _without_floods(events: DataFrame, share: float) -> DataFrame:
+    """Reduce each event that has over `share` of the rows to one, before they meet in a task."""
+    (candidates,) = events.freqItems(["event_id"], share).first()
+    frequent = F.col("event_id").isin(candidates).eqNullSafe(True) | F.isnull("event_id")
+    return events.where(~frequent).unionByName(each_event_once(events.where(frequent)))

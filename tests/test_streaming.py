@@ -19,6 +19,7 @@ from keelwatch.sources import schemas
 from keelwatch.sources.extracts import Extracts
 from keelwatch.sources.tables import Table
 from keelwatch.sources.warehouse import Warehouse
+from keelwatch.streaming import events
 from tests.awkward_data import awkward_tables
 from tests.support import (
     Stop,
@@ -26,8 +27,10 @@ from tests.support import (
     assert_same_rows,
     data_files,
     expected,
+    frame,
     stopping_at_write,
     write_extracts,
+    written_plans,
 )
 
 # Each stream's source, its table, and the plain SQL statement for that table.
@@ -135,6 +138,30 @@ def test_a_batch_leaves_the_files_of_other_days_alone(deployment, job):
     assert not any(name.endswith(("05-15", "05-20")) for name in replaced)
 
 
+def test_events_are_shuffled_once_on_their_way_to_the_table(spark, deployment):
+    with written_plans(spark) as plans:
+        deliver(deployment, "events", visits("2025-05-10T12:00:00", "2025-05-11T12:00:00", "") * 2)
+    (plan,) = plans
+    assert plan.count("Exchange") == 1
+    assert deployment.warehouse.read(schemas.UNIQUE_EVENTS).count() == 3
+
+
+def test_a_busy_day_is_stored_by_several_tasks_and_each_event_once(deployment):
+    day = visits(*(f"2025-05-10T12:{minute:02}:00" for minute in range(60)))
+    with mock.patch.object(events, "_MAX_TASK_EVENTS", 40):
+        deliver(deployment, "events", day[:40] * 3)
+        assert len(data_files(deployment.warehouse.location)) > 2
+        deliver(deployment, "events", day + [day[0], day[-1]] * 100)
+    stored = deployment.warehouse.read(schemas.UNIQUE_EVENTS).collect()
+    assert sorted(row.event_id for row in stored) == [one["event_id"] for one in day]
+
+
+def test_a_flood_of_copies_is_reduced_before_the_events_are_sorted(spark):
+    rows = visits(*map(str, range(50))) + visits("flood") * 50
+    left = events._without_floods(frame(spark, schemas.EVENTS, *rows), 0.25)
+    assert_same_rows(left, frame(spark, schemas.EVENTS, *rows[:51]))
+
+
 def one_account(number: int, day: str, tag: str) -> dict:
     """A row that fits every source; each table takes the columns that it has."""
     ids = dict.fromkeys(("account_id", "user_id", "subscription_id"), str(number))
